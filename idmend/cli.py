@@ -1,0 +1,269 @@
+"""The command line: `idmend JOB --warehouse FOLDER ...`. A failed data test gives exit status 1."""
+
+from __future__ import annotations
+
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_args
+
+from pyspark.sql import DataFrame, SparkSession
+
+from idmend.errors import DataTestError
+from idmend.functions.conversions import TEST_CONVERSION_IDS
+from idmend.operators.repair import Grain
+from idmend.plans import backfill, daily_models, data_tests, identity, map_jobs, publish
+from idmend.queries import catalog
+from idmend.session import build_session
+from idmend.sources import schemas
+from idmend.sources.landing import FORMATS
+from idmend.sources.tables import DailyTable, Table, day_range, scan_conversions, scan_matches
+from idmend.sources.warehouse import FOLDER_NAMES, Warehouse
+from idmend.streaming import loading
+
+REPORT_LINES = 400
+
+OPTIONS = {
+    "start": {"type": date.fromisoformat, "required": True, "help": "the first load day, as YYYY-MM-DD"},
+    "end": {"type": date.fromisoformat, "required": True, "help": "the last load day"},
+    "day": {"type": date.fromisoformat, "required": True, "help": "the day, as YYYY-MM-DD"},
+    "refresh-date": {"type": date.fromisoformat, "default": identity.FULL_REFRESH, "help": "the first day to redo"},
+    "exclude": {"nargs": "*", "default": TEST_CONVERSION_IDS, "metavar": "ID", "help": "conversion ids to ignore"},
+    "grain": {"choices": get_args(Grain), "default": "conversion", "help": "what gets a map row of its own"},
+    "checkpoint": {"required": True, "help": "the folder in which the stream keeps its place"},
+    "updates": {"required": True, "help": "the table of identity decisions"},
+    "records": {"required": True, "help": "the table of customer records"},
+    "pairs": {"required": True, "help": "the table of hand-judged pairs of records"},
+    "quarantine": {"required": True, "help": "the folder for rows that are set aside"},
+    "output": {"required": True, "help": "the folder to write"},
+}
+
+Job = Callable[[Warehouse, Namespace], None]
+JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
+
+
+def job(name: str, *options: str) -> Callable[[Job], Job]:
+    """Make a function the command `name`, with `options` and its docstring as help."""
+
+    def register(run: Job) -> Job:
+        JOBS[name] = run, options
+        return run
+
+    return register
+
+
+def _show(report: DataFrame) -> None:
+    report.show(REPORT_LINES, truncate=False)
+
+
+def _tally(rows: DataFrame, column: str) -> None:
+    _show(rows.groupBy(column).count().orderBy(column))
+
+
+def _published(warehouse: Warehouse) -> DataFrame:
+    """For jobs that only read the table. A mistyped folder must not pass for an empty table."""
+    return scan_conversions(warehouse.spark, warehouse.conversions.path)
+
+
+def _map(warehouse: Warehouse) -> DataFrame:
+    return scan_matches(warehouse.spark, warehouse.matches.path)
+
+
+def _raw(warehouse: Warehouse) -> DataFrame:
+    days = warehouse.landing.days()
+    if not days:
+        raise FileNotFoundError(f"No day folders in {warehouse.landing.path}")
+    return warehouse.landing.read_days(days)
+
+
+@job("backfill", "start", "end", "exclude")
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Load, deduplicate, publish, repair and log every unfinished day of a range."""
+    _show(backfill.backfill(warehouse, args.start, args.end, args.exclude))
+
+
+@job("next-day", "exclude")
+def _next_day(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the day after the log's last line, and log it if the coverage test then passes."""
+    report = backfill.backfill_next_day(warehouse, args.exclude)
+    print(report)
+    if not report.committed:
+        raise DataTestError(f"{report.n_failing_after} conversions still have no identity.")
+
+
+@job("day-by-day", "exclude")
+def _day_by_day(warehouse: Warehouse, args: Namespace) -> None:
+    """Finish all pending days as if each were repaired per conversion before the next."""
+    _tally(backfill.backfill_day_by_day(warehouse, args.exclude), "partition_date")
+
+
+@job("incremental", "checkpoint", "exclude")
+def _incremental(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish, repair and log the landing files that have arrived since the last run."""
+    loading.incremental_backfill(warehouse, args.checkpoint, args.exclude)
+
+
+@job("test-keys")
+def _test_keys(warehouse: Warehouse, args: Namespace) -> None:
+    """Test that no key repeats in the landing folders."""
+    data_tests.keys_are_unique(_raw(warehouse)).require()
+
+
+@job("fix-keys", "day")
+def _fix_keys(warehouse: Warehouse, args: Namespace) -> None:
+    """Delete one day's duplicate keys from Parquet landing folders."""
+    publish.fix_duplicate_keys(DailyTable(warehouse.spark, warehouse.landing.path, schemas.CONVERSIONS), args.day)
+
+
+@job("rebuild", "start", "end")
+def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild a range of published days from the deduplicated landing rows."""
+    publish.rebuild_partitions(_raw(warehouse), warehouse.conversions, day_range(args.start, args.end))
+
+
+@job("merge-late")
+def _merge_late(warehouse: Warehouse, args: Namespace) -> None:
+    """Add the landing rows of finished days whose keys aren't published."""
+    _tally(publish.merge_late_rows(_raw(warehouse), warehouse.conversions, warehouse.log.read()), "action")
+
+
+@job("upsert", "start", "end")
+def _upsert(warehouse: Warehouse, args: Namespace) -> None:
+    """Let the latest landing row of each key in a range replace the published ones."""
+    raw = warehouse.landing.read_days(day_range(args.start, args.end))
+    publish.upsert_conversions(raw, warehouse.conversions)
+
+
+@job("build-models", "day", "output")
+def _build_models(warehouse: Warehouse, args: Namespace) -> None:
+    """Build and test one day of the order, customer and sender tables."""
+    raw = warehouse.landing.read_days([args.day])
+    _show(daily_models.build_daily_models(raw, warehouse.conversions.read(), [args.day], args.output))
+
+
+@job("resolve", "output", "refresh-date")
+def _resolve(warehouse: Warehouse, args: Namespace) -> None:
+    """Write each published conversion with the identity that its customer had on the sale date."""
+    resolved = DailyTable(warehouse.spark, args.output, schemas.RESOLVED_CONVERSIONS)
+    identity.refresh_resolved(_published(warehouse), _map(warehouse), resolved, args.refresh_date)
+
+
+@job("test-coverage", "exclude")
+def _test_coverage(warehouse: Warehouse, args: Namespace) -> None:
+    """Test that every published conversion has an identity on its UTC demand date."""
+    data_tests.conversions_are_covered(_published(warehouse), _map(warehouse), args.exclude).require()
+
+
+@job("repair", "grain", "exclude")
+def _repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Append one-day self-matches for the conversions that have no identity."""
+    inserted = identity.repair_map(_published(warehouse), warehouse.matches, args.grain, args.exclude)
+    print(f"Inserted {inserted.count()} map rows.")
+
+
+@job("recheck", "exclude")
+def _recheck(warehouse: Warehouse, args: Namespace) -> None:
+    """Test coverage, repair, test again and count the outcomes."""
+    _tally(identity.repair_and_recheck(_published(warehouse), warehouse.matches, args.exclude), "outcome")
+
+
+@job("commit", "exclude")
+def _commit(warehouse: Warehouse, args: Namespace) -> None:
+    """Log the published days that pass the coverage test."""
+    log = identity.commit_partitions(_published(warehouse), _map(warehouse), warehouse.log, args.exclude)
+    _show(log.where("is_new"))
+
+
+@job("apply-updates", "updates", "quarantine")
+def _apply_updates(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge identity decisions into the map."""
+    updates = warehouse.spark.read.schema(schemas.MATCH_UPDATES).parquet(args.updates)
+    ignored = Table(warehouse.spark, args.quarantine, schemas.MATCH_UPDATES)
+    _tally(map_jobs.apply_match_updates(updates, warehouse.matches, ignored), "action")
+
+
+@job("validate-map", "quarantine")
+def _validate_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Test the map's rows, and copy those that break a rule to a quarantine."""
+    map_jobs.validate(_map(warehouse), Table(warehouse.spark, args.quarantine, schemas.QUARANTINED_MATCHES)).require()
+
+
+@job("compact-map", "output")
+def _compact_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the map with touching spans of one customer and identity fused."""
+    map_jobs.compact(_map(warehouse), Table(warehouse.spark, args.output, schemas.MATCHES))
+
+
+@job("flatten-map", "output")
+def _flatten_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the map as a timeline without overlaps."""
+    map_jobs.flatten(_map(warehouse), Table(warehouse.spark, args.output, schemas.TIMELINE))
+
+
+@job("prune-map", "output")
+def _prune_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the map without the useless rows of earlier repairs."""
+    _tally(map_jobs.prune_self_matches(_map(warehouse), Table(warehouse.spark, args.output, schemas.MATCHES)), "reason")
+
+
+@job("discover-map", "records", "output")
+def _discover_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Write a new map that groups customers with a common email or phone."""
+    records = warehouse.spark.read.schema(schemas.CUSTOMER_RECORDS).parquet(args.records)
+    map_jobs.discover(records, Table(warehouse.spark, args.output, schemas.MATCHES))
+
+
+@job("learn-map", "records", "pairs", "day", "output")
+def _learn_map(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the map as a learned matcher sees it from a day on."""
+    spark = warehouse.spark
+    records = spark.read.schema(schemas.CUSTOMER_RECORDS).parquet(args.records)
+    pairs = spark.read.schema(schemas.REVIEWED_PAIRS).parquet(args.pairs)
+    target = Table(spark, args.output, schemas.MATCHES)
+    _tally(map_jobs.relearn(records, pairs, _map(warehouse), args.day, target), "action")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="idmend", description="Keep purchases and their customer identity map consistent.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, (run, options) in JOBS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+        for table, folder in FOLDER_NAMES.items():
+            command.add_argument(f"--{table}", help=f"instead of WAREHOUSE/{folder}")
+        command.add_argument("--landing-format", choices=FORMATS, default="parquet")
+        for option in options:
+            command.add_argument(f"--{option}", **OPTIONS[option])
+
+    query = commands.add_parser("query", help="Run a report, or rehearse a job, on a snapshot.")
+    query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="see the command `queries`")
+    query.add_argument("--snapshot", required=True, help="the folder that holds NAME.parquet for each table")
+    query.add_argument("--output", help="a new folder for the whole result; without it the start is printed")
+    commands.add_parser("queries", help="List the queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in catalog.all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return 0
+    try:
+        _run(spark or build_session(f"idmend {args.command}"), args)
+    except DataTestError as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    if args.command != "query":
+        folders = {table: getattr(args, table) for table in FOLDER_NAMES if getattr(args, table)}
+        run, _ = JOBS[args.command]
+        run(Warehouse.under(spark, args.warehouse, args.landing_format, **folders), args)
+    elif args.output:
+        catalog.all_queries()[args.name](spark, args.snapshot).write.parquet(args.output)
+    else:
+        _show(catalog.all_queries()[args.name](spark, args.snapshot))

@@ -105,6 +105,8 @@ def backfill(
     """Finish every pending day from `start` through `end`, and return a row of counts for each.
 
     Gaps without a sale date or a file can't be repaired. They are counted and don't hold a day back.
+    Keys on all days outside the run count as taken, so let the range include every day that a
+    stopped load has left rows on.
     """
     run = BackfillRun.plan(warehouse, start, end, excluded_ids)
     if not run.days:
@@ -174,5 +176,6 @@ def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST
     n_loaded = raw.count()
     n_duplicates = n_loaded - table.read_days([day]).count()
     if n_failing_after == 0:
-        warehouse.log.commit([day])
+        # Even a day that was logged before gets a new line, or the loop would never get past it.
+        warehouse.log.append([day])
     return DayReport(day, n_loaded, n_duplicates, n_failing_before, n_inserted, n_failing_after, n_failing_after == 0)

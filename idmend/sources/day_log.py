@@ -32,12 +32,15 @@ class DayLog:
         lines = self.lines()
         return lines[max(lines)] if lines else None
 
+    def append(self, days: Iterable[date]) -> None:
+        """Add a line for each of `days`, numbered on from the last line."""
+        numbered = enumerate(days, start=max(self.lines(), default=0) + 1)
+        # One file, so that all of the lines appear together.
+        self.table.append(literal_frame(self.table.spark, numbered, schemas.DAY_LOG).coalesce(1))
+
     def commit(self, days: Iterable[date]) -> list[date]:
-        """Append a line for each day that the log lacks, in date order, and return those days."""
-        lines = self.lines()
-        new_days = sorted(set(days) - set(lines.values()))
-        if new_days or not lines:
-            numbered = enumerate(new_days, start=max(lines, default=0) + 1)
-            # One file, so that all of the lines appear together.
-            self.table.append(literal_frame(self.table.spark, numbered, schemas.DAY_LOG).coalesce(1))
+        """Log those of `days` that the log lacks, in date order, and return them. An absent log is created."""
+        new_days = self.unfinished(days)
+        if new_days or not self.table.exists():
+            self.append(new_days)
         return new_days

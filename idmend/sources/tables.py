@@ -49,8 +49,11 @@ class Table:
     def empty(self) -> DataFrame:
         return literal_frame(self.spark, [], self.schema)
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return self.empty()
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 

@@ -11,6 +11,13 @@ from idmend.sources.day_log import DayLog
 from idmend.sources.landing import Landing
 from idmend.sources.tables import DailyTable, Table
 
+FOLDER_NAMES = {
+    "landing": "landing",
+    "conversions": "conversions",
+    "matches": "customer_matches",
+    "log": "finished_days",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -20,33 +27,16 @@ class Warehouse:
     log: DayLog
 
     @classmethod
-    def at(
-        cls,
-        spark: SparkSession,
-        *,
-        landing: str,
-        conversions: str,
-        matches: str,
-        log: str,
-        landing_format: str = "parquet",
-    ) -> Warehouse:
+    def under(cls, spark: SparkSession, root: str, landing_format: str = "parquet", **folders: str) -> Warehouse:
+        """The standard layout below `root`. `folders` puts any of the four tables somewhere else."""
+        if unknown := folders.keys() - FOLDER_NAMES.keys():
+            raise TypeError(f"Not warehouse tables: {', '.join(sorted(unknown))}")
+        paths = {table: f"{root}/{name}" for table, name in FOLDER_NAMES.items()} | folders
         return cls(
-            Landing(spark, landing, landing_format),
-            DailyTable(spark, conversions, schemas.CONVERSIONS),
-            Table(spark, matches, schemas.MATCHES),
-            DayLog(spark, log),
-        )
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str, landing_format: str = "parquet") -> Warehouse:
-        """The standard layout below one root folder."""
-        return cls.at(
-            spark,
-            landing=f"{root}/landing",
-            conversions=f"{root}/conversions",
-            matches=f"{root}/customer_matches",
-            log=f"{root}/finished_days",
-            landing_format=landing_format,
+            Landing(spark, paths["landing"], landing_format),
+            DailyTable(spark, paths["conversions"], schemas.CONVERSIONS),
+            Table(spark, paths["matches"], schemas.MATCHES),
+            DayLog(spark, paths["log"]),
         )
 
     @property
