@@ -1,0 +1,11 @@
+"""Bits of 64-bit words, for filters and sketches."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def single_bit(hashed: Column) -> Column:
+    """A word with only the bit set that the lowest six bits of `hashed` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

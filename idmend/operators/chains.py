@@ -18,73 +18,104 @@ from idmend.operators.joins import HotKeys, lookup, span_join
 from idmend.operators.timeline import winners_on, winning_spans
 from idmend.sources import scratch
 
+# An id with more pointers than this over time is too busy for others to copy its spans.
+BUSY_POINTERS = 16
 _FAR_DAYS = 2**30
 
 
 def _points_onward() -> Column:
-    return F.col("og_customer_id") != F.col("customer_id")
+    return F.col("og_customer_id").isNotNull() & (F.col("og_customer_id") != F.col("customer_id"))
 
 
 def root_identities(matches: DataFrame, day: date) -> DataFrame:
     """For each customer covered on `day`: its `root_id` and the `hops` to it, or `looped`."""
     winners = scratch.stage(winners_on(matches, day))
     pointers = winners.where(_points_onward()).withColumns({"first_day": F.lit(day), "last_day": F.lit(day)})
-    roots = winners.where(~F.coalesce(_points_onward(), F.lit(False))).select(
-        "customer_id", F.col("customer_id").alias("root_id"), F.lit(0).cast("long").alias("hops")
-    )
-    walked = _walk(_first_hops(pointers)).select(roots.columns)
-    return roots.unionByName(walked).withColumn("looped", F.col("root_id").isNull())
+    roots = winners.where(~_points_onward()).withColumns(_standing_still())
+    walks = [walked.select("customer_id", *_destination()) for walked in (roots, _walk(_first_hops(pointers)))]
+    return walks[0].unionByName(walks[1]).withColumn("looped", F.col("root_id").isNull())
 
 
-def resolve_conversion_roots(conversions: DataFrame, matches: DataFrame) -> DataFrame:
+def resolve_conversion_roots(
+    conversions: DataFrame, matches: DataFrame, busy_pointers: int = BUSY_POINTERS
+) -> DataFrame:
     """Each conversion's `root_id` and `hops` through the merges that held on its own sale date.
 
-    Chains are resolved on spans of days, so the work follows the size of the map, not the number
-    of sale dates. Only ids that are pointed to take part: the many that merely point to a hub
-    would each inherit all of the hub's spans, and one more lookup serves them better.
+    `status` is "resolved", "looped" or "uncovered". Chains are resolved on spans of days, so that
+    work follows the size of the map, not the number of sales. A sale takes its first hop by an
+    ordinary lookup, which settles most, and the rest of the way by `_shortcuts`.
     """
     winners = scratch.stage(winning_spans(matches))
-    pointers = winners.where(_points_onward())
-    targets = pointers.select(F.col("og_customer_id").alias("customer_id")).distinct()
-    inner = pointers.join(targets, "customer_id", "left_semi")
-    onward = _walk(_first_hops(inner).unionByName(_rests_between(inner))).withColumn("walked", F.lit(True))
-
     day = F.col("sale_date")
     sales = conversions.select("ingest_seq", "customer_id", fallback_date().alias("sale_date"))
     hopped = scratch.stage(span_join(sales, winners.withColumn("covered", F.lit(True)), day))
-    moves = F.coalesce(_points_onward(), F.lit(False))
-    stayed = hopped.where(~moves).select(
-        *sales.columns,
-        F.when(F.col("covered"), "resolved").otherwise("uncovered").alias("status"),
-        F.when(F.col("covered"), F.col("customer_id")).alias("root_id"),
-        F.when(F.col("covered"), F.lit(0).cast("long")).alias("hops"),
-    )
-    moved = hopped.where(moves).select(
-        "ingest_seq", F.col("customer_id").alias("own_id"), F.col("og_customer_id").alias("customer_id"), day
-    )
-    walked = F.col("walked")
-    return stayed.unionByName(
-        span_join(moved, onward, day).select(
-            "ingest_seq",
-            F.col("own_id").alias("customer_id"),
-            day,
-            F.when(walked & F.col("root_id").isNull(), "looped").otherwise("resolved").alias("status"),
-            F.when(walked, F.col("root_id")).otherwise(F.col("customer_id")).alias("root_id"),
-            (F.when(walked, F.col("hops")).otherwise(0) + 1).alias("hops"),
-        )
+
+    under_way = hopped.where(_points_onward()).withColumns(_one_hop())
+    for shortcuts in _shortcuts(winners.where(_points_onward()), busy_pointers):
+        under_way = span_join(under_way, _as_next(shortcuts, "first_day", "last_day"), day, on="target")
+        under_way = under_way.withColumns(_onward()).select(*hopped.columns, "target", "hops")
+
+    settled = hopped.where(~_points_onward()).withColumns(_standing_still())
+    status = F.when(F.col("covered").isNull(), "uncovered").when(F.col("target").isNull(), "looped")
+    return (
+        settled.unionByName(under_way)
+        .withColumn("target", F.when(F.col("covered"), F.col("target")))
+        .select(*sales.columns, status.otherwise("resolved").alias("status"), *_destination())
     )
 
 
+def _shortcuts(pointers: DataFrame, busy_pointers: int) -> list[DataFrame]:
+    """Tables of walks that, taken in turn, lead from any id that is pointed to all the way to its root.
+
+    A walk is cut up by the spans of every id on its way. If a hub with thousands of spans lay on
+    the way of a third of all ids, each would inherit them all. So the walks of quiet ids stop at
+    busy ones, and a second table takes over from there.
+    """
+    targets = pointers.select(F.col("og_customer_id").alias("customer_id")).distinct()
+    is_busy = F.count("*").over(Window.partitionBy("customer_id")) > busy_pointers
+    inner = scratch.stage(pointers.join(targets, "customer_id", "left_semi").withColumn("busy", is_busy))
+    quiet, busy = inner.where(~F.col("busy")), inner.where("busy")
+
+    past_quiet = _walk(_first_hops(quiet).unionByName(_rests_between(quiet)))
+    if busy.isEmpty():
+        return [past_quiet]
+    to_next_busy = _extend(_first_hops(busy), past_quiet).withColumn("done", F.lit(False))
+    return [past_quiet, _walk(to_next_busy.unionByName(_rests_between(busy)))]
+
+
+# A walk has led from `customer_id` to `target` in `hops`, on each day from `first_day` through
+# `last_day`. It is `done` once `target` is known to be a root, or is null because there is none.
+_WALK = ("customer_id", "first_day", "last_day", "target", "hops", "done")
+
+
+def _standing_still() -> dict[str, Column]:
+    return {"target": F.col("customer_id"), "hops": F.lit(0).cast("long")}
+
+
+def _one_hop() -> dict[str, Column]:
+    return {"target": F.col("og_customer_id"), "hops": F.lit(1).cast("long")}
+
+
+def _as_next(walks: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """`walks` under the names that they have when joined to the walks that lead to their start."""
+    return walks.select(*_WALK).toDF("target", first_day, last_day, "next_target", "next_hops", "next_done")
+
+
+def _onward() -> dict[str, Column]:
+    """A walk continued by the joined one. An id without walks is a root."""
+    return {
+        "target": F.when(F.col("next_done").isNull(), F.col("target")).otherwise(F.col("next_target")),
+        "hops": F.col("hops") + F.coalesce("next_hops", F.lit(0)),
+        "done": F.coalesce("next_done", F.lit(True)),
+    }
+
+
+def _destination() -> list[Column]:
+    return [F.col("target").alias("root_id"), F.when(F.col("target").isNotNull(), F.col("hops")).alias("hops")]
+
+
 def _first_hops(pointers: DataFrame) -> DataFrame:
-    """Walks of one hop. A walk is `done` once its `target` is known to be a root."""
-    return pointers.select(
-        "customer_id",
-        "first_day",
-        "last_day",
-        F.col("og_customer_id").alias("target"),
-        F.lit(1).cast("long").alias("hops"),
-        F.lit(False).alias("done"),
-    )
+    return pointers.withColumns({**_one_hop(), "done": F.lit(False)}).select(*_WALK)
 
 
 def _rests_between(pointers: DataFrame) -> DataFrame:
@@ -101,16 +132,22 @@ def _rests_between(pointers: DataFrame) -> DataFrame:
         pointers.select("customer_id", F.array(leading, trailing).alias("rests"))
         .select("customer_id", F.inline("rests"))
         .where(F.col("first_day") <= F.col("last_day"))
-        .withColumns({"target": F.col("customer_id"), "hops": F.lit(0).cast("long"), "done": F.lit(True)})
+        .withColumns({**_standing_still(), "done": F.lit(True)})
     )
 
 
+def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
+    shared_days = {"first_day": F.greatest("first_day", "next_first"), "last_day": F.least("last_day", "next_last")}
+    overlaps = shared_days["first_day"] <= shared_days["last_day"]
+    joined = lookup(walks, _as_next(known, "next_first", "next_last"), "target", where=overlaps)
+    return joined.withColumns(shared_days | _onward()).select(*_WALK)
+
+
 def _walk(walks: DataFrame) -> DataFrame:
-    """Extend `walks` to their roots, giving spans with `root_id` and `hops`, both null for a loop.
+    """Finish all `walks`. An id that has walks must have exactly one on each day on which it is pointed to.
 
-    An id that has walks must have exactly one on each day on which it is pointed to. While any
-    walk can still reach a root, every pass finishes at least one, so a pass that finishes none
-    proves that the rest run in circles.
+    While any walk can still reach a root, every pass finishes at least one, so a pass that
+    finishes none proves that the rest run in circles.
     """
     done = F.col("done")
     with scratch.Workspace(walks.sparkSession, "chains") as workspace:
@@ -118,31 +155,11 @@ def _walk(walks: DataFrame) -> DataFrame:
         while True:
             known = reduce(DataFrame.unionByName, finished, latest)
             finished.append(latest.where(done))
-            latest = workspace.stage(_double(latest.where(~done), known))
+            latest = workspace.stage(_extend(latest.where(~done), known))
             if latest.where(done).isEmpty():
                 break
-        return scratch.stage(
-            reduce(DataFrame.unionByName, finished, latest).select(
-                "customer_id",
-                "first_day",
-                "last_day",
-                F.when(done, F.col("target")).alias("root_id"),
-                F.when(done, F.col("hops")).alias("hops"),
-            )
-        )
-
-
-def _double(unfinished: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.toDF("target", *[f"next_{name}" for name in known.columns[1:]])
-    overlaps = (F.col("next_first_day") <= F.col("last_day")) & (F.col("first_day") <= F.col("next_last_day"))
-    return lookup(unfinished, onward, "target", where=overlaps).select(
-        "customer_id",
-        F.greatest("first_day", "next_first_day").alias("first_day"),
-        F.least("last_day", "next_last_day").alias("last_day"),
-        F.coalesce("next_target", "target").alias("target"),
-        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-        F.coalesce("next_done", F.lit(True)).alias("done"),
-    )
+        circling = latest.withColumns({"target": F.lit(None).cast("string"), "done": F.lit(True)})
+        return scratch.stage(reduce(DataFrame.unionByName, finished, circling))
 
 
 def identity_cycles(matches: DataFrame, day: date) -> DataFrame:

@@ -104,7 +104,13 @@ def lookup(
 
 
 def span_join(
-    rows: DataFrame, spans: DataFrame, day: Column, how: str = "left", *, hot: HotKeys | None = None
+    rows: DataFrame,
+    spans: DataFrame,
+    day: Column,
+    how: str = "left",
+    *,
+    on: str = "customer_id",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join each row to the `spans` of its customer with `day` from `first_day` through `last_day`.
 
@@ -112,7 +118,7 @@ def span_join(
     in it. Its rows then meet a fraction of its spans, which matters once years of daily repairs
     have given it thousands.
     """
-    keys = ["customer_id"]
+    keys = [on]
     hot = HotKeys.measure(rows, *keys) if hot is None else hot
     if hot:
         first, last = F.unix_date("first_day"), F.unix_date("last_day")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idmend.functions.bits import single_bit
 from idmend.functions.contacts import jaccard, trigrams
 from idmend.operators.joins import HotKeys, lookup
 from idmend.sources import scratch
@@ -22,7 +23,8 @@ SIMILARITY_THRESHOLD = 0.7
 # The chance of missing a pair right at the threshold. It falls quickly above it.
 MISS_RATE = 0.005
 # A bucket with more texts than this is split further before any are compared.
-CROWDED_BUCKET = 32
+CROWDED_BUCKET = 400
+BUCKET_SAMPLE = 0.05
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,12 @@ class Banding:
         """Unrelated texts agree on about one hash in ten, so a band gets one more for each tenfold
         of texts. That holds the chance meetings per text level; more bands win the recall back.
         """
-        hashes_per_band = max(4, math.ceil(math.log10(max(n_texts, 1))))
+        hashes_per_band = max(4, math.floor(math.log10(max(n_texts, 1))))
         agreement = min(threshold**hashes_per_band, 1 - MISS_RATE)
         return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-agreement)), hashes_per_band)
 
-    def buckets(self, grams: Column) -> Column:
-        """One bucket number per band for a non-empty array of grams."""
+    def buckets(self, gram_hashes: Column) -> Column:
+        """One bucket number per band for a non-empty array of hashed grams."""
         shape = (self.n_bands, self.hashes_per_band)
         multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
 
@@ -56,90 +58,124 @@ class Banding:
             offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(multipliers)
             return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
 
-        return band_buckets(F.transform(grams, lambda gram: F.xxhash64(gram)))
+        return band_buckets(gram_hashes)
 
 
 def similar_records(records: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Pairs of different customers' records whose name and street share `threshold` of their trigrams."""
     name, street = F.trim("full_name"), F.trim("street")
-    usable = scratch.stage(
-        records.where(F.col("customer_id").isNotNull() & (name != "") & (street != "")).select(
-            "record_id", "customer_id", F.lower(F.concat_ws(" ", name, street)).alias("text")
-        )
+    usable = records.where(F.col("customer_id").isNotNull() & (name != "") & (street != "")).select(
+        "record_id", "customer_id", F.lower(F.concat_ws(" ", name, street)).alias("text")
     )
-    holders = usable.groupBy("text", "customer_id").agg(F.min("record_id").alias("id"))
-    texts = scratch.stage(holders.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("n_holders")))
-    equal = texts.where(F.col("n_holders") > 1).select("text", "text", F.lit(1.0))
-    pairs = scratch.stage(similar_texts(texts, threshold).union(equal))
-
-    # Going through the holders keeps one customer's many copies from being paired with each other.
-    half_pairs = scratch.stage(
-        lookup(
-            usable.toDF("record_a", "customer_a", "text_a"),
-            lookup(holders.toDF("text_b", "customer_b", "id"), pairs, "text_b", "inner"),
-            "text_a",
-            "inner",
-            where=F.when(F.col("text_a") == F.col("text_b"), F.col("customer_a") < F.col("customer_b")).otherwise(
-                F.col("customer_a") != F.col("customer_b")
-            ),
-        ).select("record_a", "text_b", "customer_b", "similarity")
-    )
-    return lookup(usable.toDF("record_b", "customer_b", "text_b"), half_pairs, ["text_b", "customer_b"], "inner").select(
+    has_several_holders = F.min("customer_id") != F.max("customer_id")
+    texts = scratch.stage(usable.groupBy("text").agg(F.min("record_id").alias("id"), has_several_holders.alias("shared")))
+    equal_texts = texts.where("shared").select("text", "text", F.lit(1.0))
+    return _record_pairs(usable, similar_texts(texts, threshold).union(equal_texts))
+
+
+def _record_pairs(records: DataFrame, text_pairs: DataFrame) -> DataFrame:
+    """The pairs of different customers' records behind pairs of texts.
+
+    Each record first meets the other customers that hold its partner text, and only then their
+    records. One customer's many copies of a text are thus never compared with each other.
+    """
+    side_a, side_b = (records.toDF(f"record_{side}", f"customer_{side}", f"text_{side}") for side in "ab")
+    common_texts = HotKeys.measure(records, "text", rows_per_salt=CROWDED_BUCKET)
+    partners = lookup(side_b.drop("record_b").distinct(), text_pairs, "text_b", "inner", hot=common_texts)
+    customer_a, customer_b = F.col("customer_a"), F.col("customer_b")
+    once = F.when(F.col("text_a") == F.col("text_b"), customer_a < customer_b).otherwise(customer_a != customer_b)
+    half_pairs = lookup(side_a, partners, "text_a", "inner", where=once, hot=common_texts)
+    return lookup(side_b, half_pairs, ["text_b", "customer_b"], "inner").select(
         F.least("record_a", "record_b").alias("record_id_a"),
         F.greatest("record_a", "record_b").alias("record_id_b"),
         "similarity",
     )
 
 
-def similar_texts(texts: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Each unordered pair `text_a`, `text_b` of the distinct `texts` (`id`, `text`) with its `similarity`."""
-    banding = Banding.fit(texts.count(), threshold)
-    with_grams = texts.select("id", trigrams(F.col("text")).alias("grams"))
-    members = scratch.stage(with_grams.select("id", F.explode(banding.buckets(F.col("grams"))).alias("bucket")))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    sharing = scratch.stage(lookup(members, sizes, "bucket", "inner"))
-
-    is_crowded = F.col("count") > crowded_bucket
-    candidates = _meetings(sharing.where(~is_crowded))
-    if not sharing.where(is_crowded).isEmpty():
-        split = scratch.stage(_split_by_rare_grams(sharing.where(is_crowded), with_grams, threshold))
-        candidates = candidates.union(_meetings(split))
-    candidates = scratch.stage(candidates.distinct())
-
+    with scratch.Workspace(texts.sparkSession, "buckets") as workspace:
+        candidates = scratch.stage(_candidates(texts, threshold, workspace))
     scored = candidates
     for side in "ab":
         side_texts = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
         scored = lookup(scored, side_texts, f"id_{side}", "inner", hot=HotKeys.measure(candidates, f"id_{side}"))
     similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    return scored.select("text_a", "text_b", F.explode(F.array(similarity)).alias("similarity")).where(
-        F.col("similarity") >= threshold
+    return scored.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def _candidates(texts: DataFrame, threshold: float, workspace: scratch.Workspace) -> DataFrame:
+    hashed = texts.select("id", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)).alias("grams"))
+    buckets = Banding.fit(texts.count(), threshold).buckets(F.col("grams"))
+    members = workspace.stage(
+        hashed.select("id", *_outline(F.col("grams")), buckets.alias("bucket")).withColumn("bucket", F.explode("bucket"))
     )
+    # The sample only picks the cheaper of two ways to search a bucket.
+    sampled_sizes = members.sample(BUCKET_SAMPLE, seed=0).groupBy("bucket").count()
+    crowded = workspace.stage(sampled_sizes.where(F.col("count") > CROWDED_BUCKET * BUCKET_SAMPLE))
+    if not crowded.isEmpty():
+        hot = HotKeys.measure(members, "bucket")
+        in_crowds = workspace.stage(lookup(members, crowded, "bucket", "left_semi", hot=hot))
+        split = _split_by_rare_grams(in_crowds, hashed, threshold, workspace)
+        members = workspace.stage(lookup(members, crowded, "bucket", "left_anti", hot=hot).unionByName(split))
+
+    left, right = (
+        members.withColumnsRenamed({name: f"{name}_{side}" for name in members.columns if name != "bucket"})
+        for side in "ab"
+    )
+    worth_scoring = (F.col("id_a") < F.col("id_b")) & _outlines_allow(threshold)
+    hot = HotKeys.measure(members, "bucket", rows_per_salt=CROWDED_BUCKET)
+    return lookup(left, right, "bucket", "inner", where=worth_scoring, hot=hot).select("id_a", "id_b").distinct()
+
+
+def _outline(grams: Column) -> list[Column]:
+    """The number of hashed `grams`, and 128 bits in two words, one of which each gram flips."""
+
+    def flipped_by(half: Column) -> Column:
+        def flip(word: Column, gram: Column) -> Column:
+            return word.bitwiseXOR(single_bit(gram))
 
+        return F.aggregate(half, F.lit(0).cast("long"), flip)
 
-def _meetings(members: DataFrame) -> DataFrame:
-    left, right = (members.select("bucket", F.col("id").alias(f"id_{side}")) for side in "ab")
-    return lookup(left, right, "bucket", "inner", where=F.col("id_a") < F.col("id_b")).drop("bucket")
+    return [
+        F.size(grams).alias("n_grams"),
+        flipped_by(F.filter(grams, lambda gram: gram < 0)).alias("low"),
+        flipped_by(F.filter(grams, lambda gram: gram >= 0)).alias("high"),
+    ]
+
+
+def _outlines_allow(threshold: float) -> Column:
+    """False only for texts that can't reach `threshold`, which is nearly all that meet by chance.
+
+    Shared grams flip the same bits, so it takes an unshared gram for each bit that differs.
+    (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins".)
+    """
+    low, high = (F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in ("low", "high"))
+    most_unshared = (F.col("n_grams_a") + F.col("n_grams_b")) * ((1 - threshold) / (1 + threshold))
+    return low + high < most_unshared + 1
 
 
-def _split_by_rare_grams(members: DataFrame, with_grams: DataFrame, threshold: float) -> DataFrame:
+def _split_by_rare_grams(
+    members: DataFrame, hashed: DataFrame, threshold: float, workspace: scratch.Workspace
+) -> DataFrame:
     """Split buckets that a common street or name has crowded, without losing a similar pair.
 
     Two texts at the threshold lack at most 1 - threshold of each other's grams. With grams ranked
     from rare to common, they therefore share one that comes early in both. Texts that only have
     the crowd's grams in common don't.
     """
-    grams = with_grams.join(members, "id", "left_semi").select("id", F.explode("grams").alias("gram"))
-    ranked = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    grams = workspace.stage(hashed.join(members, "id", "left_semi").select("id", F.explode("grams").alias("gram")))
     n_grams = F.size("ranked")
     n_early = (n_grams - F.floor(n_grams * threshold) + 1).cast("int")
     rare_grams = (
         lookup(grams, grams.groupBy("gram").count(), "gram", "inner")
         .groupBy("id")
-        .agg(ranked["gram"].alias("ranked"))
-        .select("id", F.slice("ranked", 1, n_early).alias("rare"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("ranked"))
+        .select("id", F.slice("ranked", 1, n_early).alias("gram"))
     )
     return (
         members.join(rare_grams, "id")
-        .select("id", "bucket", F.explode("rare").alias("gram"))
-        .select("id", F.xxhash64("bucket", "gram").alias("bucket"))
+        .withColumn("gram", F.explode("gram"))
+        .withColumn("bucket", F.xxhash64("bucket", "gram"))
+        .drop("gram")
     )

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idmend.functions.bits import single_bit
 from idmend.functions.conversions import sender
 from idmend.functions.times import seconds_between
 from idmend.operators.conversions import fingerprints, with_customer
@@ -95,9 +96,7 @@ def hot_customers(conversions: DataFrame, share: float = 0.005, tolerance: float
 def _filter_position(n_words: int) -> dict[str, Column]:
     """The word of the key filter that `unique_key` belongs to, and the bits that it sets there."""
     bit_hash = F.xxhash64(F.lit("bits"), "unique_key")
-    # A shift of a 64-bit word uses only the lowest six bits of its distance.
-    distances = [F.shiftright(bit_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), distance) for distance in distances]
+    bits = [single_bit(F.shiftright(bit_hash, 6 * n)) for n in range(BITS_PER_KEY)]
     return {"word_no": F.pmod(F.xxhash64("unique_key"), F.lit(n_words)), "mask": reduce(Column.bitwiseOR, bits)}
 
 

@@ -74,7 +74,8 @@ def test_clusters_span_any_number_of_links(graph):
     assert bag_of(clusters.identity_clusters(graph)) == bag(expected)
 
 
-def test_each_sale_follows_the_chain_of_its_own_date(spark, salted):
+@pytest.mark.parametrize("busy_pointers", [0, 2, chains.BUSY_POINTERS])
+def test_each_sale_follows_the_chain_of_its_own_date(spark, salted, busy_pointers):
     dice, spans = random.Random(5), []
     for n in range(40):
         spans.append((f"C{n}", f"C{n + 1}", dice.randrange(0, 3), dice.randrange(25, 30)))
@@ -93,5 +94,6 @@ def test_each_sale_follows_the_chain_of_its_own_date(spark, salted):
     found = chains.resolve_conversion_roots(
         conversions(spark, [sale(seq, customer, sold=day) for seq, (customer, day) in enumerate(sales)]),
         matches(spark, [match(*span) for span in spans]),
+        busy_pointers,
     )
     assert bag_of(found) == bag(expected)
