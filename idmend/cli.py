@@ -16,7 +16,7 @@ from idmend.operators.repair import Grain
 from idmend.plans import backfill, daily_models, data_tests, identity, map_jobs, publish
 from idmend.queries import catalog
 from idmend.session import build_session
-from idmend.sources import schemas
+from idmend.sources import schemas, scratch
 from idmend.sources.landing import FORMATS
 from idmend.sources.tables import DailyTable, Table, day_range, scan_conversions, scan_matches
 from idmend.sources.warehouse import FOLDER_NAMES, Warehouse
@@ -250,11 +250,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in catalog.all_queries().items():
             print(f"{name}: {query.__doc__}")
         return 0
-    try:
-        _run(spark or build_session(f"idmend {args.command}"), args)
-    except DataTestError as error:
-        print(error, file=sys.stderr)
-        return 1
+    spark = spark or build_session(f"idmend {args.command}")
+    with scratch.job_scope(spark):
+        try:
+            _run(spark, args)
+        except DataTestError as error:
+            print(error, file=sys.stderr)
+            return 1
     return 0
 
 

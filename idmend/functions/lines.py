@@ -16,7 +16,7 @@ FIELDS = ("unique_key", "conversion_id", "customer_id", *TIME_COLUMNS)
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(FIELDS) - 1}}}\z"
+_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 _JSON_OBJECTS = ArrayType(StructType([StructField(name, StringType()) for name in FIELDS]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -25,33 +25,30 @@ _END_MARK = "end of line"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def csv_fields(line: Column) -> Column:
-    """The seven fields of a CSV line, or null unless it has exactly seven complete ones."""
+def split_csv(line: Column) -> Column:
+    """The fields of a CSV line as written, quotes included; null if a quoted field is incomplete."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_LINE), with_quotes)
 
-    def unquote(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        quoted = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        return quoted.when(field != "", field)
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(line.rlike(_CSV_LINE), F.transform(written, unquote))
+def csv_value(field: Column) -> Column:
+    """The value of a field from `split_csv`. An empty one is null unless it is quoted."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)
 
 
-def json_fields(line: Column) -> Column:
-    """The seven fields of a JSON line, or null unless it is exactly one complete object.
+def parse_json_line(line: Column) -> Column:
+    """The line parsed as the head of an array that ends in a marker.
 
-    The line is parsed as the head of an array that ends in a marker. Anything after the object
-    then breaks the array or displaces the marker.
+    Anything after the line's object then breaks the array or displaces the marker.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{FIELDS[0]}":"{_END_MARK}"}}]'))
+    return F.from_json(wrapped, _JSON_OBJECTS, _STRICT_JSON)
 
-    def fields_of(objects: Column) -> Column:
-        record, marker = F.get(objects, 0), F.get(objects, 1)
-        complete = (F.size(objects) == 2) & record.isNotNull() & (marker[FIELDS[0]] == _END_MARK)
-        return F.when(complete, F.array(*[record[name] for name in FIELDS]))
 
-    # Binding the parsed line to a lambda's argument parses it once, not once per use.
-    return F.get(F.transform(F.array(F.from_json(wrapped, _JSON_OBJECTS, _STRICT_JSON)), fields_of), 0)
+def is_one_object(parsed: Column) -> Column:
+    """Whether the line behind `parse_json_line` was exactly one complete object."""
+    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[FIELDS[0]] == _END_MARK)
 
 
 def parse_time(text: Column) -> Column:

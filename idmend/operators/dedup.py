@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS, load_order
 from idmend.operators.joins import lookup
+from idmend.operators.key_filter import narrow
 from idmend.sources import scratch
 
 UNIQUE_KEY = ("unique_key",)
@@ -34,7 +35,8 @@ def repeated_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     def count_keys(frame: DataFrame, name: str) -> DataFrame:
         return frame.select("unique_key").dropna().groupBy("unique_key").agg(F.count("*").alias(name))
 
-    counts = count_keys(rows, "n_rows").join(count_keys(others, "n_elsewhere"), "unique_key", "left").fillna(0)
+    elsewhere = count_keys(narrow(others, rows, "unique_key"), "n_elsewhere")
+    counts = count_keys(rows, "n_rows").join(elsewhere, "unique_key", "left").fillna(0)
     return counts.where(F.col("n_rows") + F.col("n_elsewhere") > 1)
 
 
@@ -60,16 +62,11 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column]
     return chosen.select(*keys, "chosen.*").select(rows.columns)
 
 
-def without_keys_of(unique_rows: DataFrame, others: DataFrame, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
-    """Those of the deduplicated `unique_rows` whose key doesn't occur in `others`."""
-    taken = others.select(*keys).distinct().withColumn("_scatter", F.lit(0).cast("long"))
-    untaken = unique_rows.select("*", _scatter(keys)).join(taken, [*keys, "_scatter"], "left_anti")
-    return untaken.select(unique_rows.columns)
-
-
 def new_rows(raw: DataFrame, published: DataFrame, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
     """The earliest load of each key that isn't `published`, and all rows without a key."""
-    return without_keys_of(first_per_key(raw, load_order(), keys), published, keys)
+    taken = narrow(published, raw, keys[0]).select(*keys).distinct().withColumn("_scatter", F.lit(0).cast("long"))
+    earliest = first_per_key(raw, load_order(), keys).select("*", _scatter(keys))
+    return earliest.join(taken, [*keys, "_scatter"], "left_anti").select(raw.columns)
 
 
 def deduplicate(

@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idmend.sources.sizes import is_small
+
 ROWS_PER_SALT_SETTING = "spark.idmend.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 20_000
 SAMPLED_ROWS_PER_SALT = 40
@@ -28,12 +30,6 @@ MAX_SALTS = 4096
 DAY_SLOTS = 32
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates `rows` to be small enough to broadcast, so too small to skew a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The number of salts for each hot key, by the hash of the key."""
@@ -42,8 +38,8 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> HotKeys:
-        """Find the keys with more than `rows_per_salt` rows. This runs a job over the key columns."""
-        if _is_small(rows.select(*keys)):
+        """Find the keys with more than `rows_per_salt` rows, by a job over the key columns unless those are small."""
+        if is_small(rows.select(*keys)):
             return cls()
         if rows_per_salt is None:
             rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))

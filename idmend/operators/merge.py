@@ -9,6 +9,7 @@ from idmend.functions.conversions import load_order
 from idmend.functions.keys import surrogate_key
 from idmend.operators.dedup import last_per_key
 from idmend.operators.joins import lookup
+from idmend.operators.key_filter import narrow
 from idmend.sources import schemas
 from idmend.sources.frames import load_days
 
@@ -34,7 +35,7 @@ def published_keys(published: DataFrame, incoming: DataFrame) -> DataFrame:
     keyless = F.col("unique_key").isNull()
     place = ["partition_date", "ingest_seq"]
     nearby = published.where(keyless & F.col("partition_date").isin(load_days(incoming)))
-    keyed = published.where(~keyless).select(_by_key().alias("merge_key"), *place)
+    keyed = narrow(published.where(~keyless), incoming, "unique_key").select(_by_key().alias("merge_key"), *place)
     return keyed.unionByName(nearby.select(merge_key(), *place))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS, fallback_date, is_real_conversion
 from idmend.functions.keys import surrogate_key
-from idmend.operators.conversions import eligible, with_customer
+from idmend.operators.conversions import with_customer
 from idmend.operators.coverage import gap_rows, missing_conversions
 from idmend.operators.joins import NO_HOT_KEYS, HotKeys, lookup
-from idmend.operators.resolve import uncovered, with_coverage, with_covering_count
+from idmend.operators.resolve import with_coverage, with_covering_count
 
 Grain = Literal["conversion", "customer_day"]
 
@@ -57,14 +57,8 @@ def missing_customer_days(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Each `old_customer_id` and `effective_date` that a repair can and must cover."""
-    sale_days = (
-        eligible(conversions, excluded_ids)
-        .where(is_repairable())
-        .select("customer_id", fallback_date().alias("effective_date"))
-        .distinct()
-    )
-    missing = uncovered(sale_days, matches, F.col("effective_date"), hot=NO_HOT_KEYS)
-    return missing.withColumnRenamed("customer_id", "old_customer_id")
+    gaps = gap_rows(conversions.where(is_repairable()), matches, excluded_ids)
+    return gaps.select("customer_id", "sale_date").toDF("old_customer_id", "effective_date").distinct()
 
 
 def repair_matches(

@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import fallback_date
 from idmend.functions.spans import valid_on
 from idmend.operators.joins import HotKeys, lookup, span_join
+from idmend.operators.key_filter import narrow
 from idmend.operators.timeline import covered_spans, depth_spans, usable_spans, winning_spans
 
 # A customer with more map rows than this is not searched once per conversion.
 CROWDED_MAP_ROWS = 1_000
 
 
+def _map_for(conversions: DataFrame, matches: DataFrame) -> DataFrame:
+    return narrow(matches, conversions, "customer_id")
+
+
 def uncovered(
     conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """The rows that no map row covers on `day`, those with a null day or customer included."""
-    return span_join(conversions, covered_spans(matches), day, "left_anti", hot=hot)
+    return span_join(conversions, covered_spans(_map_for(conversions, matches)), day, "left_anti", hot=hot)
 
 
 def with_coverage(
     conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add `covered`: whether any map row covers the customer on `day`."""
-    spans = covered_spans(matches).withColumn("covered", F.lit(True))
+    spans = covered_spans(_map_for(conversions, matches)).withColumn("covered", F.lit(True))
     return span_join(conversions, spans, day, hot=hot).fillna({"covered": False})
 
 
@@ -33,14 +38,15 @@ def with_covering_count(
     conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add `n_covering`: how many map rows cover the customer on `day`, without pairing them up."""
-    return span_join(conversions, depth_spans(matches), day, hot=hot).fillna({"n_covering": 0})
+    spans = depth_spans(_map_for(conversions, matches))
+    return span_join(conversions, spans, day, hot=hot).fillna({"n_covering": 0})
 
 
 def with_identity(
     conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the `og_customer_id` of the map row that wins on `day`, or null. Rows never multiply."""
-    return span_join(conversions, winning_spans(matches), day, hot=hot)
+    return span_join(conversions, winning_spans(_map_for(conversions, matches)), day, hot=hot)
 
 
 def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
     dated = conversions.select(
         "ingest_seq", "partition_date", "conversion_id", "customer_id", fallback_date().alias("effective_date")
     )
-    winners = winning_spans(matches, ["og_customer_id", "unique_customer_key"])
+    winners = winning_spans(_map_for(conversions, matches), ["og_customer_id", "unique_customer_key"])
     return span_join(dated, winners, F.col("effective_date"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS
-from idmend.functions.lines import FIELDS, csv_fields, json_fields, parse_time
+from idmend.functions.lines import FIELDS, csv_value, is_one_object, parse_json_line, parse_time, split_csv
 from idmend.operators.dedup import duplicate_keys
 from idmend.sources import schemas
 
@@ -14,26 +14,32 @@ VERDICTS = ("accepted", "rejected", "skipped")
 
 
 def scrub_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's typed fields and `verdict`, and for a rejected one its `reason` and `bad_field`.
+    """Each line's typed fields and `verdict`. A rejected one keeps its text, with a `reason` and `bad_field`.
 
     Empty lines and the header on line 1 of a CSV file are skipped. Nothing is trimmed.
     """
     text, is_json = F.col("line_text"), F.col("source_file_name").endswith(".json")
+    parsed = F.struct(F.when(is_json, parse_json_line(text)).alias("json"), F.when(~is_json, split_csv(text)).alias("csv"))
+    written = {
+        name: F.coalesce(F.get("json", 0)[name], csv_value(F.get("csv", place))) for place, name in enumerate(FIELDS)
+    }
+    times = {f"{name}_parsed": parse_time(F.col(name)) for name in TIME_COLUMNS}
+
+    complete = F.coalesce(is_one_object(F.col("json")) | (F.size("csv") == len(FIELDS)), F.lit(False))
+    unreadable = [F.when(F.col(name).isNotNull() & F.col(f"{name}_parsed").isNull(), name) for name in TIME_COLUMNS]
+    reason = F.when(~complete, "malformed").when(F.col("bad_field").isNotNull(), "bad_timestamp")
     skipped = (F.coalesce(text, F.lit("")) == "") | (~is_json & (F.col("line_no") == 1))
-    fields = F.when(is_json, json_fields(text)).otherwise(csv_fields(text))
-    written = {name: F.get("fields", place) for place, name in enumerate(FIELDS)}
-    typed = {name: parse_time(value) if name in TIME_COLUMNS else value for name, value in written.items()}
-    bad_field = F.coalesce(*[F.when(written[name].isNotNull() & F.col(name).isNull(), name) for name in TIME_COLUMNS])
-    reason = F.when(F.col("fields").isNull(), "malformed").when(F.col("bad_field").isNotNull(), "bad_timestamp")
     verdict = F.when(skipped, "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     return (
-        # A generator keeps later filters from being rewritten into further parses of the line.
-        lines.withColumn("fields", F.explode(F.array(fields)))
-        .withColumns(typed)
-        .withColumn("bad_field", bad_field)
+        # Behind a generator the line is parsed once; Spark would copy a plain column into each filter.
+        lines.select("*", F.inline(F.array(parsed)))
+        .withColumns(written)
+        .withColumns(times)
+        .withColumn("bad_field", F.when(complete, F.coalesce(*unreadable)))
         .withColumn("reason", reason)
-        .withColumn("verdict", verdict)
-        .drop("fields")
+        .withColumns({name: F.col(f"{name}_parsed") for name in TIME_COLUMNS} | {"verdict": verdict})
+        .withColumn("line_text", F.when(F.col("verdict") == "rejected", text))
+        .select(*lines.columns, *FIELDS, "verdict", "reason", "bad_field")
     )
 
 

@@ -4,24 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idmend.functions.bits import single_bit
 from idmend.functions.conversions import sender
 from idmend.functions.times import seconds_between
 from idmend.operators.conversions import fingerprints, with_customer
-from idmend.operators.joins import lookup
 
 # 2^15 HyperLogLog buckets: 16 kB per sketch, with a standard error of about 0.6 percent.
 HLL_LOG_BUCKETS = 15
 # The rank error of a percentile is at most 1 / accuracy.
-PERCENTILE_ACCURACY = 5_000
-# Three keys per 64-bit word, six bits each: about 0.15 percent of new keys look published.
-KEYS_PER_WORD = 3
-BITS_PER_KEY = 6
+PERCENTILE_ACCURACY = 1_000
+# Sketches of a whole table are merged in two steps, this many at a time in the first.
+MERGE_FAN_IN = 512
 
 
 def _sketch_of(name: str) -> Column:
@@ -83,43 +79,18 @@ def hot_customers(conversions: DataFrame, share: float = 0.005, tolerance: float
     as it has counters. No id is shuffled.
     """
     cutoff = share - tolerance / 2
-    n_counters = math.ceil(8 / tolerance)
-    top = F.call_function("approx_top_k", F.col("customer_id"), F.lit(math.ceil(2 / cutoff)), F.lit(n_counters))
+    n_counters, most_hot_ids = F.lit(math.ceil(8 / tolerance)), F.lit(math.ceil(2 / cutoff))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), n_counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_hot_ids)
     return (
         with_customer(conversions)
-        .agg(top.alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias("customer_id", "approx_rows"), "n_total")
+        .withColumn("batch", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
+        .groupBy("batch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        # Grouped, because an ungrouped merge fails on a task that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .select(F.inline(top).alias("customer_id", "approx_rows"), "n_total")
         .where(F.col("approx_rows") >= F.col("n_total") * cutoff)
     )
-
-
-def _filter_position(n_words: int) -> dict[str, Column]:
-    """The word of the key filter that `unique_key` belongs to, and the bits that it sets there."""
-    bit_hash = F.xxhash64(F.lit("bits"), "unique_key")
-    bits = [single_bit(F.shiftright(bit_hash, 6 * n)) for n in range(BITS_PER_KEY)]
-    return {"word_no": F.pmod(F.xxhash64("unique_key"), F.lit(n_words)), "mask": reduce(Column.bitwiseOR, bits)}
-
-
-def build_key_filter(published: DataFrame) -> DataFrame:
-    """A Bloom filter of the published keys, as a table with one row per 64-bit word.
-
-    It takes under three bytes per key. Being a table, it is built and probed in parallel, and no
-    machine has to hold it whole.
-    """
-    keys = published.select("unique_key").dropna()
-    n_words = keys.count() // KEYS_PER_WORD + 1
-    return (
-        keys.withColumns(_filter_position(n_words))
-        .groupBy("word_no")
-        .agg(F.bit_or("mask").alias("bits"))
-        .withColumn("n_words", F.lit(n_words).cast("long"))
-    )
-
-
-def screen_keys(raw: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """Each raw row with a key, and `maybe_published`. False is certain; true needs the exact check."""
-    any_word = key_filter.select("n_words").first()
-    probes = raw.select("ingest_seq", "unique_key").dropna()
-    probes = probes.withColumns(_filter_position(any_word.n_words if any_word else 1))
-    all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
-    return lookup(probes, key_filter, "word_no").select("ingest_seq", "unique_key", all_set.alias("maybe_published"))

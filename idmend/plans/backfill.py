@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idmend.functions.conversions import TEST_CONVERSION_IDS
-from idmend.operators.coverage import coverage_check, gap_rows
+from idmend.functions.conversions import TEST_CONVERSION_IDS, strict_date
+from idmend.operators.conversions import distinct_conversions
+from idmend.operators.coverage import failing_rows, gap_rows
 from idmend.operators.dedup import new_rows, repeated_keys_of
 from idmend.operators.repair import customer_day_matches, daily_repairs, is_repairable, repair_matches
-from idmend.operators.resolve import uncovered
-from idmend.plans.data_tests import nothing_left_to_repair
+from idmend.plans.data_tests import gaps_are_closed
 from idmend.plans.publish import other_days, publish_days
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame, totals_by_day
@@ -84,7 +84,7 @@ class BackfillRun:
             n_added, n_unrepairable = totals_by_day(added), totals_by_day(gaps.where(~F.col("repairable")))
             if n_added:
                 matches.append(customer_day_matches(added))
-                nothing_left_to_repair(published, matches.read(), self.excluded_ids).require()
+                gaps_are_closed(added, matches.read()).require()
         n_published = totals_by_day(published)
         report = [
             (day, loaded, loaded - n_published[day], n_published[day], n_unrepairable[day], n_added[day])
@@ -162,16 +162,15 @@ def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST
         taken = repeated.where(F.col("n_elsewhere") > 0)
         table.replace_days(raw if repeated.isEmpty() else new_rows(raw, taken), [day])
 
-        conversions = table.read()
-        failing = workspace.stage(coverage_check(conversions, matches.read(), excluded_ids))
+        # Every gap also fails the test, so the repair needs only these rows of the table.
+        failed_rows = workspace.stage(failing_rows(table.read().drop("unique_key"), matches.read(), excluded_ids))
+        failing = distinct_conversions(failed_rows, strict_date())
         n_failing_before, n_inserted, n_failing_after = failing.count(), 0, 0
         if n_failing_before:
-            inserts = workspace.stage(repair_matches(conversions, matches.read(), "conversion", excluded_ids))
+            inserts = workspace.stage(repair_matches(failed_rows, matches.read(), "conversion", excluded_ids))
             matches.append(inserts)
             n_inserted = inserts.count()
-            # The map only gained rows, so whatever passed before still does.
-            suspects = failing.withColumnRenamed("old_customer_id", "customer_id")
-            n_failing_after = uncovered(suspects, matches.read(), F.col("effective_date")).count()
+            n_failing_after = gaps_are_closed(failing, matches.read()).failures.count()
 
     n_loaded = raw.count()
     n_duplicates = n_loaded - table.read_days([day]).count()

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from idmend.errors import DataTestError
 from idmend.functions.conversions import TEST_CONVERSION_IDS
 from idmend.operators.coverage import coverage_check
 from idmend.operators.dedup import duplicate_keys
-from idmend.operators.repair import missing_customer_days
+from idmend.operators.resolve import uncovered
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ def conversions_are_covered(
     return DataTest("conversions have an identity", coverage_check(conversions, matches, excluded_ids))
 
 
-def nothing_left_to_repair(
-    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
-) -> DataTest:
-    return DataTest("no repairable gap is left", missing_customer_days(conversions, matches, excluded_ids))
+def gaps_are_closed(missing: DataFrame, matches: DataFrame) -> DataTest:
+    """The test after a repair. The map only gained rows, so only what was `missing` can still be."""
+    suspects = missing.withColumnRenamed("old_customer_id", "customer_id")
+    return DataTest("no repairable gap is left", uncovered(suspects, matches, F.col("effective_date")))

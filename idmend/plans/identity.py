@@ -15,7 +15,7 @@ from idmend.functions.conversions import TEST_CONVERSION_IDS
 from idmend.operators.coverage import failing_rows
 from idmend.operators.repair import Grain, repair_matches, repair_outcomes
 from idmend.operators.resolve import resolve_identities
-from idmend.plans.data_tests import nothing_left_to_repair
+from idmend.plans.data_tests import gaps_are_closed
 from idmend.sources import scratch
 from idmend.sources.day_log import DayLog
 from idmend.sources.frames import load_days
@@ -55,7 +55,8 @@ def repair_map(
     """
     inserted = append_matches(repair_matches(conversions, matches.read(), grain, excluded_ids), matches)
     if grain == "customer_day":
-        nothing_left_to_repair(conversions, matches.read(), excluded_ids).require()
+        gaps = inserted.select("customer_id", "effective_start_date").toDF("old_customer_id", "effective_date")
+        gaps_are_closed(gaps, matches.read()).require()
     return inserted
 
 

@@ -13,9 +13,11 @@ from idmend.sources.tables import DailyTable
 
 def ingest_lines(lines: DataFrame, raw: DailyTable, quarantine: DailyTable) -> None:
     """Replace the days of `lines`: good rows go to `raw`, rejected lines to `quarantine`."""
-    days, scrubbed = load_days(lines), scrub_lines(lines)
-    quarantine.replace_days(rejected_lines(scrubbed), days)
-    raw.replace_days(accepted_rows(scrubbed), days)
+    with scratch.Workspace(lines.sparkSession, "scrubbed") as workspace:
+        scrubbed = workspace.stage(scrub_lines(lines))
+        days = load_days(scrubbed)
+        quarantine.replace_days(rejected_lines(scrubbed), days)
+        raw.replace_days(accepted_rows(scrubbed), days)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: DailyTable) -> None:
@@ -25,7 +27,8 @@ def quarantine_lines(lines: DataFrame, quarantine: DailyTable) -> None:
 
 def ingest_clean_days(lines: DataFrame, raw: DailyTable) -> DataFrame:
     """Publish only the days without rejected lines or repeated keys, and return every day's outcome."""
-    scrubbed = scrub_lines(lines)
-    outcomes = scratch.stage(day_outcomes(scrubbed))
-    raw.replace_days(accepted_rows(scrubbed), load_days(outcomes.where(F.col("outcome") == "ok")))
+    with scratch.Workspace(lines.sparkSession, "scrubbed") as workspace:
+        scrubbed = workspace.stage(scrub_lines(lines))
+        outcomes = scratch.stage(day_outcomes(scrubbed))
+        raw.replace_days(accepted_rows(scrubbed), load_days(outcomes.where(F.col("outcome") == "ok")))
     return outcomes

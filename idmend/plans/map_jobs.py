@@ -1,4 +1,8 @@
-"""Jobs that build, change, tidy and check the stored identity map."""
+"""Jobs that build, change, tidy and check the stored identity map.
+
+Only `apply_match_updates` changes the map in place. The others write a new table, which can be
+looked over before readers are pointed to it.
+"""
 
 from __future__ import annotations
 
@@ -18,23 +22,23 @@ from idmend.sources.tables import Table
 
 
 def _store(rows: DataFrame, target: Table) -> DataFrame:
-    """Replace `target`, which `rows` may be computed from, and return them with all their columns.
-
-    The staged copy is complete before the old files go, so it can restore an interrupted write.
-    """
+    """Create `target` from `rows`, and return them with the columns that it doesn't keep as well."""
     staged = scratch.stage(rows)
-    target.replace(staged)
+    target.create(staged)
     return staged
 
 
 def apply_match_updates(updates: DataFrame, matches: Table, ignored: Table) -> DataFrame:
     """Merge decisions into the map and return its rows with their `action`.
 
-    Updates without a customer or a date are added to `ignored`, once each.
+    Updates without a customer or a date are added to `ignored`, once each. The merged map is
+    staged whole before the old files go, so an interrupted write can be restored from that copy.
     """
     unusable = updates.where(~is_usable_update()).distinct()
     ignored.append(unusable.join(ignored.read(), "update_id", "left_anti"))
-    return _store(apply_updates(matches.read(), updates), matches)
+    merged = scratch.stage(apply_updates(matches.read(), updates), scratch.new_folder(matches.spark, "merged-map"))
+    matches.replace(merged)
+    return merged
 
 
 def compact(matches: DataFrame, target: Table) -> DataFrame:
@@ -44,21 +48,20 @@ def compact(matches: DataFrame, target: Table) -> DataFrame:
 
 def flatten(matches: DataFrame, timeline: Table) -> DataFrame:
     """Write the map as a timeline without overlaps, and return that."""
-    timeline.replace(flatten_map(matches))
+    timeline.create(flatten_map(matches))
     return timeline.read()
 
 
 def prune_self_matches(matches: DataFrame, target: Table) -> DataFrame:
     """Write the map without useless repair rows, and return what was removed and why."""
     judged = scratch.stage(judge_patches(matches))
-    with scratch.Workspace(target.spark, "pruned-map") as workspace:
-        target.replace(workspace.stage(without_useless_patches(matches, judged)))
+    target.create(without_useless_patches(matches, judged))
     return judged.where(F.col("reason").isNotNull()).drop("kept_key")
 
 
 def validate(matches: DataFrame, quarantine: Table) -> DataTest:
     """Write the map rows that break a rule to `quarantine`. The map itself is left alone."""
-    quarantine.replace(broken_rules(matches))
+    quarantine.create(broken_rules(matches))
     return DataTest("map rows keep the rules", quarantine.read())
 
 

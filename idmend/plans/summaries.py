@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from idmend.operators.sketches import build_key_filter, daily_conversion_sketches
-from idmend.sources import scratch
-from idmend.sources.tables import Table
+from idmend.operators.key_filter import build_key_filter
+from idmend.operators.sketches import daily_conversion_sketches
+from idmend.sources.frames import load_days
+from idmend.sources.tables import DailyTable, Table
 
 
-def update_daily_sketches(conversions: DataFrame, sketches: Table) -> None:
+def update_daily_sketches(conversions: DataFrame, sketches: DailyTable) -> None:
     """Store a sketch for each load day in `conversions`; other days keep theirs."""
-    with scratch.Workspace(sketches.spark, "sketches") as workspace:
-        fresh = workspace.stage(daily_conversion_sketches(conversions))
-        kept = workspace.stage(sketches.read().join(fresh, "partition_date", "left_anti"))
-        sketches.replace(fresh.unionByName(kept))
+    sketches.replace_days(daily_conversion_sketches(conversions), load_days(conversions))
 
 
 def store_key_filter(conversions: DataFrame, key_filter: Table) -> None:
-    """Store a filter of all published keys, sized for their present number."""
-    key_filter.replace(build_key_filter(conversions))
+    """Store a new filter of all published keys, sized for their present number."""
+    key_filter.create(build_key_filter(conversions))

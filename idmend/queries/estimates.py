@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idmend.operators import buyers, sketches
+from idmend.operators import buyers, key_filter, sketches
 from idmend.plans import summaries
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
@@ -14,7 +14,7 @@ from idmend.sources.snapshot import Snapshot
 
 def approx_total_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per load day, and estimate distinct conversions per day and overall from those."""
-    stored = sandbox.new_table(spark, schemas.DAILY_SKETCHES)
+    stored = sandbox.new_daily_table(spark, schemas.DAILY_SKETCHES)
     summaries.update_daily_sketches(Snapshot(spark, data_dir).conversions, stored)
     return sketches.estimate_conversions(stored.read())
 
@@ -68,7 +68,7 @@ def approx_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Snapshot(spark, data_dir)
     stored = sandbox.new_table(spark, schemas.KEY_FILTER)
     summaries.store_key_filter(tables.conversions, stored)
-    return sketches.screen_keys(tables.raw_conversions, stored.read())
+    return key_filter.screen_keys(tables.raw_conversions, stored.read())
 
 
 EXACT_SEEN_KEYS_SQL = """

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from idmend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -32,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -62,17 +67,31 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self.folder = new_folder(spark, purpose)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        return stage(rows, self._folder)
+        return stage(rows, self.folder)
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, kind, error, traceback) -> None:
         if error is None:
-            file_system, located = files.locate(self._spark, self._folder)
+            file_system, located = files.locate(self._spark, self.folder)
             file_system.delete(located, True)
         else:
-            error.add_note(f"Staged rows are kept in {self._folder}")
+            error.add_note(f"Staged rows are kept in {self.folder}")
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather everything that the block stages in one `Workspace`.
+
+    Staged tables otherwise stay, because the DataFrames that jobs return read from them.
+    """
+    with Workspace(spark, "job") as workspace:
+        outer = _job_folder.set(workspace.folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)

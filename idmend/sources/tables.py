@@ -6,6 +6,7 @@ table may have one writer at a time, and a DataFrame keeps the files that it saw
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -18,6 +19,7 @@ from idmend.sources import files, schemas
 from idmend.sources.frames import literal_frame
 
 DAY_FOLDER_PREFIX = "partition_date="
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary")
 
 
 def day_range(start: date, end: date) -> list[date]:
@@ -62,11 +64,21 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.path).select(self.schema.names)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table. A folder that exists already is an error, and is left as it is."""
+        self._writer(rows).mode("errorifexists").parquet(self.path)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. Stage them first if they are computed from this table."""
+        """Replace all rows. Stage them first if they are computed from this table.
+
+        Overwriting empties the whole folder, so one that holds anything else is refused.
+        """
+        names = files.child_names(self.spark, self.path)
+        if others := [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]:
+            raise FileExistsError(f"{self.path} holds more than a table's files, such as {others[0]}")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

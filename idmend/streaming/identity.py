@@ -16,6 +16,7 @@ from idmend.functions.times import hour_start
 from idmend.operators.conversions import eligible
 from idmend.operators.decisions import is_usable_update, with_deciding_update
 from idmend.operators.joins import lookup, span_join
+from idmend.operators.key_filter import narrow
 from idmend.operators.repair import repair_matches
 from idmend.operators.timeline import covered_spans, winning_spans
 from idmend.sources import schemas, scratch
@@ -31,14 +32,9 @@ GAP_STATUS = schema_of(
 )
 
 
-def _of_customers_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrows a large stored table to one batch's customers before anything is grouped or sorted."""
-    return lookup(rows, batch.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
 def patch_map(batch: DataFrame, matches: Table, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> None:
     """Append a self-match per uncovered customer and day. A repeated batch finds them covered."""
-    matches.append(repair_matches(batch, _of_customers_in(matches.read(), batch), "customer_day", excluded_ids))
+    matches.append(repair_matches(batch, matches.read(), "customer_day", excluded_ids))
 
 
 def repair_arrivals(
@@ -55,7 +51,7 @@ def resolve_arrivals(raw: DataFrame, matches: DataFrame, path: str, checkpoint:
         winners = workspace.stage(winning_spans(matches))
 
         def resolve(batch: DataFrame, batch_id: int) -> None:
-            resolved.append(span_join(batch, winners, F.col("effective_date")), batch_id)
+            resolved.append(span_join(batch, narrow(winners, batch, "customer_id"), F.col("effective_date")), batch_id)
 
         catch_up(raw.select("ingest_seq", "customer_id", fallback_date().alias("effective_date")), resolve, checkpoint)
     return resolved.read()
@@ -76,7 +72,7 @@ def watch_hourly_coverage(
 
         def add_up(batch: DataFrame, batch_id: int) -> None:
             arrived = (
-                span_join(batch, covered, F.col("sold_at").cast("date"))
+                span_join(batch, narrow(covered, batch, "customer_id"), F.col("sold_at").cast("date"))
                 .groupBy(hour_start(F.col("sold_at")).alias("hour_start"))
                 .agg(F.count("*").alias("n_rows"), F.count_if(F.col("covered").isNull()).alias("n_uncovered"))
             )
@@ -136,9 +132,10 @@ def close_gaps(
             reach = new_decisions.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
             stored = gaps.versions(before=batch_id).select(sales.columns)
             reached = lookup(stored, reach, "customer_id", "left_semi", where=day >= F.col("since")).distinct()
-            new_gaps = span_join(batch.where(day.isNotNull()).select(sales.columns), covered, day, "left_anti")
+            new_sales = batch.where(day.isNotNull()).select(sales.columns)
+            new_gaps = span_join(new_sales, narrow(covered, new_sales, "customer_id"), day, "left_anti")
             due = workspace.stage(new_gaps.unionByName(reached))
-            decided = with_deciding_update(due, _of_customers_in(decisions.read(), due), day)
+            decided = with_deciding_update(due, narrow(decisions.read(), due, "customer_id"), day)
             gaps.upsert(decided.withColumn("status", status), batch_id)
 
         catch_up(sales.unionByName(updates.where(is_usable_update()), allowMissingColumns=True), judge, checkpoint)

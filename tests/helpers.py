@@ -1,7 +1,8 @@
 """Builders for small tables, and comparisons of results."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -71,6 +72,12 @@ def values(frame, column):
     return sorted(value for (value,) in rows_of(frame, column))
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a snapshot."""
     with duckdb.connect() as database:

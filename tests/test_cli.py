@@ -46,8 +46,10 @@ def test_map_upkeep_on_a_map_kept_elsewhere(spark, tmp_path, run):
     assert run("apply-updates", "--updates", tmp_path / "updates", "--quarantine", tmp_path / "a", *elsewhere) == 0
     assert run("validate-map", "--quarantine", tmp_path / "b", *elsewhere) == 0
     assert run("flatten-map", "--output", tmp_path / "timeline", *elsewhere) == 0
-    assert [run(command, "--output", stored.path, *elsewhere) for command in ("prune-map", "compact-map")] == [0, 0]
-    assert rows_of(stored.read().drop("unique_customer_key")) == [("A", "A", march(1), None)]
+    assert run("prune-map", "--output", tmp_path / "pruned", *elsewhere) == 0
+    assert run("compact-map", "--output", tmp_path / "compact", "--matches", tmp_path / "pruned") == 0
+    compacted = scan_matches(spark, f"{tmp_path}/compact")
+    assert rows_of(compacted.drop("unique_customer_key")) == [("A", "A", march(1), None)]
 
 
 def test_maps_are_built_from_records(spark, tmp_path, hostile_dir, run):

@@ -8,7 +8,7 @@ from idmend.operators.sketches import estimate_conversions
 from idmend.plans.summaries import update_daily_sketches
 from idmend.queries import estimates
 from idmend.sources import schemas
-from idmend.sources.tables import Table
+from idmend.sources.tables import DailyTable
 from tests.helpers import conversions, march, rows_of, run_sql, sale
 
 
@@ -61,7 +61,7 @@ def test_the_key_filter_never_misses_and_rarely_suspects(spark, data_dir):
 
 
 def test_a_new_day_is_added_without_reading_the_old_ones(spark, tmp_path):
-    stored = Table(spark, str(tmp_path / "sketches"), schemas.DAILY_SKETCHES)
+    stored = DailyTable(spark, str(tmp_path / "sketches"), schemas.DAILY_SKETCHES)
     update_daily_sketches(conversions(spark, [sale(1), sale(2), sale(9, loaded=2)]), stored)
     update_daily_sketches(conversions(spark, [sale(2, loaded=2), sale(3, loaded=2)]), stored)
     assert dict(rows_of(estimate_conversions(stored.read()))) == {march(1): 2, march(2): 2, None: 3}

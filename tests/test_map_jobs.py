@@ -1,6 +1,7 @@
 """Jobs on the stored identity map."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from idmend.errors import DataTestError
 from idmend.operators.timeline import covered_spans
@@ -22,6 +23,11 @@ def stored(spark, tmp_path, tables):
     return warehouse_at(spark, tmp_path, matches=rows_of(tables.matches)).matches
 
 
+@pytest.fixture
+def new_table(spark, tmp_path_factory):
+    return lambda schema: Table(spark, str(tmp_path_factory.mktemp("new") / "table"), schema)
+
+
 @pytest.mark.parametrize("grain", ["conversion", "customer_day"])
 def test_a_repair_appends_exactly_the_rows_that_it_returns(tables, stored, grain):
     files = data_files(stored.path)
@@ -64,21 +70,38 @@ def test_back_dated_decisions_rewrite_history_once(spark, tmp_path):
         assert values(ignored.read(), "update_id") == [4]
 
 
-def test_pruning_in_place_loses_no_covered_day_and_is_final(tables, stored):
-    n_removed = sum(values(map_jobs.prune_self_matches(stored.read(), stored), "n_removed"))
-    before, after = bag_of(tables.matches), bag_of(stored.read())
+def test_pruning_loses_no_covered_day_and_is_final(tables, new_table):
+    pruned = new_table(schemas.MATCHES)
+    n_removed = sum(values(map_jobs.prune_self_matches(tables.matches, pruned), "n_removed"))
+    before, after = bag_of(tables.matches), bag_of(pruned.read())
     assert after <= before and (before - after).total() == n_removed > 0
-    assert bag_of(covered_spans(stored.read())) == bag_of(covered_spans(tables.matches))
-    assert map_jobs.prune_self_matches(stored.read(), stored).isEmpty()
+    assert bag_of(covered_spans(pruned.read())) == bag_of(covered_spans(tables.matches))
+    assert map_jobs.prune_self_matches(pruned.read(), new_table(schemas.MATCHES)).isEmpty()
+
+
+def test_a_discovered_map_is_open_ended_and_has_distinct_keys(tables, new_table):
+    discovered = new_table(schemas.MATCHES)
+    n_customers = map_jobs.discover(tables.customer_records, discovered).count()
+    assert len(set(values(discovered.read(), "unique_customer_key"))) == n_customers
+    assert bag_of(discovered.read(), "effective_end_date") == {(None,): n_customers}
+
+
+def test_a_sound_map_passes_validation(spark, new_table):
+    def passes(*rows):
+        return map_jobs.validate(matches(spark, rows), new_table(schemas.QUARANTINED_MATCHES)).passed
+
+    assert not passes(match("A", "B", 1))
+    assert passes(match("A", "B", 1), match("B", "B", 1, 1))
 
 
-def test_a_discovered_map_is_open_ended_and_has_distinct_keys(tables, stored):
-    n_customers = map_jobs.discover(tables.customer_records, stored).count()
-    assert len(set(values(stored.read(), "unique_customer_key"))) == n_customers
-    assert bag_of(stored.read(), "effective_end_date") == {(None,): n_customers}
+def test_a_new_map_is_never_written_over_an_old_one(tables, stored):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        map_jobs.compact(stored.read(), stored)
+    assert bag_of(stored.read()) == bag_of(tables.matches)
 
 
-def test_a_sound_map_passes_validation(spark, tmp_path):
-    quarantine = Table(spark, str(tmp_path), schemas.QUARANTINED_MATCHES)
-    assert not map_jobs.validate(matches(spark, [match("A", "B", 1)]), quarantine).passed
-    assert map_jobs.validate(matches(spark, [match("A", "B", 1), match("B", "B", 1, 1)]), quarantine).passed
+def test_a_folder_that_holds_more_than_the_map_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path), schemas.MATCHES).replace(matches(spark, []))
+    assert (tmp_path / "notes.txt").exists()
