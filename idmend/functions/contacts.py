@@ -10,6 +10,11 @@ def _unless_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def plain_customer_id() -> Column:
+    """Lower case without outer spaces, which is what senders' spellings of one id share; null if nothing is left."""
+    return _unless_empty(F.lower(F.trim("customer_id")))
+
+
 def plain_email() -> Column:
     """Lower case without outer spaces; null if nothing is left."""
     return _unless_empty(F.lower(F.trim("email")))

@@ -40,45 +40,50 @@ def repeated_keys_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     return counts.where(F.col("n_rows") + F.col("n_elsewhere") > 1)
 
 
-def first_per_key(rows: DataFrame, order: Column, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
-    """Each key's row with the smallest `order`, and all rows without a key."""
-    return _one_per_key(rows, keys, lambda rest: F.min_by(rest, order))
+def first_of_each(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """The row with the smallest `order` for each value of the `group` columns."""
+    return _one_of_each(rows, group, lambda rest: F.min_by(rest, order))
 
 
-def last_per_key(rows: DataFrame, order: Column, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
-    """Each key's row with the greatest `order`, and all rows without a key."""
-    return _one_per_key(rows, keys, lambda rest: F.max_by(rest, order))
+def last_of_each(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """The row with the greatest `order` for each value of the `group` columns."""
+    return _one_of_each(rows, group, lambda rest: F.max_by(rest, order))
 
 
-def _scatter(keys: Sequence[str]) -> Column:
-    """0 for a row with a key, and a value of its own for a row without, so null is never a hot key."""
-    keyless = reduce(or_, [F.col(key).isNull() for key in keys])
-    return F.when(keyless, F.col("ingest_seq")).otherwise(0).alias("_scatter")
+def _one_of_each(rows: DataFrame, group: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+    rest = F.struct(*[name for name in rows.columns if name not in group])
+    chosen = rows.groupBy(*group).agg(choose(rest).alias("chosen"))
+    return chosen.select(*group, "chosen.*").select(rows.columns)
+
 
+def _earliest_loads(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's earliest load and all rows without a key, partitioned by `_spread` and `keys`.
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys, _scatter(keys)).agg(choose(rest).alias("chosen"))
-    return chosen.select(*keys, "chosen.*").select(rows.columns)
+    `_spread` is the hash of the key, which sorts faster than text. A row without a key has its
+    arrival number there instead, so that it is a group of its own and null is never a hot key.
+    """
+    keyless = reduce(or_, [F.col(key).isNull() for key in keys])
+    spread = F.when(keyless, F.col("ingest_seq")).otherwise(F.xxhash64(*keys))
+    return first_of_each(raw.withColumn("_spread", spread), ["_spread", *keys], load_order())
 
 
 def new_rows(raw: DataFrame, published: DataFrame, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
-    """The earliest load of each key that isn't `published`, and all rows without a key."""
-    taken = narrow(published, raw, keys[0]).select(*keys).distinct().withColumn("_scatter", F.lit(0).cast("long"))
-    earliest = first_per_key(raw, load_order(), keys).select("*", _scatter(keys))
-    return earliest.join(taken, [*keys, "_scatter"], "left_anti").select(raw.columns)
+    """The earliest load of each key that isn't `published`, and all rows without a key.
+
+    Both sides are grouped by the columns that they are joined on, so each is shuffled once.
+    """
+    taken = narrow(published, raw, keys[0]).select(F.xxhash64(*keys).alias("_spread"), *keys).dropna().distinct()
+    return _earliest_loads(raw, keys).join(taken, taken.columns, "left_anti").select(raw.columns)
 
 
-def deduplicate(
-    raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable[date] | None = None
-) -> DataFrame:
+def deduplicate(raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable[date] | None = None) -> DataFrame:
     """Keep each key's earliest load.
 
     With `days`, rows are removed from those days only, and a key on any other day, even a later
     one, counts as taken.
     """
     if days is None:
-        return first_per_key(raw, load_order(), keys)
+        return _earliest_loads(raw, keys).drop("_spread")
     targeted = F.col("partition_date").isin(list(days))
     others = raw.where(~targeted)
     return others.unionByName(new_rows(raw.where(targeted), others, keys))

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idmend.functions.contacts import plain_customer_id
 from idmend.functions.conversions import TEST_CONVERSION_IDS, sender
 from idmend.functions.spans import covers_some_day, last_valid_day
 from idmend.operators.conversions import with_customer
@@ -43,23 +44,24 @@ def gap_reasons(
 def nearest_identity_for_gaps(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
-    """For each uncovered customer and sale date, the identity that the customer had nearest in time.
+    """For each uncovered customer and sale date, the identity that the customer had nearest in time."""
+    return nearest_identities(gap_rows(conversions, matches, excluded_ids), matches)
+
+
+def nearest_identities(gaps: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each `customer_id` and `sale_date` of `gaps`: the nearest identity, its `distance_days` and `side`.
 
     A gap lies outside all spans, so its nearest day is the latest end before it or the earliest
     start after it. Sorting gaps in among those bounds finds both without pairing gaps with spans.
     """
-    gaps = (
-        gap_rows(conversions, matches, excluded_ids)
-        .where(F.col("sale_date").isNotNull())
-        .select("customer_id", F.col("sale_date").alias("day"))
-    )
+    gap_days = gaps.select("customer_id", F.col("sale_date").alias("day")).dropna()
     bounds = (
         usable_spans(matches)
         .where(F.col("og_customer_id").isNotNull())
         .select("customer_id", F.explode(F.array("first_day", "last_day")).alias("day"), "og_customer_id")
     )
     days = (
-        bounds.unionByName(gaps, allowMissingColumns=True)
+        bounds.unionByName(gap_days, allowMissingColumns=True)
         .groupBy("customer_id", "day")
         .agg(F.min("og_customer_id").alias("og_customer_id"))
     )
@@ -85,17 +87,15 @@ def nearest_identity_for_gaps(
 
 def customer_id_variants(conversions: DataFrame, matches: DataFrame) -> DataFrame:
     """Ids that miss the map only by case or padding, next to the map ids that they resemble."""
-    plain_form = F.lower(F.trim("customer_id"))
     map_ids = with_customer(matches).select("customer_id").distinct()
     unknown_ids = (
         with_customer(conversions)
         .groupBy("customer_id")
         .agg(F.count("*").alias("n_rows"))
         .join(map_ids, "customer_id", "left_anti")
-        .withColumn("plain_form", plain_form)
-        .where(F.col("plain_form") != "")
+        .withColumn("plain_form", plain_customer_id())
     )
-    spellings = map_ids.select(F.col("customer_id").alias("map_customer_id"), plain_form.alias("plain_form"))
+    spellings = map_ids.select(F.col("customer_id").alias("map_customer_id"), plain_customer_id().alias("plain_form"))
     return unknown_ids.join(spellings, "plain_form").select("customer_id", "map_customer_id", "n_rows")
 
 

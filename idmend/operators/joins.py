@@ -24,6 +24,8 @@ from idmend.sources.sizes import is_small
 ROWS_PER_SALT_SETTING = "spark.idmend.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 20_000
 SAMPLED_ROWS_PER_SALT = 40
+# Key columns this small hold a few hundred thousand rows, which one task joins as fast as a job samples them.
+UNMEASURED_BYTES = 2_500_000
 # Any key beyond the hottest 1024 holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 MAX_SALTS = 4096
@@ -39,7 +41,7 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> HotKeys:
         """Find the keys with more than `rows_per_salt` rows, by a job over the key columns unless those are small."""
-        if is_small(rows.select(*keys)):
+        if is_small(rows.select(*keys), UNMEASURED_BYTES):
             return cls()
         if rows_per_salt is None:
             rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))

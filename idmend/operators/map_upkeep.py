@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.keys import surrogate_key
-from idmend.functions.spans import stored_bounds
+from idmend.functions.spans import is_patch, stored_bounds
 from idmend.operators.joins import NO_HOT_KEYS
 from idmend.operators.repair import self_matches
 from idmend.operators.resolve import with_coverage
@@ -26,12 +26,6 @@ def flatten_map(matches: DataFrame) -> DataFrame:
     return winning_spans(matches).select("customer_id", "og_customer_id", *stored_bounds())
 
 
-def is_patch() -> Column:
-    """Whether a map row looks like the work of a repair: a one-day or undated self-match. Never null."""
-    to_itself = F.coalesce(F.col("customer_id") == F.col("og_customer_id"), F.lit(False))
-    return to_itself & F.col("effective_start_date").eqNullSafe(F.col("effective_end_date"))
-
-
 def judge_patches(matches: DataFrame) -> DataFrame:
     """Per customer and `patch_date`: how many patches to remove, the `reason`, and the key to keep.
 

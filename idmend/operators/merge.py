@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import load_order
 from idmend.functions.keys import surrogate_key
-from idmend.operators.dedup import last_per_key
+from idmend.operators.dedup import last_of_each
 from idmend.operators.joins import lookup
 from idmend.operators.key_filter import narrow
 from idmend.sources import schemas
@@ -60,8 +60,7 @@ def upsert_changes(raw: DataFrame, published: DataFrame) -> DataFrame:
     stored = published_keys(published, raw).groupBy("merge_key").agg(F.collect_set("partition_date").alias("old_days"))
     own_day = F.array("partition_date")
     return (
-        last_per_key(raw, load_order())
-        .select("*", merge_key())
+        last_of_each(raw.select("*", merge_key()), ["merge_key"], load_order())
         .join(stored, "merge_key", "left")
         .select(
             *raw.columns,

@@ -61,6 +61,29 @@ def missing_customer_days(
     return gaps.select("customer_id", "sale_date").toDF("old_customer_id", "effective_date").distinct()
 
 
+def gap_summary(
+    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+) -> DataFrame:
+    """What a "customer_day" repair adds and what it leaves open, from one lookup.
+
+    A `repairable` row is one of the `missing_customer_days`, under the first load day that shows
+    it, and has `n_gaps` 1. Each other row counts a load day's gaps that can't be repaired.
+    """
+    repairable = F.col("repairable")
+    return (
+        gap_rows(conversions.withColumn("repairable", is_repairable()), matches, excluded_ids)
+        .groupBy(
+            repairable,
+            F.when(repairable, F.col("customer_id")).alias("old_customer_id"),
+            F.when(repairable, F.col("sale_date")).alias("effective_date"),
+            F.when(~repairable, F.col("partition_date")).alias("own_day"),
+        )
+        .agg(F.min("partition_date").alias("partition_date"), F.count("*").alias("n_rows"))
+        .withColumn("n_gaps", F.when(repairable, 1).otherwise(F.col("n_rows")))
+        .drop("own_day", "n_rows")
+    )
+
+
 def repair_matches(
     conversions: DataFrame,
     matches: DataFrame,

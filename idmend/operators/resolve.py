@@ -13,15 +13,20 @@ from idmend.operators.timeline import covered_spans, depth_spans, usable_spans,
 
 # A customer with more map rows than this is not searched once per conversion.
 CROWDED_MAP_ROWS = 1_000
+# What a resolved conversion takes from the winning map row.
+ANSWER = ("og_customer_id", "unique_customer_key")
 
 
 def _map_for(conversions: DataFrame, matches: DataFrame) -> DataFrame:
     return narrow(matches, conversions, "customer_id")
 
 
-def uncovered(
-    conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
-) -> DataFrame:
+def covered(conversions: DataFrame, matches: DataFrame, day: Column) -> DataFrame:
+    """The rows that some map row covers on `day`. Made for a few map rows and a large table."""
+    return span_join(narrow(conversions, matches, "customer_id"), covered_spans(matches), day, "left_semi")
+
+
+def uncovered(conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None) -> DataFrame:
     """The rows that no map row covers on `day`, those with a null day or customer included."""
     return span_join(conversions, covered_spans(_map_for(conversions, matches)), day, "left_anti", hot=hot)
 
@@ -54,8 +59,24 @@ def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
     dated = conversions.select(
         "ingest_seq", "partition_date", "conversion_id", "customer_id", fallback_date().alias("effective_date")
     )
-    winners = winning_spans(_map_for(conversions, matches), ["og_customer_id", "unique_customer_key"])
-    return span_join(dated, winners, F.col("effective_date"))
+    return _with_answer(dated, matches)
+
+
+def _with_answer(dated: DataFrame, matches: DataFrame) -> DataFrame:
+    return span_join(dated, winning_spans(_map_for(dated, matches), ANSWER), F.col("effective_date"))
+
+
+def changed_answers(resolved: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows of `resolve_identities` for which `matches` now gives another identity or key, with those."""
+    dated = resolved.withColumn("old_answer", F.struct(*ANSWER)).drop(*ANSWER)
+    return _with_answer(dated, matches).where(F.struct(*ANSWER) != F.col("old_answer")).drop("old_answer")
+
+
+def changed_map_rows(old_map: DataFrame, new_map: DataFrame) -> DataFrame:
+    """The rows that only one of two maps has. A lookup on a day that none of them covers is the same in both."""
+    both = old_map.withColumn("is_new", F.lit(False)).unionByName(new_map.withColumn("is_new", F.lit(True)))
+    in_one = F.min("is_new") == F.max("is_new")
+    return both.groupBy(old_map.columns).agg(in_one.alias("in_one")).where("in_one").drop("in_one")
 
 
 def point_in_time_join(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS
 from idmend.functions.lines import FIELDS, csv_value, is_one_object, parse_json_line, parse_time, split_csv
 from idmend.operators.dedup import duplicate_keys
+from idmend.operators.joins import lookup
 from idmend.sources import schemas
 
 VERDICTS = ("accepted", "rejected", "skipped")
+ARRIVAL_NUMBERS_PER_DAY = 10**12
 
 
 def scrub_lines(lines: DataFrame) -> DataFrame:
@@ -51,6 +53,25 @@ def rejected_lines(scrubbed: DataFrame) -> DataFrame:
     return scrubbed.where(F.col("verdict") == "rejected").select(schemas.QUARANTINED_LINES.names)
 
 
+def as_raw_conversions(accepted: DataFrame) -> DataFrame:
+    """Give accepted lines their `ingest_seq`, which rises by load day, file name and line.
+
+    Each day has its own range of numbers, so loading it again gives the same ones and no other
+    day need be read.
+    """
+    file = ["partition_date", "source_file_name"]
+    by_name = Window.partitionBy("partition_date").orderBy("source_file_name")
+    day_start = F.unix_date("partition_date").cast("long") * ARRIVAL_NUMBERS_PER_DAY
+    offsets = (
+        accepted.groupBy(file)
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .withColumn("lines_so_far", F.sum(F.col("last_line") - F.col("first_line") + 1).over(by_name))
+        .select(*file, (day_start + F.col("lines_so_far") - F.col("last_line")).alias("offset"))
+    )
+    numbered = lookup(accepted, offsets, file, "inner").withColumn("ingest_seq", F.col("offset") + F.col("line_no"))
+    return numbered.select(schemas.CONVERSIONS.names)
+
+
 def file_tallies(scrubbed: DataFrame) -> DataFrame:
     """Per file: `n_accepted`, `n_rejected` and `n_skipped`."""
     return scrubbed.groupBy("source_file_name", "partition_date").agg(

@@ -6,7 +6,8 @@ last, so a job that stopped anywhere is simply started again.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS, strict_date
 from idmend.operators.conversions import distinct_conversions
-from idmend.operators.coverage import failing_rows, gap_rows
+from idmend.operators.coverage import failing_rows
 from idmend.operators.dedup import new_rows, repeated_keys_of
-from idmend.operators.repair import customer_day_matches, daily_repairs, is_repairable, repair_matches
+from idmend.operators.repair import customer_day_matches, daily_repairs, gap_summary, repair_matches
 from idmend.plans.data_tests import gaps_are_closed
 from idmend.plans.publish import other_days, publish_days
 from idmend.sources import schemas, scratch
@@ -51,9 +52,14 @@ class BackfillRun:
         end: date = date.max,
         excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
     ) -> BackfillRun:
-        """Take the unlogged days of the range that have rows. A day without rows stays pending."""
+        """Take the unlogged days of the range."""
         pending = warehouse.log.unfinished(day for day in warehouse.landing.days() if start <= day <= end)
-        return cls(warehouse, totals_by_day(warehouse.landing.read_days(pending)), excluded_ids)
+        return cls.of_days(warehouse, pending, excluded_ids)
+
+    @classmethod
+    def of_days(cls, warehouse: Warehouse, days: Iterable[date], excluded_ids: Collection[str]) -> BackfillRun:
+        """Take those of `days` that have rows. A day without rows stays pending."""
+        return cls(warehouse, totals_by_day(warehouse.landing.read_days(days)), excluded_ids)
 
     @property
     def days(self) -> list[date]:
@@ -68,23 +74,13 @@ class BackfillRun:
         matches = self.warehouse.matches
         published = self.warehouse.conversions.read_days(self.days)
         with scratch.Workspace(self.warehouse.spark, "gaps") as workspace:
-            gaps = workspace.stage(
-                gap_rows(published, matches.read(), self.excluded_ids).select(
-                    F.col("customer_id").alias("old_customer_id"),
-                    F.col("sale_date").alias("effective_date"),
-                    "partition_date",
-                    is_repairable().alias("repairable"),
-                )
-            )
-            added = (
-                gaps.where("repairable")
-                .groupBy("old_customer_id", "effective_date")
-                .agg(F.min("partition_date").alias("partition_date"))
-            )
-            n_added, n_unrepairable = totals_by_day(added), totals_by_day(gaps.where(~F.col("repairable")))
+            gaps = workspace.stage(gap_summary(published, matches.read(), self.excluded_ids))
+            n_added, n_unrepairable = Counter(), Counter()
+            for day, repairable, n_gaps in gaps.groupBy("partition_date", "repairable").sum("n_gaps").collect():
+                (n_added if repairable else n_unrepairable)[day] = n_gaps
             if n_added:
-                matches.append(customer_day_matches(added))
-                gaps_are_closed(added, matches.read()).require()
+                matches.append(customer_day_matches(gaps.where("repairable")))
+                gaps_are_closed(gaps.where("repairable"), matches.read()).require()
         n_published = totals_by_day(published)
         report = [
             (day, loaded, loaded - n_published[day], n_published[day], n_unrepairable[day], n_added[day])
@@ -95,6 +91,15 @@ class BackfillRun:
     def commit(self) -> None:
         self.warehouse.log.commit(self.days)
 
+    def finish(self) -> DataFrame:
+        """Make all three writes and return the report."""
+        if not self.days:
+            return literal_frame(self.warehouse.spark, [], BACKFILL_REPORT)
+        self.publish()
+        report = self.repair()
+        self.commit()
+        return report
+
 
 def backfill(
     warehouse: Warehouse,
@@ -108,13 +113,7 @@ def backfill(
     Keys on all days outside the run count as taken, so let the range include every day that a
     stopped load has left rows on.
     """
-    run = BackfillRun.plan(warehouse, start, end, excluded_ids)
-    if not run.days:
-        return literal_frame(warehouse.spark, [], BACKFILL_REPORT)
-    run.publish()
-    report = run.repair()
-    run.commit()
-    return report
+    return BackfillRun.plan(warehouse, start, end, excluded_ids).finish()
 
 
 def backfill_day_by_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> DataFrame:

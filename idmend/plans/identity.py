@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS
 from idmend.operators.coverage import failing_rows
-from idmend.operators.repair import Grain, repair_matches, repair_outcomes
-from idmend.operators.resolve import resolve_identities
+from idmend.operators.history import MAX_DISTANCE_DAYS, matches_from_history
+from idmend.operators.repair import Grain, missing_customer_days, repair_matches, repair_outcomes
+from idmend.operators.resolve import changed_answers, changed_map_rows, covered, resolve_identities
 from idmend.plans.data_tests import gaps_are_closed
 from idmend.sources import scratch
 from idmend.sources.day_log import DayLog
@@ -33,6 +34,22 @@ def refresh_resolved(
     resolved.replace_since(resolve_identities(recent, matches), refresh_date)
 
 
+def refresh_changed(resolved: DailyTable, old_map: DataFrame, new_map: DataFrame) -> list[date]:
+    """Bring a table that was resolved with `old_map` up to date with `new_map`, and return the days rewritten.
+
+    The outcome is that of a full refresh, but only the rows that a changed map row covers are
+    looked up again, and only the days on which an answer changes are written.
+    """
+    with scratch.Workspace(resolved.spark, "refresh") as workspace:
+        changes = workspace.stage(changed_map_rows(old_map, new_map))
+        reached = workspace.stage(covered(resolved.read(), changes, F.col("effective_date")))
+        restated = workspace.stage(changed_answers(reached, new_map))
+        days = load_days(restated)
+        unchanged = resolved.read_days(days).join(restated, ["partition_date", "ingest_seq"], "left_anti")
+        resolved.replace_days(unchanged.unionByName(restated), days)
+    return days
+
+
 def append_matches(rows: DataFrame, matches: Table) -> DataFrame:
     """Append map rows and return them as written.
 
@@ -55,11 +72,33 @@ def repair_map(
     """
     inserted = append_matches(repair_matches(conversions, matches.read(), grain, excluded_ids), matches)
     if grain == "customer_day":
-        gaps = inserted.select("customer_id", "effective_start_date").toDF("old_customer_id", "effective_date")
-        gaps_are_closed(gaps, matches.read()).require()
+        _require_covered(inserted, matches)
+    return inserted
+
+
+def repair_from_history(
+    conversions: DataFrame,
+    matches: Table,
+    max_distance_days: int = MAX_DISTANCE_DAYS,
+    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
+) -> DataFrame:
+    """Close the same gaps as a "customer_day" repair, but with a known identity wherever the map suggests one.
+
+    Returns the appended rows, each with the `basis` of its identity.
+    """
+    with scratch.Workspace(matches.spark, "gaps") as workspace:
+        missing = workspace.stage(missing_customer_days(conversions, matches.read(), excluded_ids))
+        inserted = scratch.stage(matches_from_history(missing, matches.read(), max_distance_days))
+    matches.append(inserted)
+    _require_covered(inserted, matches)
     return inserted
 
 
+def _require_covered(inserted: DataFrame, matches: Table) -> None:
+    days = inserted.select("customer_id", "effective_start_date").toDF("old_customer_id", "effective_date")
+    gaps_are_closed(days, matches.read()).require()
+
+
 def repair_and_recheck(
     conversions: DataFrame, matches: Table, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idmend.operators.scrub import accepted_rows, day_outcomes, rejected_lines, scrub_lines
+from idmend.functions.conversions import TEST_CONVERSION_IDS
+from idmend.operators.scrub import accepted_rows, as_raw_conversions, day_outcomes, rejected_lines, scrub_lines
+from idmend.plans.backfill import BackfillRun
 from idmend.sources import scratch
 from idmend.sources.frames import load_days
 from idmend.sources.tables import DailyTable
+from idmend.sources.warehouse import Warehouse
+
+
+def _rows_for(raw: DailyTable, scrubbed: DataFrame) -> DataFrame:
+    """A raw table tells its rows apart either by file and line, or like the landing folders by arrival number."""
+    accepted = accepted_rows(scrubbed)
+    return as_raw_conversions(accepted) if "ingest_seq" in raw.schema.names else accepted
 
 
 def ingest_lines(lines: DataFrame, raw: DailyTable, quarantine: DailyTable) -> None:
@@ -17,7 +28,7 @@ def ingest_lines(lines: DataFrame, raw: DailyTable, quarantine: DailyTable) -> N
         scrubbed = workspace.stage(scrub_lines(lines))
         days = load_days(scrubbed)
         quarantine.replace_days(rejected_lines(scrubbed), days)
-        raw.replace_days(accepted_rows(scrubbed), days)
+        raw.replace_days(_rows_for(raw, scrubbed), days)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: DailyTable) -> None:
@@ -30,5 +41,19 @@ def ingest_clean_days(lines: DataFrame, raw: DailyTable) -> DataFrame:
     with scratch.Workspace(lines.sparkSession, "scrubbed") as workspace:
         scrubbed = workspace.stage(scrub_lines(lines))
         outcomes = scratch.stage(day_outcomes(scrubbed))
-        raw.replace_days(accepted_rows(scrubbed), load_days(outcomes.where(F.col("outcome") == "ok")))
+        raw.replace_days(_rows_for(raw, scrubbed), load_days(outcomes.where(F.col("outcome") == "ok")))
     return outcomes
+
+
+def load_deliveries(
+    lines: DataFrame, warehouse: Warehouse, quarantine: DailyTable, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+) -> DataFrame:
+    """Take the unfinished days of `lines` all the way: scrub them into the landing folders, then backfill them.
+
+    Returns the backfill's counts with `n_rejected`. A day without an accepted line stays pending.
+    """
+    days = warehouse.log.unfinished(load_days(lines))
+    ingest_lines(lines.where(F.col("partition_date").isin(days)), warehouse.landing.as_table(), quarantine)
+    report = BackfillRun.of_days(warehouse, days, excluded_ids).finish()
+    rejected = quarantine.read_days(days).groupBy("partition_date").agg(F.count("*").alias("n_rejected"))
+    return rejected.join(report, "partition_date", "full").fillna(0)

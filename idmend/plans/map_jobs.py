@@ -31,12 +31,11 @@ def _store(rows: DataFrame, target: Table) -> DataFrame:
 def apply_match_updates(updates: DataFrame, matches: Table, ignored: Table) -> DataFrame:
     """Merge decisions into the map and return its rows with their `action`.
 
-    Updates without a customer or a date are added to `ignored`, once each. The merged map is
-    staged whole before the old files go, so an interrupted write can be restored from that copy.
+    Updates without a customer or a date are added to `ignored`, once each.
     """
     unusable = updates.where(~is_usable_update()).distinct()
     ignored.append(unusable.join(ignored.read(), "update_id", "left_anti"))
-    merged = scratch.stage(apply_updates(matches.read(), updates), scratch.new_folder(matches.spark, "merged-map"))
+    merged = scratch.stage(apply_updates(matches.read(), updates))
     matches.replace(merged)
     return merged
 

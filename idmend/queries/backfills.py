@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import fallback_date
 from idmend.operators.resolve import with_covering_count
 from idmend.plans import backfill as jobs
-from idmend.plans import identity
+from idmend.plans import identity, ingest
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
+from idmend.queries.ingestion import INGEST_LANDING_FILES_SQL, SCRUBBED_LINES
 from idmend.queries.period import BACKFILL_END, FIRST_LOAD_DAY
 from idmend.sources.frames import literal_frame
-from idmend.sources.schemas import DATE, FLAG, LONG, schema_of
+from idmend.sources.schemas import DATE, FLAG, LONG, QUARANTINED_LINES, schema_of
 from idmend.sources.snapshot import Snapshot
 from idmend.sources.warehouse import Warehouse
 
@@ -49,8 +50,8 @@ def backfill(spark: SparkSession, data_dir: str, start: date = FIRST_LOAD_DAY, e
     return jobs.backfill(_warehouse_copy(spark, data_dir), start, end)
 
 
-BACKFILL_SQL = f"""
-WITH loaded AS ({_UNFINISHED} WHERE partition_date BETWEEN DATE '{FIRST_LOAD_DAY}' AND DATE '{BACKFILL_END}'),
+# The counts of a backfill of the rows `loaded`, as the last of several common table expressions.
+_REPORT = f"""
 untouched AS (FROM conversions ANTI JOIN loaded USING (partition_date)),
 survivors AS ({_SURVIVORS}),
 gaps AS (
@@ -63,11 +64,42 @@ events AS (
     UNION ALL SELECT partition_date, 'published' FROM survivors
     UNION ALL SELECT partition_date, 'unrepairable' FROM gaps WHERE NOT repairable
     UNION ALL SELECT partition_date, 'added' FROM added
+),
+report AS (
+    SELECT partition_date, count(*) FILTER (event = 'loaded') AS n_loaded,
+           n_loaded - count(*) FILTER (event = 'published') AS n_duplicates, n_loaded - n_duplicates AS n_published,
+           count(*) FILTER (event = 'unrepairable') AS n_unrepairable,
+           count(*) FILTER (event = 'added') AS n_matches_added
+    FROM events GROUP BY partition_date
+)"""
+
+BACKFILL_SQL = f"""
+WITH loaded AS ({_UNFINISHED} WHERE partition_date BETWEEN DATE '{FIRST_LOAD_DAY}' AND DATE '{BACKFILL_END}'),
+{_REPORT}
+SELECT * FROM report
+"""
+
+
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take delivered lines all the way: scrub, deduplicate, publish, repair and log; return counts per day."""
+    tables = Snapshot(spark, data_dir)
+    warehouse = sandbox.warehouse_with(
+        spark, conversions=tables.conversions, matches=tables.matches, log=tables.finished_days
+    )
+    quarantine = sandbox.new_daily_table(spark, QUARANTINED_LINES)
+    return ingest.load_deliveries(tables.landing_lines, warehouse, quarantine)
+
+
+LOAD_DELIVERIES_SQL = f"""
+WITH loaded AS (
+    SELECT row_number() OVER (ORDER BY partition_date, source_file_name, line_no) AS ingest_seq, *
+    FROM ({INGEST_LANDING_FILES_SQL}) ANTI JOIN finished_days USING (partition_date)
+), {_REPORT},
+delivered AS (
+    SELECT partition_date, count(*) FILTER (verdict = 'rejected') AS n_rejected
+    FROM {SCRUBBED_LINES} ANTI JOIN finished_days USING (partition_date) GROUP BY ALL
 )
-SELECT partition_date, count(*) FILTER (event = 'loaded') AS n_loaded,
-       n_loaded - count(*) FILTER (event = 'published') AS n_duplicates, n_loaded - n_duplicates AS n_published,
-       count(*) FILTER (event = 'unrepairable') AS n_unrepairable, count(*) FILTER (event = 'added') AS n_matches_added
-FROM events GROUP BY partition_date
+SELECT partition_date, coalesce(COLUMNS('^n_.*'), 0) AS '\\0' FROM delivered LEFT JOIN report USING (partition_date)
 """
 
 

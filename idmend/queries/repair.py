@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idmend.operators import repair
+from idmend.operators.history import MAX_DISTANCE_DAYS
 from idmend.plans import identity
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
@@ -34,6 +35,33 @@ def repair_matches_by_customer_day(spark: SparkSession, data_dir: str) -> DataFr
 REPAIR_MATCHES_BY_CUSTOMER_DAY_SQL = sql.daily_patches()
 
 
+def repair_matches_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each gap with the identity of another spelling or a nearby span, else a self-match; return the new rows."""
+    tables = Snapshot(spark, data_dir)
+    return identity.repair_from_history(tables.conversions, sandbox.copy_of(tables.matches))
+
+
+REPAIR_MATCHES_FROM_HISTORY_SQL = f"""
+WITH history AS (
+    FROM {sql.SPANS} WHERE og_customer_id IS NOT NULL
+    AND NOT (customer_id = og_customer_id AND effective_start_date IS NOT DISTINCT FROM effective_end_date)
+), candidates AS (
+    SELECT p.*, h.og_customer_id AS known, first_day,
+           greatest(p.effective_start_date - last_day, first_day - p.effective_start_date, 0) AS distance
+    FROM ({sql.daily_patches()}) p
+    LEFT JOIN history h ON nullif(lower(trim(h.customer_id, ' ')), '') = lower(trim(p.customer_id, ' '))
+     AND p.effective_start_date BETWEEN first_day - {MAX_DISTANCE_DAYS} AND last_day + {MAX_DISTANCE_DAYS}
+)
+SELECT customer_id, coalesce(known, customer_id) AS og_customer_id, unique_customer_key,
+       effective_start_date, effective_end_date,
+       CASE WHEN known IS NULL THEN 'self' WHEN distance = 0 THEN 'other_spelling' ELSE 'nearby_span' END AS basis
+FROM candidates
+QUALIFY row_number() OVER (
+    PARTITION BY unique_customer_key
+    ORDER BY distance, first_day > effective_start_date, if(distance = 0, first_day, NULL) DESC, known) = 1
+"""
+
+
 def repair_and_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, repair and test again: whether each failing row was cured, or why it never will be."""
     tables = Snapshot(spark, data_dir)

@@ -12,7 +12,8 @@ from idmend.operators import buyers, decisions, resolve
 from idmend.plans import identity
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
-from idmend.sources import schemas
+from idmend.queries.identity_map import APPLY_MATCH_UPDATES_SQL
+from idmend.sources import schemas, scratch
 from idmend.sources.snapshot import Snapshot
 
 _PURCHASES = f"""(
@@ -35,6 +36,24 @@ FROM {sql.resolved()} WHERE partition_date >= DATE '{identity.FULL_REFRESH}'
 """
 
 
+def refresh_changed_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve all conversions, then redo only those that the pending decisions reach; return the stored rows."""
+    tables = Snapshot(spark, data_dir)
+    resolved = sandbox.new_daily_table(spark, schemas.RESOLVED_CONVERSIONS)
+    identity.refresh_resolved(tables.conversions, tables.matches, resolved)
+    new_map = decisions.apply_updates(tables.matches, tables.match_updates).drop("action")
+    identity.refresh_changed(resolved, tables.matches, scratch.stage(new_map))
+    return resolved.read()
+
+
+REFRESH_CHANGED_IDENTITIES_SQL = f"""
+WITH new_map AS ({APPLY_MATCH_UPDATES_SQL})
+SELECT ingest_seq, partition_date, conversion_id, customer_id, sale_date AS effective_date,
+       og_customer_id, unique_customer_key
+FROM {sql.resolved(matches="new_map")} WHERE partition_date >= DATE '{identity.FULL_REFRESH}'
+"""
+
+
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversion row with each map row that holds on its sale date, or with nulls if none does."""
     tables = Snapshot(spark, data_dir)

@@ -42,11 +42,11 @@ def gaps(day: str, table: str = "conversions", matches: str = "customer_matches"
     return f"(SELECT * FROM {sales(table)} c WHERE eligible AND NOT {is_covered(day, matches)})"
 
 
-def resolved(table: str = "conversions") -> str:
+def resolved(table: str = "conversions", matches: str = "customer_matches") -> str:
     """The `sales` of `table` with the identity and key of the map row that wins on the sale date."""
     return f"""(
     SELECT c.*, m.og_customer_id, m.unique_customer_key
-    FROM {sales(table)} c LEFT JOIN customer_matches m ON {covers("sale_date")}
+    FROM {sales(table)} c LEFT JOIN {matches} m ON {covers("sale_date")}
     QUALIFY row_number() OVER (PARTITION BY c.ingest_seq ORDER BY {WINNER_FIRST}) = 1)"""
 
 

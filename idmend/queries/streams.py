@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from idmend.functions.conversions import fallback_date
+from idmend.functions.spans import is_patch
 from idmend.operators.resolve import with_covering_count
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
@@ -105,7 +106,7 @@ def stream_repair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = scratch.new_folder(spark, "stream-checkpoint")
     for conversions in _after_each_delivery(tables.conversions):
         identity.repair_arrivals(conversions, matches, checkpoint)
-    return matches.read().exceptAll(tables.matches)
+    return matches.read().where(is_patch()).exceptAll(tables.matches.where(is_patch()))
 
 
 STREAM_REPAIR_MATCHES_SQL = sql.daily_patches()

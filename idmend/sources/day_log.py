@@ -34,13 +34,17 @@ class DayLog:
 
     def append(self, days: Iterable[date]) -> None:
         """Add a line for each of `days`, numbered on from the last line."""
-        numbered = enumerate(days, start=max(self.lines(), default=0) + 1)
-        # One file, so that all of the lines appear together.
-        self.table.append(literal_frame(self.table.spark, numbered, schemas.DAY_LOG).coalesce(1))
+        self._append_after(self.lines(), days)
 
     def commit(self, days: Iterable[date]) -> list[date]:
         """Log those of `days` that the log lacks, in date order, and return them. An absent log is created."""
-        new_days = self.unfinished(days)
+        lines = self.lines()
+        new_days = sorted(set(days) - set(lines.values()))
         if new_days or not self.table.exists():
-            self.append(new_days)
+            self._append_after(lines, new_days)
         return new_days
+
+    def _append_after(self, lines: dict[int, date], days: Iterable[date]) -> None:
+        numbered = enumerate(days, start=max(lines, default=0) + 1)
+        # One file, so that all of the lines appear together.
+        self.table.append(literal_frame(self.table.spark, numbered, schemas.DAY_LOG).coalesce(1))

@@ -29,3 +29,18 @@ def any_child(spark: SparkSession, path: str) -> str | None:
     file_system, located = locate(spark, path)
     entries = file_system.listStatusIterator(located)
     return entries.next().getPath().toString() if entries.hasNext() else None
+
+
+def siblings(spark: SparkSession, path: str, infix: str) -> list[str]:
+    """The names beside `path` that start with its own name and `infix`."""
+    _, located = locate(spark, path)
+    prefix = located.getName() + infix
+    return [name for name in child_names(spark, located.getParent().toString() or ".") if name.startswith(prefix)]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, source = locate(spark, path)
+    _, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 
@@ -10,6 +12,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows` of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, limit: float = math.inf) -> bool:
+    """Whether Spark would broadcast `rows` of its own accord, and they take at most `limit` bytes."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= min(limit, threshold)

@@ -1,4 +1,4 @@
-"""A read-only export of the tables: one folder with a `NAME.parquet` for each."""
+"""A read-only view of all tables in one folder: an export with a `NAME.parquet` for each, or a warehouse."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from idmend.sources import schemas
+from idmend.sources import files, schemas
 from idmend.sources.tables import scan_conversions, scan_matches
+from idmend.sources.warehouse import FOLDER_NAMES
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,9 @@ class Snapshot:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        exported = f"{self.folder}/{name}.parquet"
+        stored = f"{self.folder}/{FOLDER_NAMES['landing'] if name == 'raw_conversions' else name}"
+        return stored if not files.exists(self.spark, exported) and files.exists(self.spark, stored) else exported
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ from idmend.sources import files, schemas
 from idmend.sources.frames import literal_frame
 
 DAY_FOLDER_PREFIX = "partition_date="
+NEXT_VERSION = ".next-"
+PREVIOUS_VERSION = ".before-"
+# Far more than a write has days, so that two large days seldom share a bucket.
+DAY_BUCKETS = 1024
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary")
 
 
@@ -39,7 +43,7 @@ def day_folders(spark: SparkSession, path: str, days: Iterable[date] | None = No
 
 def write_by_day(rows: DataFrame) -> DataFrameWriter:
     """Rebalancing gives a small day one file and spreads a large day over many tasks."""
-    return rows.hint("rebalance", "partition_date").write.partitionBy("partition_date")
+    return rows.hint("rebalance", DAY_BUCKETS, "partition_date").write.partitionBy("partition_date")
 
 
 @dataclass(frozen=True)
@@ -55,9 +59,11 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.empty()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        if self.exists():
+            return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        if successors := files.siblings(self.spark, self.path, NEXT_VERSION):
+            raise FileNotFoundError(f"A job stopped while replacing {self.path}. Rename {max(successors)} to it.")
+        return self.empty()
 
     def read_stream(self, **options: str) -> DataFrame:
         """The table's files as a stream, in order of arrival."""
@@ -71,15 +77,28 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. Stage them first if they are computed from this table.
+    def replace(self, rows: DataFrame) -> Table:
+        """Replace all rows, which may be computed from this table, and return the table as it was.
 
-        Overwriting empties the whole folder, so one that holds anything else is refused.
+        The new version is written beside the table and takes its place only when it is complete.
+        The old one is kept beside it as `PATH.before-TIME`, so that the change can be undone. A
+        folder that holds anything but a table's files is refused.
         """
         names = files.child_names(self.spark, self.path)
         if others := [name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)]:
             raise FileExistsError(f"{self.path} holds more than a table's files, such as {others[0]}")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        now = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        successor, previous = (
+            type(self)(self.spark, f"{self.path.rstrip('/')}{version}{now}", self.schema)
+            for version in (NEXT_VERSION, PREVIOUS_VERSION)
+        )
+        if self.exists():
+            successor.create(rows)
+            files.rename(self.spark, self.path, previous.path)
+            files.rename(self.spark, successor.path, self.path)
+        else:
+            self.create(rows)
+        return previous
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(self.schema.names).write

@@ -1,7 +1,8 @@
 """Identity work on streams of conversions and decisions.
 
 Sales come months late and a few are dated centuries ahead, so any watermark would drop rows.
-There is none. Lookups run inside each batch, where hot customers can be measured and salted.
+There is none. Lookups run inside each batch, where the map can be thinned out to the batch's
+customers and the hot ones among them can be salted.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from idmend.functions.conversions import TEST_CONVERSION_IDS, fallback_date, sal
 from idmend.functions.times import hour_start
 from idmend.operators.conversions import eligible
 from idmend.operators.decisions import is_usable_update, with_deciding_update
-from idmend.operators.joins import lookup, span_join
+from idmend.operators.joins import lookup
 from idmend.operators.key_filter import narrow
 from idmend.operators.repair import repair_matches
-from idmend.operators.timeline import covered_spans, winning_spans
+from idmend.operators.resolve import uncovered, with_coverage, with_identity
 from idmend.sources import schemas, scratch
 from idmend.sources.schemas import DATE, LONG, TEXT, TIME, schema_of
 from idmend.sources.tables import Table
@@ -47,13 +48,11 @@ def repair_arrivals(
 def resolve_arrivals(raw: DataFrame, matches: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append each arriving row with its identity to the table at `path`, and return that table."""
     resolved = AppendSink(raw.sparkSession, path, RESOLVED_ARRIVALS)
-    with scratch.Workspace(raw.sparkSession, "timeline") as workspace:
-        winners = workspace.stage(winning_spans(matches))
 
-        def resolve(batch: DataFrame, batch_id: int) -> None:
-            resolved.append(span_join(batch, narrow(winners, batch, "customer_id"), F.col("effective_date")), batch_id)
+    def resolve(batch: DataFrame, batch_id: int) -> None:
+        resolved.append(with_identity(batch, matches, F.col("effective_date")), batch_id)
 
-        catch_up(raw.select("ingest_seq", "customer_id", fallback_date().alias("effective_date")), resolve, checkpoint)
+    catch_up(raw.select("ingest_seq", "customer_id", fallback_date().alias("effective_date")), resolve, checkpoint)
     return resolved.read()
 
 
@@ -67,24 +66,23 @@ def watch_hourly_coverage(
     """Keep the table at `path` current with the rows and gaps of each hour of sale time, and return it."""
     hours = UpsertSink(raw.sparkSession, path, HOURLY_COVERAGE, "hour_start")
     sales = eligible(raw, excluded_ids).select("ingest_seq", "customer_id", sale_time().alias("sold_at")).dropna()
-    with scratch.Workspace(raw.sparkSession, "coverage") as workspace:
-        covered = workspace.stage(covered_spans(matches)).withColumn("covered", F.lit(True))
-
-        def add_up(batch: DataFrame, batch_id: int) -> None:
-            arrived = (
-                span_join(batch, narrow(covered, batch, "customer_id"), F.col("sold_at").cast("date"))
-                .groupBy(hour_start(F.col("sold_at")).alias("hour_start"))
-                .agg(F.count("*").alias("n_rows"), F.count_if(F.col("covered").isNull()).alias("n_uncovered"))
-            )
-            totals = (
-                arrived.withColumn("changed", F.lit(True))
-                .unionByName(hours.read(before=batch_id), allowMissingColumns=True)
-                .groupBy("hour_start")
-                .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_uncovered")], F.max("changed").alias("changed"))
-            )
-            hours.upsert(totals.where("changed"), batch_id)
-
-        catch_up(sales, add_up, checkpoint)
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_uncovered")]
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            with_coverage(batch, matches, F.col("sold_at").cast("date"))
+            .groupBy(hour_start(F.col("sold_at")).alias("hour_start"))
+            .agg(F.count("*").alias("n_rows"), F.count_if(~F.col("covered")).alias("n_uncovered"))
+        )
+        totals = (
+            arrived.withColumn("changed", F.lit(True))
+            .unionByName(hours.read(before=batch_id), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(*sums, F.max("changed").alias("changed"))
+        )
+        hours.upsert(totals.where("changed"), batch_id)
+
+    catch_up(sales, add_up, checkpoint)
     return hours.read()
 
 
@@ -123,20 +121,16 @@ def close_gaps(
     sales = eligible(raw, excluded_ids).select("ingest_seq", "customer_id", fallback_date().alias("sale_date")).dropna()
     status = F.when(F.col("og_customer_id").isNull(), "open").otherwise("closed")
 
-    with scratch.Workspace(spark, "coverage") as workspace:
-        covered = workspace.stage(covered_spans(matches))
-
-        def judge(batch: DataFrame, batch_id: int) -> None:
-            new_decisions = batch.where(F.col("update_id").isNotNull())
-            decisions.append(new_decisions, batch_id)
-            reach = new_decisions.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
-            stored = gaps.versions(before=batch_id).select(sales.columns)
-            reached = lookup(stored, reach, "customer_id", "left_semi", where=day >= F.col("since")).distinct()
-            new_sales = batch.where(day.isNotNull()).select(sales.columns)
-            new_gaps = span_join(new_sales, narrow(covered, new_sales, "customer_id"), day, "left_anti")
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        new_decisions = decisions.append(batch.where(F.col("update_id").isNotNull()), batch_id)
+        reach = new_decisions.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
+        stored = narrow(gaps.versions(before=batch_id).select(sales.columns), new_decisions, "customer_id")
+        reached = lookup(stored, reach, "customer_id", "left_semi", where=day >= F.col("since")).distinct()
+        new_gaps = uncovered(batch.where(day.isNotNull()).select(sales.columns), matches, day)
+        with scratch.Workspace(spark, "due-gaps") as workspace:
             due = workspace.stage(new_gaps.unionByName(reached))
             decided = with_deciding_update(due, narrow(decisions.read(), due, "customer_id"), day)
             gaps.upsert(decided.withColumn("status", status), batch_id)
 
-        catch_up(sales.unionByName(updates.where(is_usable_update()), allowMissingColumns=True), judge, checkpoint)
+    catch_up(sales.unionByName(updates.where(is_usable_update()), allowMissingColumns=True), judge, checkpoint)
     return gaps.read()

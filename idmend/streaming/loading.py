@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS, load_order
-from idmend.operators.dedup import first_per_key
+from idmend.operators.dedup import first_of_each
 from idmend.operators.merge import merge_key, published_keys
 from idmend.operators.scrub import VERDICTS, accepted_rows, file_tallies, rejected_lines, scrub_lines
 from idmend.sources import schemas, scratch
@@ -28,18 +28,16 @@ def ingest_lines(lines: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     Returns how many lines of each file have been accepted, rejected and skipped so far.
     """
     spark = lines.sparkSession
-    raw = AppendSink(spark, f"{folder}/raw", schemas.EXTRACTED_LINES)
+    raw = AppendSink(spark, f"{folder}/raw", schemas.EXTRACTED_LINES, by_day=True)
     quarantine = AppendSink(spark, f"{folder}/quarantine", schemas.QUARANTINED_LINES)
     tallies = AppendSink(spark, f"{folder}/tallies", FILE_TALLIES)
 
-    def route(scrubbed: DataFrame, batch_id: int) -> None:
-        scrubbed.persist()
-        try:
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with scratch.Workspace(spark, "scrubbed") as workspace:
+            scrubbed = workspace.stage(batch)
             raw.append(accepted_rows(scrubbed), batch_id)
             quarantine.append(rejected_lines(scrubbed), batch_id)
             tallies.append(file_tallies(scrubbed), batch_id)
-        finally:
-            scrubbed.unpersist()
 
     catch_up(scrub_lines(lines), route, checkpoint)
     sums = [F.sum(f"n_{verdict}").alias(f"n_{verdict}") for verdict in VERDICTS]
@@ -78,7 +76,7 @@ def incremental_backfill(
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         holders = published_keys(warehouse.conversions.read(), batch).groupBy("merge_key")
-        arrivals = first_per_key(batch, F.col("ingest_seq")).select("*", merge_key())
+        arrivals = first_of_each(batch.select("*", merge_key()), ["merge_key"], F.col("ingest_seq"))
         judged = arrivals.join(holders.agg(F.min("ingest_seq").alias("holder")), "merge_key", "left")
         is_new = F.col("holder").isNull()
         with scratch.Workspace(warehouse.spark, "arrivals") as workspace:

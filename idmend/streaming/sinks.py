@@ -5,7 +5,7 @@ Batch numbers come from the checkpoint, so each of these tables belongs to one c
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ class _BatchFolders:
     spark: SparkSession
     path: str
     schema: StructType
+    by_day: bool = field(default=False, kw_only=True)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_FOLDER_PREFIX}{batch_id}"
@@ -42,7 +43,7 @@ class _BatchFolders:
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(self.schema.names)
-        writer = write_by_day(rows) if "partition_date" in rows.columns else rows.write
+        writer = write_by_day(rows) if self.by_day else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
 
@@ -51,8 +52,10 @@ class _BatchFolders:
 class AppendSink(_BatchFolders):
     """A table to which each batch adds rows."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's rows and return them as stored."""
         self._write(rows, batch_id)
+        return self._read([batch_id]).select(self.schema.names)
 
     def read(self) -> DataFrame:
         return self._read(self._batch_ids()).select(self.schema.names)

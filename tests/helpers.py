@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from idmend.sources import schemas
 from idmend.sources.frames import literal_frame
@@ -72,6 +73,12 @@ def values(frame, column):
     return sorted(value for (value,) in rows_of(frame, column))
 
 
+def largest_share(frame):
+    """The share of the rows in the largest partition."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(frame):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

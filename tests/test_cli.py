@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from idmend import cli
 from idmend.sources.tables import scan_matches
 from tests.helpers import conversions, march, match, rows_of, sale, updates, values
-from tests.warehouses import warehouse_at
+from tests.warehouses import deliver, warehouse_at
 
 
 @pytest.fixture
@@ -39,6 +39,63 @@ def test_each_way_of_loading_takes_up_where_the_last_left_off(spark, tmp_path, r
     assert warehouse.log.lines() == {day: march(day) for day in range(1, 6)}
 
 
+def test_delivered_files_are_loaded_and_reported_on(spark, tmp_path, run, capsys):
+    # The lines, one of them cut, are made up for the test.
+    deliver(tmp_path / "inbox", 1, "web/a.csv", "header", "k1,c,A,2024-03-01 12:00:00,,,")
+    deliver(tmp_path / "inbox", 2, "web/a.csv", "header", "k2,c,B,2024-03-02 12:00:00,,,", "k3,c")
+    days = ("--start", march(1), "--end", march(2))
+    inbox, quarantine = ("--deliveries", tmp_path / "inbox", *days), ("--quarantine", tmp_path / "quarantine")
+    warehouse = warehouse_at(spark, tmp_path)
+    assert (run("ingest-clean", *inbox), warehouse.landing.days()) == (1, [march(1)])
+    assert (run("ingest", *inbox, *quarantine), warehouse.landing.days()) == (0, [march(1), march(2)])
+    assert (run("load", *inbox, *quarantine), warehouse.log.last_day()) == (0, march(2))
+    assert run("store-key-filter", "--output", tmp_path / "filter") == 0
+
+    capsys.readouterr()
+    assert run("sketch-days", *days, "--output", tmp_path / "sketches") == 0
+    assert cli.main(["query", "reconcile_load_days", "--snapshot", str(tmp_path)], spark) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|NULL|2|" in printed and f"|{march(2)}|1|1|0|true|done|" in printed
+
+
+def test_only_what_new_decisions_reach_is_resolved_again(spark, tmp_path, run):
+    warehouse_at(spark, tmp_path, conversions=[sale(1), sale(2, sold=2, loaded=2)], matches=[match("A", "X", 1)])
+    updates(spark, [(1, "A", "Y", 2)]).write.parquet(f"{tmp_path}/updates")
+    resolved = ("--output", tmp_path / "resolved")
+    assert run("resolve", *resolved) == 0
+    assert run("apply-updates", "--updates", tmp_path / "updates", "--quarantine", tmp_path / "ignored") == 0
+    [old_map] = tmp_path.glob("customer_matches.before-*")
+    assert run("resolve-changed", "--old-map", old_map, *resolved) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/resolved"), "og_customer_id") == ["X", "Y"]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "status", "written"),
+    [
+        ("stream-ingest --lines", "landing_lines", 0, "raw"),
+        ("stream-keys", None, 1, ""),
+        ("stream-resolve", None, 0, ""),
+        ("stream-coverage", None, 0, ""),
+        ("stream-identities --updates", "match_updates", 0, ""),
+        ("stream-gaps --updates", "match_updates", 0, "gaps"),
+    ],
+)
+def test_each_stream_writes_its_table(spark, tmp_path, hostile_dir, run, command, table, status, written):
+    warehouse_at(spark, tmp_path, landing=[sale(1), sale(2, "B", unique_key="k1")], matches=[match("A", "X", 1)])
+    words = command.split()
+    if table:
+        spark.read.parquet(f"{hostile_dir}/{table}.parquet").write.parquet(f"{tmp_path}/feed")
+        words.append(tmp_path / "feed")
+    assert run(*words, "--output", tmp_path / "output", "--checkpoint", tmp_path / "checkpoint") == status
+    assert not spark.read.parquet(f"{tmp_path}/output/{written}").isEmpty()
+
+
+def test_published_rows_are_repaired_as_a_stream(spark, tmp_path, run):
+    warehouse = warehouse_at(spark, tmp_path, conversions=[sale(1)])
+    assert run("stream-repair", "--checkpoint", tmp_path / "checkpoint") == 0
+    assert values(warehouse.matches.read(), "customer_id") == ["A"]
+
+
 def test_map_upkeep_on_a_map_kept_elsewhere(spark, tmp_path, run):
     stored = warehouse_at(spark, tmp_path / "other", matches=[match("A", "A", 1, 3), match("A", "A", 2, 2)]).matches
     updates(spark, [(1, "A", "A", 4)]).write.parquet(f"{tmp_path}/updates")

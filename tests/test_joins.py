@@ -10,7 +10,7 @@ from idmend.operators.numbering import number_rows
 from idmend.operators.resolve import point_in_time_join
 from idmend.operators.timeline import covered_spans, usable_spans
 from idmend.sources.snapshot import Snapshot
-from tests.helpers import bag_of, conversions, match, matches, rows_of, sale, session_settings
+from tests.helpers import bag_of, conversions, largest_share, match, matches, rows_of, sale
 
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
 
@@ -20,17 +20,6 @@ def tables(spark, hostile_dir):
     return Snapshot(spark, hostile_dir)
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
-def largest_share(frame):
-    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_salts_grow_with_a_keys_rows(spark, salted):
     keys = spark.range(1_000).select(F.when(F.col("id") < 700, -1).when(F.col("id") >= 850, F.col("id")).alias("key"))
     hot = HotKeys.measure(keys, "key", rows_per_salt=20)

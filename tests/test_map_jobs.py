@@ -6,10 +6,23 @@ from pyspark.errors import AnalysisException
 from idmend.errors import DataTestError
 from idmend.operators.timeline import covered_spans
 from idmend.plans import data_tests, identity, map_jobs
-from idmend.sources import schemas
+from idmend.sources import files, schemas
 from idmend.sources.snapshot import Snapshot
 from idmend.sources.tables import Table
-from tests.helpers import bag, bag_of, conversions, data_files, march, match, matches, rows_of, sale, updates, values
+from tests.helpers import (
+    bag,
+    bag_of,
+    conversions,
+    data_files,
+    march,
+    match,
+    matches,
+    outage_after,
+    rows_of,
+    sale,
+    updates,
+    values,
+)
 from tests.warehouses import warehouse_at
 
 
@@ -30,10 +43,10 @@ def new_table(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("grain", ["conversion", "customer_day"])
 def test_a_repair_appends_exactly_the_rows_that_it_returns(tables, stored, grain):
-    files = data_files(stored.path)
+    written = data_files(stored.path)
     inserted = identity.repair_map(tables.conversions, stored, grain)
     assert bag_of(stored.read()) == bag_of(tables.matches) + bag_of(inserted)
-    assert files < data_files(stored.path)
+    assert written < data_files(stored.path)
     assert identity.repair_map(tables.conversions, stored, "customer_day").isEmpty()
 
 
@@ -105,3 +118,43 @@ def test_a_folder_that_holds_more_than_the_map_is_not_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError, match="notes.txt"):
         Table(spark, str(tmp_path), schemas.MATCHES).replace(matches(spark, []))
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_replacing_the_map_keeps_the_old_version(tables, stored):
+    previous = stored.replace(stored.read().where("customer_id = 'C1'"))
+    assert set(values(stored.read(), "customer_id")) == {"C1"}
+    assert bag_of(previous.read()) == bag_of(tables.matches)
+
+
+def test_a_replacement_that_stops_early_leaves_the_map_whole(tables, stored):
+    with outage_after(Table, "create"):
+        stored.replace(stored.empty())
+    assert bag_of(stored.read()) == bag_of(tables.matches)
+
+
+def test_a_map_caught_between_two_versions_does_not_pass_for_empty(stored):
+    with outage_after(files, "rename"):
+        stored.replace(stored.read())
+    with pytest.raises(FileNotFoundError, match="customer_matches.next-"):
+        stored.read()
+
+
+def test_a_repair_from_history_prefers_a_spelling_then_a_nearby_span(spark, salted, tmp_path):
+    known = [match("A", "X", 1, 10), match("A", "Y", 14, 20), match("b", "b", 5, 5), match(" ", "Z", 1)]
+    table = warehouse_at(spark, tmp_path, matches=known).matches
+    expected = [
+        (" a", 10, "X", "other_spelling"),
+        ("A", 12, "X", "nearby_span"),
+        ("a", 13, "Y", "nearby_span"),
+        ("A", 23, "Y", "nearby_span"),
+        ("A", 24, "A", "self"),
+        ("B", 5, "B", "self"),
+        ("", 5, "", "self"),
+    ]
+    sales = conversions(spark, [sale(n, customer, sold=day) for n, (customer, day, *_) in enumerate(expected * 2)])
+    inserted = identity.repair_from_history(sales, table, max_distance_days=3)
+    assert bag_of(inserted, "customer_id", "effective_start_date", "og_customer_id", "basis") == bag(
+        (customer, march(day), *choice) for customer, day, *choice in expected
+    )
+    assert bag_of(table.read()) == bag(known) + bag_of(inserted.drop("basis"))
+    assert identity.repair_from_history(sales, table).isEmpty()

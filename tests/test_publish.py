@@ -3,10 +3,11 @@
 import pytest
 
 from idmend.errors import DataTestError
+from idmend.operators.resolve import resolve_identities
 from idmend.plans import daily_models, identity, publish
 from idmend.sources import schemas
 from idmend.sources.tables import DailyTable
-from tests.helpers import conversions, data_files, march, match, matches, rows_of, sale, values
+from tests.helpers import bag_of, conversions, data_files, march, match, matches, rows_of, sale, values
 from tests.warehouses import warehouse_at
 
 
@@ -78,6 +79,22 @@ def test_a_refresh_leaves_days_before_its_date_as_they_were(spark, tmp_path):
     assert dict(rows_of(resolved.read(), "ingest_seq", "og_customer_id")) == {1: "old", 2: "new"}
 
 
+def test_a_changed_map_rewrites_only_the_days_whose_answers_change(spark, tmp_path):
+    sold = [("A", 1, 1), ("A", 5, 2), ("B", 5, 2), ("C", 5, 3), ("D", 5, 4), ("B", 5, 5)]
+    sales = conversions(spark, [sale(seq, *row) for seq, row in enumerate(sold)])
+    kept = [match("A", "old", 1), match("B", "B", 3)]
+    old_map = matches(spark, [*kept, match("C", "C", 1)])
+    new_map = matches(spark, [*kept, match("A", "new", 5), match("B", "outranked", 1), match("D", "D", 5, 5)])
+    resolved = DailyTable(spark, str(tmp_path), schemas.RESOLVED_CONVERSIONS)
+    identity.refresh_resolved(sales, old_map, resolved)
+    untouched = files_of_day(resolved, 1), files_of_day(resolved, 5)
+
+    assert identity.refresh_changed(resolved, old_map, new_map) == [march(2), march(3), march(4)]
+    assert bag_of(resolved.read()) == bag_of(resolve_identities(sales, new_map))
+    assert (files_of_day(resolved, 1), files_of_day(resolved, 5)) == untouched
+    assert identity.refresh_changed(resolved, old_map, new_map) == []
+
+
 @pytest.fixture
 def order_lines(spark):
     lines = [sale(1, conversion_id="o"), sale(2, conversion_id="o", sold=None), sale(3, "B"), sale(4, unique_key="k3")]

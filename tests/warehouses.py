@@ -20,3 +20,10 @@ def warehouse_at(spark, folder, landing=(), conversions=(), matches=(), log=(),
 
 def contents(warehouse):
     return helpers.bag_of(warehouse.conversions.read()), helpers.bag_of(warehouse.matches.read()), warehouse.log.lines()
+
+
+def deliver(folder, day, name, *lines):
+    """Drop a text file into the folder of a day of March."""
+    path = folder / f"partition_date={helpers.march(day)}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
