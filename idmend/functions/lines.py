@@ -22,19 +22,23 @@ _JSON_OBJECTS = ArrayType(StructType([StructField(name, StringType()) for name i
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of line"
 
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a CSV line as written, quotes included; null if a quoted field is incomplete."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_CSV_LINE), with_quotes)
+    """The values of a CSV line; null if a quoted field is incomplete. An empty field is null unless it is quoted."""
+    bare = F.transform(F.split(line, ","), _bare_value)
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),")), _csv_value)
+    return F.when(~line.contains('"'), bare).when(line.rlike(_CSV_LINE), quoted)
 
 
-def csv_value(field: Column) -> Column:
-    """The value of a field from `split_csv`. An empty one is null unless it is quoted."""
+def _bare_value(field: Column) -> Column:
+    return F.when(field != "", field)
+
+
+def _csv_value(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(_bare_value(field))
 
 
 def parse_json_line(line: Column) -> Column:
@@ -53,4 +57,6 @@ def is_one_object(parsed: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The time in `text`, or null unless it is a real one written `yyyy-MM-dd HH:mm:ss`."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    time = text.try_cast("timestamp_ntz")
+    prints_as_written = time.cast("string") == text
+    return F.when(prints_as_written & (F.octet_length(text) == _TIME_LENGTH) & ~text.startswith("0000"), time)

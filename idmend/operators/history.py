@@ -15,7 +15,7 @@ from idmend.operators.gaps import nearest_identities
 from idmend.operators.joins import HotKeys, lookup, span_join
 from idmend.operators.key_filter import narrow
 from idmend.operators.repair import customer_day_matches
-from idmend.operators.timeline import winning_spans
+from idmend.operators.timeline import winning_pieces
 
 MAX_DISTANCE_DAYS = 30
 
@@ -44,7 +44,7 @@ def matches_from_history(
     nearby = nearest_identities(gaps, history).where(F.col("distance_days") <= max_distance_days)
     with_nearby = lookup(gaps, nearby.select(*gap_day, F.col("og_customer_id").alias("nearby")), gap_day)
     looked_up = span_join(
-        with_nearby, winning_spans(history), F.col("sale_date"), hot=HotKeys.measure(gaps, "customer_id")
+        with_nearby, winning_pieces(history), F.col("sale_date"), hot=HotKeys.measure(gaps, "customer_id")
     )
     basis = (
         F.when(F.col("og_customer_id").isNotNull(), "other_spelling")

@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idmend.functions.bits import single_bit
 from idmend.operators.joins import lookup
 from idmend.sources.sizes import estimated_bytes, is_small
 
@@ -31,7 +30,9 @@ def _word_of(key: str, n_words: int) -> Column:
 
 def _bits_of(key: str) -> Column:
     bit_hash = F.xxhash64(F.lit("bits"), key)
-    return reduce(lambda mask, n: mask.bitwiseOR(single_bit(F.shiftright(bit_hash, 6 * n))), range(BITS_PER_KEY), F.lit(0))
+    places = [F.shiftright(bit_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 def _holds(key: str) -> Column:

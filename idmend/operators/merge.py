@@ -79,5 +79,7 @@ def apply_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_merge_action(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Label each row of a merged table with the `action` of its change, or as "kept"."""
-    labelled = lookup(merged.select("*", merge_key()), changes.select("merge_key", "action"), "merge_key")
-    return labelled.drop("merge_key").fillna({"action": "kept"})
+    # With the arrival number in it, the join has no hot key.
+    row = ["ingest_seq", "merge_key"]
+    labelled = merged.select("*", merge_key()).join(changes.select(*row, "action"), row, "left")
+    return labelled.select(*merged.columns, F.coalesce("action", F.lit("kept")).alias("action"))

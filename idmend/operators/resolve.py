@@ -9,7 +9,7 @@ from idmend.functions.conversions import fallback_date
 from idmend.functions.spans import valid_on
 from idmend.operators.joins import HotKeys, lookup, span_join
 from idmend.operators.key_filter import narrow
-from idmend.operators.timeline import covered_spans, depth_spans, usable_spans, winning_spans
+from idmend.operators.timeline import covered_spans, depth_spans, usable_spans, winning_pieces
 
 # A customer with more map rows than this is not searched once per conversion.
 CROWDED_MAP_ROWS = 1_000
@@ -51,7 +51,7 @@ def with_identity(
     conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the `og_customer_id` of the map row that wins on `day`, or null. Rows never multiply."""
-    return span_join(conversions, winning_spans(_map_for(conversions, matches)), day, hot=hot)
+    return span_join(conversions, winning_pieces(_map_for(conversions, matches)), day, hot=hot)
 
 
 def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _with_answer(dated: DataFrame, matches: DataFrame) -> DataFrame:
-    return span_join(dated, winning_spans(_map_for(dated, matches), ANSWER), F.col("effective_date"))
+    return span_join(dated, winning_pieces(_map_for(dated, matches), ANSWER), F.col("effective_date"))
 
 
 def changed_answers(resolved: DataFrame, matches: DataFrame) -> DataFrame:

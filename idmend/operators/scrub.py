@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS
-from idmend.functions.lines import FIELDS, csv_value, is_one_object, parse_json_line, parse_time, split_csv
+from idmend.functions.lines import FIELDS, is_one_object, parse_json_line, parse_time, split_csv
 from idmend.operators.dedup import duplicate_keys
 from idmend.operators.joins import lookup
 from idmend.sources import schemas
@@ -21,10 +21,9 @@ def scrub_lines(lines: DataFrame) -> DataFrame:
     Empty lines and the header on line 1 of a CSV file are skipped. Nothing is trimmed.
     """
     text, is_json = F.col("line_text"), F.col("source_file_name").endswith(".json")
-    parsed = F.struct(F.when(is_json, parse_json_line(text)).alias("json"), F.when(~is_json, split_csv(text)).alias("csv"))
-    written = {
-        name: F.coalesce(F.get("json", 0)[name], csv_value(F.get("csv", place))) for place, name in enumerate(FIELDS)
-    }
+    as_json, as_csv = F.when(is_json, parse_json_line(text)), F.when(~is_json, split_csv(text))
+    parsed = F.struct(as_json.alias("json"), as_csv.alias("csv"))
+    written = {name: F.coalesce(F.get("json", 0)[name], F.get("csv", place)) for place, name in enumerate(FIELDS)}
     times = {f"{name}_parsed": parse_time(F.col(name)) for name in TIME_COLUMNS}
 
     complete = F.coalesce(is_one_object(F.col("json")) | (F.size("csv") == len(FIELDS)), F.lit(False))

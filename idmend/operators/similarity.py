@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idmend.functions.bits import single_bit
 from idmend.functions.contacts import jaccard, trigrams
 from idmend.operators.joins import HotKeys, lookup
 from idmend.sources import scratch
@@ -41,24 +41,35 @@ class Banding:
         agreement = min(threshold**hashes_per_band, 1 - MISS_RATE)
         return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-agreement)), hashes_per_band)
 
-    def buckets(self, gram_hashes: Column) -> Column:
-        """One bucket number per band for a non-empty array of hashed grams."""
+    def signature(self, text: Column) -> Column:
+        """For a text of three code points or more, its `bucket` in each band and its outline.
+
+        The outline is 128 bits in the words `low` and `high`, of which each trigram sets one.
+        """
         shape = (self.n_bands, self.hashes_per_band)
         multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
 
         # Spark would interpret this lambda by lambda; numpy does a whole batch per hash function.
-        @F.arrow_udf("array<bigint>")
-        def band_buckets(hashes: pa.Array) -> pa.Array:
-            values = hashes.flatten().to_numpy().view(np.uint64)
-            starts = hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
-            buckets = np.zeros((len(multipliers), len(hashes)), np.uint64)
+        @F.arrow_udf("struct<low: bigint, high: bigint, bucket: array<bigint>>")
+        def sign(texts: pa.Array) -> pa.Array:
+            points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            ends = np.cumsum(pc.utf8_length(texts).to_numpy())
+            grams = np.delete(points << 42 | np.roll(points, -1) << 21 | np.roll(points, -2), [ends - 1, ends - 2])
+            starts = np.append(0, ends[:-1]) - 2 * np.arange(len(texts))
+            for multiplier in multipliers[0]:
+                grams = (grams ^ grams >> 31) * multiplier
+
+            bits, is_high = 1 << (grams >> 57 & 63), grams >> 63
+            outline = [np.bitwise_or.reduceat(bits * (is_high == word), starts).view(np.int64) for word in (0, 1)]
+            buckets = np.zeros((len(multipliers), len(texts)), np.uint64)
             for band, band_multipliers in zip(buckets, multipliers):
                 for multiplier in band_multipliers:
-                    band += np.minimum.reduceat(values * multiplier, starts) * multiplier
-            offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(multipliers)
-            return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
+                    band += np.minimum.reduceat(grams * multiplier, starts) * multiplier
+            offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(multipliers)
+            bucket_lists = pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
+            return pa.StructArray.from_arrays([*outline, bucket_lists], ["low", "high", "bucket"])
 
-        return band_buckets(gram_hashes)
+        return sign(text)
 
 
 def similar_records(records: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -67,8 +78,8 @@ def similar_records(records: DataFrame, threshold: float = SIMILARITY_THRESHOLD)
     usable = records.where(F.col("customer_id").isNotNull() & (name != "") & (street != "")).select(
         "record_id", "customer_id", F.lower(F.concat_ws(" ", name, street)).alias("text")
     )
-    has_several_holders = F.min("customer_id") != F.max("customer_id")
-    texts = scratch.stage(usable.groupBy("text").agg(F.min("record_id").alias("id"), has_several_holders.alias("shared")))
+    shared = F.min("customer_id") != F.max("customer_id")
+    texts = scratch.stage(usable.groupBy("text").agg(F.min("record_id").alias("id"), shared.alias("shared")))
     equal_texts = texts.where("shared").select("text", "text", F.lit(1.0))
     return _record_pairs(usable, similar_texts(texts, threshold).union(equal_texts))
 
@@ -95,28 +106,27 @@ def _record_pairs(records: DataFrame, text_pairs: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Each unordered pair `text_a`, `text_b` of the distinct `texts` (`id`, `text`) with its `similarity`."""
     with scratch.Workspace(texts.sparkSession, "buckets") as workspace:
-        candidates = scratch.stage(_candidates(texts, threshold, workspace))
-    scored = candidates
-    for side in "ab":
-        side_texts = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        scored = lookup(scored, side_texts, f"id_{side}", "inner", hot=HotKeys.measure(candidates, f"id_{side}"))
-    similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    return scored.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+        pairs = candidates = workspace.stage(_candidates(texts, threshold, workspace))
+        for side in "ab":
+            side_texts = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
+            pairs = lookup(pairs, side_texts, f"id_{side}", "inner", hot=HotKeys.measure(candidates, f"id_{side}"))
+        similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
+        # Stored before it is filtered, or Spark would compute it in the join and again for the result.
+        scored = scratch.stage(pairs.select("text_a", "text_b", similarity.alias("similarity")))
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def _candidates(texts: DataFrame, threshold: float, workspace: scratch.Workspace) -> DataFrame:
-    hashed = texts.select("id", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)).alias("grams"))
-    buckets = Banding.fit(texts.count(), threshold).buckets(F.col("grams"))
-    members = workspace.stage(
-        hashed.select("id", *_outline(F.col("grams")), buckets.alias("bucket")).withColumn("bucket", F.explode("bucket"))
-    )
+    signature = Banding.fit(texts.count(), threshold).signature(F.col("text"))
+    signed = workspace.stage(texts.select("id", (F.length("text") - 2).alias("n_grams"), signature.alias("signature")))
+    members = signed.select("id", "n_grams", "signature.*").withColumn("bucket", F.explode("bucket"))
     # The sample only picks the cheaper of two ways to search a bucket.
     sampled_sizes = members.sample(BUCKET_SAMPLE, seed=0).groupBy("bucket").count()
     crowded = workspace.stage(sampled_sizes.where(F.col("count") > CROWDED_BUCKET * BUCKET_SAMPLE))
     if not crowded.isEmpty():
         hot = HotKeys.measure(members, "bucket")
         in_crowds = workspace.stage(lookup(members, crowded, "bucket", "left_semi", hot=hot))
-        split = _split_by_rare_grams(in_crowds, hashed, threshold, workspace)
+        split = _split_by_rare_grams(in_crowds, texts, threshold, workspace)
         members = workspace.stage(lookup(members, crowded, "bucket", "left_anti", hot=hot).unionByName(split))
 
     left, right = (
@@ -128,26 +138,10 @@ def _candidates(texts: DataFrame, threshold: float, workspace: scratch.Workspace
     return lookup(left, right, "bucket", "inner", where=worth_scoring, hot=hot).select("id_a", "id_b").distinct()
 
 
-def _outline(grams: Column) -> list[Column]:
-    """The number of hashed `grams`, and 128 bits in two words, one of which each gram flips."""
-
-    def flipped_by(half: Column) -> Column:
-        def flip(word: Column, gram: Column) -> Column:
-            return word.bitwiseXOR(single_bit(gram))
-
-        return F.aggregate(half, F.lit(0).cast("long"), flip)
-
-    return [
-        F.size(grams).alias("n_grams"),
-        flipped_by(F.filter(grams, lambda gram: gram < 0)).alias("low"),
-        flipped_by(F.filter(grams, lambda gram: gram >= 0)).alias("high"),
-    ]
-
-
 def _outlines_allow(threshold: float) -> Column:
     """False only for texts that can't reach `threshold`, which is nearly all that meet by chance.
 
-    Shared grams flip the same bits, so it takes an unshared gram for each bit that differs.
+    Shared grams set the same bits, so it takes an unshared gram for each bit that differs.
     (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins".)
     """
     low, high = (F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in ("low", "high"))
@@ -156,7 +150,7 @@ def _outlines_allow(threshold: float) -> Column:
 
 
 def _split_by_rare_grams(
-    members: DataFrame, hashed: DataFrame, threshold: float, workspace: scratch.Workspace
+    members: DataFrame, texts: DataFrame, threshold: float, workspace: scratch.Workspace
 ) -> DataFrame:
     """Split buckets that a common street or name has crowded, without losing a similar pair.
 
@@ -164,7 +158,8 @@ def _split_by_rare_grams(
     from rare to common, they therefore share one that comes early in both. Texts that only have
     the crowd's grams in common don't.
     """
-    grams = workspace.stage(hashed.join(members, "id", "left_semi").select("id", F.explode("grams").alias("gram")))
+    gram = F.explode(trigrams(F.col("text"))).alias("gram")
+    grams = workspace.stage(texts.join(members, "id", "left_semi").select("id", gram))
     n_grams = F.size("ranked")
     n_early = (n_grams - F.floor(n_grams * threshold) + 1).cast("int")
     rare_grams = (

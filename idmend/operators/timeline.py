@@ -2,7 +2,7 @@
 
 Spans have a `customer_id`, a `first_day` and a `last_day`. One customer may hold a large share of
 the map, since every repair adds rows for the busiest accounts. Each function here therefore
-aggregates by day before it opens a window: the calendar, not the table, bounds what a task sorts.
+reduces rows by their days before it sorts a customer's: the calendar, not the table, bounds a task.
 """
 
 from __future__ import annotations
@@ -78,52 +78,73 @@ def winners_on(matches: DataFrame, day: date) -> DataFrame:
 
 
 def winning_spans(matches: DataFrame, values: Sequence[str] = ("og_customer_id",)) -> DataFrame:
-    """The longest runs of covered days on which the winning map row has the same `values`.
+    """The longest runs of covered days on which the winning map row has the same `values`."""
+    by_start = Window.partitionBy("customer_id").orderBy("first_day")
+    ended = F.lag(F.struct(F.date_add("last_day", 1).alias("first_day"), *values)).over(by_start)
+    continues = ended.eqNullSafe(F.struct("first_day", *values))
+    return (
+        winning_pieces(matches, values)
+        .withColumn("run_start", F.when(~continues, F.col("first_day")))
+        .withColumn("first_day", F.max("run_start").over(by_start))
+        .groupBy("customer_id", "first_day", *values)
+        .agg(F.max("last_day").alias("last_day"))
+        .select("customer_id", "first_day", "last_day", *values)
+    )
+
+
+def winning_pieces(matches: DataFrame, values: Sequence[str] = ("og_customer_id",)) -> DataFrame:
+    """Spans with the `values` of the map row that wins on their days. Equal neighbours aren't fused.
 
     The latest start wins, then the smallest `values`; an older row wins again when a newer ends.
+    Most rows overlap no other and win whole, so only the rest have to compete.
+    """
+    best_first = Window.partitionBy("customer_id", "first_day", "last_day").orderBy(*map(F.asc_nulls_last, values))
+    by_start = Window.partitionBy("customer_id").orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("first_day") <= reached) | (F.col("last_day") >= F.lead("first_day").over(by_start))
+    bounds = ["customer_id", "first_day", "last_day"]
+    spans = (
+        usable_spans(matches)
+        # Spark applies this limit before the shuffle too, so copies of a span collapse where they are read.
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == 1)
+        .withColumn("contested", overlaps.eqNullSafe(True))
+    )
+    won = _compete(spans.where("contested").withColumn("claim", claim("first_day", *values)))
+    uncontested = spans.where(~F.col("contested")).select(*bounds, *values)
+    return uncontested.union(won.select(*bounds, *[f"claim.{name}" for name in values]))
+
+
+def _compete(spans: DataFrame) -> DataFrame:
+    """Cut overlapping spans wherever one opens or closes, and give each piece the smallest `claim` on it.
 
-    That last rule would normally compare every boundary of a customer with all of its rows.
-    Instead the rows are put into the nodes of a centred interval tree. All rows of a node share
-    its pivot day, so a running minimum finds the node's leader on each day, and a day lies in at
-    most one node per tree level, which leaves about twenty leaders to choose from.
+    That would normally compare every boundary of a customer with all of its spans. Instead the
+    spans are put into the nodes of a centred interval tree. All spans of a node share its pivot
+    day, so a running minimum finds the node's leader on each day, and a day lies in at most one
+    node per tree level, which leaves about twenty leaders to choose from.
     """
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    backwards_in_node = Window.partitionBy("customer_id", "pivot").orderBy(F.desc("day"))
+    of_customer = Window.partitionBy("customer_id")
+    backwards_in_node = Window.partitionBy("customer_id", "pivot").orderBy(F.desc("day"), "claim")
     ends_later = backwards_in_node.rowsBetween(Window.unboundedPreceding, -1)
     opens, closes = F.unix_date("first_day"), F.unix_date("last_day") + 1
-
-    edges = (
-        usable_spans(matches)
-        .select(
-            "customer_id",
-            _pivot(opens, closes).alias("pivot"),
-            claim("first_day", *values).alias("claim"),
-            F.explode(F.array(opens, closes)).alias("day"),
-        )
-        .groupBy("customer_id", "pivot", "day")
-        .agg(F.min("claim").alias("claim"))
-        .withColumn("step", F.dense_rank().over(by_day))
+    edges = spans.select(
+        "customer_id", "claim", _pivot(opens, closes).alias("pivot"), F.explode(F.array(opens, closes)).alias("day")
     )
-    # Before the pivot rows only open, and the newest leads. From it on they only close, and the
+    # Before the pivot spans only open, and the newest leads. From it on they only close, and the
     # best of those still open leads.
     leader = F.when(F.col("day") < F.col("pivot"), F.col("claim")).otherwise(F.min("claim").over(ends_later))
     last_step = F.coalesce(F.lag("step").over(backwards_in_node) - 1, "step")
-    winners = (
-        edges.withColumns({"claim": leader, "last_step": last_step})
+    return (
+        edges.withColumn("step", F.dense_rank().over(of_customer.orderBy("day")))
+        .withColumns({"leader": leader, "last_step": last_step})
+        # Of a node's edges on one day, the first speaks for all.
+        .where(F.col("step") <= F.col("last_step"))
         .withColumn("step", F.explode(F.sequence("step", "last_step")))
         .groupBy("customer_id", "step")
-        .agg(F.max("day").alias("day"), F.min("claim").alias("claim"))
-    )
-
-    by_step = Window.partitionBy("customer_id").orderBy("step")
-    winner = F.when(F.col("claim").isNotNull(), F.struct(*[f"claim.{name}" for name in values]))
-    return (
-        winners.withColumn("winner", winner)
-        .withColumn("unchanged", F.col("winner").eqNullSafe(F.lag("winner").over(by_step)))
-        .where(~F.col("unchanged"))
-        .withColumn("last_day", F.date_from_unix_date(F.lead("day").over(by_step) - 1))
-        .where(F.col("winner").isNotNull())
-        .select("customer_id", F.date_from_unix_date("day").alias("first_day"), "last_day", "winner.*")
+        .agg(F.date_from_unix_date(F.max("day")).alias("first_day"), F.min("leader").alias("claim"))
+        .withColumn("last_day", F.date_sub(F.lead("first_day").over(of_customer.orderBy("step")), 1))
+        .where(F.col("claim").isNotNull())
+        .drop("step")
     )
 
 

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from idmend.operators import chains, clusters
-from tests.helpers import bag, bag_of, conversions, march, match, matches, sale
+from idmend.operators.components import connected_components
+from tests.helpers import bag, bag_of, conversions, march, match, matches, rows_of, sale
 
 
 def chain(name, length, end):
@@ -64,16 +65,28 @@ def test_circles_leave_out_the_ids_that_lead_into_them(graph):
     assert bag_of(chains.identity_cycles(graph, march(1))) == bag(expected)
 
 
-def test_clusters_span_any_number_of_links(graph):
+def linked_groups():
     groups = {name: {name} for link in POINTERS.items() for name in link if name}
     for a, b in POINTERS.items():
         if a and b and groups[a] is not groups[b]:
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
-    expected = [(name, min(group), len(group)) for name, group in groups.items()]
+    return groups
+
+
+def test_clusters_span_any_number_of_links(graph):
+    expected = [(name, min(group), len(group)) for name, group in linked_groups().items()]
     assert bag_of(clusters.identity_clusters(graph)) == bag(expected)
 
 
+@pytest.mark.parametrize("few_links", [0, 100])
+def test_components_are_the_same_however_long_the_graph_is_contracted(graph, few_links):
+    links = graph.selectExpr("customer_id AS a", "og_customer_id AS b").where("a <> '' AND b <> ''")
+    labels, groups = dict(rows_of(connected_components(links, few_links))), linked_groups()
+    assert labels.keys() == groups.keys()
+    assert all(labels[name] in group and labels[name] == labels[min(group)] for name, group in groups.items())
+
+
 @pytest.mark.parametrize("busy_pointers", [0, 2, chains.BUSY_POINTERS])
 def test_each_sale_follows_the_chain_of_its_own_date(spark, salted, busy_pointers):
     dice, spans = random.Random(5), []
