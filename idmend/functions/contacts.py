@@ -42,5 +42,10 @@ def trigrams(text: Column) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """Shared elements over all elements of two arrays without repeats; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
+
+    def of_pair(pair: Column) -> Column:
+        shared = F.size(F.array_intersect(pair["left"], pair["right"]))
+        return F.try_divide(shared, F.size(pair["left"]) + F.size(pair["right"]) - shared)
+
+    # Bound to a lambda, each array is computed once wherever the result is used.
+    return F.transform(F.array(F.struct(left.alias("left"), right.alias("right"))), of_pair)[0]

@@ -33,8 +33,9 @@ def learn_identity_decisions(
     shared = scratch.stage(shared_accounts(details))
     personal = lookup(with_nonblank_customer(details), shared, "customer_id", "left_anti")
 
-    scored = with_details(scratch.stage(candidate_pairs(personal)), details).withColumns(pair_features())
-    scored = scratch.stage(scored.select("customer_a", "customer_b", matcher.score().alias("score")))
+    pairs = with_details(scratch.stage(candidate_pairs(personal)), details)
+    compared = pairs.where(F.col("customer_a") != F.col("customer_b")).withColumns(pair_features())
+    scored = scratch.stage(compared.select("customer_a", "customer_b", matcher.score().alias("score")))
     links = scored.where(F.col("score") >= threshold).select("customer_a", "customer_b").toDF("a", "b")
 
     customers = customers_of(records).join(shared, "customer_id", "left_anti")
@@ -61,7 +62,7 @@ def shared_accounts(details: DataFrame) -> DataFrame:
     """Ids such as a walk-in account, which would tie together all the strangers filed under them."""
     return (
         details.groupBy("customer_id")
-        .agg(F.count_distinct(F.substring_index("details.name", " ", -1)).alias("n_family_names"))
+        .agg(F.count_distinct("details.family_name").alias("n_family_names"))
         .where(F.col("n_family_names") > MAX_FAMILY_NAMES)
         .select("customer_id")
     )
@@ -71,10 +72,10 @@ def _blocks() -> list[Column]:
     """Values that one person's records tend to share. The longer ones tell apart the members of a
     household, namesakes, and the holders of a placeholder.
     """
-    email, phone, postal_code = (F.col(f"details.{name}") for name in ("email", "phone", "postal_code"))
-    name = F.array_join(F.sort_array(F.split("details.name", " ")), " ")
+    email, phone, postal_code, name, family_name = (
+        F.col(f"details.{detail}") for detail in ("email", "phone", "postal_code", "name_words", "family_name")
+    )
     initial = F.left("details.name", F.lit(1))
-    family_name = F.substring_index("details.name", " ", -1)
     house = F.substring_index("details.street", " ", 2)
     combinations = [
         [email],
@@ -92,19 +93,17 @@ def _blocks() -> list[Column]:
 
 
 def candidate_pairs(details: DataFrame) -> DataFrame:
-    """Each record paired with the first record of each of its blocks, if that is another customer's.
+    """Each record paired with the first record of each of its blocks.
 
     That is a few pairs per record whatever the size of a block. Two records that both match the
     first end up in one group without being compared.
     """
-    record = F.struct("record_id", "customer_id")
-    members = details.select("record_id", "customer_id", F.explode(F.array(*_blocks())).alias("block")).dropna()
-    firsts = members.groupBy("block").agg(F.min(record).alias("first"), F.count("*").alias("n_records"))
-    other_customer = F.col("customer_id") != F.col("first.customer_id")
+    members = scratch.stage(details.select("record_id", F.explode(F.array(*_blocks())).alias("block")).dropna())
+    firsts = members.groupBy("block").agg(F.min("record_id").alias("first"), F.count("*").alias("n_records"))
+    later = F.col("record_id") != F.col("first")
     return (
-        lookup(members, firsts.where(F.col("n_records") > 1), "block", "inner", where=other_customer)
-        .select("first.*", "record_id", "customer_id")
-        .toDF("record_id_a", "customer_a", "record_id_b", "customer_b")
+        lookup(members, firsts.where(F.col("n_records") > 1), "block", "inner", where=later)
+        .select(F.col("first").alias("record_id_a"), F.col("record_id").alias("record_id_b"))
         .distinct()
     )
 

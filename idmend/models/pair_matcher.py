@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,63 +21,62 @@ DETAILS = ("name", "email", "phone", "street", "postal_code")
 
 
 def plain_details(records: DataFrame) -> DataFrame:
-    """Each record's ids, and the plain forms of its contact details as a struct `details`."""
-    plain = [plain_name(), plain_email(), plain_phone(), plain_words(F.col("street")), plain_words(F.col("postal_code"))]
-    details = F.struct(*[value.alias(name) for name, value in zip(DETAILS, plain, strict=True)])
-    return records.select("record_id", "customer_id", details.alias("details"))
+    """Each record's ids, and as a struct `details` the plain forms of its contact details and their parts."""
+    street, postal_code = plain_words(F.col("street")), plain_words(F.col("postal_code"))
+    plain = dict(zip(DETAILS, [plain_name(), plain_email(), plain_phone(), street, postal_code], strict=True))
+    parts = {
+        "name_words": F.array_join(F.sort_array(F.split("name", " ")), " "),
+        "given_name": F.substring_index("name", " ", 1),
+        "family_name": F.substring_index("name", " ", -1),
+        "mailbox": F.substring_index("email", "@", 1),
+        "house_number": F.substring_index("street", " ", 1),
+    }
+    details = F.struct(*plain, *parts).alias("details")
+    return records.withColumns(plain).withColumns(parts).select("record_id", "customer_id", details)
 
 
 def with_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """Add the details of `record_id_a` as `a` and of `record_id_b` as `b`; pairs that lack one go."""
+    """Add `customer_a` and the details `a` of `record_id_a`, and the same for `b`; pairs that lack a record go."""
     joined = pairs
     for side in "ab":
         key = f"record_id_{side}"
-        of_side = details.select(F.col("record_id").alias(key), F.col("details").alias(side))
+        of_side = details.toDF(key, f"customer_{side}", side)
         joined = lookup(joined, of_side, key, "inner", hot=HotKeys.measure(pairs, key))
     return joined
 
 
-def pair_features() -> dict[str, Column]:
-    """Numbers from 0 to 1 that compare the details `a` and `b`. None depends on which is which."""
+def _equal(left: Column, right: Column) -> Column:
+    return left == right
 
-    def compare(measure: Callable[[Column, Column], Column], name: str, part=lambda value: value) -> Column:
-        return measure(part(F.col(f"a.{name}")), part(F.col(f"b.{name}")))
 
-    def equal(left: Column, right: Column) -> Column:
-        return left == right
+def _unknown(left: Column, right: Column) -> Column:
+    return left.isNull() | right.isNull()
 
-    def unknown(left: Column, right: Column) -> Column:
-        return left.isNull() | right.isNull()
 
-    def alike(left: Column, right: Column) -> Column:
-        return jaccard(*[trigrams(F.concat(F.lit(" "), text, F.lit(" "))) for text in (left, right)])
+def _alike(left: Column, right: Column) -> Column:
+    return jaccard(*[trigrams(F.concat(F.lit(" "), text, F.lit(" "))) for text in (left, right)])
 
-    def abbreviates(left: Column, right: Column) -> Column:
-        return left.startswith(right) | right.startswith(left)
 
-    def first_word(text: Column) -> Column:
-        return F.substring_index(text, " ", 1)
+def _abbreviated(left: Column, right: Column) -> Column:
+    return left.startswith(right) | right.startswith(left)
 
-    def last_word(text: Column) -> Column:
-        return F.substring_index(text, " ", -1)
 
-    def mailbox(email: Column) -> Column:
-        return F.substring_index(email, "@", 1)
+# Each measure with the details that it compares. Households share everything but the given name.
+_COMPARISONS = {
+    "equal": (_equal, (*DETAILS, "name_words", "family_name", "house_number")),
+    "unknown": (_unknown, DETAILS),
+    "alike": (_alike, ("name", "given_name", "mailbox", "street")),
+    "abbreviated": (_abbreviated, ("given_name",)),
+}
 
-    features = {
-        **{f"{name}_equal": compare(equal, name) for name in DETAILS},
-        **{f"{name}_unknown": compare(unknown, name) for name in DETAILS},
-        "name_alike": compare(alike, "name"),
-        "name_words_equal": compare(equal, "name", lambda name: F.sort_array(F.split(name, " "))),
-        # Households share everything but the given name.
-        "given_name_alike": compare(alike, "name", first_word),
-        "given_name_abbreviated": compare(abbreviates, "name", first_word),
-        "family_name_equal": compare(equal, "name", last_word),
-        "mailbox_alike": compare(alike, "email", mailbox),
-        "street_alike": compare(alike, "street"),
-        "house_number_equal": compare(equal, "street", first_word),
+
+def pair_features() -> dict[str, Column]:
+    """Numbers from 0 to 1 that compare the details `a` and `b`. None depends on which is which."""
+    return {
+        f"{detail}_{kind}": F.coalesce(measure(F.col(f"a.{detail}"), F.col(f"b.{detail}")).cast("double"), F.lit(0.0))
+        for kind, (measure, details) in _COMPARISONS.items()
+        for detail in details
     }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
 @dataclass(frozen=True)
@@ -109,7 +108,8 @@ class PairMatcher:
 
 def judged_examples(pairs: DataFrame, details: DataFrame) -> DataFrame:
     """The features of the hand-judged `pairs`, stored because training reads them many times."""
-    return scratch.stage(with_details(pairs, details).withColumns(pair_features()).drop("a", "b"))
+    features = pair_features()
+    return scratch.stage(with_details(pairs, details).withColumns(features).select(*pairs.columns, *features))
 
 
 def score_judged_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The coverage test, which demands an identity for every eligible conversion, and reports on it."""
+"""The coverage test, which demands an identity for every eligible conversion, and reports on it.
+
+Filters are written after a lookup. Spark still applies them at the scan, and the lookup's sample
+for hot customers then reads no column but the customer's.
+"""
 
 from __future__ import annotations
 
@@ -20,15 +24,15 @@ def failing_rows(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Eligible rows without an identity on their UTC demand date. A row without that date fails."""
-    return uncovered(eligible(conversions, excluded_ids), matches, strict_date())
+    return eligible(uncovered(conversions, matches, strict_date()), excluded_ids)
 
 
 def gap_rows(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Eligible rows without an identity on their sale date, which is added as `sale_date`."""
-    dated = eligible(conversions, excluded_ids).withColumn("sale_date", fallback_date())
-    return uncovered(dated, matches, F.col("sale_date"))
+    dated = conversions.withColumn("sale_date", fallback_date())
+    return eligible(uncovered(dated, matches, F.col("sale_date")), excluded_ids)
 
 
 def coverage_check(

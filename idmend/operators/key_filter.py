@@ -16,9 +16,11 @@ from idmend.sources.sizes import estimated_bytes, is_small
 # Three keys per word, six bits each: about 0.15 percent of absent keys look present.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
-# The largest filter that is broadcast takes about 128 MB. At twelve keys per word it still stops
-# five in six absent keys.
-MAX_BROADCAST_WORDS = 4_000_000
+# The most memory that a broadcast filter may take, at about 32 bytes per word in a hash table.
+MAX_FILTER_BYTES_SETTING = "spark.idmend.maxFilterBytes"
+DEFAULT_MAX_FILTER_BYTES = 128_000_000
+BYTES_PER_WORD = 32
+# A filter this full still stops five in six absent keys.
 MAX_KEYS_PER_WORD = 12
 # Narrowing is tried when the larger table is at least this many times the size of the smaller.
 MIN_SIZE_RATIO = 4
@@ -53,10 +55,11 @@ def narrow(rows: DataFrame, to: DataFrame, key: str) -> DataFrame:
     wanted, offered = to.select(key).dropna(), rows.select(key)
     if is_small(offered) or estimated_bytes(offered) < MIN_SIZE_RATIO * estimated_bytes(wanted):
         return rows
-    n_keys = wanted.count()
-    if n_keys > MAX_BROADCAST_WORDS * MAX_KEYS_PER_WORD:
+    max_bytes = int(rows.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES)))
+    n_keys, max_words = wanted.count(), max(max_bytes // BYTES_PER_WORD, 1)
+    if n_keys > max_words * MAX_KEYS_PER_WORD:
         return rows
-    n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_BROADCAST_WORDS)
+    n_words = min(n_keys // KEYS_PER_WORD + 1, max_words)
     in_filter = (_word_of(key, n_words) == F.col("word_no")) & _holds(key)
     return rows.join(F.broadcast(_words(wanted, key, n_words)), in_filter, "left_semi")
 

@@ -57,7 +57,7 @@ def missing_customer_days(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Each `old_customer_id` and `effective_date` that a repair can and must cover."""
-    gaps = gap_rows(conversions.where(is_repairable()), matches, excluded_ids)
+    gaps = gap_rows(conversions, matches, excluded_ids).where(is_repairable())
     return gaps.select("customer_id", "sale_date").toDF("old_customer_id", "effective_date").distinct()
 
 
@@ -97,7 +97,7 @@ def repair_matches(
     "customer_day" grain adds one row per customer and day and is safe to repeat.
     """
     if grain == "conversion":
-        return self_matches(missing_conversions(conversions.where(has_file()), matches, excluded_ids))
+        return self_matches(missing_conversions(conversions, matches, excluded_ids).where(has_file()))
     if grain == "customer_day":
         return customer_day_matches(missing_customer_days(conversions, matches, excluded_ids))
     raise ValueError(f"Unknown grain: {grain!r}")
@@ -118,7 +118,8 @@ def daily_repairs(
     """
     first_shown = F.when(F.col("partition_date").isin(list(run_days)), F.col("partition_date"))
     missing = (
-        gap_rows(conversions.where(has_file()), matches, excluded_ids)
+        gap_rows(conversions, matches, excluded_ids)
+        .where(has_file())
         .groupBy(
             "source_file_name",
             "conversion_id",

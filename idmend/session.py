@@ -21,10 +21,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a local session, whose one JVM does all the work and loads much generated code: throughput over short pauses.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=400m",
+)
+
 
 def build_session(
     app_name: str = "idmend", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Build a session; without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+    if master and master.split("[")[0] == "local":
+        builder = builder.config("spark.driver.extraJavaOptions", " ".join(LOCAL_JVM_OPTIONS))
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -17,27 +17,32 @@ from idmend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_NAME = f"idmend-{uuid.uuid4().hex}"
+_made_folders: set[str] = set()
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
+def run_folder(spark: SparkSession) -> str:
+    """A folder that this run makes for itself below `spark.checkpoint.dir`, and removes when it ends.
 
-    Only a local session may fall back to a temporary folder: executors on other machines
-    could not reach it.
+    Only a local session may fall back to the temporary folder: executors on other machines could
+    not reach it.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="idmend-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not shared and spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    folder = f"{shared or tempfile.gettempdir()}/{_RUN_NAME}"
+    if folder not in _made_folders:
+        file_system, located = files.locate(spark, folder)
+        file_system.mkdirs(located)
+        file_system.deleteOnExit(located)
+        _made_folders.add(folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{_job_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the run's folder that nothing else uses."""
+    return f"{_job_folder.get() or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -54,15 +59,17 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `stage`, for rows whose partitions and order must be kept."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(run_folder(rows.sparkSession))
     return rows.checkpoint()
 
 
 class Workspace:
     """A new scratch folder for tables that are only needed until the `with` block ends.
 
-    After an error the folder stays, as it may hold the only whole copy of a table that was
-    being replaced.
+    After an error the folder stays, even past the end of the run, as it may hold the only whole
+    copy of a day that was being replaced.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -80,6 +87,8 @@ class Workspace:
             file_system, located = files.locate(self._spark, self.folder)
             file_system.delete(located, True)
         else:
+            file_system, located = files.locate(self._spark, run_folder(self._spark))
+            file_system.cancelDeleteOnExit(located)
             error.add_note(f"Staged rows are kept in {self.folder}")
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # No row is ever too late here, so state never expires and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -13,6 +15,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = Lock()
 
 
 def catch_up(
@@ -23,18 +26,24 @@ def catch_up(
     After a failure the last batch comes again with the same rows and number, so `handle_batch`
     must be safe to repeat.
     """
-    conf = stream.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, STATE_SETTINGS[name])
-    try:
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    with _state_on_disk(stream.sparkSession):
         query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
-    finally:
-        # A query takes its own copy of the settings when it starts.
-        for name in unset:
-            conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those `STATE_SETTINGS` that it lacks. A query takes its own copy when it starts."""
+    with _settings_lock:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

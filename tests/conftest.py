@@ -3,10 +3,12 @@ import os
 import pytest
 from hypothesis import HealthCheck, settings
 
-from idmend.operators.joins import ROWS_PER_SALT_SETTING
-from idmend.session import build_session
+from idmend.session import LOCAL_JVM_OPTIONS, build_session
 from tests import snapshots
-from tests.helpers import session_settings
+from tests.helpers import SALTED, session_settings
+
+# Thousands of tiny jobs end before the optimising compiler could pay off.
+JVM_OPTIONS = [*LOCAL_JVM_OPTIONS, "-XX:TieredStopAtLevel=1"]
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -22,10 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Its clocks jump on 2024-03-10, which shows up any time that passes through the session's zone.
@@ -39,8 +38,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def salted(spark):
-    """Treat tiny tables like huge ones: nothing is broadcast, and a key with a few rows is hot."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "3"}):
+    with session_settings(spark, SALTED):
         yield
 
 

@@ -1,8 +1,7 @@
 """Builders for small tables, and comparisons of results."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,10 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from idmend.operators.joins import ROWS_PER_SALT_SETTING
 from idmend.sources import schemas
 from idmend.sources.frames import literal_frame
 from tests.snapshots import TABLES
 
+# Treats tiny tables like huge ones: nothing is broadcast, and a key with a few rows is hot.
+SALTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SALT_SETTING: "3"}
+
 
 def march(day):
     """A date counted from 1 March 2024; the number may run past the month."""
@@ -80,9 +83,8 @@ def largest_share(frame):
 
 
 def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def run_sql(data_dir, sql):

@@ -6,7 +6,7 @@ from idmend.functions.conversions import fallback_date
 from idmend.operators import dedup, key_filter, merge, resolve
 from idmend.sources import scratch
 from idmend.sources.snapshot import Snapshot
-from tests.helpers import bag_of, march, plan_of, values
+from tests.helpers import bag_of, march, plan_of, session_settings, values
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +19,12 @@ def one_day(tables):
     return scratch.stage(tables.raw_conversions.where(f"partition_date = '{march(22)}'"))
 
 
+@pytest.fixture
+def hundred_words(spark):
+    with session_settings(spark, {key_filter.MAX_FILTER_BYTES_SETTING: str(100 * key_filter.BYTES_PER_WORD)}):
+        yield
+
+
 def keys(spark, *bounds):
     return spark.range(*bounds).selectExpr("CAST(id AS STRING) AS key")
 
@@ -30,16 +36,14 @@ def test_all_wanted_keys_stay_and_few_others(spark, salted):
     assert len(kept) < 1_500
 
 
-def test_an_overfull_filter_still_keeps_all_wanted_keys(spark, salted, monkeypatch):
-    monkeypatch.setattr(key_filter, "MAX_BROADCAST_WORDS", 100)
+def test_an_overfull_filter_still_keeps_all_wanted_keys(spark, salted, hundred_words):
     wanted = keys(spark, 1_200)
     kept = set(values(key_filter.narrow(keys(spark, 100_000), wanted, "key"), "key"))
     assert set(values(wanted, "key")) <= kept
     assert len(kept) < 100_000 / 6
 
 
-def test_too_many_keys_are_not_broadcast(spark, salted, monkeypatch):
-    monkeypatch.setattr(key_filter, "MAX_BROADCAST_WORDS", 100)
+def test_too_many_keys_are_not_broadcast(spark, salted, hundred_words):
     rows = keys(spark, 100_000)
     assert key_filter.narrow(rows, keys(spark, 1_201), "key") is rows
 

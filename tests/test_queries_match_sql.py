@@ -1,33 +1,47 @@
 """Each query against the plain SQL that states its result."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from idmend.queries import catalog, ingestion, repair
-from tests.helpers import assert_matches_sql, values
+from tests.helpers import SALTED, assert_matches_sql, plan_of, values
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if catalog.sql_of(name)]
+CASES = [
+    *[("sample", name) for name in STATED],
+    *[("hostile", name) for name in STATED],
+    *[("empty", name) for name in QUERIES if name != "backfill_next_day"],
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, catalog.sql_of(name))
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(plan_of(result).split())
+    if name in STATED:
+        assert_matches_sql(result, data_dir, catalog.sql_of(name))
+    else:
+        assert result.count() == (name == "approx_total_conversions")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_hostile_tables_with_hot_keys_salted(spark, salted, hostile_dir, name):
-    assert_matches_sql(QUERIES[name](spark, hostile_dir), hostile_dir, catalog.sql_of(name))
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, hostile_dir, empty_dir):
+    """The selected cases, several under way at a time: each is a series of tiny jobs that leaves most cores idle."""
+    salted = spark.newSession()
+    for setting, value in SALTED.items():
+        salted.conf.set(setting, value)
+    inputs = {"sample": (spark, sample_dir), "hostile": (salted, hostile_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(check, *inputs[case["tables"]], case["name"]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "backfill_next_day"])
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, catalog.sql_of(name))
-    else:
-        assert result.count() == (name == "approx_total_conversions")
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(checks, tables, name):
+    checks[tables, name].result()
 
 
 @pytest.mark.parametrize("snapshot", ["sample_dir", "hostile_dir"])

@@ -114,6 +114,6 @@ def test_a_workspace_stays_after_an_error(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.run_folder(SimpleNamespace(sparkContext=context, conf={}))
