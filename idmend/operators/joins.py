@@ -39,9 +39,11 @@ class HotKeys:
     salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None) -> HotKeys:
+    def measure(
+        cls, rows: DataFrame, *keys: str, rows_per_salt: int | None = None, unmeasured_bytes: int = UNMEASURED_BYTES
+    ) -> HotKeys:
         """Find the keys with more than `rows_per_salt` rows, by a job over the key columns unless those are small."""
-        if is_small(rows.select(*keys), UNMEASURED_BYTES):
+        if is_small(rows.select(*keys), unmeasured_bytes):
             return cls()
         if rows_per_salt is None:
             rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
@@ -131,8 +133,10 @@ def span_join(
 
 
 def _salt(rows: DataFrame, table: DataFrame, keys: list[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    # A hash of the row, not a random number: a retried task must deal its rows out the same way.
-    row_hash = F.xxhash64(*(["ingest_seq"] if "ingest_seq" in rows.columns else rows.columns))
+    # A hash, not a random number: a retried task must deal its rows out the same way. Rows without
+    # an arrival number may be exact copies, which only their partition tells apart.
+    marks = ["ingest_seq"] if "ingest_seq" in rows.columns else [*rows.columns, F.spark_partition_id()]
+    row_hash = F.xxhash64(*marks)
     n_salts = hot.n_salts(*keys)
     return (
         rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int")),

@@ -89,7 +89,7 @@ def point_in_time_join(
     under the sale days that they cover, and then joined on the exact day.
     """
     spans = usable_spans(matches)
-    crowded = HotKeys.measure(spans, "customer_id", rows_per_salt=crowded_rows)
+    crowded = HotKeys.measure(spans, "customer_id", rows_per_salt=crowded_rows, unmeasured_bytes=0)
     if not crowded:
         return span_join(conversions, spans, day)
 

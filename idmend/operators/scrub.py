@@ -24,7 +24,7 @@ def scrub_lines(lines: DataFrame) -> DataFrame:
     as_json, as_csv = F.when(is_json, parse_json_line(text)), F.when(~is_json, split_csv(text))
     parsed = F.struct(as_json.alias("json"), as_csv.alias("csv"))
     written = {name: F.coalesce(F.get("json", 0)[name], F.get("csv", place)) for place, name in enumerate(FIELDS)}
-    times = {f"{name}_parsed": parse_time(F.col(name)) for name in TIME_COLUMNS}
+    times = F.struct(*[parse_time(F.col(name)).alias(f"{name}_parsed") for name in TIME_COLUMNS])
 
     complete = F.coalesce(is_one_object(F.col("json")) | (F.size("csv") == len(FIELDS)), F.lit(False))
     unreadable = [F.when(F.col(name).isNotNull() & F.col(f"{name}_parsed").isNull(), name) for name in TIME_COLUMNS]
@@ -32,10 +32,10 @@ def scrub_lines(lines: DataFrame) -> DataFrame:
     skipped = (F.coalesce(text, F.lit("")) == "") | (~is_json & (F.col("line_no") == 1))
     verdict = F.when(skipped, "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     return (
-        # Behind a generator the line is parsed once; Spark would copy a plain column into each filter.
+        # Behind a generator text is parsed once; Spark would copy a plain column into each filter.
         lines.select("*", F.inline(F.array(parsed)))
         .withColumns(written)
-        .withColumns(times)
+        .select("*", F.inline(F.array(times)))
         .withColumn("bad_field", F.when(complete, F.coalesce(*unreadable)))
         .withColumn("reason", reason)
         .withColumns({name: F.col(f"{name}_parsed") for name in TIME_COLUMNS} | {"verdict": verdict})

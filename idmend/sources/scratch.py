@@ -17,27 +17,26 @@ from idmend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_NAME = f"idmend-{uuid.uuid4().hex}"
-_made_folders: set[str] = set()
+_run_folders: dict[str | None, str] = {}
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def run_folder(spark: SparkSession) -> str:
     """A folder that this run makes for itself below `spark.checkpoint.dir`, and removes when it ends.
 
-    Only a local session may fall back to the temporary folder: executors on other machines could
+    Only a local session may fall back to a temporary folder: executors on other machines could
     not reach it.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None)
     if not shared and spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    folder = f"{shared or tempfile.gettempdir()}/{_RUN_NAME}"
-    if folder not in _made_folders:
+    if shared not in _run_folders:
+        folder = f"{shared}/idmend-{uuid.uuid4().hex}" if shared else f"file:{tempfile.mkdtemp(prefix='idmend-')}"
         file_system, located = files.locate(spark, folder)
         file_system.mkdirs(located)
         file_system.deleteOnExit(located)
-        _made_folders.add(folder)
-    return folder
+        _run_folders.setdefault(shared, folder)
+    return _run_folders[shared]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

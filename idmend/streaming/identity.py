@@ -28,6 +28,9 @@ from idmend.streaming.sinks import AppendSink, UpsertSink
 
 RESOLVED_ARRIVALS = schema_of(ingest_seq=LONG, customer_id=TEXT, effective_date=DATE, og_customer_id=TEXT)
 HOURLY_COVERAGE = schema_of(hour_start=TIME, n_rows=LONG, n_uncovered=LONG)
+CURRENT_IDENTITIES = schema_of(
+    customer_id=TEXT, og_customer_id=TEXT, effective_date=DATE, update_id=LONG, n_updates=LONG
+)
 GAP_STATUS = schema_of(
     ingest_seq=LONG, customer_id=TEXT, sale_date=DATE, update_id=LONG, og_customer_id=TEXT, status=TEXT
 )
@@ -88,19 +91,33 @@ def watch_hourly_coverage(
 
 def track_current_identities(updates: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep the table at `path` current with each customer's newest decision, and return it."""
+    identities = UpsertSink(updates.sparkSession, path, CURRENT_IDENTITIES, "customer_id")
     newest = F.max(F.struct("effective_date", "update_id", "og_customer_id"))
-    current = (
-        updates.where(is_usable_update())
-        .dropDuplicates(["update_id"])
-        .groupBy("customer_id")
-        .agg(newest.alias("newest"), F.count("*").alias("n_updates"))
-        .select("customer_id", "newest.og_customer_id", "newest.effective_date", "newest.update_id", "n_updates")
-    )
-    identities = UpsertSink(updates.sparkSession, path, current.schema, "customer_id")
-    catch_up(current, identities.upsert, checkpoint, "update")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with scratch.Workspace(batch.sparkSession, "decisions") as workspace:
+            decisions = workspace.stage(batch).withColumn("n_updates", F.lit(1))
+            current = (
+                decisions.unionByName(identities.read_keys(decisions, before=batch_id))
+                .groupBy("customer_id")
+                .agg(newest.alias("newest"), F.sum("n_updates").alias("n_updates"))
+            )
+            identities.upsert(current.select("customer_id", "newest.*", "n_updates"), batch_id)
+
+    catch_up(_first_sightings(updates.where(is_usable_update())), merge, checkpoint, "update")
     return identities.read()
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch that first holds it.
+
+    Unlike `dropDuplicates`, an aggregation collapses a row's copies before the shuffle. In a
+    stream the current time is that of the batch, and stays the same when the batch is repeated.
+    """
+    sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
+
+
 def close_gaps(
     raw: DataFrame,
     updates: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from idmend.operators.key_filter import narrow
 from idmend.sources import files, schemas
 from idmend.sources.frames import literal_frame
 from idmend.sources.tables import write_by_day
@@ -82,6 +83,11 @@ class UpsertSink(_BatchFolders):
         """The table now, or as the batch `before` found it, whether or not that has run already."""
         return self._newest(self.versions(before))
 
+    def read_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, for just the keys that occur in `rows`."""
+        stored = self._newest(narrow(self.versions(before), rows, self.key))
+        return stored.join(rows.select(self.key).distinct(), self.key, "left_semi")
+
     def versions(self, before: int | None = None) -> DataFrame:
         """Like `read`, but with replaced rows left in, which saves a shuffle."""
         ids = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
@@ -89,5 +95,6 @@ class UpsertSink(_BatchFolders):
         return self._read([batch_id for batch_id in ids if batch_id >= start])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), "batch_id")
-        return versions.groupBy(self.key).agg(newest.alias("newest")).select("newest.*")
+        newest = F.max_by(F.struct(*[name for name in self.schema.names if name != self.key]), "batch_id")
+        current = versions.groupBy(self.key).agg(newest.alias("newest"))
+        return current.select(self.key, "newest.*").select(self.schema.names)

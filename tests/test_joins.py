@@ -62,6 +62,11 @@ def test_one_customer_on_one_day_is_spread_over_the_tasks(spark, salted, uncoale
     assert largest_share(span_join(rows, spans, fallback_date())) < 0.2
 
 
+def test_exact_copies_of_one_row_are_spread_over_the_tasks(spark, salted, uncoalesced):
+    rows = spark.range(0, 6_400, numPartitions=64).selectExpr("IF(id % 2 = 0, id, -1) AS key")
+    assert largest_share(lookup(rows, spark.range(10).toDF("key"), "key")) < 0.25
+
+
 def test_rows_are_numbered_across_partitions(spark, uncoalesced):
     numbered = number_rows(spark.range(500).orderBy(F.desc("id")), "line")
     assert largest_share(numbered) < 0.2
