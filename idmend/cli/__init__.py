@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from idmend.sources.landing import FORMATS
 from idmend.sources.warehouse import FOLDER_NAMES, Warehouse
 
 JOBS = loading.jobs | identity.jobs | identity_map.jobs | streams.jobs
+QUERY_DATES = ("start", "end", "day", "before", "after", "refresh_date")
 
 
 def build_parser() -> ArgumentParser:
@@ -36,6 +38,8 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME", help="see the command `queries`")
     query.add_argument("--snapshot", required=True, help="a warehouse, or a folder with NAME.parquet for each table")
     query.add_argument("--output", help="a new folder for the whole result; without it the start is printed")
+    for name in QUERY_DATES:
+        query.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help="for queries that take it")
     commands.add_parser("queries", help="List the queries.")
     return parser
 
@@ -62,7 +66,8 @@ def _run_job(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, args: Namespace) -> None:
-    result = catalog.all_queries()[args.name](spark, args.snapshot)
+    dates = {name: getattr(args, name) for name in QUERY_DATES if getattr(args, name)}
+    result = catalog.all_queries()[args.name](spark, args.snapshot, **dates)
     if args.output:
         result.write.parquet(args.output)
     else:

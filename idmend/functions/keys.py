@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UUID_DASHES = (9, 14, 19, 24)
+
 
 def surrogate_key(*parts: Column | str) -> Column:
     """A random UUID, or with `parts` a repeatable key in the same form that depends only on them.
@@ -16,4 +18,7 @@ def surrogate_key(*parts: Column | str) -> Column:
         return F.uuid()
     texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
     framed = [F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.regexp_replace(F.md5(F.concat(*framed)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    key = F.md5(F.concat(*framed))
+    for place in _UUID_DASHES:
+        key = F.overlay(key, F.lit("-"), place, 0)
+    return key

@@ -17,6 +17,7 @@ from idmend.sources import scratch
 
 HOLD_OUT_EVERY = 5
 MATCH_THRESHOLD = 0.5
+WEIGHT_DIGITS = 5
 DETAILS = ("name", "email", "phone", "street", "postal_code")
 
 
@@ -98,7 +99,9 @@ class PairMatcher:
             judged.withColumn("label", F.col("same_person").cast("double"))
         )
         model = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4).fit(training)
-        return cls(model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=True)))
+        # Cut short, so that the order in which tasks finish doesn't show in the scores.
+        weights = model.coefficients.toArray().round(WEIGHT_DIGITS).tolist()
+        return cls(round(model.intercept, WEIGHT_DIGITS), dict(zip(names, weights, strict=True)))
 
     def score(self) -> Column:
         """The probability of a match, from the feature columns."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import fallback_date
 from idmend.functions.keys import surrogate_key
 from idmend.operators.joins import HotKeys, lookup, span_join
-from idmend.operators.resolve import with_identity
+from idmend.operators.key_filter import narrow
+from idmend.operators.timeline import winning_pieces
 
 LAST_DATE = "9999-12-31"
 
@@ -83,10 +84,11 @@ def apply_updates(matches: DataFrame, updates: DataFrame) -> DataFrame:
 def restated_conversions(conversions: DataFrame, matches: DataFrame, updates: DataFrame) -> DataFrame:
     """The published rows whose identity pending `updates` change; their load days need a refresh."""
     sales = conversions.select("ingest_seq", "partition_date", "customer_id", fallback_date().alias("sale_date"))
-    day, hot = F.col("sale_date"), HotKeys.measure(conversions, "customer_id")
+    day, hot = F.col("sale_date"), HotKeys.for_span_join(conversions)
+    sales, matches = (narrow(table, updates, "customer_id") for table in (sales, matches))
     decided = with_deciding_update(sales, updates, day, "inner", hot=hot)
     return (
-        with_identity(decided.withColumnRenamed("og_customer_id", "new_identity"), matches, day, hot=hot)
+        span_join(decided.withColumnRenamed("og_customer_id", "new_identity"), winning_pieces(matches), day, hot=hot)
         .withColumnRenamed("og_customer_id", "old_identity")
         .where(~F.col("old_identity").eqNullSafe(F.col("new_identity")))
         .select("ingest_seq", "partition_date", "customer_id", "old_identity", "new_identity", "update_id")

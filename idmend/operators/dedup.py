@@ -91,16 +91,12 @@ def deduplicate(raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """The copies that deduplication drops although their content differs from the kept row's."""
-    keyed = raw.where(F.col("unique_key").isNotNull())
+    copies = scratch.stage(lookup(raw.dropna(subset="unique_key"), duplicate_keys(raw), "unique_key", "left_semi"))
     version = F.struct("ingest_seq", "partition_date", *CONTENT_COLUMNS)
-    kept = (
-        keyed.groupBy("unique_key")
-        .agg(F.min_by(version, load_order()).alias("kept"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
+    kept = copies.groupBy("unique_key").agg(F.min_by(version, load_order()).alias("kept"))
     changed = [F.when(~F.col(name).eqNullSafe(F.col(f"kept.{name}")), name) for name in CONTENT_COLUMNS]
     return (
-        lookup(keyed, kept, "unique_key", "inner")
+        lookup(copies, kept, "unique_key", "inner")
         .select(
             "ingest_seq",
             "unique_key",

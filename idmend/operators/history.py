@@ -43,9 +43,7 @@ def matches_from_history(
     gap_day = ["customer_id", "sale_date"]
     nearby = nearest_identities(gaps, history).where(F.col("distance_days") <= max_distance_days)
     with_nearby = lookup(gaps, nearby.select(*gap_day, F.col("og_customer_id").alias("nearby")), gap_day)
-    looked_up = span_join(
-        with_nearby, winning_pieces(history), F.col("sale_date"), hot=HotKeys.measure(gaps, "customer_id")
-    )
+    looked_up = span_join(with_nearby, winning_pieces(history), F.col("sale_date"), hot=HotKeys.for_span_join(gaps))
     basis = (
         F.when(F.col("og_customer_id").isNotNull(), "other_spelling")
         .when(F.col("nearby").isNotNull(), "nearby_span")

@@ -5,20 +5,18 @@ Adaptive execution can't be relied on to split it, because it skips joins whose
 already grouped by the key, and here that is nearly every join. So hot keys are found in a sample
 and salted: their rows are dealt out over several salts, and their partners are copied to each.
 The sample only decides how work is spread; the result is the same whatever it finds.
-
-Nothing here forces a broadcast. Spark picks one itself when it measures a side as small.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idmend.sources import schemas
+from idmend.sources.frames import literal_frame
 from idmend.sources.sizes import is_small
 
 ROWS_PER_SALT_SETTING = "spark.idmend.rowsPerSalt"
@@ -26,17 +24,21 @@ DEFAULT_ROWS_PER_SALT = 20_000
 SAMPLED_ROWS_PER_SALT = 40
 # Key columns this small hold a few hundred thousand rows, which one task joins as fast as a job samples them.
 UNMEASURED_BYTES = 2_500_000
-# Any key beyond the hottest 1024 holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1024
-MAX_SALTS = 4096
+# In a span join each row may meet thousands of spans, so far fewer rows can stall a task.
+UNMEASURED_SPAN_JOIN_BYTES = 250_000
+# Bounds the broadcast list of hot keys to a few megabytes. Any key beyond it holds under 0.001 percent of the rows.
+MAX_HOT_KEYS = 100_000
+MAX_SALTS = 65_536
 DAY_SLOTS = 32
 
+_SALTS = schemas.schema_of(_key_hash=schemas.LONG, _n_salts=schemas.LONG)
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of salts for each hot key, by the hash of the key."""
+    """The number of salts for each hot key, by the hash of the key; false if no key is hot."""
 
-    salts: Mapping[int, int] = field(default_factory=dict)
+    salts: DataFrame | None = None
 
     @classmethod
     def measure(
@@ -47,32 +49,36 @@ class HotKeys:
             return cls()
         if rows_per_salt is None:
             rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-        fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        sampled_per_salt = min(rows_per_salt, SAMPLED_ROWS_PER_SALT)
         hottest = (
             rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg((F.count("*") / (fraction * rows_per_salt)).alias("n_salts"))
+            .sample(sampled_per_salt / rows_per_salt, seed=0)
+            .groupBy(F.xxhash64(*keys))
+            .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(MAX_SALTS)).alias("n_salts"))
             .where(F.col("n_salts") > 1)
             .orderBy(F.desc("n_salts"))
             .limit(MAX_HOT_KEYS)
             .collect()
         )
-        return cls({key: min(2 ** math.ceil(math.log2(n_salts)), MAX_SALTS) for key, n_salts in hottest})
+        return cls(literal_frame(rows.sparkSession, hottest, _SALTS)) if hottest else cls()
+
+    @classmethod
+    def for_span_join(cls, rows: DataFrame, on: str = "customer_id") -> HotKeys:
+        return cls.measure(rows, on, unmeasured_bytes=UNMEASURED_SPAN_JOIN_BYTES)
 
     def __bool__(self) -> bool:
-        return bool(self.salts)
+        return self.salts is not None
 
-    def holds(self, *keys: str) -> Column:
-        return F.xxhash64(*keys).isin(list(self.salts))
+    def mark(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add `_n_salts`, which is null unless the row's key is hot."""
+        return self._join(rows, keys, "left").drop("_key_hash")
 
-    def n_salts(self, *keys: str) -> Column:
-        """Salt counts are powers of two, so this takes a few set lookups however many keys are hot."""
-        by_count = defaultdict(list)
-        for key_hash, count in self.salts.items():
-            by_count[count].append(key_hash)
-        cases = [F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in by_count.items()]
-        return F.coalesce(*cases, F.lit(1))
+    def split(self, rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        return self._join(rows, keys, "left_semi"), self._join(rows, keys, "left_anti")
+
+    def _join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.salts), F.xxhash64(*keys) == F.col("_key_hash"), how)
 
 
 # For rows that are already reduced to a bounded number per key, such as one per day.
@@ -93,12 +99,15 @@ def lookup(
 
     `how` is "inner", "left", "left_semi" or "left_anti", and `where` is a further condition
     for a match. Pass `hot` when `rows` is costly to compute and a cheaper frame has the same
-    hot keys.
+    hot keys. A table so small that Spark broadcasts it needs no salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = HotKeys.measure(rows, *keys) if hot is None else hot
+    if is_small(table):
+        hot = NO_HOT_KEYS
+    elif hot is None:
+        hot = HotKeys.measure(rows, *keys)
     if hot:
-        rows, table = _salt(rows, table, keys, hot)
+        rows, table = _deal_out(hot.mark(rows, *keys)), _copy_per_salt(hot.mark(table, *keys))
         keys.append("_salt")
     return _join(rows, table, keys, how, where, nulls_match).drop("_salt")
 
@@ -119,29 +128,35 @@ def span_join(
     have given it thousands.
     """
     keys = [on]
-    hot = HotKeys.measure(rows, *keys) if hot is None else hot
+    hot = HotKeys.for_span_join(rows, on) if hot is None else hot
     if hot:
+        few_spans, is_hot = is_small(spans), F.col("_n_salts").isNotNull()
         first, last = F.unix_date("first_day"), F.unix_date("last_day")
-        slot_days = F.sequence(first, F.least(last, first + DAY_SLOTS - 1))
-        spans = spans.withColumn("_slot", F.explode(F.when(hot.holds(*keys), slot_days).otherwise(F.lit([0]))))
-        rows = rows.withColumn("_slot", F.when(hot.holds(*keys), F.unix_date(day)).otherwise(0))
+        slot_days = F.when(is_hot, F.sequence(first, F.least(last, first + DAY_SLOTS - 1))).otherwise(F.lit([0]))
+        spans = hot.mark(spans, on).withColumn("_slot", F.explode(slot_days))
+        rows = hot.mark(rows, on).withColumn("_slot", F.when(is_hot, F.unix_date(day)).otherwise(0))
         rows, spans = (side.withColumn("_slot", F.pmod("_slot", F.lit(DAY_SLOTS))) for side in (rows, spans))
-        rows, spans = _salt(rows, spans, keys, hot)
-        keys += ["_slot", "_salt"]
+        keys.append("_slot")
+        if few_spans:
+            rows, spans = rows.drop("_n_salts"), F.broadcast(spans.drop("_n_salts"))
+        else:
+            rows, spans = _deal_out(rows), _copy_per_salt(spans)
+            keys.append("_salt")
     within = day.between(F.col("first_day"), F.col("last_day"))
     return _join(rows, spans, keys, how, within).drop("_slot", "_salt", "first_day", "last_day")
 
 
-def _salt(rows: DataFrame, table: DataFrame, keys: list[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+def _deal_out(marked: DataFrame) -> DataFrame:
     # A hash, not a random number: a retried task must deal its rows out the same way. Rows without
     # an arrival number may be exact copies, which only their partition tells apart.
-    marks = ["ingest_seq"] if "ingest_seq" in rows.columns else [*rows.columns, F.spark_partition_id()]
-    row_hash = F.xxhash64(*marks)
-    n_salts = hot.n_salts(*keys)
-    return (
-        rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int")),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+    traits = ["ingest_seq"] if "ingest_seq" in marked.columns else [*marked.columns, F.spark_partition_id()]
+    salt = F.pmod(F.xxhash64(*traits), "_n_salts")
+    return marked.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_n_salts")
+
+
+def _copy_per_salt(marked: DataFrame) -> DataFrame:
+    last_salt = F.coalesce(F.col("_n_salts") - 1, F.lit(0))
+    return marked.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).drop("_n_salts")
 
 
 def _join(

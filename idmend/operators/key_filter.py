@@ -16,10 +16,10 @@ from idmend.sources.sizes import estimated_bytes, is_small
 # Three keys per word, six bits each: about 0.15 percent of absent keys look present.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
-# The most memory that a broadcast filter may take, at about 32 bytes per word in a hash table.
+# The most memory that a broadcast filter may take, at about 40 bytes per word in a hash table.
 MAX_FILTER_BYTES_SETTING = "spark.idmend.maxFilterBytes"
-DEFAULT_MAX_FILTER_BYTES = 128_000_000
-BYTES_PER_WORD = 32
+DEFAULT_MAX_FILTER_BYTES = 160_000_000
+BYTES_PER_WORD = 40
 # A filter this full still stops five in six absent keys.
 MAX_KEYS_PER_WORD = 12
 # Narrowing is tried when the larger table is at least this many times the size of the smaller.

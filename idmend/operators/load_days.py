@@ -51,7 +51,7 @@ def partition_quality(
         is_eligible(excluded_ids).alias("eligible"),
     )
     survivors = (
-        with_coverage(deduplicate(narrow), matches, F.col("demand_day"), hot=HotKeys.measure(raw, "customer_id"))
+        with_coverage(deduplicate(narrow), matches, F.col("demand_day"), hot=HotKeys.for_span_join(raw))
         .groupBy("partition_date")
         .agg(F.count("*").alias("n_kept"), F.count_if(F.col("eligible") & ~F.col("covered")).alias("n_missing"))
     )

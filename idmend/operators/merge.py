@@ -72,14 +72,10 @@ def upsert_changes(raw: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def apply_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
-    """`published` with the rows of `upsert_changes` in place of all rows with their keys."""
+    """`published` with the rows of `upsert_changes` in place of all rows with their keys, each with its `action`."""
     kept = lookup(published.select("*", merge_key()), changes.select("merge_key"), "merge_key", "left_anti")
-    return kept.select(published.columns).unionByName(changes.select(published.columns))
+    return as_kept(kept.select(published.columns)).unionByName(changes.select(*published.columns, "action"))
 
 
-def with_merge_action(merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Label each row of a merged table with the `action` of its change, or as "kept"."""
-    # With the arrival number in it, the join has no hot key.
-    row = ["ingest_seq", "merge_key"]
-    labelled = merged.select("*", merge_key()).join(changes.select(*row, "action"), row, "left")
-    return labelled.select(*merged.columns, F.coalesce("action", F.lit("kept")).alias("action"))
+def as_kept(published: DataFrame) -> DataFrame:
+    return published.withColumn("action", F.lit("kept"))

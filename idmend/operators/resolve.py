@@ -93,17 +93,12 @@ def point_in_time_join(
     if not crowded:
         return span_join(conversions, spans, day)
 
-    is_crowded = crowded.holds("customer_id")
-    sales = conversions.where(is_crowded).withColumn("_day", day)
-    rows_by_day = lookup(
-        matches.where(is_crowded),
-        sales.select("customer_id", "_day").distinct(),
-        "customer_id",
-        "inner",
-        where=valid_on(F.col("_day")),
-        hot=crowded,
-    )
+    crowded_sales, other_sales = crowded.split(conversions, "customer_id")
+    crowded_spans, other_spans = crowded.split(spans, "customer_id")
+    sales, sale_day = crowded_sales.withColumn("_day", day), ["customer_id", "_day"]
+    days = sales.select(sale_day).distinct()
+    rows_by_day = lookup(crowded_spans, days, "customer_id", "inner", where=valid_on(F.col("_day")), hot=crowded)
     # Each of these sales may match many rows, so they are dealt out more thinly than usual.
-    busy_days = HotKeys.measure(sales, "customer_id", "_day", rows_per_salt=crowded_rows)
-    by_exact_day = lookup(sales, rows_by_day, ["customer_id", "_day"], hot=busy_days).drop("_day")
-    return span_join(conversions.where(~is_crowded), spans.where(~is_crowded), day).unionByName(by_exact_day)
+    busy_days = HotKeys.measure(sales, *sale_day, rows_per_salt=crowded_rows)
+    by_exact_day = lookup(sales, rows_by_day.select(*matches.columns, "_day"), sale_day, hot=busy_days).drop("_day")
+    return span_join(other_sales, other_spans, day).unionByName(by_exact_day)

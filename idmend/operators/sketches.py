@@ -58,8 +58,9 @@ def rolling_identities(buying_days: DataFrame, window_days: int = 30) -> DataFra
 def shipping_lag_quantiles(conversions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per sender, percentiles of the seconds from demand to shipping."""
     fractions = [percent / 100 for percent in percents]
+    lag = seconds_between("demand_date_utc", "shipped_date_utc")
     return (
-        conversions.select(sender().alias("sender"), seconds_between("demand_date_utc", "shipped_date_utc").alias("lag"))
+        conversions.select(sender().alias("sender"), lag.alias("lag"))
         .where(F.col("lag").isNotNull())
         .groupBy("sender")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.operators.dedup import deduplicate, new_rows, repeated_keys_of
-from idmend.operators.merge import apply_changes, late_row_actions, upsert_changes, with_merge_action
+from idmend.operators.merge import apply_changes, as_kept, late_row_actions, upsert_changes
 from idmend.plans.data_tests import DataTest
 from idmend.sources import scratch
 from idmend.sources.frames import load_days
@@ -46,8 +46,9 @@ def merge_late_rows(raw: DataFrame, conversions: DailyTable, log: DataFrame) ->
     Returns each late row's `action`, and `n_day_rows`, the size of its day afterwards.
     """
     finished = load_days(log)
-    late = raw.where(F.col("partition_date").isin(finished))
-    judged = scratch.stage(late_row_actions(late, conversions.read()))
+    with scratch.Workspace(conversions.spark, "late-rows") as workspace:
+        late = workspace.stage(raw.where(F.col("partition_date").isin(finished)))
+        judged = scratch.stage(late_row_actions(late, conversions.read()))
     conversions.append(judged.where(F.col("action") == "inserted"))
     merged = conversions.read_days(load_days(judged))
     # One row per day.
@@ -61,8 +62,9 @@ def upsert_conversions(raw: DataFrame, conversions: DailyTable) -> DataFrame:
 
     Returns the merged table with each row's `action`.
     """
-    changes = scratch.stage(upsert_changes(raw, conversions.read()))
-    days = load_days(changes.select(F.explode("changed_days").alias("partition_date")))
-    with scratch.Workspace(conversions.spark, "merged-days") as workspace:
-        conversions.replace_days(workspace.stage(apply_changes(conversions.read_days(days), changes)), days)
-    return with_merge_action(conversions.read(), changes)
+    with scratch.Workspace(conversions.spark, "changes") as workspace:
+        changes = workspace.stage(upsert_changes(raw, conversions.read()))
+        days = load_days(changes.select(F.explode("changed_days").alias("partition_date")))
+        merged = scratch.stage(apply_changes(conversions.read_days(days), changes))
+        conversions.replace_days(merged, days)
+    return as_kept(other_days(conversions, days)).unionByName(merged)

@@ -31,6 +31,11 @@ LOCAL_JVM_OPTIONS = (
 )
 
 
+def is_local(master: str) -> bool:
+    """Whether a session with this master runs in one JVM."""
+    return master.split("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "idmend", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -38,6 +43,6 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    if master and master.split("[")[0] == "local":
+    if master and is_local(master):
         builder = builder.config("spark.driver.extraJavaOptions", " ".join(LOCAL_JVM_OPTIONS))
     return builder.config(map=dict(settings or {})).getOrCreate()

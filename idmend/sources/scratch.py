@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idmend.session import is_local
 from idmend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def run_folder(spark: SparkSession) -> str:
     not reach it.
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not shared and spark.sparkContext.master.split("[")[0] != "local":
+    if not shared and not is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     if shared not in _run_folders:
         folder = f"{shared}/idmend-{uuid.uuid4().hex}" if shared else f"file:{tempfile.mkdtemp(prefix='idmend-')}"

@@ -8,6 +8,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idmend.session import is_local
+
 # No row is ever too late here, so state never expires and has to live on disk, not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,10 +40,14 @@ def catch_up(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session those `STATE_SETTINGS` that it lacks. A query takes its own copy when it starts."""
+    settings, context = dict(STATE_SETTINGS), spark.sparkContext
+    if is_local(context.master):
+        # Each partition has its own state store, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _settings_lock:
-        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

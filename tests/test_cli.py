@@ -129,3 +129,9 @@ def test_queries_are_listed_and_written(spark, tmp_path, hostile_dir, capsys):
     assert "\nduplicate_keys: The keys that repeat" in capsys.readouterr().out
     assert cli.main(["query", "duplicate_keys", "--snapshot", hostile_dir, "--output", f"{tmp_path}/keys"], spark) == 0
     assert "k-hot" in values(spark.read.parquet(f"{tmp_path}/keys"), "unique_key")
+
+
+def test_a_query_takes_other_dates(spark, tmp_path, empty_dir):
+    words = ["query", "pending_partitions", "--snapshot", empty_dir, "--output", f"{tmp_path}/days"]
+    assert cli.main([*words, "--start", str(march(40)), "--end", str(march(41))], spark) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/days"), "partition_date") == [march(40), march(41)]

@@ -48,7 +48,8 @@ def test_a_compound_key_with_a_null_part_is_no_key(spark):
 
 
 def test_a_redelivered_file_has_exactly_the_same_keys(spark):
-    files = {("b", 1): "xy", ("a", 2): "yxx", ("c", 2): "xyz", ("d", 2): "x", (None, 3): "xy", ("b", 3): ["x", "y", None]}
+    files = {("b", 1): "xy", ("a", 2): "yxx", ("c", 2): "xyz", ("d", 2): "x"}
+    files |= {(None, 3): "xy", ("b", 3): ["x", "y", None]}
     lines = [(name, day, key) for (name, day), keys in files.items() for key in keys]
     rows = [sale(n, loaded=day, source_file_name=name, unique_key=key) for n, (name, day, key) in enumerate(lines)]
     assert sorted(rows_of(dedup.redelivered_files(conversions(spark, rows)))) == [

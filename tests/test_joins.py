@@ -10,7 +10,7 @@ from idmend.operators.numbering import number_rows
 from idmend.operators.resolve import point_in_time_join
 from idmend.operators.timeline import covered_spans, usable_spans
 from idmend.sources.snapshot import Snapshot
-from tests.helpers import bag_of, conversions, largest_share, match, matches, rows_of, sale
+from tests.helpers import bag_of, conversions, largest_share, match, matches, plan_of, rows_of, sale
 
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
 
@@ -23,8 +23,8 @@ def tables(spark, hostile_dir):
 def test_salts_grow_with_a_keys_rows(spark, salted):
     keys = spark.range(1_000).select(F.when(F.col("id") < 700, -1).when(F.col("id") >= 850, F.col("id")).alias("key"))
     hot = HotKeys.measure(keys, "key", rows_per_salt=20)
-    counts = dict(rows_of(keys.select("key", hot.n_salts("key").alias("n")).where("n > 1").distinct()))
-    assert counts == {-1: 64, None: 8}
+    counts = dict(rows_of(hot.mark(keys, "key").where("_n_salts IS NOT NULL").distinct()))
+    assert counts == {-1: 35, None: 8}
 
 
 def test_small_inputs_are_not_measured(tables):
@@ -47,6 +47,21 @@ def test_salted_span_join_equals_the_plain_join(salted, tables, how):
     assert bag_of(span_join(rows, spans, fallback_date(), how)) == bag_of(plain)
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_few_spans_are_split_by_day_and_broadcast_without_salt(tables, how):
+    rows, spans = tables.conversions, usable_spans(tables.matches)
+    hot = HotKeys.measure(rows, "customer_id", rows_per_salt=3, unmeasured_bytes=0)
+    joined = span_join(rows, spans, fallback_date(), how, hot=hot)
+    assert "_slot" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
+    assert bag_of(joined) == bag_of(span_join(rows, spans, fallback_date(), how, hot=NO_HOT_KEYS))
+
+
+def test_thousands_of_keys_can_be_hot(spark, salted):
+    keys = spark.range(20_000).selectExpr("id DIV 4 AS key")
+    hot_rows, others = HotKeys.measure(keys, "key").split(keys, "key")
+    assert (hot_rows.count(), others.count()) == (20_000, 0)
+
+
 def test_customers_that_crowd_the_map_get_the_same_pairs(salted, tables):
     rows, spans = tables.conversions, tables.matches
     plain = rows.join(spans, (rows.customer_id == spans.customer_id) & valid_on(fallback_date()), "left")

@@ -64,7 +64,8 @@ def test_every_pair_with_both_records_gets_a_probability(spark, hostile_dir, ver
 
 def test_learned_lags_halve_the_error_of_one_median(tables):
     estimates = learn_demand_times(tables.conversions).join(tables.conversions, "ingest_seq")
-    rows = rows_of(estimates.dropna(subset="demand_date_utc"), "held_out", "predicted_lag_hours", "shipped_date_utc", "demand_date_utc")
+    known = estimates.dropna(subset="demand_date_utc")
+    rows = rows_of(known, "held_out", "predicted_lag_hours", "shipped_date_utc", "demand_date_utc")
     lags = [(held_out, guess, (shipped - demand) / HOUR) for held_out, guess, shipped, demand in rows]
     usual = median(lag for held_out, _, lag in lags if not held_out and 0 <= lag <= 720)
     tested = [(guess, lag) for held_out, guess, lag in lags if held_out and 0 <= lag <= 720]

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from idmend.functions.conversions import fallback_date
-from idmend.operators import coverage, dedup, merge, resolve, scrub
+from idmend.operators import coverage, dedup, merge, resolve, scrub, timeline
 from idmend.operators.joins import NO_HOT_KEYS, HotKeys
 from idmend.sources import scratch
 from idmend.sources.snapshot import Snapshot
@@ -40,6 +41,11 @@ def test_survivors_meet_the_published_keys_without_a_second_shuffle(salted, tabl
     assert shuffles_of(operator(tables.raw_conversions, tables.conversions), "conversion_id") == 0
 
 
+def test_copies_of_a_map_row_collapse_before_the_first_shuffle(tables):
+    plan = plan_of(timeline.winning_pieces(tables.matches))
+    assert plan.index(") WindowGroupLimit") < plan.index(") Exchange")
+
+
 def test_rows_without_a_key_are_spread_over_the_tasks(spark, salted, uncoalesced, tables):
     raw = conversions(spark, [sale(n, unique_key=None if n % 2 else f"new{n}") for n in range(4_000)])
     assert largest_share(dedup.new_rows(raw, tables.conversions)) < 0.2
@@ -50,6 +56,11 @@ def test_a_well_compressed_hot_key_is_still_found(spark):
     assert HotKeys.measure(rows, "key")
 
 
+def test_a_hot_customer_in_a_small_file_is_split_by_day(spark, tables):
+    sales = scratch.stage(spark.range(100_000).selectExpr("id AS ingest_seq", "'WALKIN' AS customer_id"))
+    assert "_slot" in plan_of(resolve.with_identity(sales, tables.matches, F.lit(march(1))))
+
+
 def test_scrubbing_parses_each_line_once_and_shuffles_nothing(tables):
     plan = plan_of(scrub.accepted_rows(scrub.scrub_lines(tables.landing_lines)))
     assert "Exchange" not in plan and "Python" not in plan

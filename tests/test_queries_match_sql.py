@@ -34,8 +34,8 @@ def checks(request, spark, sample_dir, hostile_dir, empty_dir):
         salted.conf.set(setting, value)
     inputs = {"sample": (spark, sample_dir), "hostile": (salted, hostile_dir), "empty": (spark, empty_dir)}
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["tables"], case["name"]): pool.submit(check, *inputs[case["tables"]], case["name"]) for case in selected}
+    cases, pool = [(case["tables"], case["name"]) for case in selected], ThreadPoolExecutor(6)
+    yield {(tables, name): pool.submit(check, *inputs[tables], name) for tables, name in cases}
     pool.shutdown(cancel_futures=True)
 
 

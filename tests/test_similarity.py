@@ -14,8 +14,8 @@ from tests.helpers import rows_of
 
 
 def true_pairs(records):
-    usable = []
-    for record_id, customer, name, street in sorted(rows_of(records, "record_id", "customer_id", "full_name", "street")):
+    usable, rows = [], rows_of(records, "record_id", "customer_id", "full_name", "street")
+    for record_id, customer, name, street in sorted(rows):
         name, street = (name or "").strip(" "), (street or "").strip(" ")
         if customer is not None and name and street:
             text = f"{name} {street}".lower()

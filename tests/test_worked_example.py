@@ -50,7 +50,8 @@ MISSING = ["c3", "c6", "c7", "c9", "c10", "c11", "c13", "c14", "c15", "x1", "x12
 
 @pytest.fixture
 def sales(spark):
-    return helpers.conversions(spark, [(n, case, *row, date(2025, 8, 1)) for n, (case, row) in enumerate(SALES.items())])
+    rows = [(n, case, *row, date(2025, 8, 1)) for n, (case, row) in enumerate(SALES.items())]
+    return helpers.conversions(spark, rows)
 
 
 @pytest.fixture
