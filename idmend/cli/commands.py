@@ -28,6 +28,7 @@ OPTIONS = {
     "grain": {"choices": get_args(Grain), "default": "conversion", "help": "what gets a map row of its own"},
     "within": {"type": int, "default": MAX_DISTANCE_DAYS, "metavar": "DAYS", "help": "how far off a span may lie"},
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its place"},
+    "batch-files": {"type": int, "metavar": "N", "help": "work a backlog off in batches of this many files"},
     "deliveries": {"required": True, "help": "the day folders of delivered CSV and JSON files"},
     "lines": {"required": True, "help": "the table of delivered lines"},
     "updates": {"required": True, "help": "the table of identity decisions"},

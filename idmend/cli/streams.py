@@ -13,60 +13,65 @@ from idmend.sources.tables import Table
 from idmend.sources.warehouse import Warehouse
 from idmend.streaming import identity, loading
 
+STREAM_OPTIONS = ("checkpoint", "batch-files")
+
 jobs = Jobs()
 
 
 def _updates(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return Table(warehouse.spark, args.updates, schemas.MATCH_UPDATES).read_stream()
+    return Table(warehouse.spark, args.updates, schemas.MATCH_UPDATES).read_stream(args.batch_files)
 
 
-@jobs.add("incremental", "checkpoint", "exclude")
+@jobs.add("incremental", *STREAM_OPTIONS, "exclude")
 def _incremental(warehouse: Warehouse, args: Namespace) -> None:
     """Publish, repair and log the landing files that have arrived since the last run."""
-    loading.incremental_backfill(warehouse, args.checkpoint, args.exclude)
+    loading.incremental_backfill(warehouse, args.checkpoint, args.exclude, args.batch_files)
 
 
-@jobs.add("stream-ingest", "lines", "output", "checkpoint")
+@jobs.add("stream-ingest", "lines", "output", *STREAM_OPTIONS)
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Scrub new lines into a raw table and a quarantine."""
-    lines = Table(warehouse.spark, args.lines, schemas.LANDING_LINES).read_stream()
+    lines = Table(warehouse.spark, args.lines, schemas.LANDING_LINES).read_stream(args.batch_files)
     loading.ingest_lines(lines, args.output, args.checkpoint)
 
 
-@jobs.add("stream-keys", "output", "checkpoint")
+@jobs.add("stream-keys", "output", *STREAM_OPTIONS)
 def _keys(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table of the keys that repeat in the landing folders, and test that it is empty."""
-    repeated = loading.watch_duplicate_keys(warehouse.landing.read_stream(), args.output, args.checkpoint)
+    raw = warehouse.landing.read_stream(args.batch_files)
+    repeated = loading.watch_duplicate_keys(raw, args.output, args.checkpoint)
     DataTest("keys are unique", repeated).require()
 
 
-@jobs.add("stream-resolve", "output", "checkpoint")
+@jobs.add("stream-resolve", "output", *STREAM_OPTIONS)
 def _resolve(warehouse: Warehouse, args: Namespace) -> None:
     """Append each new landing row with its identity to a table."""
-    identity.resolve_arrivals(warehouse.landing.read_stream(), read_map(warehouse), args.output, args.checkpoint)
+    raw = warehouse.landing.read_stream(args.batch_files)
+    identity.resolve_arrivals(raw, read_map(warehouse), args.output, args.checkpoint)
 
 
-@jobs.add("stream-repair", "checkpoint", "exclude")
+@jobs.add("stream-repair", *STREAM_OPTIONS, "exclude")
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """Patch the map for newly published conversions."""
-    identity.repair_arrivals(warehouse.conversions.read_stream(), warehouse.matches, args.checkpoint, args.exclude)
+    published = warehouse.conversions.read_stream(args.batch_files)
+    identity.repair_arrivals(published, warehouse.matches, args.checkpoint, args.exclude)
 
 
-@jobs.add("stream-coverage", "output", "checkpoint", "exclude")
+@jobs.add("stream-coverage", "output", *STREAM_OPTIONS, "exclude")
 def _coverage(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table of landing rows and identity gaps per hour of sale time."""
-    raw = warehouse.landing.read_stream()
+    raw = warehouse.landing.read_stream(args.batch_files)
     identity.watch_hourly_coverage(raw, read_map(warehouse), args.output, args.checkpoint, args.exclude)
 
 
-@jobs.add("stream-identities", "updates", "output", "checkpoint")
+@jobs.add("stream-identities", "updates", "output", *STREAM_OPTIONS)
 def _identities(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table of each customer's newest identity decision."""
     identity.track_current_identities(_updates(warehouse, args), args.output, args.checkpoint)
 
 
-@jobs.add("stream-gaps", "updates", "output", "checkpoint", "exclude")
+@jobs.add("stream-gaps", "updates", "output", *STREAM_OPTIONS, "exclude")
 def _gaps(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table of uncovered landing rows and the decisions that close them."""
-    raw, updates = warehouse.landing.read_stream(), _updates(warehouse, args)
+    raw, updates = warehouse.landing.read_stream(args.batch_files), _updates(warehouse, args)
     tally(identity.close_gaps(raw, updates, read_map(warehouse), args.output, args.checkpoint, args.exclude), "status")

@@ -42,6 +42,10 @@ def conversions_are_covered(
 
 
 def gaps_are_closed(missing: DataFrame, matches: DataFrame) -> DataTest:
-    """The test after a repair. The map only gained rows, so only what was `missing` can still be."""
+    """The test after a repair.
+
+    The map only gained one-day rows. So only what was `missing` can still be, and only such rows can cover it.
+    """
     suspects = missing.withColumnRenamed("old_customer_id", "customer_id")
-    return DataTest("no repairable gap is left", uncovered(suspects, matches, F.col("effective_date")))
+    one_day_rows = matches.where(F.col("effective_start_date") == F.col("effective_end_date"))
+    return DataTest("no repairable gap is left", uncovered(suspects, one_day_rows, F.col("effective_date")))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from idmend.sources import schemas
 from idmend.sources.frames import literal_frame
-from idmend.sources.tables import DailyTable, day_folders, write_by_day
+from idmend.sources.tables import DailyTable, day_folders, stream_reader, write_by_day
 
 # A malformed time must stop the load: as a null it would change which column dates the sale.
 _STRICT = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -73,10 +73,10 @@ class Landing:
         rows = ingest_partitions(self.spark, self.path, days, schemas.CONVERSIONS, self.file_format)
         return rows.drop("landing_file")
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Files of any day as a stream, in order of arrival."""
-        reader = self.spark.readStream.format(self.file_format).schema(schemas.CONVERSIONS)
-        return reader.options(**READ_OPTIONS[self.file_format], **options).load(self.path)
+        reader = stream_reader(self.spark, schemas.CONVERSIONS, max_files_per_batch)
+        return reader.format(self.file_format).options(**READ_OPTIONS[self.file_format]).load(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Deliver rows as new files in their days' folders."""

@@ -13,6 +13,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from idmend.sources import files, schemas
@@ -46,6 +47,13 @@ def write_by_day(rows: DataFrame) -> DataFrameWriter:
     return rows.hint("rebalance", DAY_BUCKETS, "partition_date").write.partitionBy("partition_date")
 
 
+def stream_reader(spark: SparkSession, schema: StructType, max_files_per_batch: int | None) -> DataStreamReader:
+    """Without a maximum, all files that are waiting make one batch."""
+    # Spark would pass over a late file whose modification time is a week behind the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 @dataclass(frozen=True)
 class Table:
     spark: SparkSession
@@ -65,10 +73,9 @@ class Table:
             raise FileNotFoundError(f"A job stopped while replacing {self.path}. Rename {max(successors)} to it.")
         return self.empty()
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self.path).select(self.schema.names)
+        return stream_reader(self.spark, self.schema, max_files_per_batch).parquet(self.path).select(self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table. A folder that exists already is an error, and is left as it is."""

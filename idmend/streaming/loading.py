@@ -86,5 +86,4 @@ def incremental_backfill(
             patch_map(winners, warehouse.matches, excluded_ids)
         warehouse.log.commit(load_days(batch))
 
-    options = {"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else {}
-    catch_up(warehouse.landing.read_stream(**options), publish, checkpoint)
+    catch_up(warehouse.landing.read_stream(max_files_per_batch), publish, checkpoint)

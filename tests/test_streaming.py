@@ -1,5 +1,8 @@
 """Streams lose and repeat nothing when they are killed between a write and its checkpoint."""
 
+import os
+import time
+
 import pytest
 
 from idmend.sources import schemas
@@ -51,6 +54,17 @@ def test_incremental_backfill_in_small_batches_respects_published_keys(spark, tm
     assert warehouse.matches.read().count() == 1
 
 
+def test_a_late_file_is_taken_however_old_it_looks(spark, tmp_path, paths):
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(1, loaded=30)])
+    loading.incremental_backfill(warehouse, paths[1])
+    warehouse.landing.append(conversions(spark, [sale(2, loaded=1)]))
+    last_year = time.time() - 365 * 86_400
+    for late_file in (tmp_path / "landing" / f"partition_date={march(1)}").iterdir():
+        os.utime(late_file, (last_year, last_year))
+    loading.incremental_backfill(warehouse, paths[1])
+    assert values(warehouse.conversions.read(), "ingest_seq") == [1, 2]
+
+
 def test_lines_reach_the_raw_table_and_the_quarantine_once(spark, tmp_path, paths):
     inbox = Table(spark, str(tmp_path / "lines"), schemas.LANDING_LINES)
 
