@@ -29,6 +29,12 @@ def _quarantine(warehouse: Warehouse, args: Namespace) -> DailyTable:
     return DailyTable(warehouse.spark, args.quarantine, schemas.QUARANTINED_LINES)
 
 
+def _announce(report: backfill.DayReport) -> None:
+    print(", ".join(f"{name}={value}" for name, value in report._asdict().items()))
+    if not report.committed:
+        raise DataTestError(f"{report.n_failing_after} conversions still have no identity.")
+
+
 @jobs.add("load", "deliveries", "start", "end", "quarantine", "exclude")
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Take the delivered files of unfinished days all the way: scrub, publish, repair and log."""
@@ -59,10 +65,14 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
 @jobs.add("next-day", "exclude")
 def _next_day(warehouse: Warehouse, args: Namespace) -> None:
     """Load the day after the log's last line, and log it if the coverage test then passes."""
-    report = backfill.backfill_next_day(warehouse, args.exclude)
-    print(report)
-    if not report.committed:
-        raise DataTestError(f"{report.n_failing_after} conversions still have no identity.")
+    _announce(backfill.backfill_next_day(warehouse, args.exclude))
+
+
+@jobs.add("daily-loop", "end", "exclude")
+def _daily_loop(warehouse: Warehouse, args: Namespace) -> None:
+    """Repeat next-day through a last day, and stop at the first day that fails the coverage test."""
+    for report in backfill.daily_loop(warehouse, args.end, args.exclude):
+        _announce(report)
 
 
 @jobs.add("day-by-day", "exclude")

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from idmend.models.pair_matcher import PairMatcher, judged_examples, pair_features, plain_details, with_details
 from idmend.operators.clusters import customers_of, group_members, oldest_first
 from idmend.operators.conversions import with_nonblank_customer
-from idmend.operators.joins import lookup
+from idmend.operators.joins import HotKeys, lookup
 from idmend.operators.timeline import usable_spans, winners_on
-from idmend.sources import scratch
+from idmend.sources import schemas, scratch
+from idmend.sources.frames import literal_frame
 
 # One wrong link fuses two whole identities, so a link needs more than even odds.
 LINK_THRESHOLD = 0.8
+# Parting two ids that already share an identity takes evidence just as strong the other way.
+KEEP_THRESHOLD = 0.2
 # An id whose records bear more family names than this is a shared account, not a person.
 MAX_FAMILY_NAMES = 3
 
@@ -26,20 +29,23 @@ def learn_identity_decisions(
     """Match updates that bring the map in line with the records from `day` on.
 
     A customer gets an update only if its identity changes. Its earlier history stays as it is,
-    except that a customer whom the map has never covered is dated from its first record.
+    except that a customer whom the map has never covered is dated from its first record. Without
+    verdicts of both kinds nothing can be learned, and there are no updates.
     """
     details = scratch.stage(plain_details(records))
     matcher = PairMatcher.fit(judged_examples(judged_pairs, details))
+    if not matcher.weights:
+        return literal_frame(records.sparkSession, [], schemas.MATCH_UPDATES)
     shared = scratch.stage(shared_accounts(details))
     personal = lookup(with_nonblank_customer(details), shared, "customer_id", "left_anti")
 
     pairs = with_details(scratch.stage(candidate_pairs(personal)), details)
     compared = pairs.where(F.col("customer_a") != F.col("customer_b")).withColumns(pair_features())
-    scored = scratch.stage(compared.select("customer_a", "customer_b", matcher.score().alias("score")))
-    links = scored.where(F.col("score") >= threshold).select("customer_a", "customer_b").toDF("a", "b")
+    scored = scratch.stage(compared.select("customer_a", "customer_b", matcher.score()).toDF("a", "b", "score"))
+    established = scratch.stage(winners_on(matches, day).withColumnRenamed("og_customer_id", "established"))
+    links = _links(scored, established, threshold)
 
     customers = customers_of(records).join(shared, "customer_id", "left_anti")
-    established = winners_on(matches, day).withColumnRenamed("og_customer_id", "established")
     members = scratch.stage(group_members(customers, links, oldest_first()).join(established, "customer_id", "left"))
     named = lookup(members, inherited_identities(members, shared), "leader")
 
@@ -58,6 +64,15 @@ def learn_identity_decisions(
     )
 
 
+def _links(scored: DataFrame, established: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ids that surely match, and the doubtful ones that the map has together already."""
+    sure = F.col("score") >= threshold
+    placed = doubtful = scored.where(~sure & (F.col("score") >= KEEP_THRESHOLD))
+    for end in "ab":
+        placed = lookup(placed, established.toDF(end, f"of_{end}"), end, "inner", hot=HotKeys.measure(doubtful, end))
+    return scored.where(sure).select("a", "b").union(placed.where(F.col("of_a") == F.col("of_b")).select("a", "b"))
+
+
 def shared_accounts(details: DataFrame) -> DataFrame:
     """Ids such as a walk-in account, which would tie together all the strangers filed under them."""
     return (

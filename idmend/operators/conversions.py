@@ -14,6 +14,8 @@ from idmend.functions.conversions import (
     is_real_conversion,
     strict_date,
 )
+from idmend.operators.joins import lookup
+from idmend.sources import scratch
 
 
 def with_customer(conversions: DataFrame) -> DataFrame:
@@ -72,12 +74,16 @@ def fingerprint_collisions(conversions: DataFrame) -> DataFrame:
     )
 
 
-def conversion_id_conflicts(
-    conversions: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
-) -> DataFrame:
-    """Conversion ids used by several customers or on several dates, which checks count repeatedly."""
+def conversion_id_conflicts(conversions: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> DataFrame:
+    """Conversion ids used by several customers or on several dates, which checks count repeatedly.
+
+    Three distinct counts shuffle each row four times, so the few ids in conflict are found first.
+    """
+    rows = exclude_conversions(conversions, ["", *excluded_ids])
+    varies = (F.min("customer_id") != F.max("customer_id")) | (F.min(strict_date()) != F.max(strict_date()))
+    conflicts = scratch.stage(rows.groupBy("conversion_id").agg(varies.alias("varies")).where("varies"))
     return (
-        exclude_conversions(conversions, ["", *excluded_ids])
+        lookup(rows, conflicts, "conversion_id", "left_semi")
         .groupBy("conversion_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -85,5 +91,4 @@ def conversion_id_conflicts(
             F.count_distinct(strict_date()).alias("n_dates"),
             F.count_distinct("source_file_name").alias("n_files"),
         )
-        .where(F.greatest("n_customers", "n_dates") > 1)
     )

@@ -89,6 +89,18 @@ def deduplicate(raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable
     return others.unionByName(new_rows(raw.where(targeted), others, keys))
 
 
+def survivors_of_days(raw: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of `days` that deduplicating all of `raw` would keep.
+
+    The earliest load wins, so later days can't matter, and of the rest only keys and their order do.
+    """
+    targeted = F.col("partition_date").isin(list(days))
+    rows, earlier = raw.where(targeted), raw.where(~targeted & (F.col("partition_date") < max(days)))
+    loads = earlier.select("unique_key", "partition_date", "ingest_seq")
+    rivals = narrow(loads, rows, "unique_key", filtered=True).dropna()
+    return deduplicate(rows.unionByName(rivals, allowMissingColumns=True)).where(targeted)
+
+
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """The copies that deduplication drops although their content differs from the kept row's."""
     copies = scratch.stage(lookup(raw.dropna(subset="unique_key"), duplicate_keys(raw), "unique_key", "left_semi"))

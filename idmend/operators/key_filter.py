@@ -45,19 +45,21 @@ def _words(keys: DataFrame, key: str, n_words: int) -> DataFrame:
     return keys.groupBy(_word_of(key, n_words).alias("word_no")).agg(F.bit_or(_bits_of(key)).alias("bits"))
 
 
-def narrow(rows: DataFrame, to: DataFrame, key: str) -> DataFrame:
+def narrow(rows: DataFrame, to: DataFrame, key: str, *, filtered: bool = False) -> DataFrame:
     """Drop most of the `rows` whose `key` isn't in `to`, and none whose key is, without a shuffle.
 
     One day's load, or one batch, is tiny next to the published keys or the identity map. Thinning
     those out as they are scanned keeps them out of the exact join that must follow. If `to` is
     too large for a filter that can be broadcast, or not much smaller than `rows`, nothing is dropped.
+
+    Sizes are judged by files. Say that `to` is `filtered` from a larger table to have rows counted instead.
     """
     wanted, offered = to.select(key).dropna(), rows.select(key)
-    if is_small(offered) or estimated_bytes(offered) < MIN_SIZE_RATIO * estimated_bytes(wanted):
+    if is_small(offered) or (not filtered and estimated_bytes(offered) < MIN_SIZE_RATIO * estimated_bytes(wanted)):
         return rows
     max_bytes = int(rows.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES)))
     n_keys, max_words = wanted.count(), max(max_bytes // BYTES_PER_WORD, 1)
-    if n_keys > max_words * MAX_KEYS_PER_WORD:
+    if n_keys > max_words * MAX_KEYS_PER_WORD or (filtered and offered.count() < MIN_SIZE_RATIO * n_keys):
         return rows
     n_words = min(n_keys // KEYS_PER_WORD + 1, max_words)
     in_filter = (_word_of(key, n_words) == F.col("word_no")) & _holds(key)

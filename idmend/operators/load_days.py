@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import TEST_CONVERSION_IDS, is_eligible, strict_date
 from idmend.operators.dedup import deduplicate
 from idmend.operators.joins import HotKeys
+from idmend.operators.key_filter import narrow
 from idmend.operators.resolve import with_coverage
 
 
@@ -42,7 +43,7 @@ def partition_quality(
     raw: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Per load day, a `status`: "duplicate_keys", else "missing_identity", else "ok"."""
-    narrow = raw.select(
+    loads = raw.select(
         "unique_key",
         "partition_date",
         "ingest_seq",
@@ -51,7 +52,7 @@ def partition_quality(
         is_eligible(excluded_ids).alias("eligible"),
     )
     survivors = (
-        with_coverage(deduplicate(narrow), matches, F.col("demand_day"), hot=HotKeys.for_span_join(raw))
+        with_coverage(deduplicate(loads), matches, F.col("demand_day"), hot=HotKeys.for_span_join(raw))
         .groupBy("partition_date")
         .agg(F.count("*").alias("n_kept"), F.count_if(F.col("eligible") & ~F.col("covered")).alias("n_missing"))
     )
@@ -72,7 +73,8 @@ def partition_quality(
 def reconcile_load_days(raw: DataFrame, published: DataFrame, log: DataFrame) -> DataFrame:
     """Per day of any of the tables, a `state`: "late_rows", "done", "interrupted" or "waiting"."""
     raw_keys = raw.select("partition_date", "unique_key").dropna().distinct()
-    unpublished_keys = raw_keys.join(published.select("unique_key").distinct(), "unique_key", "left_anti")
+    published_keys = narrow(published, raw, "unique_key").select("unique_key").distinct()
+    unpublished_keys = raw_keys.join(published_keys, "unique_key", "left_anti")
     per_day = [
         _count_by_day(raw, "n_raw"),
         _count_by_day(published, "n_published"),

@@ -7,7 +7,7 @@ last, so a job that stopped anywhere is simply started again.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -177,3 +177,14 @@ def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST
         # Even a day that was logged before gets a new line, or the loop would never get past it.
         warehouse.log.append([day])
     return DayReport(day, n_loaded, n_duplicates, n_failing_before, n_inserted, n_failing_after, n_failing_after == 0)
+
+
+def daily_loop(
+    warehouse: Warehouse, end: date, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+) -> Iterator[DayReport]:
+    """Run `backfill_next_day` through `end`, yielding each report. A day that doesn't pass is the last."""
+    while (last_day := warehouse.log.last_day()) is None or last_day < end:
+        report = backfill_next_day(warehouse, excluded_ids)
+        yield report
+        if not report.committed:
+            return

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import TEST_CONVERSION_IDS
 from idmend.operators.scrub import accepted_rows, as_raw_conversions, day_outcomes, rejected_lines, scrub_lines
 from idmend.plans.backfill import BackfillRun
-from idmend.sources import scratch
-from idmend.sources.frames import load_days
+from idmend.sources import schemas, scratch
+from idmend.sources.frames import literal_frame, load_days, totals_by_day
 from idmend.sources.tables import DailyTable
 from idmend.sources.warehouse import Warehouse
 
+_REJECTED_COUNTS = schemas.schema_of(partition_date=schemas.DATE, n_rejected=schemas.LONG)
+
 
 def _rows_for(raw: DailyTable, scrubbed: DataFrame) -> DataFrame:
     """A raw table tells its rows apart either by file and line, or like the landing folders by arrival number."""
@@ -55,5 +57,6 @@ def load_deliveries(
     days = warehouse.log.unfinished(load_days(lines))
     ingest_lines(lines.where(F.col("partition_date").isin(days)), warehouse.landing.as_table(), quarantine)
     report = BackfillRun.of_days(warehouse, days, excluded_ids).finish()
-    rejected = quarantine.read_days(days).groupBy("partition_date").agg(F.count("*").alias("n_rejected"))
-    return rejected.join(report, "partition_date", "full").fillna(0)
+    n_rejected = totals_by_day(quarantine.read_days(days))
+    rejected = literal_frame(warehouse.spark, [(day, n_rejected[day]) for day in days], _REJECTED_COUNTS)
+    return rejected.join(report, "partition_date", "left").fillna(0)

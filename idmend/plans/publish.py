@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idmend.operators.dedup import deduplicate, new_rows, repeated_keys_of
+from idmend.operators.dedup import new_rows, repeated_keys_of, survivors_of_days
 from idmend.operators.merge import apply_changes, as_kept, late_row_actions, upsert_changes
 from idmend.plans.data_tests import DataTest
 from idmend.sources import scratch
@@ -36,8 +36,7 @@ def fix_duplicate_keys(raw: DailyTable, day: date) -> None:
 def rebuild_partitions(raw: DataFrame, conversions: DailyTable, days: Sequence[date]) -> None:
     """Make `days` hold exactly the `raw` rows that survive deduplication of the whole raw table."""
     if days:
-        # The earliest load of a key wins, so later days can't matter.
-        conversions.replace_days(deduplicate(raw.where(F.col("partition_date") <= max(days))), days)
+        conversions.replace_days(survivors_of_days(raw, days), days)
 
 
 def merge_late_rows(raw: DataFrame, conversions: DailyTable, log: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def test_each_way_of_loading_takes_up_where_the_last_left_off(spark, tmp_path, r
     assert warehouse.log.lines() == {day: march(day) for day in range(1, 6)}
 
 
+def test_the_daily_loop_ends_at_its_last_day_or_at_the_first_that_fails(spark, tmp_path, run):
+    landing = [sale(2, loaded=2), sale(3, loaded=3, sold=None), sale(4, loaded=4)]
+    warehouse = warehouse_at(spark, tmp_path, landing=landing, matches=[match("A", "A", 1)], log=[1])
+    assert [run("daily-loop", "--end", march(2)), run("daily-loop", "--end", march(4))] == [0, 1]
+    assert values(warehouse.conversions.read(), "ingest_seq") == [2, 3]
+    assert warehouse.log.last_day() == march(2)
+
+
 def test_delivered_files_are_loaded_and_reported_on(spark, tmp_path, run, capsys):
     # The lines, one of them cut, are made up for the test.
     deliver(tmp_path / "inbox", 1, "web/a.csv", "header", "k1,c,A,2024-03-01 12:00:00,,,")

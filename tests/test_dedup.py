@@ -41,6 +41,14 @@ def test_only_target_days_lose_rows(spark, loads, targets):
     assert bag_of(dedup.deduplicate(conversions(spark, rows), days=days)) == survivors(rows, days)
 
 
+@given(LOADS, st.sets(st.integers(1, 3), min_size=1))
+@example(REDELIVERIES, {1, 3})
+def test_the_survivors_of_some_days_are_those_of_the_whole_table(spark, loads, targets):
+    rows, days = raw_rows(loads), [march(day) for day in targets]
+    expected = bag(row for row in survivors(rows, [march(1), march(2), march(3)]) if row[9] in days)
+    assert bag_of(dedup.survivors_of_days(conversions(spark, rows), days)) == expected
+
+
 def test_a_compound_key_with_a_null_part_is_no_key(spark):
     rows = [sale(n, customer, unique_key="k") for n, customer in enumerate(["A", "A", "B", None, None])]
     kept = dedup.deduplicate(conversions(spark, rows), ["unique_key", "customer_id"])

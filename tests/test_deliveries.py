@@ -7,7 +7,7 @@ from idmend.plans import ingest
 from idmend.sources import schemas
 from idmend.sources.deliveries import read_delivered_lines
 from idmend.sources.snapshot import Snapshot
-from idmend.sources.tables import DailyTable
+from idmend.sources.tables import DailyTable, day_range
 from tests.helpers import bag, bag_of, data_files, march, match, outage_after, rows_of, sale, session_settings, values
 from tests.warehouses import deliver, warehouse_at
 
@@ -57,12 +57,17 @@ def test_deliveries_end_as_finished_days_across_an_outage(spark, tmp_path):
     deliver(inbox, 2, "web/a.csv", "header", f"k1,c,A,{NOON},,,", f"k2,c,B,{NOON},,,", "cut,line")
     deliver(inbox, 2, "web/b.json", '{"unique_key": "k2"}', '{"conversion_id": "c", "customer_id": "C"}')
     deliver(inbox, 3, "web/a.json", "{")
-    lines = read_delivered_lines(spark, str(inbox), [march(1), march(2), march(3)])
+    deliver(inbox, 4, "web/a.csv", "header")
+    lines = read_delivered_lines(spark, str(inbox), day_range(march(1), march(5)))
 
     with outage_after(DailyTable, "replace_days"):
         ingest.load_deliveries(lines, warehouse, quarantine)
     report = ingest.load_deliveries(lines, warehouse, quarantine)
-    assert sorted(rows_of(report)) == [(march(2), 1, 4, 2, 2, 1, 1), (march(3), 1, 0, 0, 0, 0, 0)]
+    assert sorted(rows_of(report)) == [
+        (march(2), 1, 4, 2, 2, 1, 1),
+        (march(3), 1, 0, 0, 0, 0, 0),
+        (march(4), 0, 0, 0, 0, 0, 0),
+    ]
     assert values(warehouse.conversions.read(), "customer_id") == ["A", "B", "C"]
     assert values(warehouse.matches.read(), "customer_id") == ["A", "B"]
     assert values(quarantine.read(), "line_text") == ["cut,line", "{"]

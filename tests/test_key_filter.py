@@ -58,11 +58,12 @@ def test_tables_of_like_size_are_left_alone(spark, salted):
     [
         lambda day, tables: dedup.new_rows(day, tables.conversions),
         lambda day, tables: dedup.repeated_keys_of(day, tables.conversions),
+        lambda day, tables: dedup.survivors_of_days(tables.raw_conversions, [march(22)]),
         lambda day, tables: merge.late_row_actions(day, tables.conversions),
         lambda day, tables: resolve.uncovered(day, tables.matches, fallback_date()),
         lambda day, tables: resolve.resolve_identities(day, tables.matches),
     ],
-    ids=["new rows", "repeated keys", "late rows", "uncovered", "resolved"],
+    ids=["new rows", "repeated keys", "rebuilt day", "late rows", "uncovered", "resolved"],
 )
 def test_one_days_load_gets_the_same_answer_with_the_filter(salted, monkeypatch, tables, one_day, operator):
     narrowed = operator(one_day, tables)

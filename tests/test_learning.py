@@ -93,7 +93,7 @@ def test_the_learned_map_agrees_with_held_out_verdicts_and_then_stays_put(tables
     customers, identities = dict(rows_of(records, "record_id", "customer_id")), dict(rows_of(winners_on(learned, day)))
     held_out = rows_of(tables.reviewed_pairs.where("pair_id % 5 = 0"))
     pairs = [(customers[a], customers[b], verdict) for _, a, b, verdict in held_out]
-    assert f1((verdict, identities[a] == identities[b]) for a, b, verdict in pairs if a and b and a != b) >= 0.85
+    assert f1((verdict, identities[a] == identities[b]) for a, b, verdict in pairs if a and b and a != b) >= 0.9
     assert learn_identity_decisions(records, training, learned, day).isEmpty()
 
 
@@ -121,3 +121,17 @@ def test_established_identities_survive_merges_and_splits(spark, tables):
         ("C2", "C1", march(30)),
         ("D1", "D1", datetime(2020, 1, 7).date()),
     ]
+
+
+def test_a_doubtful_match_neither_parts_nor_joins_identities(spark, tables):
+    ana = ("Ana Velkor", "ana.velkor@post.example", "999 111 2233", "12 Oak Lane", "11111")
+    rows = [(n, f"A{n}", *ana, datetime(2020, 1, 1 + n)) for n in range(3)]
+    records = tables.customer_records.union(literal_frame(spark, rows, schemas.CUSTOMER_RECORDS))
+    established = matches(spark, [match("A0", "A0", 1), match("A1", "A0", 1), match("A2", "A2", 1)])
+    decisions = learn_identity_decisions(records, tables.reviewed_pairs, established, march(30), threshold=1.0)
+    assert decisions.where(F.col("customer_id").isin("A0", "A1", "A2")).isEmpty()
+
+
+def test_without_verdicts_of_both_kinds_the_map_is_left_alone(tables):
+    one_sided = tables.reviewed_pairs.where("NOT same_person")
+    assert learn_identity_decisions(tables.customer_records, one_sided, tables.matches, march(30)).isEmpty()
