@@ -31,9 +31,7 @@ def uncovered(conversions: DataFrame, matches: DataFrame, day: Column, *, hot: H
     return span_join(conversions, covered_spans(_map_for(conversions, matches)), day, "left_anti", hot=hot)
 
 
-def with_coverage(
-    conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
-) -> DataFrame:
+def with_coverage(conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None) -> DataFrame:
     """Add `covered`: whether any map row covers the customer on `day`."""
     spans = covered_spans(_map_for(conversions, matches)).withColumn("covered", F.lit(True))
     return span_join(conversions, spans, day, hot=hot).fillna({"covered": False})
@@ -47,9 +45,7 @@ def with_covering_count(
     return span_join(conversions, spans, day, hot=hot).fillna({"n_covering": 0})
 
 
-def with_identity(
-    conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None
-) -> DataFrame:
+def with_identity(conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None) -> DataFrame:
     """Add the `og_customer_id` of the map row that wins on `day`, or null. Rows never multiply."""
     return span_join(conversions, winning_pieces(_map_for(conversions, matches)), day, hot=hot)
 

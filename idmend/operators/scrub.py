@@ -1,4 +1,4 @@
-"""Scrubbing delivered files: every line is skipped, rejected or accepted, without a shuffle."""
+"""Scrubbing delivered files: every line is skipped, rejected or accepted."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from idmend.sources import schemas
 from idmend.sources.frames import literal_frame
-from idmend.sources.tables import DailyTable, day_folders, stream_reader, write_by_day
+from idmend.sources.tables import DailyTable, appending, day_folders, stream_reader, write_by_day
 
 # A malformed time must stop the load: as a null it would change which column dates the sale.
 _STRICT = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -81,7 +81,7 @@ class Landing:
     def append(self, rows: DataFrame) -> None:
         """Deliver rows as new files in their days' folders."""
         writer = write_by_day(rows.select(schemas.CONVERSIONS.names)).format(self.file_format)
-        writer.options(**WRITE_OPTIONS[self.file_format]).mode("append").save(self.path)
+        appending(writer).options(**WRITE_OPTIONS[self.file_format]).save(self.path)
 
     def as_table(self) -> DailyTable:
         """The folders as a table whose days can be replaced."""

@@ -68,8 +68,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Workspace:
     """A new scratch folder for tables that are only needed until the `with` block ends.
 
-    After an error the folder stays, even past the end of the run, as it may hold the only whole
-    copy of a day that was being replaced.
+    After an error all of the run's scratch tables stay, even past its end, as they may hold the
+    only whole copy of a day that was being replaced.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -87,16 +87,17 @@ class Workspace:
             file_system, located = files.locate(self._spark, self.folder)
             file_system.delete(located, True)
         else:
-            file_system, located = files.locate(self._spark, run_folder(self._spark))
+            kept = run_folder(self._spark)
+            file_system, located = files.locate(self._spark, kept)
             file_system.cancelDeleteOnExit(located)
-            error.add_note(f"Staged rows are kept in {self.folder}")
+            error.add_note(f"Staged rows are kept in {kept}")
 
 
 @contextmanager
 def job_scope(spark: SparkSession) -> Iterator[None]:
     """Gather everything that the block stages in one `Workspace`.
 
-    Staged tables otherwise stay, because the DataFrames that jobs return read from them.
+    Staged tables otherwise stay until the run ends, because the DataFrames that jobs return read from them.
     """
     with Workspace(spark, "job") as workspace:
         outer = _job_folder.set(workspace.folder)

@@ -7,6 +7,7 @@ table may have one writer at a time, and a DataFrame keeps the files that it saw
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
@@ -47,6 +48,11 @@ def write_by_day(rows: DataFrame) -> DataFrameWriter:
     return rows.hint("rebalance", DAY_BUCKETS, "partition_date").write.partitionBy("partition_date")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under an attempt number of its own. Under the usual 0, it would also commit what a killed job left."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
+
+
 def stream_reader(spark: SparkSession, schema: StructType, max_files_per_batch: int | None) -> DataStreamReader:
     """Without a maximum, all files that are waiting make one batch."""
     # Spark would pass over a late file whose modification time is a week behind the newest.
@@ -82,7 +88,7 @@ class Table:
         self._writer(rows).mode("errorifexists").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> Table:
         """Replace all rows, which may be computed from this table, and return the table as it was.

@@ -43,6 +43,13 @@ def test_a_cleared_day_can_be_filled_again(spark, table):
     assert values(table.read(), "ingest_seq") == [1, 2, 30]
 
 
+def test_an_append_does_not_adopt_the_leftovers_of_a_killed_one(spark, table):
+    finished_task = f"{table.path}/_temporary/0/task_202403010000_0001_m_000000"
+    conversions(spark, [sale(4, loaded=4)]).write.partitionBy("partition_date").parquet(finished_task)
+    table.append(conversions(spark, [sale(4, loaded=4)]))
+    assert values(table.read(), "ingest_seq") == [1, 2, 3, 4]
+
+
 def test_replacing_since_a_day_spares_earlier_days(spark, table):
     table.replace_since(conversions(spark, [sale(10, loaded=1), sale(20, loaded=2)]), march(2))
     assert values(table.read(), "ingest_seq") == [1, 20]
