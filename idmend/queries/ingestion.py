@@ -95,7 +95,7 @@ def ingest_partitions(
     """Deliver the raw table to landing folders in CSV, JSON and Parquet, and load a range of days from each."""
     raw = Snapshot(spark, data_dir).raw_conversions
     loads = []
-    for file_format in landing.FORMATS:
+    for file_format in ("csv", "json", "parquet"):
         folder = scratch.new_folder(spark, f"landing-{file_format}")
         landing.Landing(spark, folder, file_format).append(raw)
         rows = landing.ingest_partitions(spark, folder, day_range(start, end), schemas.CONVERSIONS, file_format)

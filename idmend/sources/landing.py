@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,24 @@ _CSV = {
 # Spark's reader takes both a bare and a quoted empty field for null while its null marker is
 # empty. With Unicode noncharacters as the marker, only the bare one is null.
 _CSV_NULL_MARKER = "\ufdd0null\ufdef"
+# The header is checked against the schema, or two swapped id columns would load unnoticed.
+_READ_CSV = {**_CSV, **_STRICT, "nullValue": _CSV_NULL_MARKER, "enforceSchema": "false"}
 
-READ_OPTIONS = {
-    "csv": {**_CSV, **_STRICT, "nullValue": _CSV_NULL_MARKER, "multiLine": "true"},
-    "json": _STRICT,
-    "parquet": {},
+
+class Format(NamedTuple):
+    source: str
+    read_options: Mapping[str, str]
+    write_options: Mapping[str, str]
+
+
+FORMATS = {
+    # A value may hold a line break, so each file is read whole by one task.
+    "csv": Format("csv", {**_READ_CSV, "multiLine": "true"}, {**_CSV, **_EXACT_TIMES}),
+    # For senders that keep each record on one line, whose large files can then be split.
+    "csv-lines": Format("csv", _READ_CSV, {**_CSV, **_EXACT_TIMES}),
+    "json": Format("json", _STRICT, _EXACT_TIMES),
+    "parquet": Format("parquet", {}, {}),
 }
-WRITE_OPTIONS = {"csv": {**_CSV, **_EXACT_TIMES}, "json": _EXACT_TIMES, "parquet": {}}
-FORMATS = tuple(READ_OPTIONS)
 
 
 def ingest_partitions(
@@ -51,7 +62,8 @@ def ingest_partitions(
     folders = day_folders(spark, path, days)
     if not folders:
         return literal_frame(spark, [], StructType([*schema, *schemas.schema_of(landing_file=schemas.TEXT)]))
-    reader = spark.read.format(file_format).schema(schema).options(basePath=path, **READ_OPTIONS[file_format])
+    source, options, _ = FORMATS[file_format]
+    reader = spark.read.format(source).schema(schema).options(basePath=path, **options)
     return reader.load(list(folders.values())).select(
         *schema.names, F.col("_metadata.file_name").alias("landing_file")
     )
@@ -76,12 +88,14 @@ class Landing:
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Files of any day as a stream, in order of arrival."""
         reader = stream_reader(self.spark, schemas.CONVERSIONS, max_files_per_batch)
-        return reader.format(self.file_format).options(**READ_OPTIONS[self.file_format]).load(self.path)
+        source, options, _ = FORMATS[self.file_format]
+        return reader.format(source).options(**options).load(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Deliver rows as new files in their days' folders."""
-        writer = write_by_day(rows.select(schemas.CONVERSIONS.names)).format(self.file_format)
-        appending(writer).options(**WRITE_OPTIONS[self.file_format]).save(self.path)
+        writer = appending(write_by_day(rows.select(schemas.CONVERSIONS.names)))
+        source, _, options = FORMATS[self.file_format]
+        writer.format(source).options(**options).save(self.path)
 
     def as_table(self) -> DailyTable:
         """The folders as a table whose days can be replaced."""

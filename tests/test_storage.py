@@ -11,8 +11,20 @@ from py4j.protocol import Py4JJavaError
 from idmend.sources import landing, schemas, scratch
 from idmend.sources.day_log import DayLog
 from idmend.sources.tables import DailyTable
-from tests.helpers import Outage, bag, bag_of, conversions, data_files, march, sale, values
+from tests.helpers import (
+    Outage,
+    bag,
+    bag_of,
+    conversions,
+    data_files,
+    largest_share,
+    march,
+    sale,
+    session_settings,
+    values,
+)
 from tests.snapshots import ODD_TEXT
+from tests.warehouses import deliver
 
 
 @pytest.fixture
@@ -55,7 +67,7 @@ def test_replacing_since_a_day_spares_earlier_days(spark, table):
     assert values(table.read(), "ingest_seq") == [1, 20]
 
 
-@pytest.mark.parametrize("file_format", landing.FORMATS)
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_landing_files_keep_every_value(spark, tmp_path, file_format):
     texts = [*ODD_TEXT, '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "\t", "﻿a", "\0", " a ", "x" * 50_000]
     times = [datetime(2024, 3, 10, 2, 30), datetime(1500, 1, 1, 0, 0, 0, 1), datetime.max, None]
@@ -88,6 +100,25 @@ def test_a_malformed_value_fails_its_day_only(spark, tmp_path, file_format, cont
         folders.read_days([march(2)]).collect()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "csv-lines"])
+def test_swapped_columns_fail_the_load(spark, tmp_path, file_format):
+    header = ",".join(schemas.CONVERSIONS.names[:-1]).replace("conversion_id,customer_id", "customer_id,conversion_id")
+    deliver(tmp_path, 1, "rows.csv", header, "1,k,A,c,f,,,,")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        landing.Landing(spark, str(tmp_path), file_format).read_days([march(1)]).collect()
+
+
+def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path):
+    texts = [text for text in ODD_TEXT if "\n" not in (text or "")]
+    rows = [sale(n, texts[n % len(texts)]) for n in range(2_000)]
+    folders = landing.Landing(spark, str(tmp_path), "csv-lines")
+    folders.append(conversions(spark, rows))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        loaded = folders.read_days([march(1)])
+        assert len(loaded.inputFiles()) == 1 and largest_share(loaded) < 0.2
+        assert bag_of(loaded) == bag(rows)
+
+
 def test_the_log_numbers_new_days_in_order_and_only_appends(spark, tmp_path):
     log = DayLog(spark, str(tmp_path / "log"))
     assert log.last_day() is None
