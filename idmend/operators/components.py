@@ -1,40 +1,29 @@
-"""Connected components of linked customer ids."""
+"""Connected components of linked ids."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.operators.joins import HotKeys, lookup
 from idmend.sources import scratch
 
-# So few links take one task under a second, where contracting them would take a dozen more passes.
-FEW_LINKS = 100_000
-
 
-def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """A `component` for each `id` that `links` (`a`, `b`) tie to another id.
 
-    The label is one of the component's ids. The graph is contracted again and again: each id
+    The label is one of the component's ids. The graph is contracted until no link is left: each id
     joins the neighbour with the lowest hash, or stays if that is itself, and the links are
     rewritten between those groups. Fresh hashes each time shrink any shape of graph by a steady
     factor, so long chains take a logarithmic number of passes, and the many tiny components drop
     out after the first. (Bögeholz, Brand and Todor, "In-database connected component analysis".)
-    Once a pass is counted to leave at most `few_links` between groups, those are merged directly.
     """
     with scratch.Workspace(links.sparkSession, "components") as workspace:
-        edges = workspace.stage(_undirected(links))
-        moves = []
-        for seed in count():
-            moves.append(workspace.stage(_lowest_neighbours(edges, seed)))
+        edges, moves = workspace.stage(_undirected(links)), []
+        while not moves or not edges.isEmpty():
+            moves.append(workspace.stage(_lowest_neighbours(edges, seed=len(moves))))
             edges = workspace.stage(_contract(edges, moves[-1]))
-            if edges.count() <= few_links:
-                break
-        labels = workspace.stage(_merge_directly(edges))
+        labels = moves.pop()
         for move in reversed(moves):
             onward = lookup(move, labels.toDF("component", "final"), "component")
             labels = onward.select("id", F.coalesce("final", "component").alias("component"))
@@ -47,7 +36,8 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
+    # As text, the seed is no part of the generated code, so that all passes share it.
+    ends = [F.struct(F.xxhash64(F.lit(str(seed)), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("id"), F.least(*ends).alias("lowest"))
         .groupBy("id")
@@ -60,21 +50,3 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     for end in "ab":
         moved = lookup(moved, move.toDF(end, f"new_{end}"), end, "inner", hot=HotKeys.measure(edges, end))
     return _undirected(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _merge_directly(few_edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root_of(member: str) -> str:
-            while (parent := parents.setdefault(member, member)) != member:
-                parents[member], member = parents[parent], parent
-            return member
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root_of(a)] = root_of(b)
-        if parents:
-            yield pa.record_batch({"id": list(parents), "component": [root_of(member) for member in parents]})
-
-    return few_edges.coalesce(1).mapInArrow(union_find, "id string, component string")

@@ -17,6 +17,8 @@ from idmend.session import is_local
 from idmend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Long values gain nothing from a dictionary, and small row groups bound the memory to write and read them.
+BULKY_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(32 * 2**20)}
 
 _run_folders: dict[str | None, str] = {}
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
@@ -45,15 +47,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_job_folder.get() or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None, *, bulky: bool = False) -> DataFrame:
     """Compute `rows` once into a Parquet table and read that back.
 
     This cuts the lineage, and unlike a checkpoint it gives later plans the true size of the
-    rows and lets them prune columns.
+    rows and lets them prune columns. Say that they are `bulky` if they hold long texts or binaries.
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**(BULKY_OPTIONS if bulky else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
