@@ -61,7 +61,7 @@ class Encoder:
 
     def _ignores_spacing(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        stay_whole = _split(pa.array(added, pa.string())).flatten().to_pylist() == added
+        stay_whole = set(added) <= set(_split(pa.array(added, pa.string())).flatten().to_pylist())
         return stay_whole and self._word_by_word(pa.array([_SPACING_PROBE])) == self._whole([_SPACING_PROBE])
 
     def _whole(self, texts: list[str]) -> list[bytes]:
