@@ -17,6 +17,8 @@ from idmend.llm.words import split_words
 
 GRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
+# Zero vectors in every bag, as of some twenty words. Without them one chance n-gram could decide a very short text.
+PADDING_GRAMS = 400
 # The text that is scored at once.
 BATCH_BYTES = 2_000_000
 N_CLASSES = 2
@@ -45,8 +47,11 @@ class Subwords:
                 gram_words.append(owners[: len(rolling)][in_one_word])
         self.buckets, self._word_of_gram = np.concatenate(buckets), np.concatenate(gram_words)
 
-    def totals(self, values: np.ndarray | None = None) -> np.ndarray:
-        """Per text, the sum over all its n-grams of `values`, which go with `buckets`; without them, the count."""
+    def bag_sizes(self) -> np.ndarray:
+        return self.totals(np.ones(len(self.buckets))) + PADDING_GRAMS
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum over all its n-grams of `values`, which go with `buckets`."""
         per_word = np.bincount(self._word_of_gram, values, self._n_words)
         return np.bincount(self._text_of_token, per_word[self._word_of_token], self.n_texts)
 
@@ -79,7 +84,7 @@ class SubwordModel:
         log_odds = np.full(len(texts), float(self.bias[1] - self.bias[0]))
         for rows in bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
             grams = Subwords(texts[rows])
-            log_odds[rows] += grams.totals(margins[grams.buckets]) / np.maximum(grams.totals(), 1)
+            log_odds[rows] += grams.totals(margins[grams.buckets]) / grams.bag_sizes()
         return np.exp(-np.logaddexp(0, -log_odds))
 
 

@@ -112,5 +112,5 @@ def _bags(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         texts, buckets, counts = grams.counts(vocabulary)
         offsets = offsets_of(np.bincount(texts, minlength=len(batch)))
         entries = pa.ListArray.from_arrays(offsets, np.searchsorted(vocabulary, buckets).astype(np.int32))
-        shares = pa.ListArray.from_arrays(offsets, (counts / grams.totals()[texts]).astype(np.float32))
+        shares = pa.ListArray.from_arrays(offsets, (counts / grams.bag_sizes()[texts]).astype(np.float32))
         yield pa.record_batch({"key": batch["key"], "label": batch["label"], "entries": entries, "shares": shares})
