@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,9 +47,8 @@ class Curves:
         random, width = np.random.default_rng(seed), sample.shape[1]
         n_axes, centre = min(n_axes, width), sample.mean(axis=0)
         per_rotation = min(width // n_axes, n_curves) * n_axes
-        rotations = [
-            np.linalg.qr(random.normal(size=(width, per_rotation)))[0] for _ in range(0, n_curves * n_axes, per_rotation)
-        ]
+        n_rotations = math.ceil(n_curves * n_axes / per_rotation)
+        rotations = [np.linalg.qr(random.normal(size=(width, per_rotation)))[0] for _ in range(n_rotations)]
         directions = np.stack(np.split(np.hstack(rotations)[:, : n_curves * n_axes], n_curves, axis=1))
         spread = float(np.sqrt(np.mean((sample - centre) ** 2))) or 1.0
         shifts = 0.5 + random.uniform(-0.5, 0.5, (n_curves, n_axes)) / (2 * REACH)

@@ -29,11 +29,11 @@ MAX_TEMPLATE_CHARACTERS = 5_000_000
 def find_license_spans(
     documents: DataFrame, templates: Sequence[Template] = TEMPLATES, max_drift: int = 6, min_similarity: float = 0.6
 ) -> DataFrame:
-    """Each occurrence of a template: `doc_id`, `template` (its index), `label`, `first_word`, `last_word`, `similarity`.
+    """Each occurrence of a template: `doc_id`, `template`, `label`, `first_word`, `last_word` and `similarity`.
 
-    Words count from 0. `similarity` is the share of the template's distinct k-grams in the span. It is
-    1 for an exact template and at least `min_similarity` for a notice, in which up to `max_drift` words
-    may be added or missing at any one place. Spans of different templates may overlap.
+    Templates and words count from 0. `similarity` is the share of the template's distinct k-grams in the
+    span. It is 1 for an exact template and at least `min_similarity` for a notice, in which up to
+    `max_drift` words may be added or missing at any one place. Spans of different templates may overlap.
     """
     texts, wording = texts_of(documents), _wording(documents.sparkSession, templates)
     needed = F.when(F.col("exact"), 1.0).otherwise(min_similarity)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ MIN_BLOCK_SITES = 256
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """`sites` has each distinct `embedding`, its `site`, its `k + 1` smallest `vec_ids` and its `places` on the curves."""
+    """`sites` has each distinct `embedding`, its `site`, its `k + 1` smallest `vec_ids` and its curve `places`."""
 
     vectors: DataFrame
     sites: DataFrame
@@ -146,17 +148,19 @@ def search_windows(index: CurveIndex, queries: DataFrame, window: int) -> DataFr
     def block_of(place: Column) -> Column:
         return F.floor(F.least(F.greatest(place, F.lit(0)), F.lit(index.n_sites - 1)) / block_sites)
 
-    def search(askers: pa.Table, members: pa.Table) -> pa.Table:
-        members, places = members.sort_by("place"), askers["place"].to_numpy()
-        bounds = np.searchsorted(members["place"].to_numpy(), np.column_stack([places - window, places + window + 1]))
-        query, site, score = _nearest(askers, members, bounds, width, n_nearest)
-        return pa.table({"site": askers["site"].take(query), "vec_ids": members["vec_ids"].take(site), "score": score})
-
     asking_sites = queries.select("site", "embedding", "places").distinct()
     reached = F.sequence(block_of(F.col("place") - window), block_of(F.col("place") + window))
-    askers = on_curves(asking_sites).withColumn("block", F.explode(reached)).groupBy("curve", "block")
-    members = on_curves(index.sites).withColumn("block", block_of(F.col("place"))).groupBy("curve", "block")
-    found = askers.cogroup(members).applyInArrow(search, "site long, vec_ids array<long>, score double")
+    askers = on_curves(asking_sites).withColumn("block", F.explode(reached))
+    members = on_curves(index.sites).withColumn("block", block_of(F.col("place")))
+    # A block's sites have an even number, and the queries that follow them the next one.
+    part = (F.col("curve") * F.lit(index.n_sites).cast("long") + F.col("block")) * 2 + F.isnull("vec_ids").cast("int")
+    found = (
+        members.unionByName(askers, allowMissingColumns=True)
+        .withColumn("part", part)
+        .repartition("curve", "block")
+        .sortWithinPartitions("part", "place")
+        .mapInArrow(partial(_search_blocks, window, width, n_nearest), "site long, vec_ids array<long>, score double")
+    )
 
     nearest_first = Window.partitionBy("site").orderBy("score", F.array_min("vec_ids"))
     merged = found.withColumn("order", F.dense_rank().over(nearest_first)).where(F.col("order") <= n_nearest).distinct()
@@ -164,6 +168,29 @@ def search_windows(index: CurveIndex, queries: DataFrame, window: int) -> DataFr
     return answers.select("query_id", "rank", "vec_id", "score")
 
 
+def _search_blocks(
+    window: int, width: int, n_nearest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold the sites of one block at a time, and stream its queries past them, however many they are."""
+    for part, pieces in groupby(_split_by_part(batches), lambda piece: piece["part"][0].as_py()):
+        if part % 2 == 0:
+            members = pa.concat_batches(pieces)
+            continue
+        for askers in pieces:
+            reach = askers["place"].to_numpy()[:, None] + [-window, window + 1]
+            bounds = np.searchsorted(members["place"].to_numpy(), reach)
+            query, site, score = _nearest(askers, members, bounds, width, n_nearest)
+            yield pa.record_batch(
+                {"site": askers["site"].take(query), "vec_ids": members["vec_ids"].take(site), "score": score}
+            )
+
+
+def _split_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, starts, sizes = np.unique(batch["part"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 def _ranked(near_sites: DataFrame, k: int) -> DataFrame:
     """From each query's nearest sites to its `k` nearest other rows."""
     rows = near_sites.withColumn("vec_id", F.explode("vec_ids")).where(F.col("vec_id") != F.col("query_id"))
@@ -176,7 +203,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _nearest(
-    queries: pa.Table, sites: pa.Table | pa.RecordBatch, bounds: np.ndarray, width: int, n_nearest: int
+    queries: pa.Table | pa.RecordBatch, sites: pa.RecordBatch, bounds: np.ndarray, width: int, n_nearest: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each query, the nearest of the sites between its `bounds`: row of the query, row of the site, distance.
 

@@ -65,7 +65,7 @@ def pack_examples(
 
 
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES) -> DataFrame:
-    """`sequence_id` and `offset` for each `doc_id` and `start`, from its `length` and `n_loss`. Ties go to smaller ids."""
+    """`sequence_id` and `offset` of each `doc_id` and `start`, by `length` and `n_loss`. Ties go to smaller ids."""
     n_pools = max(math.ceil(pieces.count() / pool_pieces), 1)
     pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_pools)).alias("pool")
 

@@ -30,7 +30,9 @@ BLOCK_BYTES = 2_000_000
 # The possible matches that a task follows at once.
 CANDIDATES_AT_ONCE = 250_000
 
-INDEX_SCHEMA = "segment long, term string, n_postings int, gaps binary, documents array<struct<doc_id long, n_words long>>"
+INDEX_SCHEMA = (
+    "segment long, term string, n_postings int, gaps binary, documents array<struct<doc_id long, n_words long>>"
+)
 _DOCUMENTS_TERM = ""
 _GAP_TYPE = np.dtype("<i4")
 
@@ -58,18 +60,18 @@ def search_phrases(
 
     A window is `window_words` consecutive words of an item, or all of them if it has fewer; an item
     without words has none. A match is `exact` if the words are consecutive in the document. It is a
-    proximity match if they are not, but each stands at most `slop` places after where the phrase would put it.
-    Overlapping matches of one item and kind are returned as one span. Words count from 0.
+    proximity match if they are not, but each stands at most `slop` places after where the phrase would
+    put it. Overlapping matches of one text and kind are returned as one span. Words count from 0.
 
-    Rows that share an `item_id`, even a null one, are parts of one item. Items are searched for in
-    blocks of about `block_bytes`, so a test set of any size can be used.
+    Rows that share an `item_id`, even a null one, are parts of one item. Texts are dealt by hash into
+    blocks of about `block_bytes`, which are searched for in turn, so a test set of any size can be used.
     """
     spark = index.sparkSession
     parts = items.select("item_id", whole_text().alias("text")).distinct()
     n_blocks = math.ceil((parts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     folders = [scratch.new_folder(spark, "matches") for _ in range(n_blocks)]
     for number, folder in enumerate(folders):
-        block = parts.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == number)
+        block = parts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
         matches = _search_block(index, block, window_words, slop)
         matches.write.parquet(folder)
     return spark.read.schema(matches.schema).parquet(*folders)
@@ -179,7 +181,9 @@ class _Segment:
     def _document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._doc_starts, positions, "right") - 1
 
-    def _intersect(self, windows: _Windows, window: np.ndarray, anchor: np.ndarray, delay: int, slop: int) -> np.ndarray:
+    def _intersect(
+        self, windows: _Windows, window: np.ndarray, anchor: np.ndarray, delay: int, slop: int
+    ) -> np.ndarray:
         """The matches whose rarest term stands at `anchor`, `delay` places late, as keys of their first and last word.
 
         Each further term's list, moved by its offset, strikes out candidates, and most go at the second term.

@@ -104,7 +104,8 @@ def _proposals(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
     def cut_by(kind: Kind) -> Column:
         values = F.regexp_extract_all("text", F.lit(kind.pattern), 0)
-        matched = F.filter(F.array(values if kind.needs is None else F.when(kind.needs, values)), lambda v: F.size(v) > 0)
+        values = values if kind.needs is None else F.when(kind.needs, values)
+        matched = F.filter(F.array(values), lambda found: F.size(found) > 0)
         gaps = F.split("text", kind.pattern).alias("gaps")
         return F.transform(matched, lambda found: F.struct(F.lit(kind.name).alias("kind"), found.alias("found"), gaps))
 

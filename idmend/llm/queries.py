@@ -85,8 +85,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the three-line windows that came before, and the removed lines as `first-last`."""
     spans = F.transform("spans", lambda span: F.concat_ws("-", span["first_line"], span["last_line"]))
-    deduplicated = deduplicate_lines(read_table(spark, folder, "documents"))
-    return deduplicated.select("doc_id", "text", "n_lines", "n_removed", F.array_join(spans, ",").alias("removed_lines"))
+    shortened = deduplicate_lines(read_table(spark, folder, "documents"))
+    return shortened.select("doc_id", "text", "n_lines", "n_removed", F.array_join(spans, ",").alias("removed_lines"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

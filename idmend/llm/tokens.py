@@ -98,7 +98,7 @@ class Encoder:
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
-    """Split at white space, and before a full stop or comma that follows a to z, which makes far fewer distinct words."""
+    """Split at white space, and before a full stop or comma after a to z, which leaves far fewer distinct words."""
     data = np.frombuffer(b" ".join([*texts.cast(pa.large_binary()).to_pylist(), b""]), np.uint8)
     offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))

@@ -31,7 +31,7 @@ def warcinfo_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(page_id: int, url: str | None, payload: bytes, date: str, original: Mapping | None) -> bytes:
-    """A response, or if an `original` (`page_id`, `url`) has the same payload, a revisit that holds only the HTTP head."""
+    """A response, or if an `original` (`page_id`, `url`) has the same payload, a revisit with only the HTTP head."""
     digest = hashlib.sha256(payload).hexdigest()
     http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % len(payload)
     fields = {

@@ -45,7 +45,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         right = real @ (votes > 0) + (counts - real) @ (votes < 0)
         accuracies = (right + PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (votes != 0) + PRIOR_VOTES)
         prevalence = (real.sum() + PRIOR_VOTES / 2) / (counts.sum() + PRIOR_VOTES)
-        previous, model = model, LabelModel(np.clip(prevalence, *PREVALENCE_RANGE), np.clip(accuracies, *ACCURACY_RANGE))
+        previous = model
+        model = LabelModel(np.clip(prevalence, *PREVALENCE_RANGE), np.clip(accuracies, *ACCURACY_RANGE))
         if np.abs(model.weights - previous.weights).max() < TOLERANCE:
             break
     return model

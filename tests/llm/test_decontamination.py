@@ -53,7 +53,8 @@ def test_segments_and_blocks_change_nothing_even_when_every_word_is_common(spark
     items = [(n % 17, " ".join(dice.choices("abcd", k=dice.randrange(2, 12)))) for n in range(30)]
     index = build_index(frame(spark, rows), str(tmp_path / "index"), segment_bytes=500)
     hit, hitters = defaultdict(set), defaultdict(set)
-    for doc_id, item_id, first, last, _ in rows_of(search_phrases(index, frame(spark, items, ITEMS), 5, 1, 150).where("exact")):
+    matches = search_phrases(index, frame(spark, items, ITEMS), 5, slop=1, block_bytes=150)
+    for doc_id, item_id, first, last, _ in rows_of(matches.where("exact")):
         hit[doc_id].update(range(first, last + 1))
         hitters[doc_id].add(item_id)
     assert [(len(hit[n]), hitters[n]) for n, _ in rows] == [row[2:] for row in scan(rows, items, 5)]
@@ -70,7 +71,8 @@ def test_proximity_matches_are_reported_but_contaminate_nothing(spark, tmp_path)
 
 def test_exactly_a_twentieth_is_contaminated(spark):
     passage = " ".join(f"w{n}" for n in range(13))
-    documents = frame(spark, [(1, f"{prose(1, 247)} {passage}"), (2, f"{prose(1, 248)} {passage}"), (3, None), (3, None)])
+    rows = [(1, f"{prose(1, 247)} {passage}"), (2, f"{prose(1, 248)} {passage}"), (3, None), (3, None)]
+    documents = frame(spark, rows)
     kept = drop_contaminated(documents, frame(spark, [(1, passage)], ITEMS))
     assert kept.dtypes == documents.dtypes and values(kept, "doc_id") == [2, 3]
 

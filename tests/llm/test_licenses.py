@@ -34,7 +34,8 @@ def test_every_place_of_a_base_name_is_found(scanned, sample_rows):
     assert scanned.keys() == texts.keys()
     for doc_id, text in texts.items():
         found, row = words(text), scanned[doc_id]
-        places = {at: NAMES[name] for at in range(len(found)) for name in NAMES if tuple(found[at : at + len(name)]) == name}
+        phrases = ((at, tuple(found[at : at + size])) for at in range(len(found)) for size in (2, 3))
+        places = {at: NAMES[phrase] for at, phrase in phrases if phrase in NAMES}
         expected = len(found), len(places), min(places, default=None), max(places, default=None)
         assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == expected
         assert row["base_labels"] == ",".join(sorted(set(places.values())))

@@ -34,7 +34,8 @@ def test_the_result_is_that_of_a_serial_pass(spark, salted, sample_rows, size):
 
 
 def test_overlapping_and_adjoining_windows_merge_into_one_span(spark):
-    rows = [(1, "a\nb\nc\nd"), (2, "x\ny\nz"), (3, "new\na\nb\n\nc\nd\nx\ny\nz\nown\nx\ny\nz"), (4, "ab\nc\nd"), (5, "q\n" * 6)]
+    rows = [(1, "a\nb\nc\nd"), (2, "x\ny\nz"), (3, "new\na\nb\n\nc\nd\nx\ny\nz\nown\nx\ny\nz")]
+    rows += [(4, "ab\nc\nd"), (5, "q\n" * 6)]
     assert sorted(rows_of(repeated_line_spans(frame(spark, rows)))) == [(3, 1, 8), (3, 10, 12), (5, 1, 5)]
 
 

@@ -45,7 +45,8 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_dir):
     found = sorted(rows_of(curve_neighbours(spark, large_dir)))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[a], vectors[b]) for a, _, b, _ in found], 1e-14)
+    distances = [math.dist(vectors[query], vectors[other]) for query, _, other, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, 1e-14)
     assert recall(found, truth) >= 0.9
 
 
@@ -62,7 +63,8 @@ def test_clustered_vectors_need_a_narrow_window_that_also_serves_queries_outside
 
 
 def test_copies_tie_by_id_and_unsound_vectors_take_no_part(spark, salted):
-    vectors = {n: [1.0, 1.0] for n in range(400)} | {500: [1.0, 2.0], 501: [2.0, 2.0], 502: [0.0, 2.0], 600: [9.0, -0.0]}
+    vectors = {n: [1.0, 1.0] for n in range(400)}
+    vectors |= {500: [1.0, 2.0], 501: [2.0, 2.0], 502: [0.0, 2.0], 600: [9.0, -0.0]}
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [*vectors.items(), *[(700 + 100 * n, vector) for n, vector in enumerate(unsound)]]
     rows += [(None, [1.0, 2.0]), (500, [1.0, 2.0]), (500, None)]

@@ -39,7 +39,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tmp_path, samp
         ids = np.array(plain_ids(texts[doc_id]), "<u4")
         assert sum(part["length"] for part in parts) == len(ids) and len(parts) == -(-len(ids) // 4096)
         for part in parts:
-            assert (part["doc_tokens"], part["ids_crc32"]) == (len(ids), zlib.crc32(ids[part["start"] :][: part["length"]]))
+            assert part["doc_tokens"] == len(ids)
+            assert part["ids_crc32"] == zlib.crc32(ids[part["start"] :][: part["length"]])
 
     sizes = [sum(part["length"] for part in parts) for parts in grouped(pieces, "sequence_id", "offset").values()]
     assert max(sizes) <= 4096 and sum(sizes) > 0.99 * 4096 * len(sizes)

@@ -30,9 +30,10 @@ RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
-FRAGMENTS = [*"a_@.+- ()\n😀é019", "b@c.d", "1.2.3", ".255", ".256", "0001", "4111 1111 1111 1111", "+1 (555) 010", "9" * 25]
+FRAGMENTS = [*"a_@.+- ()\n😀é019", "b@c.d", "1.2.3", ".255", ".256", "0001"]
+FRAGMENTS += ["4111 1111 1111 1111", "+1 (555) 010", "9" * 25]
 FUZZED = [(20_000 + n, "".join(random.Random(n).choices(FRAGMENTS, k=40))) for n in range(600)]
-HUGE = [(30_000, "1 " * 50_000), (30_001, "a@b" + ".c" * 50_000), (30_002, "é x@y.zz" * 5_000), (30_003, "+1" + " " * 50_000)]
+HUGE = list(enumerate(["1 " * 50_000, "a@b" + ".c" * 50_000, "é x@y.zz" * 5_000, "+1" + " " * 50_000], start=30_000))
 LEARNED = {
     "Write to jane [at] example [dot] org today": ("masked_email", "jane [at] example [dot] org"),
     "login from 2a00:1450:4001:81b::200e failed": ("ipv6", "2a00:1450:4001:81b::200e"),
@@ -66,7 +67,8 @@ def test_base_spans_are_those_of_the_plain_rules(found, sample_rows):
     for doc_id, text in texts.items():
         row, base = found[doc_id], []
         for kind, (pattern, passes) in RULES.items():
-            spans = [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text) if passes(match[0])]
+            matches = [match for match in re.finditer(pattern, text) if passes(match[0])]
+            spans = [f"{kind}:{match.start()}:{match.end()}" for match in matches]
             assert row[f"n_{kind}"] == len(spans), text
             base += spans
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
@@ -100,6 +102,7 @@ def test_reliabilities_and_telling_traits_are_learned_without_true_labels():
     assert [labels.prevalence, *labels.accuracies] == pytest.approx([0.3, *accuracies], abs=0.02)
 
     weights = fit_classifier(labels, combinations[:, :4], combinations[:, 4:], counts)
-    verdicts = [votes.sum(axis=1) > 0, labels.posterior(votes) > 0.5, np.hstack([votes, traits]) @ weights[1:] > -weights[0]]
+    log_odds = weights[0] + np.hstack([votes, traits]) @ weights[1:]
+    verdicts = [votes.sum(axis=1) > 0, labels.posterior(votes) > 0.5, log_odds > 0]
     by_majority, by_label_model, by_classifier = ((verdict == (truth[:, 0] > 0)).mean() for verdict in verdicts)
     assert by_majority < by_label_model < by_classifier

@@ -40,7 +40,7 @@ def test_fingerprints_and_classes_equal_brute_force(spark, tmp_path, sample_rows
     prints = {doc_id: fingerprint(text) for doc_id, text in settled(rows).items()}
     groups = groups_of(prints, all_links(prints))
     found = simhash_classes(spark, folder_with(tmp_path, documents=frame(spark, rows)))
-    assert sorted(rows_of(found)) == [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
+    assert sorted(rows_of(found)) == [(n, f"{value:016x}", min(groups[n])) for n, value in prints.items()]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
@@ -58,7 +58,8 @@ def test_a_bucket_that_is_covered_again_has_few_free_bits():
 def test_links_connect_what_all_pairs_would_without_listing_them(spark, crowded_bucket):
     dice, prints = random.Random(4), set()
     for centre in (0, -1, 0x1234_5678_9ABC_DEF0):
-        prints |= {centre ^ sum(1 << bit for bit in dice.sample(range(0, 63, 2), dice.randint(0, 7))) for _ in range(400)}
+        flips = (dice.sample(range(0, 63, 2), dice.randint(0, 7)) for _ in range(400))
+        prints |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         rows = frame(spark, [(value,) for value in prints], "value long").selectExpr("value AS fingerprint")
         links = rows_of(fingerprint_links(rows, 4, crowded_bucket).distinct())
@@ -68,6 +69,7 @@ def test_links_connect_what_all_pairs_would_without_listing_them(spark, crowded_
 
 
 def test_filtering_keeps_the_first_of_each_class(spark):
-    documents = frame(spark, [(3, "same words"), (2, "Same  words"), (2, "Same  words"), (5, None), (6, ""), (7, "other")])
+    rows = [(3, "same words"), (2, "Same  words"), (2, "Same  words"), (5, None), (6, ""), (7, "other")]
+    documents = frame(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes and values(kept, "doc_id") == [2, 5, 7]

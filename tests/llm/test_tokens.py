@@ -47,7 +47,7 @@ def test_the_files_give_back_every_document_in_id_order(spark, tmp_path, sample_
     ids = {doc_id: plain_ids(text) for doc_id, text in settled(rows).items()}
     starts = accumulate(map(len, ids.values()), initial=0)
     assert sorted(rows_of(token_file_round_trip(spark, folder_with(tmp_path, documents=frame(spark, rows))))) == [
-        (doc_id, start, len(ids[doc_id]), zlib.crc32(np.array(ids[doc_id], "<u4"))) for doc_id, start in zip(ids, starts)
+        (n, start, len(ids[n]), zlib.crc32(np.array(ids[n], "<u4"))) for n, start in zip(ids, starts)
     ]
 
 

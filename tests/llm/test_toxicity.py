@@ -66,7 +66,9 @@ def test_odd_rows_get_one_score_each_and_the_end_of_a_long_text_counts(spark, mo
     assert kept.columns == documents.columns and by_id(kept).keys() == scores.keys() - {1}
 
 
-@pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True), ([(1, 0), (1, 1)], True)])
+@pytest.mark.parametrize(
+    ("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True), ([(1, 0), (1, 1)], True)]
+)
 def test_without_both_classes_every_text_gets_the_same_verdict(spark, labels, toxic):
     model = train_toxicity_model(frame(spark, TEXTS[:3]), frame(spark, labels, LABELS))
     assert (model.scores(pa.array(["", "blockhead"])) >= 0.5).tolist() == [toxic, toxic]

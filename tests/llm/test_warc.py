@@ -55,7 +55,8 @@ def test_each_page_comes_back_as_a_response_or_as_a_revisit_of_the_first_copy(sp
 
 def test_payloads_and_urls_cannot_break_a_record(spark, written):
     pages = by_id(read_warc(spark, str(written[0])))
-    assert (pages[7000]["payload"], pages[7000]["url"]) == (TRICKY.encode(), "http://%C3%BC.example/a%20b%0D%0AWARC-Type:%20x")
+    assert pages[7000]["payload"] == TRICKY.encode()
+    assert pages[7000]["url"] == "http://%C3%BC.example/a%20b%0D%0AWARC-Type:%20x"
     assert pages[6000]["url"] is None and pages[6003]["payload"] is None
 
 
@@ -94,7 +95,8 @@ def test_damage_is_noticed(spark, tmp_path, old, new, complaint):
     [entry] = write_warc(frame(spark, [(1, "u", "first"), (2, "u", "second")], PAGES), str(tmp_path))
     archive = tmp_path / entry["name"]
     # A changed and a lost record, made up for the test.
-    members = [member.replace(old, new or old) for member in members_of(archive.read_bytes()) if new or old not in member]
+    kept = [member for member in members_of(archive.read_bytes()) if new or old not in member]
+    members = [member.replace(old, new or old) for member in kept]
     archive.write_bytes(b"".join(zlib.compress(member, wbits=31) for member in members))
     with pytest.raises(Exception, match=complaint):
         read_warc(spark, str(tmp_path)).collect()
