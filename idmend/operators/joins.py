@@ -28,7 +28,8 @@ UNMEASURED_BYTES = 2_500_000
 UNMEASURED_SPAN_JOIN_BYTES = 250_000
 # Bounds the broadcast list of hot keys to a few megabytes. Any key beyond it holds under 0.001 percent of the rows.
 MAX_HOT_KEYS = 100_000
-MAX_SALTS = 65_536
+# Salts are hashed to partitions, so it takes a few for each to load them evenly. More would only add copies.
+SALTS_PER_PARTITION = 8
 DAY_SLOTS = 32
 
 _SALTS = schemas.schema_of(_key_hash=schemas.LONG, _n_salts=schemas.LONG)
@@ -49,12 +50,13 @@ class HotKeys:
             return cls()
         if rows_per_salt is None:
             rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        max_salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
         sampled_per_salt = min(rows_per_salt, SAMPLED_ROWS_PER_SALT)
         hottest = (
             rows.select(*keys)
             .sample(sampled_per_salt / rows_per_salt, seed=0)
             .groupBy(F.xxhash64(*keys))
-            .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(MAX_SALTS)).alias("n_salts"))
+            .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), F.lit(max_salts)).alias("n_salts"))
             .where(F.col("n_salts") > 1)
             .orderBy(F.desc("n_salts"))
             .limit(MAX_HOT_KEYS)
@@ -140,12 +142,22 @@ def span_join(
         if few_spans:
             rows, spans = rows.drop("_n_salts"), F.broadcast(spans.drop("_n_salts"))
         else:
-            rows, spans = _deal_out(rows), _copy_per_salt(spans)
+            rows, spans = _deal_out(rows), _copy_per_salt(_spread_hot(spans, on, "_slot", "first_day"))
             keys.append("_salt")
     within = day.between(F.col("first_day"), F.col("last_day"))
     return _join(rows, spans, keys, how, within).drop("_slot", "_salt", "first_day", "last_day")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _spread_hot(marked: DataFrame, *by: str) -> DataFrame:
+    """A window leaves all spans of a customer in one task, which would then make all of their copies alone."""
+    is_hot = F.col("_n_salts").isNotNull()
+    return marked.where(~is_hot).unionByName(marked.where(is_hot).repartition(_shuffle_partitions(marked), *by))
+
+
 def _deal_out(marked: DataFrame) -> DataFrame:
     # A hash, not a random number: a retried task must deal its rows out the same way. Rows without
     # an arrival number may be exact copies, which only their partition tells apart.

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import fallback_date
-from idmend.functions.spans import valid_on
 from idmend.operators.joins import HotKeys, lookup, span_join
 from idmend.operators.key_filter import narrow
 from idmend.operators.timeline import covered_spans, depth_spans, usable_spans, winning_pieces
@@ -92,9 +91,21 @@ def point_in_time_join(
     crowded_sales, other_sales = crowded.split(conversions, "customer_id")
     crowded_spans, other_spans = crowded.split(spans, "customer_id")
     sales, sale_day = crowded_sales.withColumn("_day", day), ["customer_id", "_day"]
-    days = sales.select(sale_day).distinct()
-    rows_by_day = lookup(crowded_spans, days, "customer_id", "inner", where=valid_on(F.col("_day")), hot=crowded)
+    rows_by_day = _under_covered_days(crowded_spans, sales.select(sale_day).distinct(), crowded)
     # Each of these sales may match many rows, so they are dealt out more thinly than usual.
     busy_days = HotKeys.measure(sales, *sale_day, rows_per_salt=crowded_rows)
     by_exact_day = lookup(sales, rows_by_day.select(*matches.columns, "_day"), sale_day, hot=busy_days).drop("_day")
     return span_join(other_sales, other_spans, day).unionByName(by_exact_day)
+
+
+def _under_covered_days(spans: DataFrame, sale_days: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each of `spans` with every `_day` on which it may meet a sale.
+
+    What crowds a map is one-day patches, and those have their day already. Only the distinct
+    bounds of the longer spans are compared with the customer's sale days.
+    """
+    one_day, bounds = F.col("first_day") == F.col("last_day"), ["customer_id", "first_day", "last_day"]
+    longer, within = spans.where(~one_day), F.col("_day").between(F.col("first_day"), F.col("last_day"))
+    days_of_bounds = lookup(longer.select(bounds).distinct(), sale_days, "customer_id", "inner", where=within, hot=hot)
+    listed = lookup(longer, days_of_bounds, bounds, "inner")
+    return spans.where(one_day).withColumn("_day", F.col("first_day")).unionByName(listed)

@@ -48,9 +48,15 @@ def uncoalesced(spark):
         yield
 
 
+def sample_export(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample exports sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,4 +71,4 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_export("sf0.1")

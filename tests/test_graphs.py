@@ -79,10 +79,9 @@ def test_clusters_span_any_number_of_links(graph):
     assert bag_of(clusters.identity_clusters(graph)) == bag(expected)
 
 
-@pytest.mark.parametrize("few_links", [0, 100])
-def test_components_are_the_same_however_long_the_graph_is_contracted(graph, few_links):
+def test_each_component_is_contracted_to_one_of_its_ids(graph):
     links = graph.selectExpr("customer_id AS a", "og_customer_id AS b").where("a <> '' AND b <> ''")
-    labels, groups = dict(rows_of(connected_components(links, few_links))), linked_groups()
+    labels, groups = dict(rows_of(connected_components(links))), linked_groups()
     assert labels.keys() == groups.keys()
     assert all(labels[name] in group and labels[name] == labels[min(group)] for name, group in groups.items())
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import fallback_date
 from idmend.functions.spans import valid_on
+from idmend.operators import joins, resolve
 from idmend.operators.joins import NO_HOT_KEYS, HotKeys, lookup, span_join
 from idmend.operators.numbering import number_rows
-from idmend.operators.resolve import point_in_time_join
+from idmend.operators.resolve import point_in_time_join, resolve_identities
 from idmend.operators.timeline import covered_spans, usable_spans
 from idmend.sources.snapshot import Snapshot
 from tests.helpers import bag_of, conversions, largest_share, match, matches, plan_of, rows_of, sale
@@ -86,3 +87,35 @@ def test_rows_are_numbered_across_partitions(spark, uncoalesced):
     numbered = number_rows(spark.range(500).orderBy(F.desc("id")), "line")
     assert largest_share(numbered) < 0.2
     assert rows_of(numbered) == [(499 - n, n + 1) for n in range(500)]
+
+
+@pytest.fixture
+def patched_walk_in(spark):
+    """A customer with a third of the sales and a thousand daily patches."""
+    sales = [sale(n, f"C{n}" if n % 3 else "WALKIN", sold=n % 1_000) for n in range(6_000)]
+    return conversions(spark, sales), matches(spark, [match("WALKIN", f"I{day}", day, day) for day in range(1_000)])
+
+
+def test_salts_stop_growing_once_they_fill_the_partitions(salted, patched_walk_in):
+    hot = HotKeys.measure(patched_walk_in[0], "customer_id")
+    assert rows_of(hot.salts, "_n_salts") == [(8 * joins.SALTS_PER_PARTITION,)]
+
+
+def test_no_task_makes_most_copies_of_a_hot_customers_spans(salted, patched_walk_in, monkeypatch):
+    copy_per_salt, copies = joins._copy_per_salt, []
+    monkeypatch.setattr(joins, "_copy_per_salt", lambda spans: copies.append(copy_per_salt(spans)) or copies[-1])
+    assert resolve_identities(*patched_walk_in).dropna(subset="og_customer_id").count() == 2_000
+    assert largest_share(copies[-1]) < 0.2
+
+
+def test_one_day_rows_never_enter_a_range_join(salted, patched_walk_in, monkeypatch):
+    range_joined = []
+
+    def watched(rows, *args, **options):
+        range_joined.extend([rows] if "where" in options else [])
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(resolve, "lookup", watched)
+    paired = point_in_time_join(*patched_walk_in, fallback_date(), crowded_rows=40)
+    assert paired.dropna(subset="og_customer_id").count() == 2_000
+    assert [rows.count() for rows in range_joined] == [0]
