@@ -20,7 +20,11 @@ _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 _JSON_OBJECTS = ArrayType(StructType([StructField(name, StringType()) for name in FIELDS]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of line"
+# From the end of one number, over whole strings, to the next number that is a value.
+_JSON_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
 
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
@@ -42,17 +46,18 @@ def _csv_value(field: Column) -> Column:
 
 
 def parse_json_line(line: Column) -> Column:
-    """The line parsed as the head of an array that ends in a marker.
+    """The fields of a JSON line; null unless it is exactly one complete object. Numbers are kept as written.
 
-    Anything after the line's object then breaks the array or displaces the marker.
+    The line is parsed as the head of an array that ends in a marker. Anything after its object
+    then breaks the array or displaces the marker, which is a hash of the line and so can't be in it.
     """
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{FIELDS[0]}":"{_END_MARK}"}}]'))
-    return F.from_json(wrapped, _JSON_OBJECTS, _STRICT_JSON)
+    marker, quoted = F.md5(line), F.regexp_replace(line, _JSON_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(f',{{"{FIELDS[0]}":"'), marker, F.lit('"}]'))
 
+    def only_object(objects: Column) -> Column:
+        return F.when((F.size(objects) == 2) & (F.get(objects, 1)[FIELDS[0]] == marker), F.get(objects, 0))
 
-def is_one_object(parsed: Column) -> Column:
-    """Whether the line behind `parse_json_line` was exactly one complete object."""
-    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[FIELDS[0]] == _END_MARK)
+    return F.transform(F.array(F.from_json(wrapped, _JSON_OBJECTS, _STRICT_JSON)), only_object)[0]
 
 
 def parse_time(text: Column) -> Column:

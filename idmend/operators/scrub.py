@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS
-from idmend.functions.lines import FIELDS, is_one_object, parse_json_line, parse_time, split_csv
+from idmend.functions.lines import FIELDS, parse_json_line, parse_time, split_csv
 from idmend.operators.dedup import duplicate_keys
 from idmend.operators.joins import lookup
 from idmend.sources import schemas
@@ -23,10 +23,10 @@ def scrub_lines(lines: DataFrame) -> DataFrame:
     text, is_json = F.col("line_text"), F.col("source_file_name").endswith(".json")
     as_json, as_csv = F.when(is_json, parse_json_line(text)), F.when(~is_json, split_csv(text))
     parsed = F.struct(as_json.alias("json"), as_csv.alias("csv"))
-    written = {name: F.coalesce(F.get("json", 0)[name], F.get("csv", place)) for place, name in enumerate(FIELDS)}
+    written = {name: F.coalesce(F.col("json")[name], F.get("csv", place)) for place, name in enumerate(FIELDS)}
     times = F.struct(*[parse_time(F.col(name)).alias(f"{name}_parsed") for name in TIME_COLUMNS])
 
-    complete = F.coalesce(is_one_object(F.col("json")) | (F.size("csv") == len(FIELDS)), F.lit(False))
+    complete = F.coalesce(F.col("json").isNotNull() | (F.size("csv") == len(FIELDS)), F.lit(False))
     unreadable = [F.when(F.col(name).isNotNull() & F.col(f"{name}_parsed").isNull(), name) for name in TIME_COLUMNS]
     reason = F.when(~complete, "malformed").when(F.col("bad_field").isNotNull(), "bad_timestamp")
     skipped = (F.coalesce(text, F.lit("")) == "") | (~is_json & (F.col("line_no") == 1))
@@ -52,21 +52,24 @@ def rejected_lines(scrubbed: DataFrame) -> DataFrame:
     return scrubbed.where(F.col("verdict") == "rejected").select(schemas.QUARANTINED_LINES.names)
 
 
-def as_raw_conversions(accepted: DataFrame) -> DataFrame:
+def as_raw_conversions(accepted: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Give accepted lines their `ingest_seq`, which rises by load day, file name and line.
 
     Each day has its own range of numbers, so loading it again gives the same ones and no other
-    day need be read.
+    day need be read. Late files are numbered on from the rows that have `landed` on their day.
     """
     file = ["partition_date", "source_file_name"]
     by_name = Window.partitionBy("partition_date").orderBy("source_file_name")
     day_start = F.unix_date("partition_date").cast("long") * ARRIVAL_NUMBERS_PER_DAY
-    offsets = (
+    files = (
         accepted.groupBy(file)
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
         .withColumn("lines_so_far", F.sum(F.col("last_line") - F.col("first_line") + 1).over(by_name))
-        .select(*file, (day_start + F.col("lines_so_far") - F.col("last_line")).alias("offset"))
     )
+    if landed is not None:
+        last_arrivals = landed.groupBy("partition_date").agg(F.max("ingest_seq").alias("last_arrival"))
+        files, day_start = files.join(last_arrivals, "partition_date", "left"), F.greatest(day_start, "last_arrival")
+    offsets = files.select(*file, (day_start + F.col("lines_so_far") - F.col("last_line")).alias("offset"))
     numbered = lookup(accepted, offsets, file, "inner").withColumn("ingest_seq", F.col("offset") + F.col("line_no"))
     return numbered.select(schemas.CONVERSIONS.names)
 
