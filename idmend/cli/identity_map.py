@@ -62,3 +62,11 @@ def _learn_map(warehouse: Warehouse, args: Namespace) -> None:
     records = read_input(warehouse, args.records, schemas.CUSTOMER_RECORDS)
     pairs = read_input(warehouse, args.pairs, schemas.REVIEWED_PAIRS)
     tally(map_jobs.relearn(records, pairs, read_map(warehouse), args.day, _new_map(warehouse, args)), "action")
+
+
+@jobs.add("customer-master", "records", "day", "output")
+def _customer_master(warehouse: Warehouse, args: Namespace) -> None:
+    """Write one contact record for each final identity on a day."""
+    records = read_input(warehouse, args.records, schemas.CUSTOMER_RECORDS)
+    target = Table(warehouse.spark, args.output, schemas.CUSTOMER_MASTER)
+    map_jobs.build_customer_master(records, read_map(warehouse), args.day, target)

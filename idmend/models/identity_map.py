@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idmend.models.pair_matcher import PairMatcher, judged_examples, pair_features, plain_details, with_details
-from idmend.operators.clusters import customers_of, group_members, oldest_first
+from idmend.functions.keys import surrogate_key
+from idmend.models.pair_matcher import DETAILS, PairMatcher, judged_examples, pair_features, plain_details
+from idmend.operators.chains import root_identities
+from idmend.operators.clusters import MAX_SHARING_CUSTOMERS, customers_of, group_members, oldest_first
 from idmend.operators.conversions import with_nonblank_customer
-from idmend.operators.joins import HotKeys, lookup
+from idmend.operators.joins import NO_HOT_KEYS, HotKeys, lookup
 from idmend.operators.timeline import usable_spans, winners_on
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame
@@ -19,41 +22,79 @@ from idmend.sources.frames import literal_frame
 LINK_THRESHOLD = 0.8
 # Parting two ids that already share an identity takes evidence just as strong the other way.
 KEEP_THRESHOLD = 0.2
-# An id whose records bear more family names than this is a shared account, not a person.
-MAX_FAMILY_NAMES = 3
-
-
-def learn_identity_decisions(
-    records: DataFrame, judged_pairs: DataFrame, matches: DataFrame, day: date, threshold: float = LINK_THRESHOLD
-) -> DataFrame:
-    """Match updates that bring the map in line with the records from `day` on.
-
-    A customer gets an update only if its identity changes. Its earlier history stays as it is,
-    except that a customer whom the map has never covered is dated from its first record. Without
-    verdicts of both kinds nothing can be learned, and there are no updates.
+# An id is a shared account, not a person, if more than this share of the comparisons among its own records fail.
+STRANGER_SHARE = 0.7
+# Each record of an id is compared with this many others of the same id, drawn by a hash of their details.
+WITNESSES = 5
+
+
+class LearnedIdentities(NamedTuple):
+    decisions: DataFrame
+    shared_accounts: DataFrame
+
+
+class Profiles(NamedTuple):
+    """Records with equal details are one `profile`, named after those details and not after any record."""
+
+    details: DataFrame
+    holders: DataFrame
+    matcher: PairMatcher
+
+    @classmethod
+    def of(cls, details: DataFrame, matcher: PairMatcher) -> Profiles:
+        named = with_nonblank_customer(details).withColumn("profile", surrogate_key(*map("details.{}".format, DETAILS)))
+        distinct = (scratch.stage(named.select("profile", column).distinct()) for column in ("details", "customer_id"))
+        return cls(*distinct, matcher)
+
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        """Add the matcher's `score` to rows with a `profile_a` and a `profile_b`."""
+        joined = pairs = scratch.stage(pairs)
+        for side in "ab":
+            key = f"profile_{side}"
+            joined = lookup(joined, self.details.toDF(key, side), key, "inner", hot=HotKeys.measure(pairs, key))
+        scores = joined.withColumns(pair_features()).select(*pairs.columns, self.matcher.score().alias("score"))
+        return scratch.stage(scores)
+
+
+def learn_identities(
+    records: DataFrame,
+    judged_pairs: DataFrame,
+    matches: DataFrame,
+    day: date,
+    threshold: float = LINK_THRESHOLD,
+    stranger_share: float = STRANGER_SHARE,
+) -> LearnedIdentities:
+    """Match updates that bring the map in line with the records from `day` on, and the ids that are shared accounts.
+
+    A customer gets an update only if its identity changes, and a shared account never does. Earlier
+    history stays as it is, except that a customer whom the map has never covered is dated from its
+    first record. Without verdicts of both kinds nothing can be learned, and both tables are empty.
     """
     details = scratch.stage(plain_details(records))
     matcher = PairMatcher.fit(judged_examples(judged_pairs, details))
     if not matcher.weights:
-        return literal_frame(records.sparkSession, [], schemas.MATCH_UPDATES)
-    shared = scratch.stage(shared_accounts(details))
-    personal = lookup(with_nonblank_customer(details), shared, "customer_id", "left_anti")
-
-    pairs = with_details(scratch.stage(candidate_pairs(personal)), details)
-    compared = pairs.where(F.col("customer_a") != F.col("customer_b")).withColumns(pair_features())
-    scored = scratch.stage(compared.select("customer_a", "customer_b", matcher.score()).toDF("a", "b", "score"))
-    established = scratch.stage(winners_on(matches, day).withColumnRenamed("og_customer_id", "established"))
-    links = _links(scored, established, threshold)
-
-    customers = customers_of(records).join(shared, "customer_id", "left_anti")
-    members = scratch.stage(group_members(customers, links, oldest_first()).join(established, "customer_id", "left"))
+        nothing = literal_frame(records.sparkSession, [], schemas.MATCH_UPDATES)
+        return LearnedIdentities(nothing, nothing.select("customer_id"))
+    everyone = Profiles.of(details, matcher)
+    shared = scratch.stage(shared_accounts(everyone, stranger_share))
+    personal = everyone._replace(holders=scratch.stage(lookup(everyone.holders, shared, "customer_id", "left_anti")))
+
+    pointers = winners_on(matches, day).join(root_identities(matches, day), "customer_id")
+    standing = pointers.select("customer_id", "og_customer_id", F.coalesce("root_id", "og_customer_id"))
+    customers = scratch.stage(
+        customers_of(records)
+        .join(shared, "customer_id", "left_anti")
+        .join(standing.toDF("customer_id", "pointer", "established"), "customer_id", "left")
+    )
+    links = _new_links(personal, threshold).union(_standing_links(personal, customers, shared))
+    members = scratch.stage(group_members(customers, links, oldest_first()))
     named = lookup(members, inherited_identities(members, shared), "leader")
 
     has_history = usable_spans(matches).groupBy("customer_id").agg(F.lit(True).alias("has_history"))
     identity = F.coalesce("identity", "leader")
     since = F.when(F.col("has_history"), F.lit(day)).otherwise(F.least(F.col("first_seen").cast("date"), F.lit(day)))
-    return (
-        named.where(~identity.eqNullSafe(F.col("established")))
+    decisions = (
+        named.where(~identity.eqNullSafe(F.col("pointer")))
         .join(has_history, "customer_id", "left")
         .select(
             F.xxhash64("customer_id", identity).alias("update_id"),
@@ -62,65 +103,94 @@ def learn_identity_decisions(
             since.alias("effective_date"),
         )
     )
+    return LearnedIdentities(decisions, shared)
 
 
-def _links(scored: DataFrame, established: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ids that surely match, and the doubtful ones that the map has together already."""
-    sure = F.col("score") >= threshold
-    placed = doubtful = scored.where(~sure & (F.col("score") >= KEEP_THRESHOLD))
-    for end in "ab":
-        placed = lookup(placed, established.toDF(end, f"of_{end}"), end, "inner", hot=HotKeys.measure(doubtful, end))
-    return scored.where(sure).select("a", "b").union(placed.where(F.col("of_a") == F.col("of_b")).select("a", "b"))
+def shared_accounts(profiles: Profiles, stranger_share: float = STRANGER_SHARE) -> DataFrame:
+    """Ids such as a walk-in account, which would tie together all the strangers filed under them.
 
-
-def shared_accounts(details: DataFrame) -> DataFrame:
-    """Ids such as a walk-in account, which would tie together all the strangers filed under them."""
-    return (
-        details.groupBy("customer_id")
-        .agg(F.count_distinct("details.family_name").alias("n_family_names"))
-        .where(F.col("n_family_names") > MAX_FAMILY_NAMES)
-        .select("customer_id")
+    Two profiles that don't match may be one person who has moved, so it takes at least three.
+    """
+    drawn = [F.min_by("profile", F.xxhash64(F.lit(seed), "profile")) for seed in range(WITNESSES)]
+    witnesses = (
+        profiles.holders.groupBy("customer_id")
+        .agg(F.count("*").alias("n_profiles"), F.array_distinct(F.array(*drawn)).alias("drawn"))
+        .where(F.col("n_profiles") > 2)
+        .select("customer_id", F.explode("drawn").alias("profile_b"))
     )
+    own = profiles.holders.withColumnRenamed("profile", "profile_a")
+    pairs = lookup(own, witnesses, "customer_id", "inner", where=F.col("profile_a") != F.col("profile_b"))
+    strangers = F.avg((F.col("score") < KEEP_THRESHOLD).cast("int")).alias("strangers")
+    shares = profiles.scored(pairs).groupBy("customer_id").agg(strangers)
+    return shares.where(F.col("strangers") > stranger_share).select("customer_id")
+
+
+def _blocks(*combinations: list[Column]) -> Column:
+    keys = [F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts)) for parts in combinations]
+    return F.explode(F.array_compact(F.array(*keys))).alias("block")
 
 
-def _blocks() -> list[Column]:
-    """Values that one person's records tend to share. The longer ones tell apart the members of a
-    household, namesakes, and the holders of a placeholder.
+def candidate_pairs(profiles: Profiles) -> DataFrame:
+    """Every pair of profiles that share a block. One that several ids hold is also paired with itself.
+
+    A block is a name together with another detail, or an email, phone or address alone. One of those
+    three that very many ids hold is a placeholder, which says nothing about who they are and is no block alone.
     """
     email, phone, postal_code, name, family_name = (
         F.col(f"details.{detail}") for detail in ("email", "phone", "postal_code", "name_words", "family_name")
     )
-    initial = F.left("details.name", F.lit(1))
-    house = F.substring_index("details.street", " ", 2)
-    combinations = [
-        [email],
-        [phone],
-        [name],
-        [name, email],
-        [name, postal_code],
-        [initial, phone],
-        [initial, house],
-        [initial, family_name, postal_code],
-    ]
-    return [
-        F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts)) for kind, parts in enumerate(combinations)
-    ]
-
-
-def candidate_pairs(details: DataFrame) -> DataFrame:
-    """Each record paired with the first record of each of its blocks.
-
-    That is a few pairs per record whatever the size of a block. Two records that both match the
-    first end up in one group without being compared.
-    """
-    members = scratch.stage(details.select("record_id", F.explode(F.array(*_blocks())).alias("block")).dropna())
-    firsts = members.groupBy("block").agg(F.min("record_id").alias("first"), F.count("*").alias("n_records"))
-    later = F.col("record_id") != F.col("first")
-    return (
-        lookup(members, firsts.where(F.col("n_records") > 1), "block", "inner", where=later)
-        .select(F.col("first").alias("record_id_a"), F.col("record_id").alias("record_id_b"))
-        .distinct()
+    initial, house = F.left("details.name", F.lit(1)), F.substring_index("details.street", " ", 2)
+    held = lookup(profiles.holders, profiles.details, "profile", "inner")
+
+    contacts = scratch.stage(held.select("profile", "customer_id", _blocks([email], [phone], [house])))
+    n_holders = contacts.groupBy("block").agg(F.count_distinct("customer_id").alias("n_holders"))
+    by_contact = lookup(contacts, n_holders.where(F.col("n_holders") > MAX_SHARING_CUSTOMERS), "block", "left_anti")
+    with_names = _blocks(
+        [name, email], [name, phone], [name, house], [name, postal_code], [initial, family_name, postal_code]
     )
+    members = scratch.stage(
+        by_contact.union(held.select("profile", "customer_id", with_names))
+        .groupBy("block", "profile")
+        .agg(F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id")).alias("sole_holder"))
+    )
+    two_ids = F.coalesce(F.col("holder_a") != F.col("holder_b"), F.lit(True))
+    one, other = (members.toDF("block", f"profile_{side}", f"holder_{side}") for side in "ab")
+    pairs = lookup(one, other, "block", "inner", where=two_ids & (F.col("profile_a") <= F.col("profile_b")))
+    return pairs.select("profile_a", "profile_b").distinct()
+
+
+def _new_links(profiles: Profiles, threshold: float) -> DataFrame:
+    """Where two profiles surely match, all holders of each are linked to the first of the other, and so to all."""
+    sure = profiles.scored(candidate_pairs(profiles)).where(F.col("score") >= threshold)
+    both_ways = sure.select("profile_a", "profile_b").union(sure.select("profile_b", "profile_a"))
+    firsts = profiles.holders.groupBy("profile").agg(F.min("customer_id")).toDF("profile_b", "b")
+    targets = lookup(both_ways, firsts, "profile_b", "inner")
+    return lookup(profiles.holders.toDF("profile_a", "a"), targets, "profile_a", "inner").select("a", "b")
+
+
+def _standing_links(profiles: Profiles, customers: DataFrame, shared: DataFrame) -> DataFrame:
+    """The links within established identities that the records don't speak against, whatever the blocks.
+
+    Each id is scored against its identity and the id that it points to, and unless the identity has
+    more members than any person has ids, against all of them. If such a large identity has no records
+    of its own, there is nothing to score against, and it stays whole.
+    """
+    placed = customers.dropna(subset="established")
+    sizes = placed.groupBy("established").agg((F.count("*") > MAX_SHARING_CUSTOMERS).alias("is_large"))
+    members = scratch.stage(lookup(placed, sizes, "established").withColumnRenamed("customer_id", "a"))
+    few = members.where(~F.col("is_large")).select("established", "a")
+    fellows = lookup(few, few.toDF("established", "b"), "established", "inner", hot=NO_HOT_KEYS).select("a", "b")
+    id_pairs = fellows.union(members.select("a", F.explode(F.array("established", "pointer"))))
+    ordered = id_pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    compared = pairs = scratch.stage(ordered.toDF("id_a", "id_b").distinct())
+    for side in "ab":
+        held = profiles.holders.toDF(f"profile_{side}", f"id_{side}")
+        compared = lookup(compared, held, f"id_{side}", "inner", hot=HotKeys.measure(pairs, f"id_{side}"))
+    confirmed = profiles.scored(compared).where(F.col("score") >= KEEP_THRESHOLD)
+
+    recorded = customers.select("customer_id").union(shared).toDF("established")
+    unrefuted = lookup(members.where("is_large"), recorded, "established", "left_anti")
+    return confirmed.select("id_a", "id_b").union(unrefuted.select("a", "established")).toDF("a", "b")
 
 
 def inherited_identities(members: DataFrame, shared: DataFrame) -> DataFrame:

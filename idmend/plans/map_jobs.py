@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idmend.models.identity_map import learn_identity_decisions
+from idmend.models.identity_map import learn_identities
 from idmend.operators.clusters import discover_identities
 from idmend.operators.decisions import apply_updates, is_usable_update
+from idmend.operators.joins import lookup
 from idmend.operators.map_audit import broken_rules
 from idmend.operators.map_upkeep import compact_map, flatten_map, judge_patches, without_useless_patches
+from idmend.operators.master import customer_master
 from idmend.plans.data_tests import DataTest
 from idmend.sources import scratch
 from idmend.sources.tables import Table
@@ -70,6 +72,17 @@ def discover(records: DataFrame, target: Table) -> DataFrame:
 
 
 def relearn(records: DataFrame, judged_pairs: DataFrame, matches: DataFrame, day: date, target: Table) -> DataFrame:
-    """Write the map as a learned matcher sees it from `day` on, and return its rows with their `action`."""
-    decisions = scratch.stage(learn_identity_decisions(records, judged_pairs, matches, day))
-    return _store(apply_updates(matches, decisions), target)
+    """Write the map as a learned matcher sees it from `day` on, and return its rows with their `action`.
+
+    `shared_account` marks the ids that were left as they are because their records belong to many people.
+    """
+    decisions, shared = learn_identities(records, judged_pairs, matches, day)
+    written = _store(apply_updates(matches, scratch.stage(decisions)), target)
+    marked = lookup(written, shared.withColumn("shared_account", F.lit(True)), "customer_id")
+    return marked.fillna({"shared_account": False})
+
+
+def build_customer_master(records: DataFrame, matches: DataFrame, day: date, target: Table) -> DataFrame:
+    """Write one contact record for each final identity on `day`, and return that table."""
+    target.create(customer_master(records, matches, day))
+    return target.read()

@@ -115,3 +115,29 @@ SELECT id AS customer_id, first(other ORDER BY member.first_seen NULLS LAST, oth
 FROM reach JOIN ids own USING (id) JOIN (SELECT id AS other, first_seen FROM ids) member USING (other)
 GROUP BY id
 """
+
+
+def build_customer_master(spark: SparkSession, data_dir: str, day: date = BACKFILL_END) -> DataFrame:
+    """Write one contact record per final identity, from the newest usable details of all its ids, and return it."""
+    tables, target = Snapshot(spark, data_dir), sandbox.new_table(spark, schemas.CUSTOMER_MASTER)
+    return map_jobs.build_customer_master(tables.customer_records, tables.matches, day, target)
+
+
+_NEWEST_FIRST = "ORDER BY recorded_at DESC NULLS LAST, record_id DESC"
+
+BUILD_CUSTOMER_MASTER_SQL = f"""
+WITH records AS (
+    SELECT *, coalesce(root_id, customer_id) AS identity_id,
+           count(DISTINCT customer_id) OVER (PARTITION BY email) <= 20 AS own_email,
+           count(DISTINCT customer_id) OVER (PARTITION BY phone) <= 20 AS own_phone
+    FROM customer_records LEFT JOIN ({ROOT_IDENTITIES_SQL}) USING (customer_id) WHERE customer_id <> ''
+)
+SELECT identity_id, count(*) AS n_records, count(DISTINCT customer_id) AS n_customer_ids,
+       max(recorded_at) AS last_recorded_at,
+       first(full_name {_NEWEST_FIRST}) FILTER (trim(full_name, ' ') <> '') AS full_name,
+       first(email {_NEWEST_FIRST}) FILTER (trim(email, ' ') <> '' AND own_email) AS email,
+       first(phone {_NEWEST_FIRST}) FILTER (trim(phone, ' ') <> '' AND own_phone) AS phone,
+       first(street {_NEWEST_FIRST}) FILTER (trim(street, ' ') <> '') AS street,
+       first(postal_code {_NEWEST_FIRST}) FILTER (trim(street, ' ') <> '') AS postal_code
+FROM records GROUP BY identity_id
+"""

@@ -1,10 +1,11 @@
 """The declared schema of every table. Nothing is read with schema inference."""
 
-from pyspark.sql.types import BinaryType, BooleanType, DataType, DateType, LongType, StringType
+from pyspark.sql.types import BinaryType, BooleanType, DataType, DateType, DoubleType, LongType, StringType
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 TEXT = StringType()
 LONG = LongType()
+FRACTION = DoubleType()
 DATE = DateType()
 FLAG = BooleanType()
 BYTES = BinaryType()
@@ -90,3 +91,19 @@ RESOLVED_CONVERSIONS = schema_of(
 DAILY_SKETCHES = schema_of(partition_date=DATE, sketch=BYTES)
 
 KEY_FILTER = schema_of(n_words=LONG, word_no=LONG, bits=LONG)
+
+KEYLESS_MERGES = schema_of(merge_key=TEXT, n_before=LONG, partition_date=DATE)
+
+DERIVED_TIMES = schema_of(ingest_seq=LONG, partition_date=DATE, demand_date_utc=TIME, origin=TEXT)
+
+CUSTOMER_MASTER = schema_of(
+    identity_id=TEXT,
+    n_records=LONG,
+    n_customer_ids=LONG,
+    last_recorded_at=TIME,
+    full_name=TEXT,
+    email=TEXT,
+    phone=TEXT,
+    street=TEXT,
+    postal_code=TEXT,
+)

@@ -7,15 +7,15 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from idmend.models.identity_map import learn_identity_decisions
-from idmend.models.pair_matcher import score_judged_pairs
+from idmend.models.identity_map import learn_identities
+from idmend.models.pair_matcher import PairMatcher, score_judged_pairs
 from idmend.models.shipping_lag import learn_demand_times
 from idmend.operators.decisions import apply_updates
 from idmend.operators.timeline import winners_on
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame
 from idmend.sources.snapshot import Snapshot
-from tests.helpers import march, match, matches, rows_of, values
+from tests.helpers import bag_of, march, match, matches, rows_of, values
 
 HOUR = timedelta(hours=1)
 
@@ -84,17 +84,21 @@ def test_every_shipped_row_gets_an_estimate_that_ignores_held_out_lags(spark, sa
     assert sorted(rows_of(learn_demand_times(sales.withColumn("demand_date_utc", no_lag)))) == estimates
 
 
-def test_the_learned_map_agrees_with_held_out_verdicts_and_then_stays_put(tables):
+def test_the_learned_map_agrees_with_held_out_verdicts_stays_put_and_ignores_record_numbers(tables):
     records, day = tables.customer_records, march(30)
     training = tables.reviewed_pairs.where("pair_id % 5 <> 0")
-    decisions = scratch.stage(learn_identity_decisions(records, training, tables.matches, day))
+    decisions = scratch.stage(learn_identities(records, training, tables.matches, day).decisions)
     learned = scratch.stage(apply_updates(tables.matches, decisions))
 
     customers, identities = dict(rows_of(records, "record_id", "customer_id")), dict(rows_of(winners_on(learned, day)))
     held_out = rows_of(tables.reviewed_pairs.where("pair_id % 5 = 0"))
     pairs = [(customers[a], customers[b], verdict) for _, a, b, verdict in held_out]
     assert f1((verdict, identities[a] == identities[b]) for a, b, verdict in pairs if a and b and a != b) >= 0.9
-    assert learn_identity_decisions(records, training, learned, day).isEmpty()
+    assert learn_identities(records, training, learned, day).decisions.isEmpty()
+
+    renumbered = records.withColumn("record_id", -F.col("record_id"))
+    same_pairs = training.withColumns({name: -F.col(name) for name in ("record_id_a", "record_id_b")})
+    assert bag_of(learn_identities(renumbered, same_pairs, tables.matches, day).decisions) == bag_of(decisions)
 
 
 def test_established_identities_survive_merges_and_splits(spark, tables):
@@ -108,7 +112,7 @@ def test_established_identities_survive_merges_and_splits(spark, tables):
     holders += [("TILL", person) for person in people]
     rows = [(n, customer, *people[person], datetime(2020, 1, 1 + n)) for n, (customer, person) in enumerate(holders)]
     established = {"A0": "A0", "A1": "A2", "A2": "A2", "B1": "B1", "C1": "B1", "C2": "B1", "TILL": "TILL"}
-    decisions = learn_identity_decisions(
+    decisions, shared = learn_identities(
         tables.customer_records.union(literal_frame(spark, rows, schemas.CUSTOMER_RECORDS)),
         tables.reviewed_pairs,
         matches(spark, [match(customer, identity, 1) for customer, identity in established.items()]),
@@ -121,6 +125,33 @@ def test_established_identities_survive_merges_and_splits(spark, tables):
         ("C2", "C1", march(30)),
         ("D1", "D1", datetime(2020, 1, 7).date()),
     ]
+    assert "TILL" in values(shared, "customer_id")
+
+
+def test_matching_records_behind_an_unrelated_first_one_are_linked(spark, tables):
+    people = [
+        ("E0", "Ulf Brannoch", "ulf@post.example", "999 121 3434", "9 Weir Road", "55555"),
+        ("E1", "Evelyna Tormaskey", "evelyna.tormaskey@post.example", "999 121 3434", None, None),
+        ("E2", "Evelyna Tormaskeyy", "evelyna.tormaskey@home.invalid", "999 121 3434", None, None),
+    ]
+    records = literal_frame(spark, [(n, *person, None) for n, person in enumerate(people)], schemas.CUSTOMER_RECORDS)
+    matcher = PairMatcher(-4.0, {"phone_equal": 2.0, "name_alike": 6.0})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PairMatcher, "fit", lambda examples: matcher)
+        decisions, _ = learn_identities(records, tables.reviewed_pairs, matches(spark, []), march(30))
+    assert dict(rows_of(decisions, "customer_id", "og_customer_id")) == {"E0": "E0", "E1": "E1", "E2": "E1"}
+
+
+def test_an_established_link_that_no_block_holds_is_scored_before_it_is_cut(spark, tables):
+    names = {"F0": "Fenna Oudekerk", "F1": "Fenna Oudekerk", "F2": "Fenna Oudekerck", "G": "Gus Brill"}
+    rows = [(n, customer, name, *[None] * 5) for n, (customer, name) in enumerate(names.items())]
+    chain = {"F0": "F0", "F1": "F0", "F2": "UNRECORDED", "UNRECORDED": "F0", "G": "F0"}
+    established = matches(spark, [match(customer, identity, 1) for customer, identity in chain.items()])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PairMatcher, "fit", lambda examples: PairMatcher(-4.0, {"name_alike": 4.0}))
+        records = literal_frame(spark, rows, schemas.CUSTOMER_RECORDS)
+        decisions, _ = learn_identities(records, tables.reviewed_pairs, established, march(30))
+    assert dict(rows_of(decisions, "customer_id", "og_customer_id")) == {"F2": "F0", "G": "G"}
 
 
 def test_a_doubtful_match_neither_parts_nor_joins_identities(spark, tables):
@@ -128,10 +159,10 @@ def test_a_doubtful_match_neither_parts_nor_joins_identities(spark, tables):
     rows = [(n, f"A{n}", *ana, datetime(2020, 1, 1 + n)) for n in range(3)]
     records = tables.customer_records.union(literal_frame(spark, rows, schemas.CUSTOMER_RECORDS))
     established = matches(spark, [match("A0", "A0", 1), match("A1", "A0", 1), match("A2", "A2", 1)])
-    decisions = learn_identity_decisions(records, tables.reviewed_pairs, established, march(30), threshold=1.0)
+    decisions, _ = learn_identities(records, tables.reviewed_pairs, established, march(30), threshold=1.0)
     assert decisions.where(F.col("customer_id").isin("A0", "A1", "A2")).isEmpty()
 
 
 def test_without_verdicts_of_both_kinds_the_map_is_left_alone(tables):
     one_sided = tables.reviewed_pairs.where("NOT same_person")
-    assert learn_identity_decisions(tables.customer_records, one_sided, tables.matches, march(30)).isEmpty()
+    assert learn_identities(tables.customer_records, one_sided, tables.matches, march(30)).decisions.isEmpty()
