@@ -90,34 +90,32 @@ def watch_hourly_coverage(
 
 
 def track_current_identities(updates: DataFrame, path: str, checkpoint: str) -> DataFrame:
-    """Keep the table at `path` current with each customer's newest decision, and return it."""
+    """Keep the table at `path` current with each customer's newest decision, and return it.
+
+    A decision counts once however often it is delivered: its `update_id` is kept in `PATH.seen`.
+    Unlike with `dropDuplicates`, its copies then collapse before the shuffle.
+    """
     identities = UpsertSink(updates.sparkSession, path, CURRENT_IDENTITIES, "customer_id")
+    seen = AppendSink(updates.sparkSession, f"{path.rstrip('/')}.seen", schema_of(update_id=LONG))
     newest = F.max(F.struct("effective_date", "update_id", "og_customer_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        repeats = narrow(seen.read(before=batch_id), batch, "update_id")
         with scratch.Workspace(batch.sparkSession, "decisions") as workspace:
-            decisions = workspace.stage(batch).withColumn("n_updates", F.lit(1))
+            decisions = workspace.stage(batch.dropDuplicates(["update_id"]).join(repeats, "update_id", "left_anti"))
+            seen.append(decisions, batch_id)
             current = (
-                decisions.unionByName(identities.read_keys(decisions, before=batch_id))
+                decisions.withColumn("n_updates", F.lit(1))
+                .unionByName(identities.read_keys(decisions, before=batch_id))
                 .groupBy("customer_id")
                 .agg(newest.alias("newest"), F.sum("n_updates").alias("n_updates"))
             )
             identities.upsert(current.select("customer_id", "newest.*", "n_updates"), batch_id)
 
-    catch_up(_first_sightings(updates.where(is_usable_update())), merge, checkpoint, "update")
+    catch_up(updates.where(is_usable_update()), merge, checkpoint)
     return identities.read()
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch that first holds it.
-
-    Unlike `dropDuplicates`, an aggregation collapses a row's copies before the shuffle. In a
-    stream the current time is that of the batch, and stays the same when the batch is repeated.
-    """
-    sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(stream.columns)
-    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
-
-
 def close_gaps(
     raw: DataFrame,
     updates: DataFrame,

@@ -58,8 +58,10 @@ class AppendSink(_BatchFolders):
         self._write(rows, batch_id)
         return self._read([batch_id]).select(self.schema.names)
 
-    def read(self) -> DataFrame:
-        return self._read(self._batch_ids()).select(self.schema.names)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as the batch `before` found it."""
+        ids = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
+        return self._read(ids).select(self.schema.names)
 
 
 @dataclass(frozen=True)
