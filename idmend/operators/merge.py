@@ -11,7 +11,6 @@ from idmend.operators.dedup import last_of_each
 from idmend.operators.joins import lookup
 from idmend.operators.key_filter import narrow
 from idmend.sources import schemas
-from idmend.sources.frames import load_days
 
 
 def _by_key() -> Column:
@@ -19,29 +18,35 @@ def _by_key() -> Column:
 
 
 def merge_key() -> Column:
-    """What makes two rows the same in a merge: the key, or without one, all of the columns.
-
-    A keyless row thus matches only its own copy from an earlier run of the same merge.
-    """
+    """What makes two rows the same in a merge: the key, or without one, all of the columns."""
     by_content = F.concat(F.lit("row:"), surrogate_key(*schemas.CONVERSIONS.names))
     return F.coalesce(_by_key(), by_content).alias("merge_key")
 
 
-def published_keys(published: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The `merge_key`, load day and arrival number of the rows that `incoming` rows could match.
+def keyless(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("unique_key").isNull())
 
-    All columns are read only on the incoming days, since a keyless row can't match elsewhere.
-    """
-    keyless = F.col("unique_key").isNull()
-    place = ["partition_date", "ingest_seq"]
-    nearby = published.where(keyless & F.col("partition_date").isin(load_days(incoming)))
-    keyed = narrow(published.where(~keyless), incoming, "unique_key").select(_by_key().alias("merge_key"), *place)
-    return keyed.unionByName(nearby.select(merge_key(), *place))
+
+def key_holders(published: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `merge_key`, load day and arrival number of the published rows whose key `incoming` rows may have."""
+    keyed = narrow(published.dropna(subset="unique_key"), incoming, "unique_key")
+    return keyed.select(_by_key().alias("merge_key"), "partition_date", "ingest_seq")
+
+
+def keyless_holders(published: DataFrame) -> DataFrame:
+    """Like `key_holders`, for the rows without a key."""
+    return keyless(published).select(merge_key(), "partition_date", "ingest_seq")
+
+
+def not_yet_published(landed: DataFrame, published: DataFrame) -> DataFrame:
+    """The `landed` rows, less those that are themselves among the `published` rows of their days."""
+    same_row = [F.col(f"landed.{name}").eqNullSafe(F.col(f"published.{name}")) for name in schemas.CONVERSIONS.names]
+    return landed.alias("landed").join(published.alias("published"), same_row, "left_anti")
 
 
-def late_row_actions(late: DataFrame, published: DataFrame) -> DataFrame:
-    """The `late` rows with an `action`: "already_published", "duplicate" or "inserted"."""
-    taken = published_keys(published, late).groupBy("merge_key").agg(F.lit(True).alias("published"))
+def late_row_actions(late: DataFrame, holders: DataFrame) -> DataFrame:
+    """The `late` rows with an `action`: "already_published" if among the `holders`, "duplicate" or "inserted"."""
+    taken = holders.groupBy("merge_key").agg(F.lit(True).alias("published"))
     keys = late.groupBy(merge_key()).agg(F.min(load_order()).alias("first_load")).join(taken, "merge_key", "left")
     action = (
         F.when(F.col("published"), "already_published")
@@ -52,19 +57,18 @@ def late_row_actions(late: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def upsert_changes(raw: DataFrame, published: DataFrame) -> DataFrame:
-    """The latest version of each raw key, with what it takes to merge it into `published`.
+    """The latest version of each raw key, and all rows without one, with what it takes to merge them into `published`.
 
     `action` is "inserted" or "updated". `changed_days` lists the load days to rewrite: the
     version's own and those of the rows that it replaces.
     """
-    stored = published_keys(published, raw).groupBy("merge_key").agg(F.collect_set("partition_date").alias("old_days"))
+    stored = key_holders(published, raw).groupBy("merge_key").agg(F.collect_set("partition_date").alias("old_days"))
     own_day = F.array("partition_date")
     return (
         last_of_each(raw.select("*", merge_key()), ["merge_key"], load_order())
         .join(stored, "merge_key", "left")
         .select(
             *raw.columns,
-            "merge_key",
             F.when(F.col("old_days").isNull(), "inserted").otherwise("updated").alias("action"),
             F.coalesce(F.array_union("old_days", own_day), own_day).alias("changed_days"),
         )
@@ -73,8 +77,8 @@ def upsert_changes(raw: DataFrame, published: DataFrame) -> DataFrame:
 
 def apply_changes(published: DataFrame, changes: DataFrame) -> DataFrame:
     """`published` with the rows of `upsert_changes` in place of all rows with their keys, each with its `action`."""
-    kept = lookup(published.select("*", merge_key()), changes.select("merge_key"), "merge_key", "left_anti")
-    return as_kept(kept.select(published.columns)).unionByName(changes.select(*published.columns, "action"))
+    kept = lookup(published, changes.select("unique_key").dropna(), "unique_key", "left_anti")
+    return as_kept(kept).unionByName(changes.select(*published.columns, "action"))
 
 
 def as_kept(published: DataFrame) -> DataFrame:

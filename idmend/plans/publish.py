@@ -9,11 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.operators.dedup import new_rows, repeated_keys_of, survivors_of_days
-from idmend.operators.merge import apply_changes, as_kept, late_row_actions, upsert_changes
+from idmend.operators.merge import (
+    apply_changes,
+    as_kept,
+    key_holders,
+    keyless,
+    keyless_holders,
+    late_row_actions,
+    merge_key,
+    not_yet_published,
+    upsert_changes,
+)
 from idmend.plans.data_tests import DataTest
-from idmend.sources import scratch
+from idmend.sources import schemas, scratch
 from idmend.sources.frames import load_days
+from idmend.sources.key_index import KeyIndex
 from idmend.sources.tables import DailyTable
+from idmend.sources.warehouse import Warehouse
 
 
 def other_days(table: DailyTable, days: Sequence[date]) -> DataFrame:
@@ -40,15 +52,17 @@ def rebuild_partitions(raw: DataFrame, conversions: DailyTable, days: Sequence[d
 
 
 def merge_late_rows(raw: DataFrame, conversions: DailyTable, log: DataFrame) -> DataFrame:
-    """Append the `raw` rows of finished days whose keys are new; no published file changes.
+    """Append the `raw` rows of finished days whose keys are new or null; no published file changes.
 
     Returns each late row's `action`, and `n_day_rows`, the size of its day afterwards.
     """
-    finished = load_days(log)
+    finished, index = load_days(log), KeyIndex(conversions)
     with scratch.Workspace(conversions.spark, "late-rows") as workspace:
         late = workspace.stage(raw.where(F.col("partition_date").isin(finished)))
-        judged = scratch.stage(late_row_actions(late, conversions.read()))
+        taken = key_holders(index.holders(late), late).select("merge_key").union(_merged_before(late, conversions))
+        judged = scratch.stage(late_row_actions(late, taken))
     conversions.append(judged.where(F.col("action") == "inserted"))
+    index.refresh()
     merged = conversions.read_days(load_days(judged))
     # One row per day.
     day_sizes = F.broadcast(merged.groupBy("partition_date").agg(F.count("*").alias("n_day_rows")))
@@ -56,14 +70,41 @@ def merge_late_rows(raw: DataFrame, conversions: DailyTable, log: DataFrame) ->
     return report.select("ingest_seq", "partition_date", "unique_key", "action", "n_day_rows")
 
 
+def merge_landed_rows(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """`merge_late_rows` for landing folders, which also still hold the rows that were published from them."""
+    late = not_yet_published(warehouse.landing.read_days(days), warehouse.conversions.read_days(days))
+    return merge_late_rows(late, warehouse.conversions, warehouse.log.read())
+
+
 def upsert_conversions(raw: DataFrame, conversions: DailyTable) -> DataFrame:
     """Let each key's latest `raw` row replace all published rows with that key, whatever their day.
 
-    Returns the merged table with each row's `action`.
+    Rows without a key are added, once. Returns the merged table with each row's `action`.
     """
     with scratch.Workspace(conversions.spark, "changes") as workspace:
-        changes = workspace.stage(upsert_changes(raw, conversions.read()))
+        due = keyless(raw).select("*", merge_key()).join(_merged_before(raw, conversions), "merge_key", "left_anti")
+        versions = raw.dropna(subset="unique_key").unionByName(due.drop("merge_key"))
+        changes = workspace.stage(upsert_changes(versions, conversions.read()))
         days = load_days(changes.select(F.explode("changed_days").alias("partition_date")))
         merged = scratch.stage(apply_changes(conversions.read_days(days), changes))
         conversions.replace_days(merged, days)
     return as_kept(other_days(conversions, days)).unionByName(merged)
+
+
+def _merged_before(raw: DataFrame, conversions: DailyTable) -> DataFrame:
+    """The `merge_key` of each keyless `raw` row that an earlier merge has added.
+
+    An equal published row proves nothing, as it may have been there all along. So before a merge first
+    sees a row, it notes in `PATH.keyless` how many equal ones are published. The row is in once there are more.
+    """
+    notes = DailyTable(conversions.spark, f"{conversions.path.rstrip('/')}.keyless", schemas.KEYLESS_MERGES)
+    days = load_days(keyless(raw))
+    equals = keyless_holders(conversions.read_days(days)).groupBy("merge_key").agg(F.count("*").alias("n_now"))
+    rows = scratch.stage(
+        keyless_holders(raw)
+        .join(equals, "merge_key", "left")
+        .join(notes.read_days(days).drop("partition_date"), "merge_key", "left")
+        .fillna({"n_now": 0})
+    )
+    notes.append(rows.where(F.col("n_before").isNull()).withColumn("n_before", F.col("n_now")))
+    return rows.where(F.col("n_now") > F.col("n_before")).select("merge_key")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from idmend.session import side_by_side
 from idmend.sources import scratch
 from idmend.sources.tables import DailyTable, Table
 from idmend.sources.warehouse import Warehouse
@@ -38,12 +38,7 @@ def warehouse_with(spark: SparkSession, **contents: DataFrame) -> Warehouse:
     """A warehouse that holds the given `landing`, `conversions`, `matches` and `log`; the rest is absent."""
     warehouse = Warehouse.under(spark, scratch.new_folder(spark, "warehouse"))
     tables = {**vars(warehouse), "log": warehouse.log.table}
-    with ThreadPoolExecutor() as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(tables[name].append), rows) for name, rows in contents.items()
-        ]
-    for write in writes:
-        write.result()
+    side_by_side(spark, *[partial(tables[name].append, rows) for name, rows in contents.items()])
     return warehouse
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these, so the library also runs in a session built elsewhere.
@@ -46,3 +49,10 @@ def build_session(
     if master and is_local(master):
         builder = builder.config("spark.driver.extraJavaOptions", " ".join(LOCAL_JVM_OPTIONS))
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results. An error is raised once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

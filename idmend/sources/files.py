@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below `path`."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
     file_system, located = locate(spark, path)
@@ -44,3 +53,32 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, target = locate(spark, new_path)
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    return len(_glob(spark, pattern)) > 0
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, located = locate(spark, pattern)
+    return file_system.globStatus(located) or []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears only when it is whole."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    file_system, located = locate(spark, unfinished)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    rename(spark, unfinished, path)

@@ -11,6 +11,7 @@ import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,10 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         appending(self._writer(rows)).parquet(self.path)
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Append those of `rows` that the table lacks, counting copies, so that doing it again adds nothing."""
+        self.append(rows.select(self.schema.names).exceptAll(self.read()) if self.exists() else rows)
+
     def replace(self, rows: DataFrame) -> Table:
         """Replace all rows, which may be computed from this table, and return the table as it was.
 
@@ -129,6 +134,10 @@ class DailyTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders.values()).select(self.schema.names)
 
+    def read_files(self, urls: Iterable[str]) -> DataFrame:
+        """Read some of the table's `inputFiles`."""
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, sorted(urls)))
+
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make each of `days` hold exactly its share of `rows`; other days' files are not touched.
 

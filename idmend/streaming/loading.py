@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS, load_order
 from idmend.operators.dedup import first_of_each
-from idmend.operators.merge import merge_key, published_keys
+from idmend.operators.merge import key_holders, keyless_holders, merge_key
 from idmend.operators.scrub import VERDICTS, accepted_rows, file_tallies, rejected_lines, scrub_lines
+from idmend.session import side_by_side
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import load_days
+from idmend.sources.key_index import KeyIndex
 from idmend.sources.schemas import DATE, LONG, TEXT, schema_of
 from idmend.sources.warehouse import Warehouse
 from idmend.streaming.identity import patch_map
@@ -62,28 +64,28 @@ def watch_duplicate_keys(raw: DataFrame, path: str, checkpoint: str) -> DataFram
 
 
 def incremental_backfill(
-    warehouse: Warehouse,
-    checkpoint: str,
-    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
-    max_files_per_batch: int | None = None,
+    warehouse: Warehouse, checkpoint: str, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> None:
     """Publish, repair and log the landing files that have arrived since `checkpoint`.
 
-    The first arrival of a key is published. Rows are appended to their days, so a late file
-    leaves its day's earlier rows alone. The published table is the memory of which keys are
-    taken: unlike stream state, it also knows the rows that batch jobs have published.
+    The first arrival of a key is published. All waiting files make one batch, because one delivery
+    lies in many day files and their order says nothing about that of its rows. Rows are appended to
+    their days, so a late file leaves its day's earlier rows alone. The table's key index is the memory of
+    which keys are taken: unlike stream state, it also knows the rows that batch jobs have published.
     """
+    table, index = warehouse.conversions, KeyIndex(warehouse.conversions)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        holders = published_keys(warehouse.conversions.read(), batch).groupBy("merge_key")
+        days = load_days(batch)
+        holders = key_holders(index.holders(batch), batch).unionByName(keyless_holders(table.read_days(days)))
         arrivals = first_of_each(batch.select("*", merge_key()), ["merge_key"], F.col("ingest_seq"))
-        judged = arrivals.join(holders.agg(F.min("ingest_seq").alias("holder")), "merge_key", "left")
-        is_new = F.col("holder").isNull()
+        first_holders = holders.groupBy("merge_key").agg(F.min("ingest_seq").alias("holder"))
+        judged, is_new = arrivals.join(first_holders, "merge_key", "left"), F.col("holder").isNull()
         with scratch.Workspace(warehouse.spark, "arrivals") as workspace:
             # A row that holds its own key was published by a failed attempt and still needs its repair.
             winners = workspace.stage(judged.where(is_new | (F.col("holder") == F.col("ingest_seq"))))
-            warehouse.conversions.append(winners.where(is_new))
-            patch_map(winners, warehouse.matches, excluded_ids)
-        warehouse.log.commit(load_days(batch))
+            table.append(winners.where(is_new))
+            side_by_side(warehouse.spark, index.refresh, lambda: patch_map(winners, warehouse.matches, excluded_ids))
+        warehouse.log.commit(days)
 
-    catch_up(warehouse.landing.read_stream(max_files_per_batch), publish, checkpoint)
+    catch_up(warehouse.landing.read_stream(), publish, checkpoint)

@@ -47,14 +47,20 @@ def test_incremental_backfill_takes_a_late_file_across_an_outage(spark, tmp_path
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
-def test_incremental_backfill_in_small_batches_respects_published_keys(spark, tmp_path, paths, file_format):
+def test_incremental_backfill_respects_published_keys(spark, tmp_path, paths, file_format):
     landing = [sale(2, loaded=2, unique_key="k1"), sale(3, loaded=3), sale(4, loaded=4)]
     warehouse = warehouse_at(spark, tmp_path, landing=landing, conversions=[sale(1)], landing_format=file_format)
-    loading.incremental_backfill(warehouse, paths[1], max_files_per_batch=1)
+    loading.incremental_backfill(warehouse, paths[1])
     assert values(warehouse.conversions.read(), "ingest_seq") == [1, 3, 4]
     assert warehouse.matches.read().count() == 1
 
 
+def test_the_first_arrival_of_a_key_wins_in_whichever_day_file_it_lies(spark, tmp_path, paths):
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(1, loaded=3), sale(2, loaded=2, unique_key="k1")])
+    loading.incremental_backfill(warehouse, paths[1])
+    assert values(warehouse.conversions.read(), "ingest_seq") == [1]
+
+
 def test_a_late_file_is_taken_however_old_it_looks(spark, tmp_path, paths):
     warehouse = warehouse_at(spark, tmp_path, landing=[sale(1, loaded=30)])
     loading.incremental_backfill(warehouse, paths[1])
