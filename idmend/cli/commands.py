@@ -27,6 +27,7 @@ OPTIONS = {
     "exclude": {"nargs": "*", "default": TEST_CONVERSION_IDS, "metavar": "ID", "help": "conversion ids to ignore"},
     "grain": {"choices": get_args(Grain), "default": "conversion", "help": "what gets a map row of its own"},
     "within": {"type": int, "default": MAX_DISTANCE_DAYS, "metavar": "DAYS", "help": "how far off a span may lie"},
+    "threshold": {"type": float, "metavar": "SHARE", "help": "the share of a day's rows that may fail coverage"},
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its place"},
     "batch-files": {"type": int, "metavar": "N", "help": "work a backlog off in batches of this many files"},
     "deliveries": {"required": True, "help": "the day folders of delivered CSV and JSON files"},
@@ -36,6 +37,9 @@ OPTIONS = {
     "pairs": {"required": True, "help": "the table of hand-judged pairs of records"},
     "old-map": {"required": True, "help": "the map as it was when the output was resolved"},
     "quarantine": {"required": True, "help": "the folder for rows that are set aside"},
+    "models": {"required": True, "help": "the folder of the daily order, customer and sender tables"},
+    "origins": {"required": True, "help": "the table that records where each derived time came from"},
+    "archive": {"required": True, "help": "the folder that keeps the deleted rows"},
     "output": {"required": True, "help": "the folder to write"},
 }
 

@@ -28,10 +28,14 @@ def _resolve_changed(warehouse: Warehouse, args: Namespace) -> None:
     print(f"Rewrote {len(identity.refresh_changed(resolved, old_map, read_map(warehouse)))} days.")
 
 
-@jobs.add("test-coverage", "exclude")
+@jobs.add("test-coverage", "threshold", "exclude")
 def _test_coverage(warehouse: Warehouse, args: Namespace) -> None:
     """Test that every published conversion has an identity on its UTC demand date."""
-    data_tests.conversions_are_covered(read_published(warehouse), read_map(warehouse), args.exclude).require()
+    published, matches = read_published(warehouse), read_map(warehouse)
+    if args.threshold is None:
+        data_tests.conversions_are_covered(published, matches, args.exclude).require()
+    else:
+        data_tests.days_are_covered(published, matches, args.threshold, args.exclude).require()
 
 
 @jobs.add("repair", "grain", "exclude")
@@ -54,8 +58,9 @@ def _recheck(warehouse: Warehouse, args: Namespace) -> None:
     tally(identity.repair_and_recheck(read_published(warehouse), warehouse.matches, args.exclude), "outcome")
 
 
-@jobs.add("commit", "exclude")
+@jobs.add("commit", "threshold", "exclude")
 def _commit(warehouse: Warehouse, args: Namespace) -> None:
     """Log the published days that pass the coverage test."""
-    log = identity.commit_partitions(read_published(warehouse), read_map(warehouse), warehouse.log, args.exclude)
+    published, matches = read_published(warehouse), read_map(warehouse)
+    log = identity.commit_partitions(published, matches, warehouse.log, args.exclude, args.threshold or 0.0)
     show(log.where("is_new"))

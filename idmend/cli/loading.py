@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from idmend.cli.commands import Jobs, read_published, read_raw, show, tally
 from idmend.errors import DataTestError
 from idmend.operators.sketches import estimate_conversions
-from idmend.plans import backfill, daily_models, data_tests, ingest, publish, summaries
+from idmend.plans import backfill, cure, daily_models, data_tests, finish, ingest, publish, rollback, summaries
 from idmend.sources import schemas
 from idmend.sources.deliveries import read_delivered_lines
+from idmend.sources.frames import load_days
 from idmend.sources.tables import DailyTable, Table, day_folders, day_range
 from idmend.sources.warehouse import Warehouse
 
@@ -29,7 +30,10 @@ def _quarantine(warehouse: Warehouse, args: Namespace) -> DailyTable:
     return DailyTable(warehouse.spark, args.quarantine, schemas.QUARANTINED_LINES)
 
 
-def _announce(report: backfill.DayReport) -> None:
+def _announce(report: backfill.DayReport | None) -> None:
+    if not report:
+        print("The log is empty, so there is no next day. Start with a backfill of a range.")
+        return
     print(", ".join(f"{name}={value}" for name, value in report._asdict().items()))
     if not report.committed:
         raise DataTestError(f"{report.n_failing_after} conversions still have no identity.")
@@ -62,6 +66,16 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     show(backfill.backfill(warehouse, args.start, args.end, args.exclude))
 
 
+@jobs.add("finish", "models", "output", "threshold", "exclude")
+def _finish(warehouse: Warehouse, args: Namespace) -> None:
+    """Load, date, model, repair and resolve every pending day, and log those within the warning threshold."""
+    resolved = DailyTable(warehouse.spark, args.output, schemas.RESOLVED_CONVERSIONS)
+    threshold = finish.FAILING_SHARE if args.threshold is None else args.threshold
+    report = finish.finish_days(warehouse, args.models, resolved, threshold, args.exclude)
+    show(report)
+    data_tests.DataTest("pending days are finished", report.where(~F.col("logged"))).require()
+
+
 @jobs.add("next-day", "exclude")
 def _next_day(warehouse: Warehouse, args: Namespace) -> None:
     """Load the day after the log's last line, and log it if the coverage test then passes."""
@@ -70,9 +84,10 @@ def _next_day(warehouse: Warehouse, args: Namespace) -> None:
 
 @jobs.add("daily-loop", "end", "exclude")
 def _daily_loop(warehouse: Warehouse, args: Namespace) -> None:
-    """Repeat next-day through a last day, and stop at the first day that fails the coverage test."""
+    """Repeat next-day through a last day, and stop at the first that is not delivered or fails the coverage test."""
     for report in backfill.daily_loop(warehouse, args.end, args.exclude):
         _announce(report)
+    print(f"The last finished day is {warehouse.log.last_day()}.")
 
 
 @jobs.add("day-by-day", "exclude")
@@ -102,7 +117,7 @@ def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
 @jobs.add("merge-late")
 def _merge_late(warehouse: Warehouse, args: Namespace) -> None:
     """Add the landing rows of finished days whose keys aren't published."""
-    tally(publish.merge_late_rows(read_raw(warehouse), warehouse.conversions, warehouse.log.read()), "action")
+    tally(publish.merge_landed_rows(warehouse, load_days(read_raw(warehouse))), "action")
 
 
 @jobs.add("upsert", "start", "end")
@@ -111,11 +126,25 @@ def _upsert(warehouse: Warehouse, args: Namespace) -> None:
     publish.upsert_conversions(warehouse.landing.read_days(day_range(args.start, args.end)), warehouse.conversions)
 
 
+@jobs.add("cure-times", "origins", "quarantine")
+def _cure_times(warehouse: Warehouse, args: Namespace) -> None:
+    """Write a UTC demand time into every published row that lacks one, and set aside those without any time."""
+    origins = DailyTable(warehouse.spark, args.origins, schemas.DERIVED_TIMES)
+    quarantine = DailyTable(warehouse.spark, args.quarantine, schemas.CONVERSIONS)
+    tally(cure.cure_demand_times(warehouse.conversions, origins, quarantine), "origin")
+
+
+@jobs.add("roll-back", "start", "end", "archive")
+def _roll_back(warehouse: Warehouse, args: Namespace) -> None:
+    """Archive and remove a range of load days, with the self-matches that only they needed."""
+    tally(rollback.roll_back_days(warehouse, args.start, args.end, args.archive), "table_name")
+
+
 @jobs.add("build-models", "day", "output")
 def _build_models(warehouse: Warehouse, args: Namespace) -> None:
     """Build and test one day of the order, customer and sender tables."""
     raw = warehouse.landing.read_days([args.day])
-    show(daily_models.build_daily_models(raw, warehouse.conversions.read(), [args.day], args.output))
+    show(daily_models.build_daily_models(raw, warehouse.conversions.read(), args.day, args.output))
 
 
 @jobs.add("sketch-days", "start", "end", "output")

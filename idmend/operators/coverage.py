@@ -42,6 +42,18 @@ def coverage_check(
     return distinct_conversions(failing_rows(conversions, matches, excluded_ids), strict_date()).drop("n_rows")
 
 
+def failing_shares(
+    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+) -> DataFrame:
+    """Per load day with eligible rows: `n_eligible`, the `n_failing` among them, and their `failing_share`."""
+    return (
+        eligible(with_coverage(conversions, matches, strict_date()), excluded_ids)
+        .groupBy("partition_date")
+        .agg(F.count("*").alias("n_eligible"), F.count_if(~F.col("covered")).alias("n_failing"))
+        .withColumn("failing_share", F.col("n_failing") / F.col("n_eligible"))
+    )
+
+
 def missing_conversions(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
@@ -74,7 +86,8 @@ def rows_in_affected_files(
     conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
     """Every row of the files that fail the coverage test; `fails` marks those to blame."""
-    marked = with_coverage(conversions, matches, strict_date()).select(
+    hot_customers, large_files = HotKeys.for_span_join(conversions), HotKeys.measure(conversions, "source_file_name")
+    marked = with_coverage(conversions, matches, strict_date(), hot=hot_customers).select(
         "ingest_seq",
         "source_file_name",
         "partition_date",
@@ -82,8 +95,8 @@ def rows_in_affected_files(
         "customer_id",
         (is_eligible(excluded_ids) & ~F.col("covered")).alias("fails"),
     )
-    large_files = HotKeys.measure(conversions, "source_file_name")
-    return in_files(marked, failing_rows(conversions, matches, excluded_ids), hot=large_files)
+    failing = eligible(uncovered(conversions, matches, strict_date(), hot=hot_customers), excluded_ids)
+    return in_files(marked, failing, hot=large_files)
 
 
 def coverage_warnings(

@@ -1,4 +1,4 @@
-"""What senders deliver: which fields they fill, how late, how much and on which clock."""
+"""What senders deliver: which fields they fill, how late and how much."""
 
 from __future__ import annotations
 
@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TIME_COLUMNS, fallback_date, sender, strict_date
-from idmend.functions.times import minus_minutes, seconds_between
-from idmend.operators.joins import lookup
 
 TEXT_COLUMNS = ("unique_key", "conversion_id", "customer_id", "source_file_name")
 USAGE_COUNTS = ("n_demand_utc", "n_shipped_utc", "n_demand_local", "n_shipped_local")
 BASELINE_DAYS = 7
-# No civil clock is more than 14 hours from UTC.
-MAX_OFFSET_MINUTES = 840
 
 
 def profile_load_days(raw: DataFrame) -> DataFrame:
@@ -92,37 +88,3 @@ def load_volume_outliers(conversions: DataFrame) -> DataFrame:
         .select("sender", "partition_date", "n_rows", "usual_rows", finding.alias("finding"))
         .where(F.col("finding").isNotNull())
     )
-
-
-def fill_utc_dates(raw: DataFrame) -> DataFrame:
-    """UTC demand times for rows that have only a local one, from their sender's clock offset.
-
-    The offset is the commonest on the row's local day, or else on the sender's latest earlier day
-    with one, so it follows daylight saving changes without knowing the sender's zone.
-    """
-    local = raw.where(F.col("demand_date").isNotNull()).select(
-        "ingest_seq",
-        sender().alias("sender"),
-        "demand_date",
-        "demand_date_utc",
-        F.col("demand_date").cast("date").alias("day"),
-    )
-    observed = (seconds_between("demand_date_utc", "demand_date") / 60).cast("long")
-    plausible = F.when(F.abs(observed) <= MAX_OFFSET_MINUTES, observed)
-    vote = F.when(F.col("offset").isNotNull(), F.struct(-F.col("count"), "offset"))
-    so_far = Window.partitionBy("sender").orderBy("day")
-    offsets = (
-        local.groupBy("sender", "day", plausible.alias("offset"))
-        .count()
-        .groupBy("sender", "day")
-        .agg(F.min(vote)["offset"].alias("offset"))
-        .select("sender", "day", F.last("offset", ignorenulls=True).over(so_far).alias("offset_minutes"))
-    )
-    unfilled = local.where(F.col("demand_date_utc").isNull())
-    return lookup(unfilled, offsets, ["sender", "day"], nulls_match=True).select(
-        "ingest_seq",
-        "sender",
-        "demand_date",
-        "offset_minutes",
-        minus_minutes("demand_date", F.col("offset_minutes")).alias("filled_demand_utc"),
-    )

@@ -21,9 +21,10 @@ from idmend.operators.coverage import failing_rows
 from idmend.operators.dedup import new_rows, repeated_keys_of
 from idmend.operators.repair import customer_day_matches, daily_repairs, gap_summary, repair_matches
 from idmend.plans.data_tests import gaps_are_closed
-from idmend.plans.publish import other_days, publish_days
+from idmend.plans.publish import publish_days
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame, totals_by_day
+from idmend.sources.key_index import KeyIndex
 from idmend.sources.warehouse import Warehouse
 
 BACKFILL_REPORT = schemas.schema_of(
@@ -144,22 +145,24 @@ class DayReport(NamedTuple):
     committed: bool
 
 
-def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> DayReport:
+def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> DayReport | None:
     """Load the day after the log's last line, and log it only if the whole table then passes.
 
     A failed coverage test gets one per-conversion repair and one more test. Any error leaves the
-    day unlogged.
+    day unlogged. An empty log has no next day: nothing is written and there is no report.
     """
     last_day = warehouse.log.last_day()
     if last_day is None:
-        raise ValueError("The log is empty, so there is no next day. Start with a backfill of a range.")
+        return None
     day = last_day + timedelta(days=1)
     raw, table, matches = warehouse.landing.read_days([day]), warehouse.conversions, warehouse.matches
+    index = KeyIndex(table)
 
     with scratch.Workspace(warehouse.spark, "next-day") as workspace:
-        repeated = workspace.stage(repeated_keys_of(raw, other_days(table, [day])))
+        repeated = workspace.stage(repeated_keys_of(raw, index.holders(raw).where(F.col("partition_date") != day)))
         taken = repeated.where(F.col("n_elsewhere") > 0)
         table.replace_days(raw if repeated.isEmpty() else new_rows(raw, taken), [day])
+        index.refresh()
 
         # Every gap also fails the test, so the repair needs only these rows of the table.
         failed_rows = workspace.stage(failing_rows(table.read().drop("unique_key"), matches.read(), excluded_ids))
@@ -182,8 +185,13 @@ def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST
 def daily_loop(
     warehouse: Warehouse, end: date, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> Iterator[DayReport]:
-    """Run `backfill_next_day` through `end`, yielding each report. A day that doesn't pass is the last."""
-    while (last_day := warehouse.log.last_day()) is None or last_day < end:
+    """Run `backfill_next_day` through `end`, yielding each report. A day that doesn't pass is the last.
+
+    It stops before a day without a landing folder, which one turn would empty and log as finished.
+    """
+    while (last_day := warehouse.log.last_day()) and last_day < end:
+        if last_day + timedelta(days=1) not in warehouse.landing.days():
+            return
         report = backfill_next_day(warehouse, excluded_ids)
         yield report
         if not report.committed:

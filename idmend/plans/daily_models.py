@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import fallback_date, sale_time, sender
 from idmend.operators.dedup import new_rows
+from idmend.operators.merge import not_yet_published
 from idmend.plans.data_tests import DataTest
-from idmend.sources import scratch
+from idmend.session import side_by_side
+from idmend.sources import schemas, scratch
+from idmend.sources.frames import literal_frame
 from idmend.sources.tables import DailyTable
 
+_EXPECTED = schemas.schema_of(partition_date=schemas.DATE, model=schemas.TEXT, n_expected=schemas.LONG)
+
 
 def orders(lines: DataFrame) -> DataFrame:
     """One row per order. Tills reuse conversion ids, so an order also has a sender and a customer."""
@@ -64,8 +69,8 @@ MODELS = (
 )
 
 
-def audit(model: Model, rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per load day, whether the model's key is unique and its `n_lines` account for every line."""
+def audit(model: Model, rows: DataFrame, n_expected: Mapping[date, int]) -> DataFrame:
+    """For each day of `n_expected`, whether the model's key is unique and its `n_lines` account for that many lines."""
     found = (
         rows.groupBy("partition_date", *model.key)
         .agg(F.count("*").alias("n_rows"), F.sum("n_lines").alias("n_lines"))
@@ -76,28 +81,39 @@ def audit(model: Model, rows: DataFrame, lines: DataFrame) -> DataFrame:
             F.count_if(F.col("n_rows") > 1).alias("n_repeated_keys"),
         )
     )
-    expected = lines.groupBy("partition_date").agg(F.lit(model.name).alias("model"), F.count("*").alias("n_expected"))
+    expected = literal_frame(rows.sparkSession, [(day, model.name, n) for day, n in n_expected.items()], _EXPECTED)
     passed = (F.col("n_repeated_keys") == 0) & (F.col("n_lines") == F.col("n_expected"))
-    return expected.join(found, "partition_date", "left").fillna(0).withColumn("passed", passed).drop("n_expected")
+    return expected.join(found, "partition_date", "left").fillna(0).withColumn("passed", passed)
 
 
-def build_daily_models(
-    raw: DataFrame, published: DataFrame, days: Sequence[date], folder: str, models: Sequence[Model] = MODELS
+def build_models(
+    lines: DataFrame, n_expected: Mapping[date, int], folder: str, models: Sequence[Model] = MODELS
 ) -> DataFrame:
-    """Build and test the models for `days`, and only if all pass, replace those days below `folder`.
+    """Build and test the models, and only if all pass, replace the days of `n_expected` below `folder`.
 
-    The lines are the `raw` rows of those days, less repeated keys and keys `published` on other
-    days. Returns the test results.
+    Returns the test results, with a row for each day and model.
     """
-    spark, targeted = raw.sparkSession, F.col("partition_date").isin(list(days))
+    spark, built = lines.sparkSession, {"lines": lines}
     with scratch.Workspace(spark, "daily-models") as workspace:
-        built = {"lines": workspace.stage(new_rows(raw.where(targeted), published.where(~targeted)))}
         for model in models:
             built[model.name] = workspace.stage(model.build(built[model.source]))
-        audits = [audit(model, built[model.name], built["lines"]) for model in models]
+        audits = [audit(model, built[model.name], n_expected) for model in models]
         results = scratch.stage(reduce(DataFrame.unionByName, audits))
         DataTest("daily models are whole", results.where(~F.col("passed"))).require()
-        for model in models:
-            rows = built[model.name]
-            DailyTable(spark, f"{folder}/{model.name}", rows.schema).replace_days(rows, days)
+
+        def store(name: str) -> None:
+            DailyTable(spark, f"{folder}/{name}", built[name].schema).replace_days(built[name], n_expected)
+
+        side_by_side(spark, *[partial(store, model.name) for model in models])
     return results
+
+
+def build_daily_models(
+    raw: DataFrame, published: DataFrame, day: date, folder: str, models: Sequence[Model] = MODELS
+) -> DataFrame:
+    """`build_models` for one day, from its `published` rows and those of its `raw` rows that are new to the table."""
+    on_day = F.col("partition_date") == day
+    standing = published.where(on_day)
+    with scratch.Workspace(raw.sparkSession, "new-lines") as workspace:
+        added = workspace.stage(new_rows(not_yet_published(raw.where(on_day), standing), published))
+        return build_models(standing.unionByName(added), {day: standing.count() + added.count()}, folder, models)

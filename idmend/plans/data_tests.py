@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from idmend.errors import DataTestError
 from idmend.functions.conversions import TEST_CONVERSION_IDS
-from idmend.operators.coverage import coverage_check
+from idmend.operators.coverage import coverage_check, failing_shares
 from idmend.operators.dedup import duplicate_keys
 from idmend.operators.resolve import uncovered
 
@@ -41,6 +41,14 @@ def conversions_are_covered(
     return DataTest("conversions have an identity", coverage_check(conversions, matches, excluded_ids))
 
 
+def days_are_covered(
+    conversions: DataFrame, matches: DataFrame, threshold: float, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+) -> DataTest:
+    """The coverage test with a warning level: a load day fails only if over `threshold` of its eligible rows do."""
+    too_many = failing_shares(conversions, matches, excluded_ids).where(F.col("failing_share") > threshold)
+    return DataTest(f"at most {threshold:.1%} of a day's conversions lack an identity", too_many)
+
+
 def gaps_are_closed(missing: DataFrame, matches: DataFrame) -> DataTest:
     """The test after a repair.
 

@@ -16,7 +16,7 @@ from idmend.operators.coverage import failing_rows
 from idmend.operators.history import MAX_DISTANCE_DAYS, matches_from_history
 from idmend.operators.repair import Grain, missing_customer_days, repair_matches, repair_outcomes
 from idmend.operators.resolve import changed_answers, changed_map_rows, covered, resolve_identities
-from idmend.plans.data_tests import gaps_are_closed
+from idmend.plans.data_tests import days_are_covered, gaps_are_closed
 from idmend.sources import scratch
 from idmend.sources.day_log import DayLog
 from idmend.sources.frames import load_days
@@ -113,11 +113,19 @@ def repair_and_recheck(
 
 
 def commit_partitions(
-    conversions: DataFrame, matches: DataFrame, log: DayLog, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+    conversions: DataFrame,
+    matches: DataFrame,
+    log: DayLog,
+    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
+    threshold: float = 0.0,
 ) -> DataFrame:
-    """Log the published days that pass the coverage test. Returns the log, with `is_new` lines marked."""
+    """Log the published days on which at most `threshold` of the eligible rows fail the coverage test.
+
+    Returns the log, with `is_new` lines marked.
+    """
     day = F.col("partition_date")
     candidates = log.unfinished(load_days(conversions))
-    failing = load_days(failing_rows(conversions.where(day.isin(candidates)), matches, excluded_ids))
+    test = days_are_covered(conversions.where(day.isin(candidates)), matches, threshold, excluded_ids)
+    failing = load_days(test.failures)
     committed = log.commit(set(candidates) - set(failing))
     return log.read().withColumn("is_new", day.isin(committed))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS
+from idmend.operators.joins import lookup
 from idmend.operators.scrub import accepted_rows, as_raw_conversions, day_outcomes, rejected_lines, scrub_lines
 from idmend.plans.backfill import BackfillRun
+from idmend.plans.publish import merge_landed_rows
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame, load_days, totals_by_day
 from idmend.sources.tables import DailyTable
 from idmend.sources.warehouse import Warehouse
 
-_REJECTED_COUNTS = schemas.schema_of(partition_date=schemas.DATE, n_rejected=schemas.LONG)
+_DELIVERY_COUNTS = schemas.schema_of(partition_date=schemas.DATE, n_rejected=schemas.LONG, n_late=schemas.LONG)
 
 
 def _rows_for(raw: DailyTable, scrubbed: DataFrame) -> DataFrame:
@@ -50,13 +54,36 @@ def ingest_clean_days(lines: DataFrame, raw: DailyTable) -> DataFrame:
 def load_deliveries(
     lines: DataFrame, warehouse: Warehouse, quarantine: DailyTable, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
 ) -> DataFrame:
-    """Take the unfinished days of `lines` all the way: scrub them into the landing folders, then backfill them.
+    """Take `lines` all the way: scrub them into the landing folders, then publish, repair and log.
 
-    Returns the backfill's counts with `n_rejected`. A day without an accepted line stays pending.
+    An unfinished day is loaded whole and backfilled; without an accepted line it stays pending. Of a
+    finished day, the files that have not landed yet are added. Returns per day `n_rejected`, the
+    backfill's counts, and `n_late`, the rows that this run added to a finished day.
     """
-    days = warehouse.log.unfinished(load_days(lines))
+    delivered = load_days(lines)
+    days = warehouse.log.unfinished(delivered)
+    finished = [day for day in delivered if day not in days]
+    n_late = _load_late_files(lines, finished, warehouse, quarantine, excluded_ids) if finished else Counter()
     ingest_lines(lines.where(F.col("partition_date").isin(days)), warehouse.landing.as_table(), quarantine)
     report = BackfillRun.of_days(warehouse, days, excluded_ids).finish()
-    n_rejected = totals_by_day(quarantine.read_days(days))
-    rejected = literal_frame(warehouse.spark, [(day, n_rejected[day]) for day in days], _REJECTED_COUNTS)
-    return rejected.join(report, "partition_date", "left").fillna(0)
+    n_rejected = totals_by_day(quarantine.read_days(delivered))
+    per_day = [(day, n_rejected[day], n_late[day]) for day in delivered]
+    counts = literal_frame(warehouse.spark, per_day, _DELIVERY_COUNTS)
+    joined = counts.join(report, "partition_date", "left").fillna(0)
+    return joined.select("partition_date", "n_rejected", *report.columns[1:], "n_late")
+
+
+def _load_late_files(
+    lines: DataFrame, days: list[date], warehouse: Warehouse, quarantine: DailyTable, excluded_ids: Collection[str]
+) -> Counter[date]:
+    """Each step starts from the tables, not from the step before, so a stopped run is made up for."""
+    file, landed = ["partition_date", "source_file_name"], warehouse.landing.read_days(days)
+    known_files = landed.select(file).distinct()
+    new_lines = lookup(lines.where(F.col("partition_date").isin(days)), known_files, file, "left_anti")
+    with scratch.Workspace(warehouse.spark, "late-files") as workspace:
+        scrubbed = workspace.stage(scrub_lines(new_lines))
+        quarantine.append_new(rejected_lines(scrubbed))
+        warehouse.landing.append(as_raw_conversions(accepted_rows(scrubbed), landed))
+    n_late = totals_by_day(merge_landed_rows(warehouse, days).where(F.col("action") == "inserted"))
+    BackfillRun.of_days(warehouse, days, excluded_ids).repair()
+    return n_late

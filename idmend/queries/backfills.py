@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import fallback_date
 from idmend.operators.resolve import with_covering_count
 from idmend.plans import backfill as jobs
-from idmend.plans import identity, ingest
+from idmend.plans import finish, identity, ingest
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
 from idmend.queries.ingestion import INGEST_LANDING_FILES_SQL, SCRUBBED_LINES
 from idmend.queries.period import BACKFILL_END, FIRST_LOAD_DAY
-from idmend.sources.frames import literal_frame
-from idmend.sources.schemas import DATE, FLAG, LONG, QUARANTINED_LINES, schema_of
+from idmend.sources import scratch
+from idmend.sources.frames import literal_frame, load_days
+from idmend.sources.schemas import DATE, FLAG, LONG, QUARANTINED_LINES, RESOLVED_CONVERSIONS, schema_of
 from idmend.sources.snapshot import Snapshot
 from idmend.sources.warehouse import Warehouse
 
@@ -50,9 +51,8 @@ def backfill(spark: SparkSession, data_dir: str, start: date = FIRST_LOAD_DAY, e
     return jobs.backfill(_warehouse_copy(spark, data_dir), start, end)
 
 
-# The counts of a backfill of the rows `loaded`, as the last of several common table expressions.
+# The counts of a backfill of the rows `loaded` beside the rows `untouched`, as common table expressions.
 _REPORT = f"""
-untouched AS (FROM conversions ANTI JOIN loaded USING (partition_date)),
 survivors AS ({_SURVIVORS}),
 gaps AS (
     SELECT *, sale_date IS NOT NULL AND source_file_name IS NOT NULL AS repairable
@@ -75,11 +75,43 @@ report AS (
 
 BACKFILL_SQL = f"""
 WITH loaded AS ({_UNFINISHED} WHERE partition_date BETWEEN DATE '{FIRST_LOAD_DAY}' AND DATE '{BACKFILL_END}'),
+untouched AS (FROM conversions ANTI JOIN loaded USING (partition_date)),
 {_REPORT}
 SELECT * FROM report
 """
 
 
+def finish_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, date, model, repair, resolve and log every pending day; return its rows with their identities."""
+    warehouse, resolved = _warehouse_copy(spark, data_dir), sandbox.new_daily_table(spark, RESOLVED_CONVERSIONS)
+    report = finish.finish_days(warehouse, scratch.new_folder(spark, "models"), resolved)
+    days, place = load_days(report), ["ingest_seq", "partition_date"]
+    identities = resolved.read_days(days).select(*place, F.col("effective_date").alias("sale_date"), "og_customer_id")
+    published = warehouse.conversions.read_days(days).select(*place, "customer_id", "demand_date_utc")
+    logged = F.col("partition_date").isin(list(warehouse.log.lines().values()))
+    return published.join(identities, place).withColumn("logged", logged)
+
+
+FINISH_DAYS_SQL = f"""
+WITH loaded AS ({_UNFINISHED}),
+untouched AS (FROM conversions ANTI JOIN loaded USING (partition_date)),
+survivors AS ({_SURVIVORS}),
+offsets AS {sql.clock_offsets("raw_conversions")},
+published AS (
+    SELECT {sql.CONVERSION_COLUMNS} FROM (
+        SELECT * REPLACE (coalesce(demand_date_utc, {sql.to_utc("demand_date")}) AS demand_date_utc)
+        FROM {sql.sales("survivors")} c)
+),
+repaired AS (FROM customer_matches UNION ALL {sql.daily_patches("published")}),
+tested AS (
+    SELECT *, {sql.is_covered("demand_day", "repaired")} AS passes FROM {sql.resolved("published", "repaired")} c
+)
+SELECT ingest_seq, partition_date, customer_id, demand_date_utc, sale_date, og_customer_id,
+       20 * count(*) FILTER (eligible AND NOT passes) OVER days <= count(*) FILTER (eligible) OVER days AS logged
+FROM tested WINDOW days AS (PARTITION BY partition_date)
+"""
+
+
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take delivered lines all the way: scrub, deduplicate, publish, repair and log; return counts per day."""
     tables = Snapshot(spark, data_dir)
@@ -91,15 +123,23 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_DELIVERIES_SQL = f"""
-WITH loaded AS (
+WITH accepted AS (
     SELECT row_number() OVER (ORDER BY partition_date, source_file_name, line_no) AS ingest_seq, *
-    FROM ({INGEST_LANDING_FILES_SQL}) ANTI JOIN finished_days USING (partition_date)
+    FROM ({INGEST_LANDING_FILES_SQL})
+),
+loaded AS (FROM accepted ANTI JOIN finished_days USING (partition_date)),
+late AS (
+    FROM accepted SEMI JOIN finished_days USING (partition_date) ANTI JOIN conversions USING (unique_key)
+    QUALIFY {sql.IS_FIRST_LOAD}
+),
+untouched AS (
+    SELECT unique_key FROM conversions ANTI JOIN loaded USING (partition_date) UNION ALL SELECT unique_key FROM late
 ), {_REPORT},
 delivered AS (
-    SELECT partition_date, count(*) FILTER (verdict = 'rejected') AS n_rejected
-    FROM {SCRUBBED_LINES} ANTI JOIN finished_days USING (partition_date) GROUP BY ALL
+    SELECT partition_date, count(*) FILTER (verdict = 'rejected') AS n_rejected FROM {SCRUBBED_LINES} GROUP BY ALL
 )
 SELECT partition_date, coalesce(COLUMNS('^n_.*'), 0) AS '\\0' FROM delivered LEFT JOIN report USING (partition_date)
+LEFT JOIN (SELECT partition_date, count(*) AS n_late FROM late GROUP BY ALL) USING (partition_date)
 """
 
 
@@ -139,11 +179,12 @@ FROM {sql.sales("published")} c
 
 def backfill_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One turn of the daily loop: load the day after the log's last line, test, repair and test again."""
-    return literal_frame(spark, [jobs.backfill_next_day(_warehouse_copy(spark, data_dir))], DAY_REPORT)
+    report = jobs.backfill_next_day(_warehouse_copy(spark, data_dir))
+    return literal_frame(spark, [report] if report else [], DAY_REPORT)
 
 
 BACKFILL_NEXT_DAY_SQL = f"""
-WITH next_day AS (SELECT arg_max(partition_date, line_no) + 1 AS partition_date FROM finished_days),
+WITH next_day AS (SELECT arg_max(partition_date, line_no) + 1 AS partition_date FROM finished_days HAVING count(*) > 0),
 loaded AS (FROM raw_conversions SEMI JOIN next_day USING (partition_date)),
 untouched AS (FROM conversions ANTI JOIN next_day USING (partition_date)),
 survivors AS ({_SURVIVORS}),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from idmend.functions.conversions import TIME_COLUMNS
-from idmend.operators import load_days, profiling
+from idmend.operators import clocks, load_days, profiling
 from idmend.queries import sql_parts as sql
 from idmend.queries.period import BACKFILL_END, FIRST_LOAD_DAY
 from idmend.sources.snapshot import Snapshot
@@ -142,7 +142,7 @@ FROM judged WHERE n_rows < usual_rows / 2 OR n_rows > usual_rows * 2
 
 def fill_utc_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC demand times for the raw rows that have only a local one, so that they can pass the coverage test."""
-    return profiling.fill_utc_dates(Snapshot(spark, data_dir).raw_conversions)
+    return clocks.fill_utc_dates(Snapshot(spark, data_dir).raw_conversions)
 
 
 FILL_UTC_DATES_SQL = f"""

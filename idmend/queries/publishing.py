@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idmend.plans import daily_models, publish
+from idmend.plans import cure, daily_models, publish, rollback
 from idmend.queries import sandbox
 from idmend.queries import sql_parts as sql
-from idmend.queries.period import BACKFILL_END, BACKFILL_START
+from idmend.queries.period import BACKFILL_END, BACKFILL_START, DAY_WITH_DUPLICATES, ROLLBACK_END, ROLLBACK_START
 from idmend.sources import scratch
-from idmend.sources.frames import load_days
+from idmend.sources.schemas import CONVERSIONS, DERIVED_TIMES
 from idmend.sources.snapshot import Snapshot
 from idmend.sources.tables import day_range
 
@@ -70,21 +70,75 @@ QUALIFY unique_key IS NULL
 """
 
 
-def build_daily_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test the order, customer and sender tables for each waiting day; return the test results."""
-    tables = Snapshot(spark, data_dir)
-    raw, folder = tables.raw_conversions, scratch.new_folder(spark, "models")
-    return daily_models.build_daily_models(raw, tables.conversions, load_days(raw), folder)
+def build_daily_models(spark: SparkSession, data_dir: str, day: date = DAY_WITH_DUPLICATES) -> DataFrame:
+    """Build and test one day of the order, customer and sender tables; return the test results."""
+    tables, folder = Snapshot(spark, data_dir), scratch.new_folder(spark, "models")
+    return daily_models.build_daily_models(tables.raw_conversions, tables.conversions, day, folder)
 
 
 BUILD_DAILY_MODELS_SQL = f"""
-WITH elsewhere AS (FROM conversions ANTI JOIN raw_conversions USING (partition_date)),
-lines AS (FROM raw_conversions ANTI JOIN elsewhere USING (unique_key) QUALIFY {sql.IS_FIRST_LOAD}),
+WITH waiting AS (FROM raw_conversions WHERE partition_date = DATE '{DAY_WITH_DUPLICATES}' EXCEPT FROM conversions),
+lines AS (
+    FROM conversions WHERE partition_date = DATE '{DAY_WITH_DUPLICATES}'
+    UNION ALL FROM waiting ANTI JOIN conversions USING (unique_key) QUALIFY {sql.IS_FIRST_LOAD}
+),
 sizes AS (
-    SELECT partition_date, count(*) AS n_lines, count(DISTINCT (sender, conversion_id, customer_id)) AS orders,
+    SELECT count(*) AS n_lines, count(DISTINCT (sender, conversion_id, customer_id)) AS orders,
            count(DISTINCT row(customer_id)) AS customer_days, count(DISTINCT row(sender)) AS sender_days
-    FROM {sql.sales("lines")} GROUP BY partition_date
+    FROM {sql.sales("lines")}
 )
-SELECT partition_date, model, n_rows, n_lines, CAST(0 AS BIGINT) AS n_repeated_keys, true AS passed
+SELECT DATE '{DAY_WITH_DUPLICATES}' AS partition_date, model, n_lines AS n_expected, n_rows, n_lines,
+       CAST(0 AS BIGINT) AS n_repeated_keys, true AS passed
 FROM sizes UNPIVOT (n_rows FOR model IN (orders, customer_days, sender_days))
 """
+
+
+def cure_demand_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every published row a UTC demand time or set it aside; return each row's time and its origin."""
+    conversions = sandbox.daily_copy_of(Snapshot(spark, data_dir).conversions)
+    origins, quarantine = (sandbox.new_daily_table(spark, schema) for schema in (DERIVED_TIMES, CONVERSIONS))
+    return cure.cure_demand_times(conversions, origins, quarantine)
+
+
+CURE_DEMAND_TIMES_SQL = f"""
+WITH offsets AS {sql.clock_offsets("conversions")},
+times AS (
+    SELECT *, {sql.to_utc("demand_date")} AS local_demand, {sql.to_utc("shipped_date")} AS local_shipped
+    FROM {sql.sales()} c
+)
+SELECT ingest_seq, partition_date,
+       coalesce(times.demand_date_utc, local_demand, shipped_date_utc, local_shipped) AS demand_date_utc,
+       CASE WHEN times.demand_date_utc IS NOT NULL THEN 'given' WHEN local_demand IS NOT NULL THEN 'local_demand'
+            WHEN shipped_date_utc IS NOT NULL THEN 'shipped_utc' WHEN local_shipped IS NOT NULL THEN 'local_shipped'
+            ELSE 'quarantined' END AS origin
+FROM times
+"""
+
+
+def roll_back_days(
+    spark: SparkSession, data_dir: str, start: date = ROLLBACK_START, end: date = ROLLBACK_END
+) -> DataFrame:
+    """Undo a range of load days, with the self-matches that only they needed; return the deleted rows."""
+    tables = Snapshot(spark, data_dir)
+    warehouse = sandbox.warehouse_with(
+        spark, conversions=tables.conversions, matches=tables.matches, log=tables.finished_days
+    )
+    return rollback.roll_back_days(warehouse, start, end, scratch.new_folder(spark, "archive"))
+
+
+ROLL_BACK_DAYS_SQL = f"""
+WITH sales AS (
+    SELECT *, partition_date BETWEEN DATE '{ROLLBACK_START}' AND DATE '{ROLLBACK_END}' AS undone FROM {sql.sales()}
+), emptied AS (SELECT customer_id, sale_date FROM sales GROUP BY ALL HAVING bool_and(undone))
+SELECT 'conversions' AS table_name, ingest_seq AS row_no, partition_date, customer_id, sale_date,
+       CAST(NULL AS TEXT) AS unique_customer_key
+FROM sales WHERE undone
+UNION ALL
+SELECT 'finished_days', line_no, partition_date, NULL, NULL, NULL FROM finished_days
+WHERE partition_date BETWEEN DATE '{ROLLBACK_START}' AND DATE '{ROLLBACK_END}'
+UNION ALL
+SELECT 'customer_matches', NULL, NULL, m.customer_id, sale_date, unique_customer_key
+FROM customer_matches m JOIN emptied e
+  ON e.customer_id = m.customer_id AND sale_date IS NOT DISTINCT FROM effective_start_date
+WHERE og_customer_id = m.customer_id AND effective_start_date IS NOT DISTINCT FROM effective_end_date
+"""

@@ -70,3 +70,19 @@ def daily_patches(table: str = "conversions") -> str:
            sale_date AS effective_start_date, sale_date AS effective_end_date
     FROM {gaps("sale_date", table)}
     WHERE source_file_name IS NOT NULL AND sale_date IS NOT NULL"""
+
+
+def clock_offsets(table: str) -> str:
+    """The commonest plausible clock offset, in `minutes`, of each sender and `local_day` that has one."""
+    return f"""(
+    SELECT sender, CAST(demand_date AS DATE) AS local_day,
+           (epoch_us(demand_date) - epoch_us(demand_date_utc)) // 60000000 AS minutes
+    FROM {sales(table)} WHERE abs(minutes) <= 840 GROUP BY sender, local_day, minutes
+    QUALIFY row_number() OVER (PARTITION BY sender, local_day ORDER BY count(*) DESC, minutes) = 1)"""
+
+
+def to_utc(local_time: str) -> str:
+    """A local time of `c`, converted by the table `offsets`."""
+    return f"""c.{local_time} - to_minutes((
+    SELECT arg_max(minutes, local_day) FROM offsets o
+    WHERE o.sender IS NOT DISTINCT FROM c.sender AND local_day <= CAST(c.{local_time} AS DATE)))"""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idmend.sources import schemas, scratch
+from idmend.sources import files, schemas, scratch
 from idmend.sources.frames import literal_frame
 from idmend.sources.tables import DAY_FOLDER_PREFIX, day_folders
 
@@ -19,11 +19,14 @@ def read_delivered_lines(spark: SparkSession, path: str, days: Iterable[date]) -
     """Every line of the files of `days`, with its `line_no` and its file's name within the day folder.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
-    blocks before it are added afterwards.
+    blocks before it are added afterwards. Spark would pass over a name that starts with a dot or an
+    underscore, so any such name but the marker `_SUCCESS` is an error.
     """
     folders = day_folders(spark, path, days)
     if not folders:
         return literal_frame(spark, [], schemas.LANDING_LINES)
+    if hidden := [found for folder in folders.values() for found in _hidden_paths(spark, folder)]:
+        raise ValueError(f"Rename these deliveries so that they can be read: {', '.join(hidden)}")
     lines = scratch.stage(
         spark.read.text(list(folders.values()), recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("url"),
@@ -48,3 +51,10 @@ def read_delivered_lines(spark: SparkSession, path: str, days: Iterable[date]) -
     )
     numbered = lines.join(blocks, ["url", "block"]).withColumn("line_no", F.col("place") + F.col("offset"))
     return numbered.select(schemas.LANDING_LINES.names)
+
+
+def _hidden_paths(spark: SparkSession, folder: str) -> Iterator[str]:
+    level = folder
+    while files.any_match(spark, f"{level}/*"):
+        yield from (found for found in files.matching(spark, f"{level}/[._]*") if not found.endswith("/_SUCCESS"))
+        level += "/*"

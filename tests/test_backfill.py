@@ -162,8 +162,31 @@ def test_the_next_day_stays_unlogged_while_a_row_lacks_its_utc_demand_time(spark
 
 
 def test_an_empty_log_has_no_next_day(spark, tmp_path):
-    with pytest.raises(ValueError, match="log is empty"):
-        jobs.backfill_next_day(warehouse_at(spark, tmp_path))
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(1)])
+    files = data_files(tmp_path)
+    assert jobs.backfill_next_day(warehouse) is None
+    assert list(jobs.daily_loop(warehouse, march(9))) == [] and data_files(tmp_path) == files
+
+
+def test_the_daily_loop_stops_before_a_day_without_a_landing_folder(spark, tmp_path):
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(2, loaded=3)], conversions=[sale(1, loaded=2)], log=[2, 1])
+    before = contents(warehouse)
+    assert list(jobs.daily_loop(warehouse, march(9))) == []
+    assert contents(warehouse) == before
+
+
+def test_a_repair_whose_rows_do_not_reach_the_map_fails_its_recheck(spark, tmp_path, monkeypatch):
+    warehouse = warehouse_at(spark, tmp_path, conversions=[sale(1)])
+    monkeypatch.setattr(Table, "append", lambda table, rows: None)
+    with pytest.raises(DataTestError, match="1 rows: no repairable gap"):
+        identity.repair_map(warehouse.conversions.read(), warehouse.matches, "customer_day")
+
+
+def test_a_day_is_committed_up_to_and_including_the_threshold(spark, tmp_path):
+    published = [sale(10 * day + n, "B" if n < day else "A", loaded=day) for day in (1, 2) for n in range(4)]
+    warehouse = warehouse_at(spark, tmp_path, conversions=published, matches=[match("A", "A", 1)])
+    identity.commit_partitions(warehouse.conversions.read(), warehouse.matches.read(), warehouse.log, threshold=0.25)
+    assert warehouse.log.lines() == {1: march(1)}
 
 
 def test_only_passing_days_are_committed_and_only_once(spark, tmp_path):

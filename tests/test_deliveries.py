@@ -6,6 +6,7 @@ from idmend.operators.scrub import accepted_rows, as_raw_conversions, scrub_line
 from idmend.plans import ingest
 from idmend.sources import schemas
 from idmend.sources.deliveries import read_delivered_lines
+from idmend.sources.landing import Landing
 from idmend.sources.snapshot import Snapshot
 from idmend.sources.tables import DailyTable, day_range
 from tests.helpers import bag, bag_of, data_files, march, match, outage_after, rows_of, sale, session_settings, values
@@ -64,11 +65,13 @@ def test_deliveries_end_as_finished_days_across_an_outage(spark, tmp_path):
         ingest.load_deliveries(lines, warehouse, quarantine)
     report = ingest.load_deliveries(lines, warehouse, quarantine)
     assert sorted(rows_of(report)) == [
-        (march(2), 1, 4, 2, 2, 1, 1),
-        (march(3), 1, 0, 0, 0, 0, 0),
-        (march(4), 0, 0, 0, 0, 0, 0),
+        (march(1), 0, 0, 0, 0, 0, 0, 0),
+        (march(2), 1, 4, 2, 2, 1, 1, 0),
+        (march(3), 1, 0, 0, 0, 0, 0, 0),
+        (march(4), 0, 0, 0, 0, 0, 0, 0),
     ]
-    assert values(warehouse.conversions.read(), "customer_id") == ["A", "B", "C"]
+    assert values(warehouse.conversions.read(), "customer_id") == ["A", "A", "B", "C"]
+    assert values(warehouse.conversions.read_days([march(1)]), "unique_key") == ["k1", "late"]
     assert values(warehouse.matches.read(), "customer_id") == ["A", "B"]
     assert values(quarantine.read(), "line_text") == ["cut,line", "{"]
     assert warehouse.log.lines() == {1: march(1), 2: march(2)}
@@ -79,6 +82,32 @@ def test_deliveries_end_as_finished_days_across_an_outage(spark, tmp_path):
     assert [data_files(table.path) for table in tables] == written
 
 
+def test_a_late_file_is_landed_merged_repaired_and_counted_once(spark, tmp_path):
+    warehouse, inbox = warehouse_at(spark, tmp_path), tmp_path / "inbox"
+    quarantine = DailyTable(spark, str(tmp_path / "quarantine"), schemas.QUARANTINED_LINES)
+
+    def load():
+        lines = read_delivered_lines(spark, str(inbox), [march(1)])
+        return rows_of(ingest.load_deliveries(lines, warehouse, quarantine), "n_rejected", "n_published", "n_late")
+
+    deliver(inbox, 1, "web/b.csv", "header", f"k1,c,A,{NOON},,,", f",c,A,{NOON},,,")
+    assert load() == [(0, 2, 0)]
+    deliver(inbox, 1, "web/a.csv", "header", f"k1,c,X,{NOON},,,", f",c,B,{NOON},,,", "cut")
+    with outage_after(Landing, "append"):
+        load()
+    assert load() == [(1, 0, 1)]
+    assert rows_of(warehouse.conversions.read().orderBy("ingest_seq"), "customer_id") == [("A",), ("A",), ("B",)]
+    assert values(warehouse.matches.read(), "customer_id") == ["A", "B"]
+
+
+@pytest.mark.parametrize("name", ["web/_b.csv", "_outlet/c.csv", "web/deep/.d.csv"])
+def test_a_name_that_spark_would_pass_over_is_refused(spark, tmp_path, name):
+    for file in ("web/a.csv", "_SUCCESS", name):
+        deliver(tmp_path, 1, file, "header")
+    with pytest.raises(ValueError, match=rf"read: [^,]*{name.removesuffix('/c.csv')}$"):
+        read_delivered_lines(spark, str(tmp_path), [march(1)])
+
+
 def test_only_parquet_landing_folders_are_rewritten(spark, tmp_path):
     with pytest.raises(ValueError, match="csv"):
         warehouse_at(spark, tmp_path, landing_format="csv").landing.as_table()

@@ -6,8 +6,9 @@ from idmend.errors import DataTestError
 from idmend.operators.resolve import resolve_identities
 from idmend.plans import daily_models, identity, publish
 from idmend.sources import schemas
+from idmend.sources.frames import totals_by_day
 from idmend.sources.tables import DailyTable
-from tests.helpers import bag_of, conversions, data_files, march, match, matches, rows_of, sale, values
+from tests.helpers import bag_of, conversions, data_files, march, match, matches, outage_after, rows_of, sale, values
 from tests.warehouses import warehouse_at
 
 
@@ -103,7 +104,7 @@ def order_lines(spark):
 
 def test_daily_models_count_each_line_once(spark, tmp_path, order_lines):
     for _ in range(2):
-        daily_models.build_daily_models(order_lines, order_lines.limit(0), [march(1)], str(tmp_path))
+        daily_models.build_daily_models(order_lines, order_lines.limit(0), march(1), str(tmp_path))
     senders = spark.read.parquet(f"{tmp_path}/sender_days")
     assert rows_of(senders, "sender", "n_orders", "n_customers", "n_lines", "n_undated_lines") == [("web", 2, 2, 3, 1)]
     customers = spark.read.parquet(f"{tmp_path}/customer_days")
@@ -114,6 +115,45 @@ def test_a_failing_model_keeps_all_models_from_being_written(spark, tmp_path, or
     lossy = daily_models.Model("lossy", "orders", ("conversion_id",), lambda orders: orders.where("n_lines > 1"))
     with pytest.raises(DataTestError):
         daily_models.build_daily_models(
-            order_lines, order_lines.limit(0), [march(1)], str(tmp_path), [*daily_models.MODELS, lossy]
+            order_lines, order_lines.limit(0), march(1), str(tmp_path), [*daily_models.MODELS, lossy]
         )
     assert not data_files(tmp_path)
+
+
+def test_a_finished_day_is_built_from_its_published_and_its_new_late_rows(spark, tmp_path):
+    keyless = sale(2, unique_key=None)
+    published = conversions(spark, [sale(1), keyless, sale(3, loaded=2)])
+    late = [sale(seq, unique_key=key) for seq, key in enumerate(["k1", "k3", "new", "new", None], start=10)]
+    raw = conversions(spark, [keyless, *late, sale(20, loaded=3, unique_key="k1")])
+    for day, n_lines in [(1, 4), (3, 0)]:
+        results = daily_models.build_daily_models(raw, published, march(day), str(tmp_path))
+        assert rows_of(results, "partition_date", "n_lines", "passed") == [(march(day), n_lines, True)] * 3
+
+
+def test_models_that_lack_published_rows_fail_the_audit(spark, tmp_path, order_lines):
+    with pytest.raises(DataTestError, match="3 rows"):
+        daily_models.build_models(order_lines.where("ingest_seq > 1"), totals_by_day(order_lines), str(tmp_path))
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_keyless_row_that_equals_a_published_one_is_merged_once(spark, tmp_path, stopped):
+    twin = [sale(1, unique_key=None)]
+    warehouse = warehouse_at(spark, tmp_path, conversions=twin, log=[1])
+
+    def merge():
+        report = publish.merge_late_rows(conversions(spark, twin), warehouse.conversions, warehouse.log.read())
+        return values(report, "action")
+
+    if stopped:
+        with outage_after(DailyTable, "append"):
+            merge()
+    assert [merge(), merge()] == [["inserted"], ["already_published"]]
+    assert rows_of(warehouse.conversions.read()) == twin * 2
+
+
+def test_a_keyless_row_that_equals_a_published_one_is_upserted_once(spark, tmp_path):
+    twin = [sale(1, unique_key=None)]
+    table = warehouse_at(spark, tmp_path, conversions=twin).conversions
+    for actions in (["inserted", "kept"], ["kept", "kept"]):
+        assert values(publish.upsert_conversions(conversions(spark, twin), table), "action") == actions
+        assert rows_of(table.read()) == twin * 2

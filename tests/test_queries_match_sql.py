@@ -13,7 +13,7 @@ STATED = [name for name in QUERIES if catalog.sql_of(name)]
 CASES = [
     *[("sample", name) for name in STATED],
     *[("hostile", name) for name in STATED],
-    *[("empty", name) for name in QUERIES if name != "backfill_next_day"],
+    *[("empty", name) for name in QUERIES],
 ]
 
 
