@@ -3,6 +3,7 @@
 - A row without an id is left out, because no result could name it.
 - Rows that share an id are one row: that with the greatest content, where null is the least.
 - A null text is an empty text, and bytes that are no UTF-8 become U+FFFD.
+- A text of any length is processed whole, and an empty table gives an empty result.
 - An operator reads only the columns that it names, so other columns may have any name.
 """
 

@@ -56,7 +56,10 @@ def find_license_spans(
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """Each document's `doc_id`, `n_words` and `spans`: its rows of `find_license_spans` in text order, maybe none."""
+    """Each document's `doc_id`, `n_words` and `spans`: its rows of `find_license_spans` in text order.
+
+    A null or empty text has no words and no spans. Spans with equal bounds are in the order of their templates.
+    """
     span = F.struct("first_word", "last_word", "template", "label", "similarity")
     found = find_license_spans(documents, templates).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
     n_words = F.regexp_count("text", F.lit(ALPHANUMERIC)).cast("long").alias("n_words")

@@ -61,6 +61,7 @@ def nearest_neighbours(
 
     `score` is the Euclidean distance in double precision, and ties go to the smaller `vec_id`. Unless
     a `window` is given, it is the smallest that reaches `target_recall` on a sample of the queries.
+    With fewer than `k` other rows a query gets them all. Only `usable_vectors` ask or are found.
     """
     index = build_curve_index(embeddings, k)
     queries = index.queries(is_query)

@@ -43,12 +43,32 @@ def find_personal_data(documents: DataFrame, kinds: Sequence[Kind] | None = None
     """Each span of personal data: `doc_id`, `kind`, `start`, `end` and the classifier's `score`.
 
     Offsets count code points from 0, and `end` is exclusive. Spans of different kinds may overlap.
+    A null or empty text has none. A kind that the corpus never shows keeps its prior weights.
     """
     kinds = kinds or [*base_kinds(), *learned_kinds()]
     voted = scratch.stage(vote_on_spans(documents, kinds))
     return classify_spans(voted, train_span_classifier(voted, [kind.name for kind in kinds]))
 
 
+def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each document's `doc_id` and `text`, with `[kind]` in place of each of the `spans` of `find_personal_data`.
+
+    Spans that overlap leave their labels side by side, and none of their text.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("start", "end", "kind")))
+    marked = texts_of(documents).join(spans.groupBy("doc_id").agg(in_order.alias("spans")), "doc_id", "left")
+    # Text is kept from the nth end to the start after the nth, where that is further on.
+    starts = F.concat(F.array(F.lit(0)), F.array_sort("spans.end"))
+    stops = F.concat(F.col("spans.start"), F.array(F.size("letters")))
+    kept = F.zip_with(starts, stops, lambda start, stop: F.slice("letters", start + 1, F.greatest(stop, start) - start))
+    parts = F.zip_with(
+        kept, "spans.kind", lambda letters, kind: F.concat_ws("", letters, F.concat(F.lit("["), kind, F.lit("]")))
+    )
+    untouched = F.col("spans").isNull()
+    spelt = marked.withColumn("letters", F.when(~untouched, F.split("text", "")))
+    return spelt.select("doc_id", F.when(untouched, F.col("text")).otherwise(F.array_join(parts, "")).alias("text"))
+
+
 def vote_on_spans(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each proposed span with its `votes`, its `traits`, and for a kind with a rule, what the rule says as `ruled`."""
     votes = {kind.name: F.array(*[kind.votes.get(name, F.lit(0)) for name in LABELERS]) for kind in kinds}

@@ -143,3 +143,17 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     dataset = scratch.new_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), standard_encoder(), dataset)
     return read_token_files(spark, dataset).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+QUERIES = (
+    license_scan,
+    sequence_packing,
+    curve_neighbours,
+    toxicity_scores,
+    line_dedup,
+    personal_data,
+    warc_round_trip,
+    simhash_classes,
+    benchmark_contamination,
+    token_file_round_trip,
+)

@@ -66,7 +66,8 @@ def write_warc(
 
     Pages are sorted into ranges of about `range_bytes`, each written by one task. It starts a new file
     whenever a record would take the compressed size over `max_file_bytes`; a larger record has a file to
-    itself. Of pages with the same payload, the first is a response and the others revisit it.
+    itself. Of pages with the same payload, the smallest id is a response and the others revisit it. Null `html`
+    is an empty payload, and no pages give a manifest without files.
     """
     folder = create_folder(pages.sparkSession, path)
     payload = whole_text("html").cast("binary").alias("payload")

@@ -7,11 +7,11 @@ import re
 import numpy as np
 import pytest
 
-from idmend.llm.pii import vote_on_spans
+from idmend.llm.pii import find_personal_data, redact, vote_on_spans
 from idmend.llm.pii_labelers import base_kinds, learned_kinds
 from idmend.llm.queries import personal_data
 from idmend.llm.weak_labels import estimate_reliabilities, fit_classifier
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, folder_with, frame, settled
 
 
@@ -86,6 +86,16 @@ def test_sample_texts_without_digits_are_left_alone(found, sample_rows):
     assert not [doc_id for doc_id, text in sample_rows if found[doc_id]["spans"] and not digits(text)]
 
 
+def test_redaction_leaves_nothing_of_overlapping_or_adjoining_spans(spark):
+    documents = frame(spark, [(1, "😀 a@b.c, 1.2.3.4x@y.z é"), (2, "a@b.c_d@e.f"), (3, "clean"), (4, None)])
+    assert dict(rows_of(redact(documents, find_personal_data(documents)))) == {
+        1: "😀 [email], [ip][email] é",
+        2: "[email][email]",
+        3: "clean",
+        4: "",
+    }
+
+
 def test_no_python_runs_on_the_executors(spark):
     voted = vote_on_spans(frame(spark, [(1, "text")]), [*base_kinds(), *learned_kinds()])
     assert not re.search("Python|Pandas|Arrow", plan_of(voted))

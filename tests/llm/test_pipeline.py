@@ -3,24 +3,10 @@
 import pytest
 
 import corpus_pipeline
-from idmend.llm import queries
+from idmend.llm.queries import QUERIES
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, folder_with, frame, prose, settled
 
-QUERIES = [
-    queries.license_scan,
-    queries.sequence_packing,
-    queries.curve_neighbours,
-    queries.toxicity_scores,
-    queries.line_dedup,
-    queries.personal_data,
-    queries.warc_round_trip,
-    queries.simhash_classes,
-    queries.benchmark_contamination,
-    queries.token_file_round_trip,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_removes_its_case_and_clean_documents_are_packed_whole(spark, tmp_path, plain_ids):
     clean = [*[(n, prose(n, 60, 10)) for n in range(1, 90)], (100, prose("one line", 3000)), *ODD_ROWS]
@@ -53,7 +39,7 @@ def empty_tables(spark, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_tables, query):
     result = query(spark, empty_tables)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(plan_of(result).split())
