@@ -156,7 +156,7 @@ def backfill_next_day(warehouse: Warehouse, excluded_ids: Collection[str] = TEST
         return None
     day = last_day + timedelta(days=1)
     raw, table, matches = warehouse.landing.read_days([day]), warehouse.conversions, warehouse.matches
-    index = KeyIndex(table)
+    index = KeyIndex.of_conversions(table)
 
     with scratch.Workspace(warehouse.spark, "next-day") as workspace:
         repeated = workspace.stage(repeated_keys_of(raw, index.holders(raw).where(F.col("partition_date") != day)))
@@ -188,10 +188,15 @@ def daily_loop(
     """Run `backfill_next_day` through `end`, yielding each report. A day that doesn't pass is the last.
 
     It stops before a day without a landing folder, which one turn would empty and log as finished.
+    A day that is finished already is logged again but not reloaded, as its folder may hold only late rows.
     """
     while (last_day := warehouse.log.last_day()) and last_day < end:
-        if last_day + timedelta(days=1) not in warehouse.landing.days():
+        day = last_day + timedelta(days=1)
+        if day not in warehouse.landing.days():
             return
+        if not warehouse.log.unfinished([day]):
+            warehouse.log.append([day])
+            continue
         report = backfill_next_day(warehouse, excluded_ids)
         yield report
         if not report.committed:

@@ -56,7 +56,7 @@ def merge_late_rows(raw: DataFrame, conversions: DailyTable, log: DataFrame) ->
 
     Returns each late row's `action`, and `n_day_rows`, the size of its day afterwards.
     """
-    finished, index = load_days(log), KeyIndex(conversions)
+    finished, index = load_days(log), KeyIndex.of_conversions(conversions)
     with scratch.Workspace(conversions.spark, "late-rows") as workspace:
         late = workspace.stage(raw.where(F.col("partition_date").isin(finished)))
         taken = key_holders(index.holders(late), late).select("merge_key").union(_merged_before(late, conversions))

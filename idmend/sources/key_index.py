@@ -1,6 +1,6 @@
-"""An index of the published keys, so that a small load is checked without reading the whole history.
+"""An index of a table by one column, so that a small load finds its rows there without reading all of them.
 
-It lies beside its table as `PATH.keys`. Each segment holds the keys of some of the table's files,
+It lies beside its table as `PATH.by-COLUMN`. Each segment holds the entries of some of the table's files,
 sorted by a hash bucket, and a lookup reads only the pages of its own buckets. Data files never change,
 so the index compares the files that it lists with the table's: new ones get a segment, and the
 entries of those that are gone no longer count. It is therefore right after any writer and any stop.
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from idmend.sources import files, schemas
 from idmend.sources.frames import literal_frame
-from idmend.sources.tables import DailyTable
+from idmend.sources.tables import Table
 
 N_BUCKETS = 4096
 # Buckets this close are read as one range, which bounds the length of the filter.
@@ -26,32 +27,37 @@ MIN_GAP_BUCKETS = 8
 # Beyond this many segments, the smaller half are merged into one.
 MAX_SEGMENTS = 16
 
-ENTRIES = schemas.schema_of(
-    bucket=schemas.LONG,
-    unique_key=schemas.TEXT,
-    partition_date=schemas.DATE,
-    ingest_seq=schemas.LONG,
-    file=schemas.TEXT,
-)
+_PLACE = schemas.schema_of(bucket=schemas.LONG, file=schemas.TEXT)
 _CATALOG_NAME = re.compile(r"catalog-\d+\.json")
 
 
 @dataclass(frozen=True)
 class KeyIndex:
-    table: DailyTable
+    """Keeps `columns` of each row whose `key` is not null."""
+
+    table: Table
+    key: str
+    columns: tuple[str, ...]
+
+    @classmethod
+    def of_conversions(cls, conversions: Table) -> KeyIndex:
+        return cls(conversions, "unique_key", ("unique_key", "partition_date", "ingest_seq"))
+
+    @classmethod
+    def of_map(cls, matches: Table) -> KeyIndex:
+        """Enough of the map to tell which days are covered."""
+        return cls(matches, "customer_id", ("customer_id", "effective_start_date", "effective_end_date"))
 
     @property
     def path(self) -> str:
-        return f"{self.table.path.rstrip('/')}.keys"
+        return f"{self.table.path.rstrip('/')}.by-{self.key}"
 
     def holders(self, rows: DataFrame) -> DataFrame:
-        """The key, load day and arrival number of all published rows with a key of `rows`, and of some others."""
-        segments = self.refresh()
-        entries = self._read(segments)
-        if segments:
-            buckets = sorted(bucket for (bucket,) in rows.select(_bucket()).distinct().collect())
-            entries = entries.where(_in_ranges(_ranges(buckets)))
-        return entries.select("unique_key", "partition_date", "ingest_seq")
+        """The entries of all of the table's rows that share a key with `rows`, and of some others."""
+        if not (segments := self.refresh()):
+            return self.table.empty().select(*self.columns)
+        buckets = sorted(bucket for (bucket,) in rows.select(_bucket(self.key)).distinct().collect())
+        return self._read(segments).where(_in_ranges(_ranges(buckets))).select(*self.columns)
 
     def refresh(self) -> dict[str, set[str]]:
         """Index the table's new files, and return the files for which each segment counts."""
@@ -73,28 +79,27 @@ class KeyIndex:
         return json.loads(files.read_text(self.table.spark, f"{self.path}/{name}"))
 
     def _entries_of(self, data_files: set[str]) -> DataFrame:
-        rows = self.table.read_files(data_files).withColumns({"bucket": _bucket(), "file": _file_id()})
-        return rows.select(ENTRIES.names).dropna(subset="unique_key")
+        rows = self.table.read_files(data_files).where(F.col(self.key).isNotNull())
+        return rows.select(*self.columns, _bucket(self.key).alias("bucket"), _file_id().alias("file"))
 
     def _write(self, entries: DataFrame, data_files: set[str]) -> dict[str, set[str]]:
         name = f"segment-{uuid.uuid4().hex}"
-        # The arrival number spreads the copies of a placeholder key over the tasks.
-        entries.orderBy("bucket", "ingest_seq").write.parquet(f"{self.path}/{name}")
+        # The hash of the whole entry spreads the rows of a hot key over the tasks.
+        entries.orderBy("bucket", F.xxhash64(*entries.columns)).write.parquet(f"{self.path}/{name}")
         files.create_text(self.table.spark, f"{self.path}/{name}.json", json.dumps(sorted(data_files)))
         return {name: data_files}
 
     def _read(self, segments: dict[str, set[str]]) -> DataFrame:
         spark = self.table.spark
-        if not segments:
-            return literal_frame(spark, [], ENTRIES)
-        entries = spark.read.schema(ENTRIES).parquet(*[f"{self.path}/{name}" for name in segments])
+        fields = [self.table.schema[name] for name in self.columns] + _PLACE.fields
+        entries = spark.read.schema(StructType(fields)).parquet(*[f"{self.path}/{name}" for name in segments])
         gone = [url for name, live in segments.items() for url in self._load(f"{name}.json") if url not in live]
         gone_files = literal_frame(spark, zip(gone), schemas.schema_of(url=schemas.TEXT))
         return entries.join(gone_files.select(_file_id("url").alias("file")), "file", "left_anti")
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("unique_key"), F.lit(N_BUCKETS))
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(N_BUCKETS))
 
 
 def _file_id(url: str = "_metadata.file_path") -> Column:

@@ -21,6 +21,7 @@ from idmend.operators.key_filter import narrow
 from idmend.operators.repair import repair_matches
 from idmend.operators.resolve import uncovered, with_coverage, with_identity
 from idmend.sources import schemas, scratch
+from idmend.sources.key_index import KeyIndex
 from idmend.sources.schemas import DATE, LONG, TEXT, TIME, schema_of
 from idmend.sources.tables import Table
 from idmend.streaming.runner import catch_up
@@ -38,7 +39,7 @@ GAP_STATUS = schema_of(
 
 def patch_map(batch: DataFrame, matches: Table, excluded_ids: Collection[str] = TEST_CONVERSION_IDS) -> None:
     """Append a self-match per uncovered customer and day. A repeated batch finds them covered."""
-    matches.append(repair_matches(batch, matches.read(), "customer_day", excluded_ids))
+    matches.append(repair_matches(batch, KeyIndex.of_map(matches).holders(batch), "customer_day", excluded_ids))
 
 
 def repair_arrivals(

@@ -73,19 +73,20 @@ def incremental_backfill(
     their days, so a late file leaves its day's earlier rows alone. The table's key index is the memory of
     which keys are taken: unlike stream state, it also knows the rows that batch jobs have published.
     """
-    table, index = warehouse.conversions, KeyIndex(warehouse.conversions)
+    spark, table = warehouse.spark, warehouse.conversions
+    index, map_index = KeyIndex.of_conversions(table), KeyIndex.of_map(warehouse.matches)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        days = load_days(batch)
-        holders = key_holders(index.holders(batch), batch).unionByName(keyless_holders(table.read_days(days)))
+        days, known, _ = side_by_side(spark, lambda: load_days(batch), lambda: index.holders(batch), map_index.refresh)
+        holders = key_holders(known, batch).unionByName(keyless_holders(table.read_days(days)))
         arrivals = first_of_each(batch.select("*", merge_key()), ["merge_key"], F.col("ingest_seq"))
         first_holders = holders.groupBy("merge_key").agg(F.min("ingest_seq").alias("holder"))
         judged, is_new = arrivals.join(first_holders, "merge_key", "left"), F.col("holder").isNull()
-        with scratch.Workspace(warehouse.spark, "arrivals") as workspace:
+        with scratch.Workspace(spark, "arrivals") as workspace:
             # A row that holds its own key was published by a failed attempt and still needs its repair.
             winners = workspace.stage(judged.where(is_new | (F.col("holder") == F.col("ingest_seq"))))
             table.append(winners.where(is_new))
-            side_by_side(warehouse.spark, index.refresh, lambda: patch_map(winners, warehouse.matches, excluded_ids))
+            side_by_side(spark, index.refresh, lambda: patch_map(winners, warehouse.matches, excluded_ids))
         warehouse.log.commit(days)
 
     catch_up(warehouse.landing.read_stream(), publish, checkpoint)

@@ -175,6 +175,12 @@ def test_the_daily_loop_stops_before_a_day_without_a_landing_folder(spark, tmp_p
     assert contents(warehouse) == before
 
 
+def test_the_daily_loop_does_not_replace_a_finished_day_with_its_late_rows(spark, tmp_path):
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(2, loaded=2)], conversions=[sale(1, loaded=2)], log=[2, 1])
+    assert list(jobs.daily_loop(warehouse, march(9))) == []
+    assert (values(warehouse.conversions.read(), "ingest_seq"), warehouse.log.last_day()) == ([1], march(2))
+
+
 def test_a_repair_whose_rows_do_not_reach_the_map_fails_its_recheck(spark, tmp_path, monkeypatch):
     warehouse = warehouse_at(spark, tmp_path, conversions=[sale(1)])
     monkeypatch.setattr(Table, "append", lambda table, rows: None)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from idmend import cli
 from idmend.sources.tables import scan_matches
 from tests.helpers import conversions, march, match, rows_of, sale, updates, values
-from tests.warehouses import deliver, warehouse_at
+from tests.warehouses import contents, deliver, warehouse_at
 
 
 @pytest.fixture
@@ -47,6 +47,17 @@ def test_the_daily_loop_ends_at_its_last_day_or_at_the_first_that_fails(spark, t
     assert warehouse.log.last_day() == march(2)
 
 
+def test_a_day_is_finished_cured_and_rolled_back(spark, tmp_path, run):
+    warehouse = warehouse_at(spark, tmp_path, landing=[sale(1), sale(2, sold=None)])
+    assert run("finish", "--models", tmp_path / "models", "--output", tmp_path / "resolved") == 1
+    assert [run("test-coverage", "--threshold", 0.4), run("test-coverage", "--threshold", 0.5)] == [1, 0]
+    assert run("cure-times", "--origins", tmp_path / "origins", "--quarantine", tmp_path / "undated") == 0
+    assert (run("commit"), warehouse.log.last_day()) == (0, march(1))
+    assert run("roll-back", "--start", march(1), "--end", march(1), "--archive", tmp_path / "archive") == 0
+    assert not any(contents(warehouse))
+    assert run("next-day") == 0
+
+
 def test_delivered_files_are_loaded_and_reported_on(spark, tmp_path, run, capsys):
     # The lines, one of them cut, are made up for the test.
     deliver(tmp_path / "inbox", 1, "web/a.csv", "header", "k1,c,A,2024-03-01 12:00:00,,,")
@@ -123,6 +134,8 @@ def test_maps_are_built_from_records(spark, tmp_path, hostile_dir, run):
     pairs = ("--pairs", f"{hostile_dir}/reviewed_pairs.parquet")
     assert run("learn-map", *records, *pairs, "--day", march(30), "--output", tmp_path / "learned") == 0
     assert not scan_matches(spark, f"{tmp_path}/learned").isEmpty()
+    assert run("customer-master", *records, "--day", march(30), "--output", tmp_path / "master") == 0
+    assert not spark.read.parquet(f"{tmp_path}/master").isEmpty()
 
 
 def test_a_mistyped_folder_does_not_pass_for_a_clean_table(run):

@@ -1,7 +1,5 @@
 """The key index follows its table whoever writes it, and spares small loads the history."""
 
-from pathlib import Path
-
 from pyspark.sql import functions as F
 
 from idmend.plans.publish import merge_late_rows
@@ -21,7 +19,7 @@ def rows_scanned(frame):
 def test_the_index_follows_appends_replacements_merges_and_stops(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(key_index, "MAX_SEGMENTS", 2)
     table = warehouse_at(spark, tmp_path / "100% odd + name", conversions=[sale(1), sale(2, loaded=2)]).conversions
-    index, all_keys = KeyIndex(table), conversions(spark, [sale(n) for n in range(10)])
+    index, all_keys = KeyIndex.of_conversions(table), conversions(spark, [sale(n) for n in range(10)])
     writes = [
         lambda: table.append(conversions(spark, [sale(3, loaded=2), sale(4, unique_key=None)])),
         lambda: table.replace_days(conversions(spark, [sale(5, loaded=2, unique_key="k1")]), [march(2)]),
@@ -41,15 +39,16 @@ def test_a_few_keys_read_a_small_part_of_the_index(spark, tmp_path):
     one_row, table = conversions(spark, [sale(0)]), warehouse_at(spark, tmp_path).conversions
     numbered = one_row.withColumn("ingest_seq", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(500_000))))
     table.append(numbered.withColumn("unique_key", F.concat(F.lit("k"), "ingest_seq")))
-    holders = KeyIndex(table).holders(conversions(spark, [sale(7), sale(-1)]))
+    holders = KeyIndex.of_conversions(table).holders(conversions(spark, [sale(7), sale(-1)]))
     assert "k7" in values(holders, "unique_key")
     assert holders.count() < 1_000 and rows_scanned(holders) < 50_000
 
 
-def test_small_loads_do_not_open_the_files_of_old_days(spark, tmp_path):
+def test_small_loads_open_neither_the_files_of_old_days_nor_those_of_the_map(spark, tmp_path):
     warehouse = warehouse_at(spark, tmp_path, landing=[sale(1), sale(2)], matches=[match("A", "A", 1)])
     incremental_backfill(warehouse, f"{tmp_path}/checkpoint")
-    for old_file in Path(warehouse.conversions.path).rglob("*.parquet"):
+    KeyIndex.of_map(warehouse.matches).refresh()
+    for old_file in [*tmp_path.glob("conversions/*/*.parquet"), *tmp_path.glob("customer_matches/*.parquet")]:
         old_file.write_text("unreadable, made up for the test")
 
     warehouse.landing.append(conversions(spark, [sale(3, loaded=2, unique_key="k1"), sale(4, loaded=2)]))
