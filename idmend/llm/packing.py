@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from idmend.llm.arrays import bounded_slices
 from idmend.llm.corpus import one_per_id, whole_text
-from idmend.llm.shipping import broadcast
+from idmend.llm.shipping import broadcast, small_batches
 from idmend.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder
 from idmend.sources import scratch
 
@@ -60,7 +60,8 @@ def pack_examples(
     """
     prompt = whole_text(prompt_column) if prompt_column else F.lit("")
     texts = examples.select(F.col("doc_id").cast("long"), prompt.alias("prompt"), whole_text().alias("text"))
-    pieces = scratch.stage(_cut(one_per_id(texts), encoder, limits), bulky=True)
+    with small_batches(examples.sparkSession):
+        pieces = scratch.stage(_cut(one_per_id(texts), encoder, limits), bulky=True)
     return pieces.join(place_pieces(pieces, limits, pool_pieces), ["doc_id", "start"])
 
 

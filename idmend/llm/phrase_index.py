@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from idmend.llm.arrays import bounded_slices, by_text_bytes, offsets_of, runs_from
 from idmend.llm.corpus import texts_of, whole_text
-from idmend.llm.shipping import broadcast
+from idmend.llm.shipping import broadcast, small_batches
 from idmend.llm.words import split_words
 from idmend.sources import scratch
 
@@ -44,7 +44,9 @@ def build_index(documents: DataFrame, path: str, segment_bytes: int = SEGMENT_BY
         return map(_invert, by_text_bytes(batches, segment_bytes))
 
     postings = texts_of(documents).mapInArrow(invert, INDEX_SCHEMA)
-    postings.write.options(**scratch.BULKY_OPTIONS).parquet(path)
+    # A batch ends only after the row that fills it, so some room is left for that row.
+    with small_batches(documents.sparkSession, segment_bytes * 9 // 10):
+        postings.write.options(**scratch.BULKY_OPTIONS).parquet(path)
     return documents.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 

@@ -1,14 +1,20 @@
-"""Broadcasting objects of this package to executors that don't have it installed."""
+"""Getting objects and rows to the Python workers."""
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithCode:
+    """Pickles a value with its classes, for executors that don't have this package installed."""
+
     def __init__(self, value: object):
         self._pickled = cloudpickle.dumps(value)
 
@@ -19,3 +25,19 @@ class _WithCode:
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """A broadcast for tasks to read. A Python worker loads it once and keeps it, and what it caches, between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, n_bytes: int = 3_000_000) -> Iterator[None]:
+    """Unless the session has a limit of its own, send rows to Python in batches of about `n_bytes`.
+
+    Spark's default of 64 MB is held several times over for each task, outside the executor's heap.
+    """
+    lent = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    if lent:
+        spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        if lent:
+            spark.conf.unset(BATCH_BYTES_SETTING)
