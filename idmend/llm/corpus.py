@@ -9,11 +9,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idmend.sources import scratch
 
+# Tables whose ids were found not to repeat. A filter and its operator then check them only once.
+_unique_keys: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,7 +27,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """All columns of one row for each id. Only the ids are shuffled, unless one of them does repeat."""
     named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).count().where(F.col("count") > 1).count():
+    if _unique_keys.get(rows) == key or not named.groupBy(key).count().where(F.col("count") > 1).count():
+        _unique_keys[rows] = key
         return named
     whole = named.select(key, F.struct("*").alias("row"))
     order = F.struct(F.col("row")[content], F.col("row").cast("string"))
@@ -35,7 +41,7 @@ def whole_text(column: str = "text") -> Column:
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """`doc_id` and `text` of each document, neither of them null."""
-    return one_per_id(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    return one_per_id(documents).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
