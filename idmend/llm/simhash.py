@@ -8,14 +8,16 @@ Odd rows follow the rules of `corpus`.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idmend.llm.arrays import bounded_slices, offsets_of
 from idmend.llm.corpus import texts_of, without
+from idmend.llm.shipping import small_batches
 from idmend.llm.words import UNSPACED, sliding, words_of
 from idmend.operators.components import connected_components
 from idmend.operators.joins import HotKeys, lookup
@@ -26,6 +28,7 @@ MAX_DISTANCE = 4
 BITS = 64
 # There are 2 ** (radius + 1) - 1 masks, and each must leave some of the bits visible.
 LARGEST_RADIUS = 7
+HASHES_AT_ONCE = 50_000
 CROWDED_BUCKET = 20_000
 # Buckets up to this size are compared all at once, and larger ones one by one.
 SMALL_BUCKET = 4
@@ -42,19 +45,12 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     too_few = F.size("words").between(1, shingle_words - 1)
     hashes = F.when(too_few, F.array(hashed(F.col("words")))).otherwise(sliding("words", shingle_words, hashed))
-    # One sum counts two bits, in its two halves.
-    half = BITS // 2
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << half | 1)) for bit in range(half)]
-    counted = (
+    return (
         texts_of(documents)
         .select("doc_id", words_of("text", UNSPACED).alias("words"))
-        .select("doc_id", F.explode_outer(hashes).alias("hash"))
-        .groupBy("doc_id")
-        .agg(F.count("hash").alias("n_shingles"), *[total.alias(f"sum_{bit}") for bit, total in enumerate(sums)])
+        .select("doc_id", hashes.alias("hashes"))
+        .mapInArrow(_majority_bits, "doc_id long, fingerprint long")
     )
-    counts = [F.shiftright(f"sum_{bit % half}", bit - bit % half).bitwiseAND(2**half - 1) for bit in range(BITS)]
-    bits = [F.shiftleft((2 * count > F.col("n_shingles")).cast("long"), bit) for bit, count in enumerate(counts)]
-    return counted.select("doc_id", F.coalesce(reduce(Column.bitwiseOR, bits), F.lit(0)).alias("fingerprint"))
 
 
 def covering_masks(radius: int, within: int = 2**BITS - 1) -> list[int]:
@@ -103,15 +99,13 @@ def near_duplicate_classes(
 
     Equal fingerprints collapse before the search. Texts without words are all in the class of fingerprint 0.
     """
-    prints = scratch.stage(simhash_fingerprints(documents, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "component")
-    classes = scratch.stage(
-        distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    firsts = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(classes, firsts, "component").select("fingerprint", "component_id")
-    return lookup(prints, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    with small_batches(documents.sparkSession):
+        prints = scratch.stage(simhash_fingerprints(documents, shingle_words))
+    linked = connected_components(fingerprint_links(prints.select("fingerprint").distinct(), max_distance))
+    placed = lookup(prints, linked.toDF("fingerprint", "component"), "fingerprint")
+    members = scratch.stage(placed.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return lookup(members, firsts, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -122,6 +116,22 @@ def drop_near_duplicates(
     return without(documents, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
+def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        hashes, starts = batch["hashes"].flatten().to_numpy().view(np.uint64), offsets_of(sizes)
+        prints = np.zeros(len(batch), np.uint64)
+        for rows in bounded_slices(sizes, HASHES_AT_ONCE):
+            filled = rows.start + np.flatnonzero(sizes[rows])
+            some, bounds = hashes[starts[rows.start] : starts[rows.stop]], starts[filled] - starts[rows.start]
+            for bit in range(BITS // 2):
+                # One sum counts two bits, in its two halves.
+                sums = np.add.reduceat(some >> bit & (1 << 32 | 1), bounds)
+                for place, counts in ((bit, sums & 0xFFFFFFFF), (bit + 32, sums >> 32)):
+                    prints[filled[2 * counts > sizes[filled]]] |= 1 << place
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+
+
 def _longs(unsigned: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in np.array(unsigned, np.uint64).view(np.int64))})")
 
