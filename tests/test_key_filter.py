@@ -59,7 +59,7 @@ def test_tables_of_like_size_are_left_alone(spark, salted):
         lambda day, tables: dedup.new_rows(day, tables.conversions),
         lambda day, tables: dedup.repeated_keys_of(day, tables.conversions),
         lambda day, tables: dedup.survivors_of_days(tables.raw_conversions, [march(22)]),
-        lambda day, tables: merge.late_row_actions(day, tables.conversions),
+        lambda day, tables: merge.late_row_actions(day, merge.key_holders(tables.conversions, day)),
         lambda day, tables: resolve.uncovered(day, tables.matches, fallback_date()),
         lambda day, tables: resolve.resolve_identities(day, tables.matches),
     ],
