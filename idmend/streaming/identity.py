@@ -1,13 +1,15 @@
 """Identity work on streams of conversions and decisions.
 
 Sales come months late and a few are dated centuries ahead, so any watermark would drop rows.
-There is none. Lookups run inside each batch, where the map can be thinned out to the batch's
-customers and the hot ones among them can be salted.
+There is none. The map is reduced to spans once per run. Lookups run inside each batch, where those
+can be thinned out to the batch's customers and the hot ones among them can be salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,10 @@ from idmend.functions.conversions import TEST_CONVERSION_IDS, fallback_date, sal
 from idmend.functions.times import hour_start
 from idmend.operators.conversions import eligible
 from idmend.operators.decisions import is_usable_update, with_deciding_update
-from idmend.operators.joins import lookup
+from idmend.operators.joins import lookup, span_join
 from idmend.operators.key_filter import narrow
 from idmend.operators.repair import repair_matches
-from idmend.operators.resolve import uncovered, with_coverage, with_identity
+from idmend.operators.timeline import covered_spans, winning_pieces
 from idmend.sources import schemas, scratch
 from idmend.sources.key_index import KeyIndex
 from idmend.sources.schemas import DATE, LONG, TEXT, TIME, schema_of
@@ -54,9 +56,10 @@ def resolve_arrivals(raw: DataFrame, matches: DataFrame, path: str, checkpoint:
     resolved = AppendSink(raw.sparkSession, path, RESOLVED_ARRIVALS)
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        resolved.append(with_identity(batch, matches, F.col("effective_date")), batch_id)
+        resolved.append(span_join(batch, spans_for(batch), F.col("effective_date")), batch_id)
 
-    catch_up(raw.select("ingest_seq", "customer_id", fallback_date().alias("effective_date")), resolve, checkpoint)
+    with _stored_once(winning_pieces(matches)) as spans_for:
+        catch_up(raw.select("ingest_seq", "customer_id", fallback_date().alias("effective_date")), resolve, checkpoint)
     return resolved.read()
 
 
@@ -74,9 +77,9 @@ def watch_hourly_coverage(
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
         arrived = (
-            with_coverage(batch, matches, F.col("sold_at").cast("date"))
+            span_join(batch, spans_for(batch).withColumn("covered", F.lit(True)), F.col("sold_at").cast("date"))
             .groupBy(hour_start(F.col("sold_at")).alias("hour_start"))
-            .agg(F.count("*").alias("n_rows"), F.count_if(~F.col("covered")).alias("n_uncovered"))
+            .agg(F.count("*").alias("n_rows"), F.count_if(F.isnull("covered")).alias("n_uncovered"))
         )
         totals = (
             arrived.withColumn("changed", F.lit(True))
@@ -86,7 +89,8 @@ def watch_hourly_coverage(
         )
         hours.upsert(totals.where("changed"), batch_id)
 
-    catch_up(sales, add_up, checkpoint)
+    with _stored_once(covered_spans(matches)) as spans_for:
+        catch_up(sales, add_up, checkpoint)
     return hours.read()
 
 
@@ -142,11 +146,21 @@ def close_gaps(
         reach = new_decisions.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
         stored = narrow(gaps.versions(before=batch_id).select(sales.columns), new_decisions, "customer_id")
         reached = lookup(stored, reach, "customer_id", "left_semi", where=day >= F.col("since")).distinct()
-        new_gaps = uncovered(batch.where(day.isNotNull()).select(sales.columns), matches, day)
+        new_sales = batch.where(day.isNotNull()).select(sales.columns)
+        new_gaps = span_join(new_sales, spans_for(new_sales), day, "left_anti")
         with scratch.Workspace(spark, "due-gaps") as workspace:
             due = workspace.stage(new_gaps.unionByName(reached))
             decided = with_deciding_update(due, narrow(decisions.read(), due, "customer_id"), day)
             gaps.upsert(decided.withColumn("status", status), batch_id)
 
-    catch_up(sales.unionByName(updates.where(is_usable_update()), allowMissingColumns=True), judge, checkpoint)
+    with _stored_once(covered_spans(matches)) as spans_for:
+        catch_up(sales.unionByName(updates.where(is_usable_update()), allowMissingColumns=True), judge, checkpoint)
     return gaps.read()
+
+
+@contextmanager
+def _stored_once(spans: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give each batch its customers' share of `spans`. The first stores them, so an idle run costs nothing."""
+    with scratch.Workspace(spans.sparkSession, "spans") as workspace:
+        stored = cache(lambda: workspace.stage(spans))
+        yield lambda batch: narrow(stored(), batch, "customer_id")

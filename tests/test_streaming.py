@@ -2,10 +2,11 @@
 
 import os
 import time
+from unittest.mock import patch
 
 import pytest
 
-from idmend.sources import schemas
+from idmend.sources import schemas, scratch
 from idmend.sources.day_log import DayLog
 from idmend.sources.frames import literal_frame
 from idmend.sources.tables import DailyTable, Table
@@ -109,6 +110,17 @@ def test_arrivals_are_resolved_once(spark, sales, paths):
     assert sorted(rows_of(resolved, "ingest_seq", "og_customer_id")) == [(1, "X"), (2, "Y"), (3, None)]
 
 
+def test_the_map_is_reduced_once_for_all_batches_and_not_for_an_idle_run(spark, sales, paths):
+    known = matches(spark, [match("A", "X", 1), match("A", "Y", 2)])
+    for day in (1, 2, 3):
+        sales.append(conversions(spark, [sale(day, sold=day)]))
+    with patch.object(scratch, "stage", wraps=scratch.stage) as stage:
+        for _ in range(2):
+            resolved = identity.resolve_arrivals(sales.read_stream(max_files_per_batch=1), known, *paths)
+    assert stage.call_count == 1 and len(os.listdir(paths[0])) >= 3
+    assert sorted(rows_of(resolved, "ingest_seq", "og_customer_id")) == [(1, "X"), (2, "Y"), (3, "Y")]
+
+
 def test_a_customer_day_is_patched_once(spark, tmp_path, sales, paths):
     table = warehouse_at(spark, tmp_path, matches=[match("K", "K", 1)]).matches
     sales.append(conversions(spark, [sale(1), sale(2, "K")]))
