@@ -76,13 +76,10 @@ class BackfillRun:
         published = self.warehouse.conversions.read_days(self.days)
         with scratch.Workspace(self.warehouse.spark, "gaps") as workspace:
             gaps = workspace.stage(gap_summary(published, matches.read(), self.excluded_ids))
-            n_added, n_unrepairable = Counter(), Counter()
-            for day, repairable, n_gaps in gaps.groupBy("partition_date", "repairable").sum("n_gaps").collect():
-                (n_added if repairable else n_unrepairable)[day] = n_gaps
+            n_published, n_unrepairable, n_added = _day_counts(published, gaps)
             if n_added:
                 matches.append(customer_day_matches(gaps.where("repairable")))
                 gaps_are_closed(gaps.where("repairable"), matches.read()).require()
-        n_published = totals_by_day(published)
         report = [
             (day, loaded, loaded - n_published[day], n_published[day], n_unrepairable[day], n_added[day])
             for day, loaded in sorted(self.n_loaded.items())
@@ -102,6 +99,17 @@ class BackfillRun:
         return report
 
 
+def _day_counts(published: DataFrame, gaps: DataFrame) -> tuple[Counter[date], ...]:
+    """Per load day, the published rows, the gaps beyond repair and the others, from one aggregation."""
+    gap_kind = F.when(F.col("repairable"), "repairable").otherwise("unrepairable")
+    counted = gaps.select("partition_date", gap_kind.alias("kind"), F.col("n_gaps").alias("n"))
+    counted = counted.union(published.select("partition_date", F.lit("published"), F.lit(1)))
+    totals = {kind: Counter() for kind in ("published", "unrepairable", "repairable")}
+    for day, kind, total in counted.groupBy("partition_date", "kind").sum("n").collect():
+        totals[kind][day] = total
+    return tuple(totals.values())
+
+
 def backfill(
     warehouse: Warehouse,
     start: date = date.min,
