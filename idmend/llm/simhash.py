@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from idmend.llm.arrays import bounded_slices, offsets_of
+from idmend.llm.arrays import by_text_bytes, offsets_of
 from idmend.llm.corpus import texts_of, without
 from idmend.llm.shipping import small_batches
-from idmend.llm.words import UNSPACED, sliding, words_of
 from idmend.operators.components import connected_components
 from idmend.operators.joins import HotKeys, lookup
 from idmend.sources import scratch
@@ -26,9 +27,12 @@ from idmend.sources import scratch
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BITS = 64
+# The seed of Spark's `xxhash64`, so that SQL can compute the same hashes.
+HASH_SEED = 42
 # There are 2 ** (radius + 1) - 1 masks, and each must leave some of the bits visible.
 LARGEST_RADIUS = 7
-HASHES_AT_ONCE = 50_000
+# The text whose hashes are counted at once, which keeps them in the processor's cache.
+HASHED_BYTES = 300_000
 CROWDED_BUCKET = 20_000
 # Buckets up to this size are compared all at once, and larger ones one by one.
 SMALL_BUCKET = 4
@@ -39,18 +43,7 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     Repeated shingles count each time. Fewer words than a shingle has are one shingle, and none give 0.
     """
-
-    def hashed(words: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", words))
-
-    too_few = F.size("words").between(1, shingle_words - 1)
-    hashes = F.when(too_few, F.array(hashed(F.col("words")))).otherwise(sliding("words", shingle_words, hashed))
-    return (
-        texts_of(documents)
-        .select("doc_id", words_of("text", UNSPACED).alias("words"))
-        .select("doc_id", hashes.alias("hashes"))
-        .mapInArrow(_majority_bits, "doc_id long, fingerprint long")
-    )
+    return texts_of(documents).mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
 
 
 def covering_masks(radius: int, within: int = 2**BITS - 1) -> list[int]:
@@ -116,22 +109,32 @@ def drop_near_duplicates(
     return without(documents, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch["hashes"].value_lengths().to_numpy()
-        hashes, starts = batch["hashes"].flatten().to_numpy().view(np.uint64), offsets_of(sizes)
-        prints = np.zeros(len(batch), np.uint64)
-        for rows in bounded_slices(sizes, HASHES_AT_ONCE):
-            filled = rows.start + np.flatnonzero(sizes[rows])
-            some, bounds = hashes[starts[rows.start] : starts[rows.stop]], starts[filled] - starts[rows.start]
-            for bit in range(BITS // 2):
-                # One sum counts two bits, in its two halves.
-                sums = np.add.reduceat(some >> bit & (1 << 32 | 1), bounds)
-                for place, counts in ((bit, sums & 0xFFFFFFFF), (bit + 32, sums >> 32)):
-                    prints[filled[2 * counts > sizes[filled]]] |= 1 << place
+def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_bytes(batches, HASHED_BYTES):
+        hashes = [_shingle_hashes(text, shingle_words) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+        prints = _majority_bits(np.concatenate(hashes), np.array([len(some) for some in hashes]))
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
 
 
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """As bytes, a text has only A to Z lowered and is split only at ASCII white space."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
+def _majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For consecutive runs of `hashes` with these `sizes`, the bits that are set in over half of each."""
+    prints, filled = np.zeros(len(sizes), np.uint64), np.flatnonzero(sizes)
+    starts = offsets_of(sizes)[filled]
+    for bit in range(BITS // 2):
+        # One sum counts two bits, in its two halves.
+        sums = np.add.reduceat(hashes >> bit & (1 << 32 | 1), starts)
+        for place, counts in ((bit, sums & 0xFFFFFFFF), (bit + 32, sums >> 32)):
+            prints[filled[2 * counts > sizes[filled]]] |= 1 << place
+    return prints
+
+
 def _longs(unsigned: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in np.array(unsigned, np.uint64).view(np.int64))})")
 

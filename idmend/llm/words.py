@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 # Runs of ASCII letters, digits and anything beyond ASCII.
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Runs of anything but ASCII white space.
-UNSPACED = r"[^\x20\x09-\x0D]+"
 
 _FOLD_AND_BLANK = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
-def words_of(text: Column | str, pattern: str = ALPHANUMERIC) -> Column:
+def words_of(text: Column | str) -> Column:
     """The words of a text, with A to Z in lower case. Other letters keep their case, so no locale matters."""
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(pattern), 0)
+    return F.regexp_extract_all(folded, F.lit(ALPHANUMERIC), 0)
 
 
 def sliding(items: str, size: int, value: Callable[[Column], Column]) -> Column:

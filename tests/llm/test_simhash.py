@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from idmend.llm.queries import simhash_classes
-from idmend.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links
+from idmend.llm.simhash import covering_masks, drop_near_duplicates, fingerprint_links, simhash_fingerprints
 from tests.helpers import rows_of, session_settings, values
 from tests.llm.corpora import ODD_ROWS, folder_with, frame, prose, settled, words
 
@@ -33,6 +33,17 @@ def all_links(prints):
     return [(a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= 4]
 
 
+def test_only_ascii_is_lowered_or_parts_words(spark):
+    texts = ["É İ ẞ Σ A", "a\xa0b\x85c\u2003d e f g h", "a\x1cb\x00c d\x0be\x0cf\rg", " \t\n", "", "w " * 200_000]
+    found = simhash_fingerprints(frame(spark, list(enumerate(texts))))
+    assert [value % 2**64 for _, value in sorted(rows_of(found))] == [fingerprint(text) for text in texts]
+
+
+def test_a_single_shingle_has_the_hash_that_sql_gives_it(spark):
+    rows = frame(spark, [(1, "one"), (2, "é 字"), (3, "four words are " + "long" * 20)])
+    assert sorted(rows_of(simhash_fingerprints(rows))) == sorted(rows_of(rows.selectExpr("doc_id", "xxhash64(text)")))
+
+
 def test_fingerprints_and_classes_equal_brute_force(spark, tmp_path, sample_rows):
     base = prose("base", 600).split()
     drifting = [(5000 + n, " ".join(base[n:] + prose(0, 60).split()[:n])) for n in range(60)]
