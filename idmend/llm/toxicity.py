@@ -7,8 +7,10 @@ pass over whole texts, without a shuffle. Odd rows follow the rules of `corpus`.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ THRESHOLD = 0.5
 # Listing every n-gram of a text takes about a hundred times its size.
 LISTED_BYTES = 500_000
 
+_BAG_TYPE = np.dtype("<i4")
+
 
 def train_toxicity_model(
     documents: DataFrame,
@@ -47,11 +51,9 @@ def train_toxicity_model(
         examples = workspace.stage(texts.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(label))
         vocabulary, evidence = _telling_grams(examples, vocabulary_size)
         keyed = examples.withColumn("key", F.xxhash64("text"))
-        schema = "key long, label int, entries array<int>, shares array<float>"
+        schema = "key long, label int, n_grams long, bag binary"
         table = keyed.mapInArrow(partial(_bags, vocabulary), schema).toArrow().sort_by("key")
-    entries, shares = table["entries"].combine_chunks(), table["shares"].combine_chunks()
-    bags = Bags(entries.value_lengths().to_numpy(), entries.flatten().to_numpy(), shares.flatten().to_numpy())
-    return fit_subword_model(vocabulary, evidence, bags, table["label"].to_numpy(), training)
+    return fit_subword_model(vocabulary, evidence, _unpacked(table), table["label"].to_numpy(), training)
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
@@ -111,6 +113,20 @@ def _bags(vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         grams = Subwords(batch["text"])
         texts, buckets, counts = grams.counts(vocabulary)
         offsets = offsets_of(np.bincount(texts, minlength=len(batch)))
-        entries = pa.ListArray.from_arrays(offsets, np.searchsorted(vocabulary, buckets).astype(np.int32))
-        shares = pa.ListArray.from_arrays(offsets, (counts / grams.bag_sizes()[texts]).astype(np.float32))
-        yield pa.record_batch({"key": batch["key"], "label": batch["label"], "entries": entries, "shares": shares})
+        entries = np.searchsorted(vocabulary, buckets)
+        bags = [_packed(entries[start:stop], counts[start:stop]) for start, stop in pairwise(offsets)]
+        n_grams = pa.array(grams.bag_sizes()).cast(pa.int64())
+        yield pa.record_batch({"key": batch["key"], "label": batch["label"], "n_grams": n_grams, "bag": bags})
+
+
+def _packed(entries: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between a bag's entries and their counts are small numbers, so they compress well."""
+    return zlib.compress(np.stack([np.diff(entries, prepend=0), counts]).astype(_BAG_TYPE))
+
+
+def _unpacked(table: pa.Table) -> Bags:
+    bags = [np.frombuffer(zlib.decompress(bag), _BAG_TYPE).reshape(2, -1) for bag in table["bag"].to_pylist()]
+    sizes, nothing = np.array([bag.shape[1] for bag in bags], np.int32), np.empty(0, np.int32)
+    entries = np.concatenate([nothing, *(gaps.cumsum(dtype=np.int32) for gaps, _ in bags)])
+    counts = np.concatenate([nothing, *(counts for _, counts in bags)])
+    return Bags(sizes, entries, (counts / np.repeat(table["n_grams"].to_numpy(), sizes)).astype(np.float32))
