@@ -25,14 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """All columns of one row for each id. Only the ids are shuffled, unless one of them does repeat."""
+    """All columns of one row for each id. Where few ids repeat, only their rows are shuffled whole."""
     named = rows.where(F.col(key).isNotNull())
-    if _unique_keys.get(rows) == key or not named.groupBy(key).count().where(F.col("count") > 1).count():
+    repeated = named.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if _unique_keys.get(rows) == key or not repeated.count():
         _unique_keys[rows] = key
         return named
-    whole = named.select(key, F.struct("*").alias("row"))
+    whole, repeated = named.select(key, F.struct("*").alias("row")), scratch.stage(repeated)
     order = F.struct(F.col("row")[content], F.col("row").cast("string"))
-    return whole.groupBy(key).agg(F.max_by("row", order).alias("row")).select("row.*")
+    greatest = whole.join(repeated, key, "left_semi").groupBy(key).agg(F.max_by("row", order).alias("row"))
+    return whole.join(repeated, key, "left_anti").unionByName(greatest).select("row.*")
 
 
 def whole_text(column: str = "text") -> Column:
