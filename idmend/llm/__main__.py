@@ -7,7 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from idmend.llm.conversations import pack_conversations
 from idmend.llm.corpus import read_table
+from idmend.llm.packing import assemble_sequences
 from idmend.llm.queries import QUERIES, standard_encoder
 from idmend.llm.token_files import write_token_files
 from idmend.llm.warc import write_warc
@@ -25,10 +27,16 @@ def write_tokens(spark: SparkSession, tables: str, output: str) -> None:
     write_token_files(read_table(spark, tables, "documents"), standard_encoder(), output)
 
 
+def write_chat_sequences(spark: SparkSession, tables: str, output: str) -> None:
+    """Write the conversations as packed sequences with loss masks."""
+    packed = pack_conversations(read_table(spark, tables, "conversations"), standard_encoder())
+    assemble_sequences(packed).write.options(**scratch.BULKY_OPTIONS).parquet(output)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = ArgumentParser(prog="python -m idmend.llm", description="Prepare a text corpus for training.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*QUERIES, write_archives, write_tokens):
+    for job in (*QUERIES, write_archives, write_tokens, write_chat_sequences):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.add_argument("--tables", required=True, help="the folder with NAME.parquet for each table")
         command.add_argument("--output", required=True, help="a new folder for the result")

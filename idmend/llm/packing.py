@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idmend.llm.arrays import bounded_slices
@@ -65,34 +65,41 @@ def pack_examples(
     return pieces.join(place_pieces(pieces, limits, pool_pieces), ["doc_id", "start"])
 
 
-def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES) -> DataFrame:
-    """`sequence_id` and `offset` of each `doc_id` and `start`, by `length` and `n_loss`. Ties go to smaller ids."""
+def place_pieces(
+    pieces: DataFrame,
+    limits: Limits = Limits(),
+    pool_pieces: int = POOL_PIECES,
+    key: Sequence[str] = ("doc_id", "start"),
+) -> DataFrame:
+    """`sequence_id` and `offset` of each `key` of long integers, by `length` and `n_loss`. Ties go to smaller keys."""
     n_pools = max(math.ceil(pieces.count() / pool_pieces), 1)
-    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_pools)).alias("pool")
+    pool = F.pmod(F.xxhash64(*key), F.lit(n_pools)).alias("pool")
 
     def pack(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        members = members.sort_by([(name, "ascending") for name in key])
         sizes = np.stack([members["length"].to_numpy(), np.ones(len(members), int), members["n_loss"].to_numpy()])
         bins, offsets = _dot_product_packing(sizes, np.array(astuple(limits)))
         ids = members["pool"].to_numpy() << POOL_BITS | bins
-        return pa.table({"doc_id": members["doc_id"], "start": members["start"], "sequence_id": ids, "offset": offsets})
+        return pa.table({name: members[name] for name in key} | {"sequence_id": ids, "offset": offsets})
 
-    pooled = pieces.select("doc_id", "start", "length", "n_loss", pool).groupBy("pool")
-    return pooled.applyInArrow(pack, "doc_id long, start long, sequence_id long, offset long")
+    pooled = pieces.select(*key, "length", "n_loss", pool).groupBy("pool")
+    return pooled.applyInArrow(pack, ", ".join(f"{name} long" for name in (*key, "sequence_id", "offset")))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_examples`: its unpadded `ids`, and its `segments` for attention and loss masks."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "n_loss", "doc_id", "start", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
-        )
-    )
+    """One row per sequence: its unpadded `ids`, its `loss_mask` if the pieces have one, and its `segments`.
+
+    The segments are the pieces' other columns in order, from which attention and loss masks follow.
+    """
+    per_token = [name for name in ("ids", "loss_mask") if name in packed.columns]
+    piece = F.struct("offset", *packed.drop("sequence_id", "offset").columns)
+
+    def end_to_end(name: str) -> Column:
+        return F.aggregate(F.col("pieces")[name], F.lit(b""), lambda head, more: F.concat(head, more)).alias(name)
+
+    sequences = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    segments = F.transform("pieces", lambda piece: piece.dropFields(*per_token)).alias("segments")
+    return sequences.select("sequence_id", *map(end_to_end, per_token), segments)
 
 
 def _cut(texts: DataFrame, encoder: Encoder, limits: Limits) -> DataFrame:
