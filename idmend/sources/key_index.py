@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idmend.sources import files, schemas
+from idmend.sources.buckets import bucket_of, in_buckets_of
 from idmend.sources.frames import literal_frame
 from idmend.sources.tables import Table
 
-N_BUCKETS = 4096
-# Buckets this close are read as one range, which bounds the length of the filter.
-MIN_GAP_BUCKETS = 8
 # Beyond this many segments, the smaller half are merged into one.
 MAX_SEGMENTS = 16
 
@@ -56,8 +54,7 @@ class KeyIndex:
         """The entries of all of the table's rows that share a key with `rows`, and of some others."""
         if not (segments := self.refresh()):
             return self.table.empty().select(*self.columns)
-        buckets = sorted(bucket for (bucket,) in rows.select(_bucket(self.key)).distinct().collect())
-        return self._read(segments).where(_in_ranges(_ranges(buckets))).select(*self.columns)
+        return self._read(segments).where(in_buckets_of(rows, self.key)).select(*self.columns)
 
     def refresh(self) -> dict[str, set[str]]:
         """Index the table's new files, and return the files for which each segment counts."""
@@ -80,7 +77,7 @@ class KeyIndex:
 
     def _entries_of(self, data_files: set[str]) -> DataFrame:
         rows = self.table.read_files(data_files).where(F.col(self.key).isNotNull())
-        return rows.select(*self.columns, _bucket(self.key).alias("bucket"), _file_id().alias("file"))
+        return rows.select(*self.columns, bucket_of(self.key), _file_id().alias("file"))
 
     def _write(self, entries: DataFrame, data_files: set[str]) -> dict[str, set[str]]:
         name = f"segment-{uuid.uuid4().hex}"
@@ -98,27 +95,6 @@ class KeyIndex:
         return entries.join(gone_files.select(_file_id("url").alias("file")), "file", "left_anti")
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(N_BUCKETS))
-
-
 def _file_id(url: str = "_metadata.file_path") -> Column:
     """The day folder and name of a file, which are the same however its URL is spelt."""
     return F.substring_index(url, "/", -2)
-
-
-def _ranges(buckets: list[int]) -> list[list[int]]:
-    ranges = []
-    for bucket in buckets:
-        if ranges and bucket - ranges[-1][1] <= MIN_GAP_BUCKETS:
-            ranges[-1][1] = bucket
-        else:
-            ranges.append([bucket, bucket])
-    return ranges
-
-
-def _in_ranges(ranges: list[list[int]]) -> str:
-    """A balanced tree of comparisons. Parquet skips pages by those, but only coarsely by a list of values."""
-    if len(ranges) > 1:
-        return f"({_in_ranges(ranges[: len(ranges) // 2])} OR {_in_ranges(ranges[len(ranges) // 2 :])})"
-    return f"(bucket >= {ranges[0][0]} AND bucket <= {ranges[0][1]})" if ranges else "false"

@@ -100,12 +100,13 @@ def track_current_identities(updates: DataFrame, path: str, checkpoint: str) ->
     A decision counts once however often it is delivered: its `update_id` is kept in `PATH.seen`.
     Unlike with `dropDuplicates`, its copies then collapse before the shuffle.
     """
-    identities = UpsertSink(updates.sparkSession, path, CURRENT_IDENTITIES, "customer_id")
-    seen = AppendSink(updates.sparkSession, f"{path.rstrip('/')}.seen", schema_of(update_id=LONG))
+    spark = updates.sparkSession
+    identities = UpsertSink(spark, path, CURRENT_IDENTITIES, "customer_id", looked_up_by="customer_id")
+    seen = AppendSink(spark, f"{path.rstrip('/')}.seen", schema_of(update_id=LONG), looked_up_by="update_id")
     newest = F.max(F.struct("effective_date", "update_id", "og_customer_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        repeats = narrow(seen.read(before=batch_id), batch, "update_id")
+        repeats = narrow(seen.read(before=batch_id, near=batch), batch, "update_id")
         with scratch.Workspace(batch.sparkSession, "decisions") as workspace:
             decisions = workspace.stage(batch.dropDuplicates(["update_id"]).join(repeats, "update_id", "left_anti"))
             seen.append(decisions, batch_id)
@@ -136,21 +137,22 @@ def close_gaps(
     Stream state keyed by customer would hold all gaps of the walk-in account under one key.
     """
     spark, day = raw.sparkSession, F.col("sale_date")
-    gaps = UpsertSink(spark, f"{folder}/gaps", GAP_STATUS, "ingest_seq")
-    decisions = AppendSink(spark, f"{folder}/decisions", schemas.MATCH_UPDATES)
+    gaps = UpsertSink(spark, f"{folder}/gaps", GAP_STATUS, "ingest_seq", looked_up_by="customer_id")
+    decisions = AppendSink(spark, f"{folder}/decisions", schemas.MATCH_UPDATES, looked_up_by="customer_id")
     sales = eligible(raw, excluded_ids).select("ingest_seq", "customer_id", fallback_date().alias("sale_date")).dropna()
     status = F.when(F.col("og_customer_id").isNull(), "open").otherwise("closed")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         new_decisions = decisions.append(batch.where(F.col("update_id").isNotNull()), batch_id)
         reach = new_decisions.groupBy("customer_id").agg(F.min("effective_date").alias("since"))
-        stored = narrow(gaps.versions(before=batch_id).select(sales.columns), new_decisions, "customer_id")
+        nearby = gaps.versions(before=batch_id, near=new_decisions).select(sales.columns)
+        stored = narrow(nearby, new_decisions, "customer_id")
         reached = lookup(stored, reach, "customer_id", "left_semi", where=day >= F.col("since")).distinct()
         new_sales = batch.where(day.isNotNull()).select(sales.columns)
         new_gaps = span_join(new_sales, spans_for(new_sales), day, "left_anti")
         with scratch.Workspace(spark, "due-gaps") as workspace:
             due = workspace.stage(new_gaps.unionByName(reached))
-            decided = with_deciding_update(due, narrow(decisions.read(), due, "customer_id"), day)
+            decided = with_deciding_update(due, narrow(decisions.read(near=due), due, "customer_id"), day)
             gaps.upsert(decided.withColumn("status", status), batch_id)
 
     with _stored_once(covered_spans(matches)) as spans_for:

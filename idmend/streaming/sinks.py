@@ -1,6 +1,9 @@
 """Tables that a stream writes with one folder per batch, so that a repeated batch replaces itself.
 
 Batch numbers come from the checkpoint, so each of these tables belongs to one checkpoint.
+
+A table that later batches consult names the column that it is `looked_up_by`. Its files are then sorted
+by a hash `bucket` of that column, and reading `near` some rows skips the pages that can't hold their values.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from idmend.operators.key_filter import narrow
 from idmend.sources import files, schemas
+from idmend.sources.buckets import bucket_of, in_buckets_of
 from idmend.sources.frames import literal_frame
 from idmend.sources.tables import write_by_day
 
@@ -25,6 +29,7 @@ class _BatchFolders:
     path: str
     schema: StructType
     by_day: bool = field(default=False, kw_only=True)
+    looked_up_by: str | None = field(default=None, kw_only=True)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_FOLDER_PREFIX}{batch_id}"
@@ -36,14 +41,20 @@ class _BatchFolders:
         unfinished = ids and not files.exists(self.spark, f"{self._folder(ids[-1])}/_SUCCESS")
         return ids[:-1] if unfinished else ids
 
-    def _read(self, batch_ids: list[int]) -> DataFrame:
-        schema = StructType([*self.schema, *schemas.schema_of(batch_id=schemas.LONG)])
+    def _read(self, batch_ids: list[int], near: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *schemas.schema_of(bucket=schemas.LONG, batch_id=schemas.LONG)])
         if not batch_ids:
-            return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+            return literal_frame(self.spark, [], schema).drop("bucket")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        if near is not None and self.looked_up_by:
+            # Batches that were written without buckets may hold any value.
+            rows = rows.where(in_buckets_of(near, self.looked_up_by) | F.col("bucket").isNull())
+        return rows.drop("bucket")
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(self.schema.names)
+        if self.looked_up_by:
+            rows = rows.select("*", bucket_of(self.looked_up_by)).sortWithinPartitions("bucket")
         writer = write_by_day(rows) if self.by_day else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch_id))
@@ -58,10 +69,10 @@ class AppendSink(_BatchFolders):
         self._write(rows, batch_id)
         return self._read([batch_id]).select(self.schema.names)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table now, or as the batch `before` found it."""
         ids = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
-        return self._read(ids).select(self.schema.names)
+        return self._read(ids, near).select(self.schema.names)
 
 
 @dataclass(frozen=True)
@@ -87,14 +98,14 @@ class UpsertSink(_BatchFolders):
 
     def read_keys(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for just the keys that occur in `rows`."""
-        stored = self._newest(narrow(self.versions(before), rows, self.key))
+        stored = self._newest(narrow(self.versions(before, near=rows), rows, self.key))
         return stored.join(rows.select(self.key).distinct(), self.key, "left_semi")
 
-    def versions(self, before: int | None = None) -> DataFrame:
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """Like `read`, but with replaced rows left in, which saves a shuffle."""
         ids = [batch_id for batch_id in self._batch_ids() if before is None or batch_id < before]
         start = max((batch_id for batch_id in ids if batch_id % self.compact_every == 0), default=0)
-        return self._read([batch_id for batch_id in ids if batch_id >= start])
+        return self._read([batch_id for batch_id in ids if batch_id >= start], near)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*[name for name in self.schema.names if name != self.key]), "batch_id")

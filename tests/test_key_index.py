@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from idmend.plans.publish import merge_late_rows
-from idmend.sources import files, key_index
+from idmend.sources import files, key_index, schemas
 from idmend.sources.key_index import KeyIndex
 from idmend.streaming.loading import incremental_backfill
+from idmend.streaming.sinks import AppendSink, UpsertSink
 from tests.helpers import bag_of, conversions, march, match, outage_after, sale, values
 from tests.warehouses import warehouse_at
 
@@ -44,6 +45,21 @@ def test_a_few_keys_read_a_small_part_of_the_index(spark, tmp_path):
     assert holders.count() < 1_000 and rows_scanned(holders) < 50_000
 
 
+def test_a_few_keys_read_a_small_part_of_a_stream_table(spark, tmp_path):
+    sink = UpsertSink(spark, str(tmp_path), schemas.schema_of(id=schemas.LONG, n=schemas.LONG), "id", looked_up_by="id")
+    sink.upsert(spark.range(500_000, numPartitions=1).withColumn("n", F.col("id")), 0)
+    sink.upsert(spark.range(10).withColumn("n", -F.col("id")), 1)
+    asked = spark.range(7, 8)
+    assert values(sink.read_keys(asked), "n") == [-7] and values(sink.read_keys(asked, before=1), "n") == [7]
+    assert rows_scanned(sink.versions(near=asked)) < 50_000 and rows_scanned(sink.versions(near=asked.limit(0))) == 0
+
+
+def test_batches_without_buckets_are_still_found(spark, tmp_path):
+    schema = schemas.schema_of(id=schemas.LONG)
+    AppendSink(spark, str(tmp_path), schema).append(spark.range(3), 0)
+    assert 1 in values(AppendSink(spark, str(tmp_path), schema, looked_up_by="id").read(near=spark.range(1, 2)), "id")
+
+
 def test_small_loads_open_neither_the_files_of_old_days_nor_those_of_the_map(spark, tmp_path):
     warehouse = warehouse_at(spark, tmp_path, landing=[sale(1), sale(2)], matches=[match("A", "A", 1)])
     incremental_backfill(warehouse, f"{tmp_path}/checkpoint")
