@@ -168,7 +168,8 @@ def next_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day after the latest finished day, and the raw rows that wait for it."""
     tables = Snapshot(spark, data_dir)
     next_day = load_days.next_partition(tables.finished_days)
-    waiting = tables.raw_conversions.groupBy("partition_date").agg(F.count("*").alias("n_waiting"))
+    of_next_day = tables.raw_conversions.join(F.broadcast(next_day), "partition_date", "left_semi")
+    waiting = of_next_day.groupBy("partition_date").agg(F.count("*").alias("n_waiting"))
     return next_day.join(waiting, "partition_date", "left").fillna(0)
 
 
