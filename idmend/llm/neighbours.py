@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from idmend.llm.corpus import one_per_id
 from idmend.llm.hilbert import Curves
+from idmend.llm.shipping import short_lived_shuffles
 from idmend.operators.joins import lookup
 from idmend.operators.numbering import number_rows
 from idmend.sources import scratch
@@ -36,6 +37,10 @@ PROBE_QUERIES = 256
 # A block of a curve, which one task searches, holds at most so many vector components.
 BLOCK_COMPONENTS = 2_000_000
 MIN_BLOCK_SITES = 256
+# The curves that are searched in one pass, and so the copies of the vectors that a shuffle holds.
+CURVES_PER_PASS = 2
+
+_DIGEST = ["high_hash", "low_hash"]
 
 
 @dataclass(frozen=True)
@@ -45,13 +50,14 @@ class CurveIndex:
     vectors: DataFrame
     sites: DataFrame
     n_sites: int
+    n_curves: int
     width: int
     k: int
 
     def queries(self, is_query: Column) -> DataFrame:
         """`query_id`, `site`, `embedding` and `places` of the rows whose `vec_id` meets the condition."""
-        asked = self.vectors.where(is_query).withColumnRenamed("vec_id", "query_id")
-        return scratch.stage(lookup(asked, self.sites.drop("vec_ids"), "embedding", "inner"))
+        asked = _with_digest(self.vectors.where(is_query)).withColumnRenamed("vec_id", "query_id")
+        return scratch.stage(lookup(asked, self.sites.drop("embedding", "vec_ids"), _DIGEST, "inner").drop(*_DIGEST))
 
 
 def nearest_neighbours(
@@ -82,32 +88,35 @@ def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
 
 
 def build_curve_index(embeddings: DataFrame, k: int = 10, n_curves: int = N_CURVES) -> CurveIndex:
-    """Index every usable vector for searches of `k` neighbours. Only keys, not vectors, go through the range sort."""
-    vectors, width = usable_vectors(embeddings)
-    # Later copies of a vector lose every tie. Spark drops them before the shuffle.
-    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = scratch.stage(
-        vectors.withColumn("copy_no", copy_no)
-        .where(F.col("copy_no") <= k + 1)
-        .groupBy("embedding")
-        .agg(F.min("vec_id").alias("site"), F.collect_list("vec_id").alias("vec_ids"))
-    )
-    n_sites = distinct.count()
-    sample = _matrix(distinct.orderBy(F.xxhash64("site")).limit(FITTED_VECTORS).toArrow(), width)
-    curves = Curves.fit(sample if n_sites else np.zeros((1, width)), n_curves, CURVE_AXES)
+    """Index every usable vector for searches of `k` neighbours.
+
+    Copies collapse and curves are sorted by hashes and keys alone. The vectors are shuffled once, to meet their places.
+    """
+    spark, (vectors, width) = embeddings.sparkSession, usable_vectors(embeddings)
+    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(FITTED_VECTORS).toArrow(), width)
+    curves = Curves.fit(np.unique(sample, axis=0) if len(sample) else np.zeros((1, width)), n_curves, CURVE_AXES)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch, width)
-            for curve in range(n_curves):
-                keys = [bytes([curve]) + key.tobytes() for key in curves.keys(points, curve)]
-                yield pa.record_batch({"key": pa.array(keys, pa.binary()), "site": batch["site"]})
+            keys = np.stack([curves.keys(points, curve) for curve in range(n_curves)], axis=1)
+            buffers = [None, pa.py_buffer(keys.tobytes())]
+            flat = pa.Array.from_buffers(pa.binary(keys.shape[2]), len(keys) * n_curves, buffers)
+            per_row = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * n_curves, flat.cast(pa.binary()))
+            yield batch.select(["vec_id", *_DIGEST]).append_column("keys", per_row)
 
-    keyed = distinct.select("site", "embedding").mapInArrow(with_keys, "key binary, site long")
-    numbered = number_rows(keyed.orderBy("key", "site"), "number")
-    places = F.transform(F.array_sort(F.collect_list("number")), lambda number: (number - 1) % max(n_sites, 1))
-    sites = distinct.join(numbered.groupBy("site").agg(places.alias("places")), "site")
-    return CurveIndex(vectors, scratch.stage(sites), n_sites, width, k)
+    schema = "vec_id long, high_hash long, low_hash long, keys array<binary>"
+    # Later copies of a vector lose every tie. Spark drops them before the shuffle.
+    copy_no = F.row_number().over(Window.partitionBy(_DIGEST).orderBy("vec_id"))
+    copies = _with_digest(vectors).mapInArrow(with_keys, schema).withColumn("copy_no", copy_no)
+    site, vec_ids = F.min("vec_id").alias("site"), F.collect_list("vec_id").alias("vec_ids")
+    with short_lived_shuffles(spark), scratch.Workspace(spark, "curves") as workspace:
+        grouped = copies.where(F.col("copy_no") <= k + 1).groupBy(_DIGEST)
+        distinct = workspace.stage(grouped.agg(site, vec_ids, F.min_by("keys", "vec_id").alias("keys")))
+        n_sites = distinct.count()
+        placed = distinct.drop("keys").join(_places(distinct, n_sites), "site")
+        sites = scratch.stage(placed.join(vectors.withColumnRenamed("vec_id", "site"), "site"), bulky=True)
+    return CurveIndex(vectors, sites, n_sites, n_curves, width, k)
 
 
 def choose_window(index: CurveIndex, queries: DataFrame, target_recall: float, n_probes: int = PROBE_QUERIES) -> int:
@@ -130,7 +139,7 @@ def choose_window(index: CurveIndex, queries: DataFrame, target_recall: float, n
 
     schema = "query_id long, query_places array<long>, vec_ids array<long>, places array<long>, score double"
     apart = F.array_min(F.zip_with("places", "query_places", lambda one, other: F.abs(one - other)))
-    truth = _ranked(index.sites.mapInArrow(brute_force, schema), index.k)
+    truth = _ranked(index.sites.drop(*_DIGEST).mapInArrow(brute_force, schema), index.k)
     distances = sorted(distance for (distance,) in truth.select(apart).collect())
     return distances[math.ceil(target_recall * len(distances)) - 1] if distances else 0
 
@@ -138,36 +147,58 @@ def choose_window(index: CurveIndex, queries: DataFrame, target_recall: float, n
 def search_windows(index: CurveIndex, queries: DataFrame, window: int) -> DataFrame:
     """Compare each query with the sites up to `window` places away on each curve, and at least `k` places.
 
-    Curves are cut into blocks of bounded size, and a query goes to each block that its window reaches.
+    A few curves are searched at a time, and only their best sites are kept for the merge.
     """
-    window, width, n_nearest = max(window, index.k), index.width, index.k + 1
-    block_sites = max(min(2 * window, BLOCK_COMPONENTS // width), MIN_BLOCK_SITES)
+    asking_sites = queries.select("site", "embedding", "places").distinct()
+    with short_lived_shuffles(queries.sparkSession):
+        found = [
+            scratch.stage(_search_curves(index, asking_sites, curves, max(window, index.k)))
+            for curves in batched(range(index.n_curves), CURVES_PER_PASS)
+        ]
+    order = F.dense_rank().over(Window.partitionBy("site").orderBy("score", F.array_min("vec_ids")))
+    merged = reduce(DataFrame.union, found).withColumn("order", order).where(F.col("order") <= index.k + 1).distinct()
+    answers = _ranked(lookup(queries.select("query_id", "site"), merged, "site", "inner"), index.k)
+    return answers.select("query_id", "rank", "vec_id", "score")
+
+
+def _with_digest(vectors: DataFrame) -> DataFrame:
+    """A vector is known by 128 bits of hashes, so that none collide even among trillions."""
+    return vectors.withColumns({name: F.xxhash64(F.lit(name), "embedding") for name in _DIGEST})
+
+
+def _places(sites: DataFrame, n_sites: int) -> DataFrame:
+    """From each `site`'s `keys` to its `places` on the curves, counted from 0, by one range sort."""
+    keyed = sites.select("site", F.posexplode("keys").alias("curve", "key"))
+    numbered = number_rows(keyed.orderBy("curve", "key", "site").select("site"), "number")
+    places = F.transform(F.array_sort(F.collect_list("number")), lambda number: (number - 1) % max(n_sites, 1))
+    return numbered.groupBy("site").agg(places.alias("places"))
+
+
+def _search_curves(index: CurveIndex, asking_sites: DataFrame, curves: tuple[int, ...], window: int) -> DataFrame:
+    """Curves are cut into blocks of bounded size, and a query goes to each block that its window reaches."""
+    block_sites = max(min(2 * window, BLOCK_COMPONENTS // index.width), MIN_BLOCK_SITES)
 
     def on_curves(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode("places").alias("curve", "place")).drop("places")
+        placed = rows.select("*", F.posexplode("places").alias("curve", "place"))
+        return placed.where(F.col("curve").isin(*curves)).drop("places", *_DIGEST)
 
     def block_of(place: Column) -> Column:
         return F.floor(F.least(F.greatest(place, F.lit(0)), F.lit(index.n_sites - 1)) / block_sites)
 
-    asking_sites = queries.select("site", "embedding", "places").distinct()
     reached = F.sequence(block_of(F.col("place") - window), block_of(F.col("place") + window))
     askers = on_curves(asking_sites).withColumn("block", F.explode(reached))
     members = on_curves(index.sites).withColumn("block", block_of(F.col("place")))
     # A block's sites have an even number, and the queries that follow them the next one.
     part = (F.col("curve") * F.lit(index.n_sites).cast("long") + F.col("block")) * 2 + F.isnull("vec_ids").cast("int")
-    found = (
+    search = partial(_search_blocks, window, index.width, index.k + 1)
+    return (
         members.unionByName(askers, allowMissingColumns=True)
         .withColumn("part", part)
         .repartition("curve", "block")
         .sortWithinPartitions("part", "place")
-        .mapInArrow(partial(_search_blocks, window, width, n_nearest), "site long, vec_ids array<long>, score double")
+        .mapInArrow(search, "site long, vec_ids array<long>, score double")
     )
 
-    nearest_first = Window.partitionBy("site").orderBy("score", F.array_min("vec_ids"))
-    merged = found.withColumn("order", F.dense_rank().over(nearest_first)).where(F.col("order") <= n_nearest).distinct()
-    answers = _ranked(lookup(queries.select("query_id", "site"), merged, "site", "inner"), index.k)
-    return answers.select("query_id", "rank", "vec_id", "score")
-
 
 def _search_blocks(
     window: int, width: int, n_nearest: int, batches: Iterator[pa.RecordBatch]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class _WithCode:
@@ -27,17 +28,29 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
-@contextmanager
-def small_batches(spark: SparkSession, n_bytes: int = 3_000_000) -> Iterator[None]:
+def small_batches(spark: SparkSession, n_bytes: int = 3_000_000) -> AbstractContextManager[None]:
     """Unless the session has a limit of its own, send rows to Python in batches of about `n_bytes`.
 
     Spark's default of 64 MB is held several times over for each task, outside the executor's heap.
     """
-    lent = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    return _unless_set(spark, BATCH_BYTES_SETTING, n_bytes)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless the session says otherwise, have Spark free a write's shuffle files as soon as it ends.
+
+    By default they wait for a garbage collection, so those of many passes fill the disks together.
+    """
+    return _unless_set(spark, SHUFFLE_CLEANUP_SETTING, True)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    lent = spark.conf.get(setting, None) is None
     if lent:
-        spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
         if lent:
-            spark.conf.unset(BATCH_BYTES_SETTING)
+            spark.conf.unset(setting)

@@ -76,3 +76,12 @@ def test_with_few_candidates_all_are_returned(spark):
     rows = frame(spark, [(0, [1.0]), (1, [4.0]), (2, [2.0])], EMBEDDINGS)
     found = neighbours.nearest_neighbours(rows, F.col("vec_id") == 0, window=0)
     assert sorted(rows_of(found)) == [(0, 1, 2, 1.0), (0, 2, 1, 3.0)]
+
+
+def test_the_result_does_not_depend_on_the_curves_per_pass(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(900, 16))
+    index = neighbours.build_curve_index(frame(spark, enumerate(points.tolist()), EMBEDDINGS), n_curves=3)
+    queries = index.queries(F.col("vec_id") % 20 == 0)
+    in_passes = sorted(rows_of(neighbours.search_windows(index, queries, 40)))
+    monkeypatch.setattr(neighbours, "CURVES_PER_PASS", 3)
+    assert len(in_passes) == 450 and in_passes == sorted(rows_of(neighbours.search_windows(index, queries, 40)))
