@@ -51,7 +51,8 @@ def test_odd_turns_and_an_endless_conversation_keep_every_token(spark, encoder,
     counted = [(1, 0, None, None), (1, 1, "assistant", ""), (1, -3, "system", "字😀"), (2, 7, "assistant", "rival b")]
     counted += [(3, 0, "user", prose(1, 3000)), (3, 1, "assistant", prose(2, 3000))]
     counted += [(4, turn, ("user", "assistant")[turn % 2], "the same words") for turn in range(500)]
-    ignored = [(2, 7, "user", "rival a"), (2, 7, "assistant", "rival b"), (None, 0, "user", "x"), (1, None, "user", "x")]
+    ignored = [(2, 7, "user", "rival a"), (2, 7, "assistant", "rival b")]
+    ignored += [(None, 0, "user", "x"), (1, None, "user", "x")]
     packed = pack_conversations(frame(spark, counted + ignored, TURNS), encoder, limits, pool_pieces=200)
     assert unpacked(assemble_sequences(packed).toArrow().to_pylist(), limits) == masked_tokens(counted, plain_ids)
 
