@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.keys import surrogate_key
-from idmend.models.pair_matcher import DETAILS, PairMatcher, judged_examples, pair_features, plain_details
+from idmend.models.pair_matcher import DETAILS, PairMatcher, detail_parts, judged_examples, pair_features, plain_details
 from idmend.operators.chains import root_identities
 from idmend.operators.clusters import MAX_SHARING_CUSTOMERS, customers_of, group_members, oldest_first
 from idmend.operators.conversions import with_nonblank_customer
@@ -33,8 +33,19 @@ class LearnedIdentities(NamedTuple):
     shared_accounts: DataFrame
 
 
+def _fingerprint() -> Column:
+    return surrogate_key(*map("details.{}".format, DETAILS))
+
+
+def _sole_holder() -> Column:
+    return F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id")).alias("customer_id")
+
+
 class Profiles(NamedTuple):
-    """Records with equal details are one `profile`, named after those details and not after any record."""
+    """Records with equal details are one `profile`. Its number is short to shuffle, and no result depends on it.
+
+    `holders` has a row for each profile and `customer_id`, with the `details` and whether that id `is_alone` in it.
+    """
 
     details: DataFrame
     holders: DataFrame
@@ -42,9 +53,20 @@ class Profiles(NamedTuple):
 
     @classmethod
     def of(cls, details: DataFrame, matcher: PairMatcher) -> Profiles:
-        named = with_nonblank_customer(details).withColumn("profile", surrogate_key(*map("details.{}".format, DETAILS)))
-        distinct = (scratch.stage(named.select("profile", column).distinct()) for column in ("details", "customer_id"))
-        return cls(*distinct, matcher)
+        named = with_nonblank_customer(details)
+        grouped = named.groupBy("details").agg(_sole_holder())
+        numbered = scratch.stage(grouped.withColumn("profile", F.monotonically_increasing_id()))
+        # Only the profiles that several ids hold have to be traced back to their records.
+        digest = F.unhex(F.replace(_fingerprint(), F.lit("-"))).alias("digest")
+        common = scratch.stage(numbered.where(F.col("customer_id").isNull()).select(digest, "profile", "details"))
+        traced = lookup(named.select(digest, "customer_id"), common, "digest", "inner").drop("digest")
+        together = scratch.stage(traced.distinct()).withColumn("is_alone", F.lit(False))
+        alone = numbered.dropna(subset="customer_id").withColumn("is_alone", F.lit(True))
+        return cls(numbered.select("profile", "details"), alone.unionByName(together), matcher)
+
+    def ids(self, profile: str, customer_id: str) -> DataFrame:
+        """Each profile with each id that holds it, under these column names."""
+        return self.holders.select("profile", "customer_id").toDF(profile, customer_id)
 
     def scored(self, pairs: DataFrame) -> DataFrame:
         """Add the matcher's `score` to rows with a `profile_a` and a `profile_b`."""
@@ -77,7 +99,7 @@ def learn_identities(
         return LearnedIdentities(nothing, nothing.select("customer_id"))
     everyone = Profiles.of(details, matcher)
     shared = scratch.stage(shared_accounts(everyone, stranger_share))
-    personal = everyone._replace(holders=scratch.stage(lookup(everyone.holders, shared, "customer_id", "left_anti")))
+    personal = everyone._replace(holders=lookup(everyone.holders, shared, "customer_id", "left_anti"))
 
     pointers = winners_on(matches, day).join(root_identities(matches, day), "customer_id")
     standing = pointers.select("customer_id", "og_customer_id", F.coalesce("root_id", "og_customer_id"))
@@ -86,7 +108,7 @@ def learn_identities(
         .join(shared, "customer_id", "left_anti")
         .join(standing.toDF("customer_id", "pointer", "established"), "customer_id", "left")
     )
-    links = _new_links(personal, threshold).union(_standing_links(personal, customers, shared))
+    links = _links(personal, customers, shared, threshold)
     members = scratch.stage(group_members(customers, links, oldest_first()))
     named = lookup(members, inherited_identities(members, shared), "leader")
 
@@ -111,65 +133,101 @@ def shared_accounts(profiles: Profiles, stranger_share: float = STRANGER_SHARE)
 
     Two profiles that don't match may be one person who has moved, so it takes at least three.
     """
-    drawn = [F.min_by("profile", F.xxhash64(F.lit(seed), "profile")) for seed in range(WITNESSES)]
+    varied = scratch.stage(profiles.holders.groupBy("customer_id").count().where(F.col("count") > 2))
+    own = scratch.stage(lookup(profiles.holders, varied, "customer_id", "left_semi").select("customer_id", "details"))
+    drawn = [F.min_by("details", F.xxhash64(F.lit(seed), "fingerprint")) for seed in range(WITNESSES)]
     witnesses = (
-        profiles.holders.groupBy("customer_id")
-        .agg(F.count("*").alias("n_profiles"), F.array_distinct(F.array(*drawn)).alias("drawn"))
-        .where(F.col("n_profiles") > 2)
-        .select("customer_id", F.explode("drawn").alias("profile_b"))
+        own.withColumn("fingerprint", _fingerprint())
+        .groupBy("customer_id")
+        .agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
+        .select("customer_id", F.explode("drawn").alias("b"))
     )
-    own = profiles.holders.withColumnRenamed("profile", "profile_a")
-    pairs = lookup(own, witnesses, "customer_id", "inner", where=F.col("profile_a") != F.col("profile_b"))
-    strangers = F.avg((F.col("score") < KEEP_THRESHOLD).cast("int")).alias("strangers")
-    shares = profiles.scored(pairs).groupBy("customer_id").agg(strangers)
+    pairs = lookup(own.toDF("customer_id", "a"), witnesses, "customer_id", "inner", where=F.col("a") != F.col("b"))
+    strangers = F.avg((profiles.matcher.score() < KEEP_THRESHOLD).cast("int")).alias("strangers")
+    shares = pairs.withColumns(pair_features()).groupBy("customer_id").agg(strangers)
     return shares.where(F.col("strangers") > stranger_share).select("customer_id")
 
 
-def _blocks(*combinations: list[Column]) -> Column:
-    keys = [F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts)) for parts in combinations]
-    return F.explode(F.array_compact(F.array(*keys))).alias("block")
+def _block(*parts: Column) -> Column:
+    return F.when(F.concat(*parts).isNotNull(), F.xxhash64(*parts))
+
+
+def _ambiguous_contacts(holders: DataFrame, contacts: list[Column]) -> DataFrame:
+    """Each `contact` that very many ids hold, so that it `is_placeholder`, or that is also a postal code."""
+    kinds = [*((contact, False) for contact in contacts), (F.col("details.postal_code"), True)]
+    marked = [F.struct(_block(text).alias("contact"), F.lit(is_code).alias("is_code")) for text, is_code in kinds]
+    held = holders.select("customer_id", F.inline(F.array(*marked))).dropna(subset="contact")
+    # Counting rows moves no ids, and leaves few contacts whose ids have to be counted.
+    suspects = scratch.stage(
+        held.groupBy("contact")
+        .agg(F.count_if(~F.col("is_code")).alias("n_rows"), F.max("is_code").alias("is_code"))
+        .where(F.col("n_rows") > F.when(F.col("is_code"), 0).otherwise(MAX_SHARING_CUSTOMERS))
+        .select("contact")
+    )
+    return scratch.stage(
+        lookup(held.where(~F.col("is_code")), suspects, "contact", "left_semi")
+        .groupBy("contact")
+        .agg((F.count_distinct("customer_id") > MAX_SHARING_CUSTOMERS).alias("is_placeholder"))
+    )
 
 
 def candidate_pairs(profiles: Profiles) -> DataFrame:
-    """Every pair of profiles that share a block. One that several ids hold is also paired with itself.
+    """Every pair of profiles, once for each block they share. One that several ids hold is also paired with itself.
 
     A block is a name together with another detail, or an email, phone or address alone. One of those
     three that very many ids hold is a placeholder, which says nothing about who they are and is no block alone.
+    Where one is a block alone, its blocks with a name would only repeat pairs, and aren't formed.
     """
-    email, phone, postal_code, name, family_name = (
-        F.col(f"details.{detail}") for detail in ("email", "phone", "postal_code", "name_words", "family_name")
-    )
-    initial, house = F.left("details.name", F.lit(1)), F.substring_index("details.street", " ", 2)
-    held = lookup(profiles.holders, profiles.details, "profile", "inner")
-
-    contacts = scratch.stage(held.select("profile", "customer_id", _blocks([email], [phone], [house])))
-    n_holders = contacts.groupBy("block").agg(F.count_distinct("customer_id").alias("n_holders"))
-    by_contact = lookup(contacts, n_holders.where(F.col("n_holders") > MAX_SHARING_CUSTOMERS), "block", "left_anti")
-    with_names = _blocks(
-        [name, email], [name, phone], [name, house], [name, postal_code], [initial, family_name, postal_code]
-    )
-    members = scratch.stage(
-        by_contact.union(held.select("profile", "customer_id", with_names))
-        .groupBy("block", "profile")
-        .agg(F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id")).alias("sole_holder"))
+    parts, holders = detail_parts("details"), profiles.holders
+    name, postal_code, initial = parts["name_words"], parts["postal_code"], F.left(parts["name"], F.lit(1))
+    contacts = [parts["email"], parts["phone"], F.substring_index(parts["street"], " ", 2)]
+    no_contact = F.lit(None).cast("long")
+    choices = [(_block(contact), _block(name, contact)) for contact in contacts]
+    choices += [(no_contact, _block(*who, postal_code)) for who in ([name], [initial, parts["family_name"]])]
+    choice = F.inline(F.array(*(F.struct(bare.alias("contact"), named.alias("named")) for bare, named in choices)))
+
+    together = holders.where(~F.col("is_alone")).groupBy("profile", "details").agg(_sole_holder())
+    held = holders.where("is_alone").drop("is_alone").unionByName(scratch.stage(together))
+    marked = lookup(held.select("profile", "customer_id", choice), _ambiguous_contacts(holders, contacts), "contact")
+    is_placeholder, contact = F.col("is_placeholder"), F.col("contact")
+    blocks = F.array(
+        F.when(~is_placeholder.eqNullSafe(True), contact),
+        F.when(is_placeholder.isNotNull() | contact.isNull(), F.col("named")),
     )
+    members = marked.select(F.explode(blocks).alias("key"), "profile", "customer_id").dropna(subset="key")
+
     two_ids = F.coalesce(F.col("holder_a") != F.col("holder_b"), F.lit(True))
+    # With every column renamed on both sides their plans are alike, and Spark shuffles the members once for both.
     one, other = (members.toDF("block", f"profile_{side}", f"holder_{side}") for side in "ab")
     pairs = lookup(one, other, "block", "inner", where=two_ids & (F.col("profile_a") <= F.col("profile_b")))
-    return pairs.select("profile_a", "profile_b").distinct()
+    return pairs.select("profile_a", "profile_b")
+
+
+def _links(profiles: Profiles, customers: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """The new links, and those within established identities that the records don't speak against.
+
+    Both kinds mostly rest on the same pairs of profiles, so these are scored together, once each.
+    """
+    pair = ["profile_a", "profile_b"]
+    standing, unrefuted = _standing_pairs(profiles, customers, shared)
+    blocked = candidate_pairs(profiles).withColumn("in_block", F.lit(True))
+    wanted = blocked.union(standing.select(*pair, F.lit(False)))
+    scores = profiles.scored(wanted.groupBy(*pair).agg(F.max("in_block").alias("in_block")))
+    sure = scores.where(F.col("in_block") & (F.col("score") >= threshold))
+    confirmed = lookup(standing, scores.where(F.col("score") >= KEEP_THRESHOLD), pair, "left_semi")
+    return _new_links(profiles, sure).union(confirmed.select("id_a", "id_b")).union(unrefuted)
 
 
-def _new_links(profiles: Profiles, threshold: float) -> DataFrame:
+def _new_links(profiles: Profiles, sure: DataFrame) -> DataFrame:
     """Where two profiles surely match, all holders of each are linked to the first of the other, and so to all."""
-    sure = profiles.scored(candidate_pairs(profiles)).where(F.col("score") >= threshold)
     both_ways = sure.select("profile_a", "profile_b").union(sure.select("profile_b", "profile_a"))
     firsts = profiles.holders.groupBy("profile").agg(F.min("customer_id")).toDF("profile_b", "b")
     targets = lookup(both_ways, firsts, "profile_b", "inner")
-    return lookup(profiles.holders.toDF("profile_a", "a"), targets, "profile_a", "inner").select("a", "b")
+    return lookup(profiles.ids("profile_a", "a"), targets, "profile_a", "inner").select("a", "b")
 
 
-def _standing_links(profiles: Profiles, customers: DataFrame, shared: DataFrame) -> DataFrame:
-    """The links within established identities that the records don't speak against, whatever the blocks.
+def _standing_pairs(profiles: Profiles, customers: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids and profiles to score within established identities, whatever the blocks, and the links that just stay.
 
     Each id is scored against its identity and the id that it points to, and unless the identity has
     more members than any person has ids, against all of them. If such a large identity has no records
@@ -184,13 +242,13 @@ def _standing_links(profiles: Profiles, customers: DataFrame, shared: DataFrame)
     ordered = id_pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
     compared = pairs = scratch.stage(ordered.toDF("id_a", "id_b").distinct())
     for side in "ab":
-        held = profiles.holders.toDF(f"profile_{side}", f"id_{side}")
+        held = profiles.ids(f"profile_{side}", f"id_{side}")
         compared = lookup(compared, held, f"id_{side}", "inner", hot=HotKeys.measure(pairs, f"id_{side}"))
-    confirmed = profiles.scored(compared).where(F.col("score") >= KEEP_THRESHOLD)
+    in_order = {"profile_a": F.least("profile_a", "profile_b"), "profile_b": F.greatest("profile_a", "profile_b")}
 
     recorded = customers.select("customer_id").union(shared).toDF("established")
     unrefuted = lookup(members.where("is_large"), recorded, "established", "left_anti")
-    return confirmed.select("id_a", "id_b").union(unrefuted.select("a", "established")).toDF("a", "b")
+    return scratch.stage(compared.withColumns(in_order)), unrefuted.select("a", "established")
 
 
 def inherited_identities(members: DataFrame, shared: DataFrame) -> DataFrame:

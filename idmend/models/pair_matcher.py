@@ -22,18 +22,22 @@ DETAILS = ("name", "email", "phone", "street", "postal_code")
 
 
 def plain_details(records: DataFrame) -> DataFrame:
-    """Each record's ids, and as a struct `details` the plain forms of its contact details and their parts."""
+    """Each record's ids, and as a struct `details` the plain forms of its contact details."""
     street, postal_code = plain_words(F.col("street")), plain_words(F.col("postal_code"))
     plain = dict(zip(DETAILS, [plain_name(), plain_email(), plain_phone(), street, postal_code], strict=True))
-    parts = {
-        "name_words": F.array_join(F.sort_array(F.split("name", " ")), " "),
-        "given_name": F.substring_index("name", " ", 1),
-        "family_name": F.substring_index("name", " ", -1),
-        "mailbox": F.substring_index("email", "@", 1),
-        "house_number": F.substring_index("street", " ", 1),
+    return records.withColumns(plain).select("record_id", "customer_id", F.struct(*plain).alias("details"))
+
+
+def detail_parts(details: str) -> dict[str, Column]:
+    """The fields of the struct `details` and their parts, which are cheaper to cut out again than to shuffle."""
+    plain = {detail: F.col(f"{details}.{detail}") for detail in DETAILS}
+    return plain | {
+        "name_words": F.array_join(F.sort_array(F.split(plain["name"], " ")), " "),
+        "given_name": F.substring_index(plain["name"], " ", 1),
+        "family_name": F.substring_index(plain["name"], " ", -1),
+        "mailbox": F.substring_index(plain["email"], "@", 1),
+        "house_number": F.substring_index(plain["street"], " ", 1),
     }
-    details = F.struct(*plain, *parts).alias("details")
-    return records.withColumns(plain).withColumns(parts).select("record_id", "customer_id", details)
 
 
 def with_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
@@ -73,8 +77,9 @@ _COMPARISONS = {
 
 def pair_features() -> dict[str, Column]:
     """Numbers from 0 to 1 that compare the details `a` and `b`. None depends on which is which."""
+    a, b = detail_parts("a"), detail_parts("b")
     return {
-        f"{detail}_{kind}": F.coalesce(measure(F.col(f"a.{detail}"), F.col(f"b.{detail}")).cast("double"), F.lit(0.0))
+        f"{detail}_{kind}": F.coalesce(measure(a[detail], b[detail]).cast("double"), F.lit(0.0))
         for kind, (measure, details) in _COMPARISONS.items()
         for detail in details
     }

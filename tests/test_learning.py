@@ -2,14 +2,16 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
-from idmend.models.identity_map import learn_identities
-from idmend.models.pair_matcher import PairMatcher, score_judged_pairs
+from idmend.models.identity_map import Profiles, candidate_pairs, learn_identities
+from idmend.models.pair_matcher import PairMatcher, plain_details, score_judged_pairs
 from idmend.models.shipping_lag import learn_demand_times
+from idmend.operators.clusters import MAX_SHARING_CUSTOMERS
 from idmend.operators.decisions import apply_updates
 from idmend.operators.timeline import winners_on
 from idmend.sources import schemas, scratch
@@ -166,3 +168,30 @@ def test_a_doubtful_match_neither_parts_nor_joins_identities(spark, tables):
 def test_without_verdicts_of_both_kinds_the_map_is_left_alone(tables):
     one_sided = tables.reviewed_pairs.where("NOT same_person")
     assert learn_identities(tables.customer_records, one_sided, tables.matches, march(30)).decisions.isEmpty()
+
+
+def test_learning_the_map_stores_only_a_few_times_its_input(spark, tables):
+    def bytes_in(path):
+        return sum(file.stat().st_size for file in [path, *path.rglob("*.parquet")] if file.is_file())
+
+    with scratch.job_scope(spark):
+        learn_identities(tables.customer_records, tables.reviewed_pairs, tables.matches, march(30))
+        stored = bytes_in(Path(scratch.new_folder(spark, "unused")).parent)
+    assert 0 < stored < 5 * sum(bytes_in(Path(tables.path(name))) for name in ("customer_records", "customer_matches"))
+
+
+def test_a_name_is_added_to_a_contact_only_where_that_finds_more_pairs(spark):
+    people = [(f"P{n}", f"Guest {n}", "none@shop.example", None, None, None) for n in range(MAX_SHARING_CUSTOMERS)]
+    people += [
+        ("A0", "Ana Velkor", "none@shop.example", None, None, None),
+        ("A1", "Velkor Ana", "none@shop.example", None, None, None),
+        ("B0", "Bo Drimsel", "bo@home.invalid", "999 444 5566", None, None),
+        ("B1", "Bo Drimsel", "bo@home.invalid", None, None, None),
+        ("C0", "Cy Quorrin", None, "33333", None, None),
+        ("C1", "Cy Quorrin", None, None, None, "33333"),
+    ]
+    records = literal_frame(spark, [(n, *person, None) for n, person in enumerate(people)], schemas.CUSTOMER_RECORDS)
+    profiles = Profiles.of(plain_details(records), PairMatcher(0.0, {}))
+    holder = dict(rows_of(profiles.holders, "profile", "customer_id"))
+    pairs = sorted(sorted([holder[a], holder[b]]) for a, b in rows_of(candidate_pairs(profiles)))
+    assert pairs == [["A0", "A1"], ["B0", "B1"], ["C0", "C1"]]
