@@ -1,75 +1,206 @@
 """Customer records with nearly the same name and street.
 
 Equal texts are collapsed first. MinHash bands then put similar texts into common buckets, and
-only texts that share a bucket have their exact similarity computed.
+only texts that share a bucket have their exact similarity computed. A text is shuffled once for
+each band. Their number is bounded: large tables divide their buckets within the tasks instead.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idmend.functions.contacts import jaccard, trigrams
 from idmend.operators.joins import HotKeys, lookup
 from idmend.sources import scratch
 
+# Task code travels with the job, so executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SIMILARITY_THRESHOLD = 0.7
 # The chance of missing a pair right at the threshold. It falls quickly above it.
 MISS_RATE = 0.005
 # A bucket with more texts than this is split further before any are compared.
 CROWDED_BUCKET = 400
 BUCKET_SAMPLE = 0.05
+# Longer bands would take more of them, and so more copies of each text in the shuffle.
+MAX_HASHES_PER_BAND = 5
+# A task divides buckets of up to this many texts into parts. Larger ones are split before the shuffle.
+MAX_PARTED_BUCKET = 20_000
+# Few enough for a task to sort in memory.
+MEMBERS_PER_TASK = 1_000_000
+# Two texts with more grams than this set so many bits of their outlines that these tell little.
+OUTLINE_BITS = 128
+
+
+@dataclass(frozen=True)
+class _Grams:
+    """The trigrams of many texts as one run of numbers, and where each text's start.
+
+    Spark would interpret the work on these lambda by lambda; numpy does a whole batch per hash function.
+    """
+
+    values: np.ndarray
+    starts: np.ndarray
+    _sets: dict[int, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Grams:
+        points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        ends = np.cumsum(pc.utf8_length(texts).to_numpy())
+        grams = np.delete(points << 42 | np.roll(points, -1) << 21 | np.roll(points, -2), [ends - 1, ends - 2])
+        return cls(grams, np.append(0, ends[:-1]) - 2 * np.arange(len(texts)))
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.values))
+
+    def mixed(self, multipliers: np.ndarray, seeds: np.ndarray | None = None) -> _Grams:
+        """Hashed, and with `seeds` in another way for each text's seed."""
+        values = self.values if seeds is None else self.values ^ np.repeat(seeds, self.counts)
+        for multiplier in multipliers:
+            values = (values ^ values >> 31) * multiplier
+        return _Grams(values, self.starts)
+
+    def min_hash(self, multipliers: np.ndarray) -> np.ndarray:
+        """For each text, one number made of its lowest gram under each of the `multipliers`."""
+        return sum(np.minimum.reduceat(self.values * factor, self.starts) * factor for factor in multipliers)
+
+    def outlines(self) -> list[np.ndarray]:
+        """For each text 128 bits in two words, of which each gram sets one."""
+        bits, is_high = 1 << (self.values >> 57 & 63), self.values >> 63
+        return [np.bitwise_or.reduceat(bits * (is_high == word), self.starts) for word in (0, 1)]
+
+    def similarity(self, a: int, b: int) -> float:
+        """The exact similarity of the texts at two places."""
+        for place in (a, b):
+            if place not in self._sets:
+                end = self.starts[place + 1] if place + 1 < len(self.starts) else None
+                self._sets[place] = np.unique(self.values[self.starts[place] : end])
+        shared = len(np.intersect1d(self._sets[a], self._sets[b], assume_unique=True))
+        return shared / (len(self._sets[a]) + len(self._sets[b]) - shared)
+
+
+def _multipliers(seed: int, *shape: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
+
+
+def _tries_needed(agreement: float, miss_rate: float) -> int:
+    return math.ceil(math.log(miss_rate) / math.log1p(-min(agreement, 1 - miss_rate)))
 
 
 @dataclass(frozen=True)
 class Banding:
+    """Bands put texts into buckets. A task divides each crowded bucket by further hashes, `n_partings` times over."""
+
     n_bands: int
     hashes_per_band: int
+    n_partings: int = 0
+    hashes_per_parting: int = 0
 
     @classmethod
     def fit(cls, n_texts: int, threshold: float) -> Banding:
-        """Unrelated texts agree on about one hash in ten, so a band gets one more for each tenfold
-        of texts. That holds the chance meetings per text level; more bands win the recall back.
+        """Unrelated texts agree on about one hash in ten, so it takes one more for each tenfold of texts
+        to hold the chance meetings per text level. They go into the bands first and then into the
+        partings, with as many of each as keep the chance of a miss within `MISS_RATE`.
         """
-        hashes_per_band = max(4, math.floor(math.log10(max(n_texts, 1))))
-        agreement = min(threshold**hashes_per_band, 1 - MISS_RATE)
-        return cls(math.ceil(math.log(MISS_RATE) / math.log1p(-agreement)), hashes_per_band)
+        n_hashes = max(4, math.floor(math.log10(max(n_texts, 1))))
+        per_band = min(n_hashes, MAX_HASHES_PER_BAND)
+        n_bands = _tries_needed(threshold**per_band, MISS_RATE)
+        # The share of their meetings in a bucket that two texts at the threshold can afford to lose.
+        spare = 1 - (1 - MISS_RATE ** (1 / n_bands)) / threshold**per_band
+        if n_hashes == per_band or spare <= 0:
+            return cls(n_bands, per_band)
+        # One more makes up for meeting again in every parting.
+        per_parting = n_hashes - per_band + 1
+        return cls(n_bands, per_band, _tries_needed(threshold**per_parting, spare), per_parting)
 
-    def signature(self, text: Column) -> Column:
-        """For a text of three code points or more, its `bucket` in each band and its outline.
+    def members(self, texts: DataFrame) -> DataFrame:
+        """Each row, whose `text` has three code points or more, once with its `bucket` in each band."""
+        multipliers = _multipliers(0, self.n_bands, self.hashes_per_band)
 
-        The outline is 128 bits in the words `low` and `high`, of which each trigram sets one.
-        """
-        shape = (self.n_bands, self.hashes_per_band)
-        multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
-
-        # Spark would interpret this lambda by lambda; numpy does a whole batch per hash function.
-        @F.arrow_udf("struct<low: bigint, high: bigint, bucket: array<bigint>>")
-        def sign(texts: pa.Array) -> pa.Array:
-            points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-            ends = np.cumsum(pc.utf8_length(texts).to_numpy())
-            grams = np.delete(points << 42 | np.roll(points, -1) << 21 | np.roll(points, -2), [ends - 1, ends - 2])
-            starts = np.append(0, ends[:-1]) - 2 * np.arange(len(texts))
-            for multiplier in multipliers[0]:
-                grams = (grams ^ grams >> 31) * multiplier
-
-            bits, is_high = 1 << (grams >> 57 & 63), grams >> 63
-            outline = [np.bitwise_or.reduceat(bits * (is_high == word), starts).view(np.int64) for word in (0, 1)]
-            buckets = np.zeros((len(multipliers), len(texts)), np.uint64)
-            for band, band_multipliers in zip(buckets, multipliers):
-                for multiplier in band_multipliers:
-                    band += np.minimum.reduceat(grams * multiplier, starts) * multiplier
-            offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(multipliers)
-            bucket_lists = pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
-            return pa.StructArray.from_arrays([*outline, bucket_lists], ["low", "high", "bucket"])
-
-        return sign(text)
+        @F.arrow_udf("array<bigint>")
+        def buckets_of(batch: pa.Array) -> pa.Array:
+            grams = _Grams.of(batch).mixed(multipliers[0])
+            buckets = np.stack([grams.min_hash(band) for band in multipliers], axis=1)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(multipliers)
+            return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+
+        return texts.select("id", "text", F.explode(buckets_of("text")).alias("bucket"))
+
+    def meetings(self, members: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+        """The pairs of texts worth scoring among `members`, which are whole buckets in order."""
+        _, sizes = np.unique(members["bucket"].to_numpy(), return_counts=True)
+        sizes = np.repeat(sizes, sizes)
+        is_parted = (sizes > CROWDED_BUCKET) & (self.n_partings > 0)
+        for parted in (False, True):
+            chosen = members.filter((sizes > 1) & (is_parted == parted))
+            if not chosen.num_rows:
+                continue
+            texts, buckets = chosen["text"], chosen["bucket"].to_numpy().view(np.uint64)
+            # Seeded by the bucket, so that a pair's luck with the partings differs from band to band.
+            grams = _Grams.of(texts).mixed(_multipliers(1, 2), buckets)
+            partings = _multipliers(2, self.n_partings, self.hashes_per_parting)
+            groupings = [buckets + grams.min_hash(parting) for parting in partings] if parted else [buckets]
+            for places in _close_pairs(grams, groupings, threshold):
+                yield pa.record_batch([texts.take(side) for side in places], ["text_a", "text_b"])
+
+
+def _close_pairs(grams: _Grams, groupings: list[np.ndarray], threshold: float) -> Iterator[np.ndarray]:
+    """The places of texts that any of the `groupings` puts together, unless they can't reach `threshold`.
+
+    That rules out nearly all that meet by chance. Shared grams set the same bits of an outline, so
+    it takes an unshared gram for each bit that differs.
+    (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins".)
+    Long texts fill their outlines, so they are compared here instead of being shuffled in pairs.
+    """
+    n_grams = grams.counts
+    traits = [*grams.outlines(), n_grams * ((1 - threshold) / (1 + threshold))]
+    found, n_found = [], 0
+    for turn, groups in enumerate(groupings):
+        order = np.argsort(groups)
+        low, high, unshared = (trait[order] for trait in traits)
+        a, distance = np.arange(len(order)), 1
+        n_following = np.searchsorted(groups[order], groups[order], "right") - a - 1
+        while len(a := a[n_following[a] >= distance]):
+            b, distance = a + distance, distance + 1
+            differing = np.bitwise_count(low[a] ^ low[b]) + np.bitwise_count(high[a] ^ high[b])
+            is_close = differing < unshared[a] + unshared[b] + 1
+            if not is_close.any():
+                continue
+            pairs = order[np.stack([a[is_close], b[is_close]])]
+            for earlier in groupings[:turn]:
+                pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+            is_kept = n_grams[pairs].sum(axis=0) <= OUTLINE_BITS
+            is_kept[~is_kept] = [grams.similarity(*pair) >= threshold for pair in pairs[:, ~is_kept].T.tolist()]
+            found.append(pairs[:, is_kept])
+            n_found += is_kept.sum()
+            if n_found > len(order):
+                yield np.hstack(found)
+                found, n_found = [], 0
+    if n_found:
+        yield np.hstack(found)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`batches` that are sorted by bucket, cut anew so that no bucket lies in two."""
+    rest = []
+    for batch in batches:
+        members = pa.concat_batches([*rest, batch])
+        buckets = members["bucket"].to_numpy()
+        last = np.searchsorted(buckets, buckets[-1])
+        yield members.slice(0, last)
+        rest = [members.slice(last)]
+    yield from rest
 
 
 def similar_records(records: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -106,47 +237,40 @@ def _record_pairs(records: DataFrame, text_pairs: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Each unordered pair `text_a`, `text_b` of the distinct `texts` (`id`, `text`) with its `similarity`."""
     with scratch.Workspace(texts.sparkSession, "buckets") as workspace:
-        pairs = candidates = workspace.stage(_candidates(texts, threshold, workspace))
-        for side in "ab":
-            side_texts = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-            pairs = lookup(pairs, side_texts, f"id_{side}", "inner", hot=HotKeys.measure(candidates, f"id_{side}"))
+        pairs = _candidates(texts, threshold, workspace)
         similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-        # Stored before it is filtered, or Spark would compute it in the join and again for the result.
+        # Stored before it is filtered, or Spark would compute it for the filter and again for the result.
         scored = scratch.stage(pairs.select("text_a", "text_b", similarity.alias("similarity")))
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _candidates(texts: DataFrame, threshold: float, workspace: scratch.Workspace) -> DataFrame:
-    signature = Banding.fit(texts.count(), threshold).signature(F.col("text"))
-    signed = workspace.stage(texts.select("id", (F.length("text") - 2).alias("n_grams"), signature.alias("signature")))
-    members = signed.select("id", "n_grams", "signature.*").withColumn("bucket", F.explode("bucket"))
+    spark, n_texts = texts.sparkSession, texts.count()
+    banding = Banding.fit(n_texts, threshold)
+    members = banding.members(texts)
     # The sample only picks the cheaper of two ways to search a bucket.
-    sampled_sizes = members.sample(BUCKET_SAMPLE, seed=0).groupBy("bucket").count()
-    crowded = workspace.stage(sampled_sizes.where(F.col("count") > CROWDED_BUCKET * BUCKET_SAMPLE))
+    sampled_sizes = banding.members(texts.sample(BUCKET_SAMPLE, seed=0)).groupBy("bucket").count()
+    largest = MAX_PARTED_BUCKET if banding.n_partings else CROWDED_BUCKET
+    crowded = workspace.stage(sampled_sizes.where(F.col("count") > largest * BUCKET_SAMPLE))
     if not crowded.isEmpty():
-        hot = HotKeys.measure(members, "bucket")
-        in_crowds = workspace.stage(lookup(members, crowded, "bucket", "left_semi", hot=hot))
+        in_crowds = workspace.stage(lookup(members, crowded, "bucket", "left_semi"))
         split = _split_by_rare_grams(in_crowds, texts, threshold, workspace)
-        members = workspace.stage(lookup(members, crowded, "bucket", "left_anti", hot=hot).unionByName(split))
-
-    left, right = (
-        members.withColumnsRenamed({name: f"{name}_{side}" for name in members.columns if name != "bucket"})
-        for side in "ab"
-    )
-    worth_scoring = (F.col("id_a") < F.col("id_b")) & _outlines_allow(threshold)
-    hot = HotKeys.measure(members, "bucket", rows_per_salt=CROWDED_BUCKET)
-    return lookup(left, right, "bucket", "inner", where=worth_scoring, hot=hot).select("id_a", "id_b").distinct()
-
+        members = lookup(members, crowded, "bucket", "left_anti").unionByName(split)
 
-def _outlines_allow(threshold: float) -> Column:
-    """False only for texts that can't reach `threshold`, which is nearly all that meet by chance.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buckets in _whole_buckets(batches):
+            yield from banding.meetings(buckets, threshold)
 
-    Shared grams set the same bits, so it takes an unshared gram for each bit that differs.
-    (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins".)
-    """
-    low, high = (F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in ("low", "high"))
-    most_unshared = (F.col("n_grams_a") + F.col("n_grams_b")) * ((1 - threshold) / (1 + threshold))
-    return low + high < most_unshared + 1
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_texts * banding.n_bands / MEMBERS_PER_TASK))
+    return (
+        members.select("bucket", "text")
+        .repartition(n_tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(search, "text_a string, text_b string")
+        .where(F.col("text_a") != F.col("text_b"))
+        .select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"))
+        .distinct()
+    )
 
 
 def _split_by_rare_grams(

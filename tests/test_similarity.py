@@ -3,14 +3,15 @@
 import random
 import string
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from idmend.operators.similarity import MISS_RATE, Banding, similar_records
-from idmend.sources import schemas
+from idmend.sources import schemas, scratch
 from idmend.sources.frames import literal_frame
 from idmend.sources.snapshot import Snapshot
-from tests.helpers import rows_of
+from tests.helpers import rows_of, session_settings
 
 
 def true_pairs(records):
@@ -68,3 +69,37 @@ def test_long_texts_are_compared_whole(spark):
 def test_recall_at_the_threshold_holds_at_any_size(n_texts):
     banding = Banding.fit(n_texts, 0.7)
     assert (1 - 0.7**banding.hashes_per_band) ** banding.n_bands <= MISS_RATE
+
+
+@pytest.mark.parametrize("n_texts", [10**6, 10**7, 10**10])
+def test_larger_tables_shuffle_no_more_copies_of_a_text_and_keep_their_recall(n_texts):
+    banding = Banding.fit(n_texts, 0.7)
+    assert banding.n_bands == Banding.fit(10**5, 0.7).n_bands
+    stay_together = 1 - (1 - 0.7**banding.hashes_per_parting) ** banding.n_partings
+    assert (1 - 0.7**banding.hashes_per_band * stay_together) ** banding.n_bands <= MISS_RATE
+
+
+def test_pairs_are_found_in_buckets_that_a_task_divides_and_reads_in_many_batches(spark, monkeypatch):
+    for_large_table = Banding.fit(10**7, 0.7)
+    monkeypatch.setattr(Banding, "fit", lambda n_texts, threshold: for_large_table)
+    dice = random.Random(3)
+    names = ["".join(dice.choices(string.ascii_lowercase, k=8)) for _ in range(1_200)]
+    names += [name[:-1] for name in names[:200]]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_nearly_all_found(records_of(spark, [(name, name, "1 Parcel Locker Avenue") for name in names]))
+
+
+def test_a_text_whose_bands_share_one_bucket_is_paired_once(spark):
+    # The corrupted name is made up. Three zero code points are lowest under every hash function.
+    records = records_of(spark, [(customer, "Ana\0\0\0", "12 Oak Lane") for customer in "AB"])
+    assert rows_of(similar_records(records)) == [(0, 1, 1.0)]
+
+
+def test_long_texts_that_meet_by_chance_are_not_stored_in_pairs(spark):
+    dice = random.Random(4)
+    streets = ["".join(dice.choices("abcdefghij", k=1_000)) for _ in range(60)]
+    records = records_of(spark, [(f"C{n}", "Ana", street) for n, street in enumerate([*streets, streets[0][5:]])])
+    with scratch.job_scope(spark):
+        assert rows_of(similar_records(records)) == [(0, 60, true_pairs(records)[0, 60])]
+        stored = Path(scratch.new_folder(spark, "unused")).parent.glob("stage-*")
+        assert max(spark.read.parquet(str(table)).count() for table in stored) == 61
