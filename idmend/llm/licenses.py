Cut the CPU that license_scan spends per word

Symptom: license_scan took 488 CPU seconds per GB on 0.51 GB of documents, nearly all of it in two passes over the texts.
Evidence: The voting pass took 167 JVM seconds and the word count 69. Both ran a pattern of character ranges that Java matches slowly, and voting also ran an interpreted lambda per word and gram size.
Fix: Split each text once for both the hits and the word count, with the separators listed singly, plain lower() for ASCII texts, and grams hashed in generated code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 822 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5924 -> 1188 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 12.19 GB, longest task 79 -> 27 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 315 -> 202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.38 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from idmend.llm.corpus import texts_of
 from idmend.llm.license_templates import TEMPLATES, Template
-from idmend.llm.words import ALPHANUMERIC, sliding, words_of
+from idmend.llm.words import sliding, words_of
 from idmend.operators.key_filter import narrow
 from idmend.sources import scratch
 from idmend.sources.frames import literal_frame
@@ -27,17 +27,23 @@ MAX_TEMPLATE_CHARACTERS = 5_000_000
 
 
 def find_license_spans(
-    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, max_drift: int = 6, min_similarity: float = 0.6
+    documents: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    max_drift: int = 6,
+    min_similarity: float = 0.6,
+    *,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """Each occurrence of a template: `doc_id`, `template`, `label`, `first_word`, `last_word` and `similarity`.
 
     Templates and words count from 0. `similarity` is the share of the template's distinct k-grams in the
     span. It is 1 for an exact template and at least `min_similarity` for a notice, in which up to
     `max_drift` words may be added or missing at any one place. Spans of different templates may overlap.
+    Pass the `gram_hits` of the same documents and templates as `hits` if they are at hand.
     """
     texts, wording = texts_of(documents), _wording(documents.sparkSession, templates)
     needed = F.when(F.col("exact"), 1.0).otherwise(min_similarity)
-    spans = _merge_diagonals(_votes(texts, wording), max_drift)
+    spans = _merge_diagonals(_votes(_hits(texts, wording) if hits is None else hits), max_drift)
     candidates = scratch.stage(spans.where(F.col("votes") >= needed * F.col("n_grams")).drop("exact"))
 
     per_document = candidates.groupBy("doc_id").agg(
@@ -61,12 +67,21 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     A null or empty text has no words and no spans. Spans with equal bounds are in the order of their templates.
     """
     span = F.struct("first_word", "last_word", "template", "label", "similarity")
-    found = find_license_spans(documents, templates).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    n_words = F.regexp_count("text", F.lit(ALPHANUMERIC)).cast("long").alias("n_words")
-    scanned = texts_of(documents).select("doc_id", n_words).join(found, "doc_id", "left")
+    hits = scratch.stage(gram_hits(documents, templates))
+    spans = find_license_spans(documents, templates, hits=hits)
+    found = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    scanned = hits.where(F.col("template").isNull()).select("doc_id", "n_words").join(found, "doc_id", "left")
     return scanned.withColumn("spans", F.coalesce(F.array_sort("spans"), F.array()))
 
 
+def gram_hits(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+    """Each `word` of a document at which the k-gram at some `offset` of a `template` begins.
+
+    Every document also has one row with a null `template`, so that the same pass tells its `n_words`.
+    """
+    return _hits(texts_of(documents), _wording(documents.sparkSession, templates))
+
+
 def _grams(words: str) -> Column:
     """Words that are too few for a k-gram are one shorter gram."""
     return F.when(F.size(words) < GRAM_WORDS, F.array(words)).otherwise(sliding(words, GRAM_WORDS, lambda gram: gram))
@@ -85,18 +100,32 @@ def _wording(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     )
 
 
-def _votes(texts: DataFrame, wording: DataFrame) -> DataFrame:
-    """The hits on each diagonal of each document and template, and the words that they reach over."""
+def _hits(texts: DataFrame, wording: DataFrame) -> DataFrame:
     places = wording.select("template", "exact", "n_grams", F.posexplode("grams").alias("offset", "gram")).withColumns(
         {"gram_words": F.size("gram"), "gram": F.xxhash64("gram")}
     )
     sizes = sorted({GRAM_WORDS, *(size for (size,) in places.select("gram_words").distinct().collect())})
-    hashes = F.array(*[sliding("words", size, F.xxhash64) for size in sizes])
+    # Spark generates code for zipping shifted copies, whereas it interprets a lambda anew for every word.
+    runs = F.arrays_zip(*[F.slice("words", n + 1, F.size("words")).alias(f"word_{n}") for n in range(GRAM_WORDS)])
+    run = [F.col(f"run.word_{n}") for n in range(GRAM_WORDS)]
+    hashes = F.array(*[F.when(run[size - 1].isNotNull(), F.xxhash64(*run[:size])) for size in sizes])
+    # The longest gram of the last word runs past the end, so it is never a hit and can stand for the document.
+    ends_text = run[1].isNull() & (F.col("size_no") == len(sizes) - 1)
     return (
         texts.select("doc_id", words_of("text").alias("words"))
-        .select("doc_id", F.explode_outer(hashes).alias("hashes"))
-        .select("doc_id", F.posexplode("hashes").alias("word", "gram"))
-        .join(F.broadcast(places), "gram")
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select("doc_id", "n_words", F.posexplode_outer(runs).alias("word", "run"))
+        .select("*", F.posexplode(hashes).alias("size_no", "gram"))
+        .join(F.broadcast(places), "gram", "left")
+        .where(F.col("template").isNotNull() | ends_text)
+        .drop("gram", "run", "size_no")
+    )
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    """The hits on each diagonal of each document and template, and the words that they reach over."""
+    return (
+        hits.where(F.col("template").isNotNull())
         .groupBy("doc_id", "template", "exact", "n_grams", (F.col("word") - F.col("offset")).alias("diagonal"))
         .agg(
             F.count("*").alias("votes"),

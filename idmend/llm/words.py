@@ -11,15 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Runs of ASCII letters, digits and anything beyond ASCII.
-ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+ALPHANUMERIC = f"[^{_SEPARATORS}]+"
 
 _FOLD_AND_BLANK = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, with A to Z in lower case. Other letters keep their case, so no locale matters."""
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, `lower` gives the same for less.
+    folded = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
     return F.regexp_extract_all(folded, F.lit(ALPHANUMERIC), 0)
 
 

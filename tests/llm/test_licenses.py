@@ -3,9 +3,11 @@
 import pytest
 
 from idmend.llm.license_templates import NOTICES, Template
-from idmend.llm.licenses import MAX_TEMPLATE_CHARACTERS, find_license_spans
+from idmend.llm.licenses import MAX_TEMPLATE_CHARACTERS, find_license_spans, gram_hits, scan_licenses
 from idmend.llm.queries import license_scan
-from tests.helpers import rows_of
+from idmend.llm.words import words_of
+from idmend.sources import scratch
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, folder_with, frame, prose, settled, words
 
 NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
@@ -65,6 +67,31 @@ def test_votes_for_one_repeated_gram_fail_verification(spark):
     assert find_license_spans(frame(spark, [(1, "so " * 50)]), [stutter]).isEmpty()
 
 
+def test_words_are_counted_without_reading_the_texts_again(spark):
+    plan = plan_of(scan_licenses(scratch.stage(frame(spark, PLANTED))))
+    # The one scan that is left verifies the candidates.
+    assert sum(line.startswith("ReadSchema") and "text:" in line for line in plan.splitlines()) == 1
+
+
+def test_grams_are_hashed_without_a_lambda_per_word(spark):
+    plan = plan_of(gram_hits(scratch.stage(frame(spark, PLANTED))))
+    assert "xxhash64" in plan and "lambdafunction" not in plan
+
+
+def test_short_grams_count_once_at_the_end_of_a_text_and_odd_rows_keep_their_place(spark):
+    templates = [Template(text, text, exact=True) for text in ("c", "b c", "a b c")]
+    rows = [(1, "A b C"), (2, "c"), (2, "c"), (3, None), (4, ""), (5, "?"), (6, "a b"), (None, "c")]
+    scanned = by_id(scan_licenses(frame(spark, rows), templates))
+    found = {doc_id: (row["n_words"], [span["label"] for span in row["spans"]]) for doc_id, row in scanned.items()}
+    assert found == {1: (3, ["a b c", "b c", "c"]), 2: (1, ["c"]), 3: (0, []), 4: (0, []), 5: (0, []), 6: (2, [])}
+
+
+def test_only_ascii_separates_words_or_changes_case(spark):
+    rows = [(code, f"I{chr(code)}Z") for code in [*range(400), 0x212A, 0x2028, 0x1F600]]
+    split = frame(spark, rows).select("doc_id", words_of("text"))
+    assert dict(rows_of(split)) == {code: words(text) for code, text in rows}
+
+
 def test_templates_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         find_license_spans(frame(spark, []), [Template("huge", "x" * (MAX_TEMPLATE_CHARACTERS + 1))])
