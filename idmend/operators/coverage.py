@@ -28,11 +28,15 @@ def failing_rows(
 
 
 def gap_rows(
-    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+    conversions: DataFrame,
+    matches: DataFrame,
+    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Eligible rows without an identity on their sale date, which is added as `sale_date`."""
     dated = conversions.withColumn("sale_date", fallback_date())
-    return eligible(uncovered(dated, matches, F.col("sale_date")), excluded_ids)
+    return eligible(uncovered(dated, matches, F.col("sale_date"), hot=hot), excluded_ids)
 
 
 def coverage_check(

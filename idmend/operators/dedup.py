@@ -56,24 +56,26 @@ def _one_of_each(rows: DataFrame, group: Sequence[str], choose: Callable[[Column
     return chosen.select(*group, "chosen.*").select(rows.columns)
 
 
-def _earliest_loads(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's earliest load and all rows without a key, partitioned by `_spread` and `keys`.
+def _earliest_loads(raw: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Each key's first row by `order` and all rows without a key, partitioned by `_spread` and `keys`.
 
-    `_spread` is the hash of the key, which sorts faster than text. A row without a key has its
+    `_spread` is a short hash of the key, which sorts faster than text. A row without a key has its
     arrival number there instead, so that it is a group of its own and null is never a hot key.
     """
     keyless = reduce(or_, [F.col(key).isNull() for key in keys])
-    spread = F.when(keyless, F.col("ingest_seq")).otherwise(F.xxhash64(*keys))
-    return first_of_each(raw.withColumn("_spread", spread), ["_spread", *keys], load_order())
+    spread = F.when(keyless, F.col("ingest_seq")).otherwise(F.hash(*keys))
+    return first_of_each(raw.withColumn("_spread", spread), ["_spread", *keys], order)
 
 
 def new_rows(raw: DataFrame, published: DataFrame, keys: Sequence[str] = UNIQUE_KEY) -> DataFrame:
     """The earliest load of each key that isn't `published`, and all rows without a key.
 
-    Both sides are grouped by the columns that they are joined on, so each is shuffled once.
+    A published key takes part as a copy that comes before all loads, so one shuffle settles both questions.
     """
-    taken = narrow(published, raw, keys[0]).select(F.xxhash64(*keys).alias("_spread"), *keys).dropna().distinct()
-    return _earliest_loads(raw, keys).join(taken, taken.columns, "left_anti").select(raw.columns)
+    taken = narrow(published, raw, keys[0]).select(*keys).dropna().withColumn("_is_new", F.lit(False))
+    copies = raw.withColumn("_is_new", F.lit(True)).unionByName(taken, allowMissingColumns=True)
+    published_first = F.struct("_is_new", F.when(F.col("_is_new"), load_order()))
+    return _earliest_loads(copies, keys, published_first).where("_is_new").select(raw.columns)
 
 
 def deduplicate(raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable[date] | None = None) -> DataFrame:
@@ -83,7 +85,7 @@ def deduplicate(raw: DataFrame, keys: Sequence[str] = UNIQUE_KEY, days: Iterable
     one, counts as taken.
     """
     if days is None:
-        return _earliest_loads(raw, keys).drop("_spread")
+        return _earliest_loads(raw, keys, load_order()).drop("_spread")
     targeted = F.col("partition_date").isin(list(days))
     others = raw.where(~targeted)
     return others.unionByName(new_rows(raw.where(targeted), others, keys))

@@ -9,14 +9,16 @@ The sample only decides how work is spread; the result is the same whatever it f
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idmend.sources import schemas
-from idmend.sources.frames import literal_frame
+from idmend.sources.frames import literal_frame, totals_by_day
 from idmend.sources.sizes import is_small
 
 ROWS_PER_SALT_SETTING = "spark.idmend.rowsPerSalt"
@@ -87,6 +89,30 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
+def day_totals_and_hot_customers(rows: DataFrame, n_days: int) -> tuple[Counter[date], HotKeys]:
+    """The exact number of rows on each of their `n_days` load days, and `HotKeys.for_span_join`, from one scan."""
+    if is_small(rows.select("customer_id"), UNMEASURED_SPAN_JOIN_BYTES):
+        return totals_by_day(rows), NO_HOT_KEYS
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    max_salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    sampled_per_salt = min(rows_per_salt, SAMPLED_ROWS_PER_SALT)
+    sampled_key = F.when(F.rand(0) < sampled_per_salt / rows_per_salt, F.xxhash64("customer_id"))
+    is_day = F.col("partition_date").isNotNull()
+    groups = (
+        rows.withColumn("key_hash", sampled_key)
+        .groupingSets([["partition_date"], ["key_hash"]], "partition_date", "key_hash")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("n_salts", F.least(F.ceil(F.col("n_rows") / sampled_per_salt), F.lit(max_salts)))
+        .where(is_day | (F.col("key_hash").isNotNull() & (F.col("n_salts") > 1)))
+        .orderBy(is_day.desc(), F.desc("n_salts"))
+        .limit(n_days + MAX_HOT_KEYS)
+        .collect()
+    )
+    totals = Counter({group.partition_date: group.n_rows for group in groups if group.partition_date})
+    hottest = [(group.key_hash, group.n_salts) for group in groups if not group.partition_date]
+    return totals, HotKeys(literal_frame(rows.sparkSession, hottest, _SALTS)) if hottest else NO_HOT_KEYS
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

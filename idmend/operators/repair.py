@@ -62,7 +62,11 @@ def missing_customer_days(
 
 
 def gap_summary(
-    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+    conversions: DataFrame,
+    matches: DataFrame,
+    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """What a "customer_day" repair adds and what it leaves open, from one lookup.
 
@@ -71,7 +75,7 @@ def gap_summary(
     """
     repairable = F.col("repairable")
     return (
-        gap_rows(conversions.withColumn("repairable", is_repairable()), matches, excluded_ids)
+        gap_rows(conversions.withColumn("repairable", is_repairable()), matches, excluded_ids, hot=hot)
         .groupBy(
             repairable,
             F.when(repairable, F.col("customer_id")).alias("old_customer_id"),

@@ -41,7 +41,9 @@ def with_covering_count(
 ) -> DataFrame:
     """Add `n_covering`: how many map rows cover the customer on `day`, without pairing them up."""
     spans = depth_spans(_map_for(conversions, matches))
-    return span_join(conversions, spans, day, hot=hot).fillna({"n_covering": 0})
+    # Worked out first, so that the shuffle carries one date instead of all the times that it comes from.
+    dated = conversions.withColumn("_day", day)
+    return span_join(dated, spans, F.col("_day"), hot=hot).drop("_day").fillna({"n_covering": 0})
 
 
 def with_identity(conversions: DataFrame, matches: DataFrame, day: Column, *, hot: HotKeys | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from idmend.functions.conversions import TEST_CONVERSION_IDS, strict_date
 from idmend.operators.conversions import distinct_conversions
 from idmend.operators.coverage import failing_rows
 from idmend.operators.dedup import new_rows, repeated_keys_of
+from idmend.operators.joins import NO_HOT_KEYS, HotKeys, day_totals_and_hot_customers
 from idmend.operators.repair import customer_day_matches, daily_repairs, gap_summary, repair_matches
 from idmend.plans.data_tests import gaps_are_closed
 from idmend.plans.publish import publish_days
@@ -37,6 +38,14 @@ BACKFILL_REPORT = schemas.schema_of(
 )
 
 
+class PublishedDays(NamedTuple):
+    """A run's days in the conversion table, with their sizes and the hot customers for any lookup of them."""
+
+    rows: DataFrame
+    n_rows: Counter[date]
+    hot: HotKeys
+
+
 @dataclass(frozen=True)
 class BackfillRun:
     """The three writes of a backfill, to be made in order. All pending days go through each together."""
@@ -70,16 +79,23 @@ class BackfillRun:
         """Replace the days in the conversion table, which also clears what a stopped load left there."""
         publish_days(self.warehouse.landing.read_days(self.days), self.warehouse.conversions, self.days)
 
+    def read_published(self) -> PublishedDays:
+        rows = self.warehouse.conversions.read_days(self.days)
+        return PublishedDays(rows, *day_totals_and_hot_customers(rows, len(self.days)))
+
     def repair(self) -> DataFrame:
         """Append one self-match per uncovered customer and sale date, test the map, and report per day."""
         matches = self.warehouse.matches
-        published = self.warehouse.conversions.read_days(self.days)
+        rows, n_published, hot = self.read_published()
         with scratch.Workspace(self.warehouse.spark, "gaps") as workspace:
-            gaps = workspace.stage(gap_summary(published, matches.read(), self.excluded_ids))
-            n_published, n_unrepairable, n_added = _day_counts(published, gaps)
+            old_map = matches.read()
+            gaps = workspace.stage(gap_summary(rows, old_map, self.excluded_ids, hot=hot))
+            n_unrepairable, n_added = _day_counts(gaps)
             if n_added:
-                matches.append(customer_day_matches(gaps.where("repairable")))
-                gaps_are_closed(gaps.where("repairable"), matches.read()).require()
+                missing = gaps.where("repairable")
+                matches.append(customer_day_matches(missing))
+                # The old files are known to cover none of these, and there is only one per customer and day.
+                gaps_are_closed(missing, matches.read_added(old_map), hot=NO_HOT_KEYS).require()
         report = [
             (day, loaded, loaded - n_published[day], n_published[day], n_unrepairable[day], n_added[day])
             for day, loaded in sorted(self.n_loaded.items())
@@ -99,15 +115,12 @@ class BackfillRun:
         return report
 
 
-def _day_counts(published: DataFrame, gaps: DataFrame) -> tuple[Counter[date], ...]:
-    """Per load day, the published rows, the gaps beyond repair and the others, from one aggregation."""
-    gap_kind = F.when(F.col("repairable"), "repairable").otherwise("unrepairable")
-    counted = gaps.select("partition_date", gap_kind.alias("kind"), F.col("n_gaps").alias("n"))
-    counted = counted.union(published.select("partition_date", F.lit("published"), F.lit(1)))
-    totals = {kind: Counter() for kind in ("published", "unrepairable", "repairable")}
-    for day, kind, total in counted.groupBy("partition_date", "kind").sum("n").collect():
-        totals[kind][day] = total
-    return tuple(totals.values())
+def _day_counts(gaps: DataFrame) -> tuple[Counter[date], Counter[date]]:
+    """Per load day, the gaps beyond repair and the others, from one aggregation."""
+    totals = {False: Counter(), True: Counter()}
+    for day, repairable, total in gaps.groupBy("partition_date", "repairable").sum("n_gaps").collect():
+        totals[repairable][day] = total
+    return totals[False], totals[True]
 
 
 def backfill(

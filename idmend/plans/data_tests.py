@@ -13,6 +13,7 @@ from idmend.errors import DataTestError
 from idmend.functions.conversions import TEST_CONVERSION_IDS
 from idmend.operators.coverage import coverage_check, failing_shares
 from idmend.operators.dedup import duplicate_keys
+from idmend.operators.joins import HotKeys
 from idmend.operators.resolve import uncovered
 
 
@@ -49,11 +50,11 @@ def days_are_covered(
     return DataTest(f"at most {threshold:.1%} of a day's conversions lack an identity", too_many)
 
 
-def gaps_are_closed(missing: DataFrame, matches: DataFrame) -> DataTest:
+def gaps_are_closed(missing: DataFrame, matches: DataFrame, *, hot: HotKeys | None = None) -> DataTest:
     """The test after a repair.
 
     The map only gained one-day rows. So only what was `missing` can still be, and only such rows can cover it.
     """
     suspects = missing.withColumnRenamed("old_customer_id", "customer_id")
     one_day_rows = matches.where(F.col("effective_start_date") == F.col("effective_end_date"))
-    return DataTest("no repairable gap is left", uncovered(suspects, one_day_rows, F.col("effective_date")))
+    return DataTest("no repairable gap is left", uncovered(suspects, one_day_rows, F.col("effective_date"), hot=hot))

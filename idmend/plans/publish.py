@@ -24,12 +24,13 @@ from idmend.plans.data_tests import DataTest
 from idmend.sources import schemas, scratch
 from idmend.sources.frames import load_days
 from idmend.sources.key_index import KeyIndex
-from idmend.sources.tables import DailyTable
+from idmend.sources.tables import DailyTable, day_folders
 from idmend.sources.warehouse import Warehouse
 
 
 def other_days(table: DailyTable, days: Sequence[date]) -> DataFrame:
-    return table.read().where(~F.col("partition_date").isin(list(days)))
+    """Read by folder: after a filter, Spark's estimate of the size would still include the files of `days`."""
+    return table.read_days(day_folders(table.spark, table.path).keys() - set(days))
 
 
 def publish_days(raw: DataFrame, conversions: DailyTable, days: Sequence[date]) -> None:

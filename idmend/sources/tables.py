@@ -84,6 +84,11 @@ class Table:
         """Read some of the table's `inputFiles`."""
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(unquote, sorted(urls)))
 
+    def read_added(self, earlier: DataFrame) -> DataFrame:
+        """Read the files that the table has gained since an `earlier` read of it."""
+        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        return self.read_files(added) if added else self.empty()
+
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival."""
         return stream_reader(self.spark, self.schema, max_files_per_batch).parquet(self.path).select(self.schema.names)
