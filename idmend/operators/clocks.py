@@ -12,36 +12,45 @@ from pyspark.sql import functions as F
 from idmend.functions.conversions import sender
 from idmend.functions.times import minus_minutes, seconds_between
 from idmend.operators.joins import lookup
+from idmend.sources.sizes import is_small
 
 # No civil clock is more than 14 hours from UTC.
 MAX_OFFSET_MINUTES = 840
 _SENDER_DAY = ["_sender", "_day"]
 
 
-def observed_offsets(rows: DataFrame) -> DataFrame:
-    """The commonest plausible `offset_minutes` of each sender and local demand day; ties go to the smallest."""
-    offset = (seconds_between("demand_date_utc", "demand_date") / 60).cast("long").alias("offset")
+def observed_offsets(rows: DataFrame, *, every_day: bool = False) -> DataFrame:
+    """The commonest plausible `offset_minutes` of each sender and local demand day; ties go to the smallest.
+
+    With `every_day`, a day on which the sender's rows show none is listed too, with null.
+    """
+    minutes = (seconds_between("demand_date_utc", "demand_date") / 60).cast("long")
+    plausible = F.abs(minutes) <= MAX_OFFSET_MINUTES
+    commonest_first = F.when(F.col("offset").isNotNull(), F.struct(-F.col("count"), "offset"))
     return (
-        _with_sender_day(rows, "demand_date")
-        .where(F.abs(offset) <= MAX_OFFSET_MINUTES)
-        .groupBy(*_SENDER_DAY, offset)
+        _with_sender_day(rows if every_day else rows.where(plausible), "demand_date")
+        .groupBy(*_SENDER_DAY, F.when(plausible, minutes).alias("offset"))
         .count()
         .groupBy(_SENDER_DAY)
-        .agg(F.min(F.struct(-F.col("count"), "offset"))["offset"].alias("offset_minutes"))
+        .agg(F.min(commonest_first)["offset"].alias("offset_minutes"))
     )
 
 
-def with_offset(rows: DataFrame, offsets: DataFrame, local_time: str) -> DataFrame:
-    """Add the `offset_minutes` that holds at a local time of each row; null if its sender had shown none by then."""
+def offsets_in_force(rows: DataFrame) -> DataFrame:
+    """The `offset_minutes` that holds for each sender and local demand day of `rows`, from one scan."""
+    return _carried_forward(observed_offsets(rows, every_day=True))
+
+
+def with_offset(rows: DataFrame, offsets: DataFrame, local_time: str, *, in_force: bool = False) -> DataFrame:
+    """Add the `offset_minutes` that holds at a local time of each row; null if its sender had shown none by then.
+
+    If `offsets` already lists those `in_force` on all of the rows' days, the rows aren't scanned to find the days.
+    """
     placed = _with_sender_day(rows, local_time)
-    latest = F.last("offset_minutes", ignorenulls=True).over(Window.partitionBy("_sender").orderBy("_day"))
-    in_force = (
-        offsets.unionByName(placed.select(_SENDER_DAY), allowMissingColumns=True)
-        .groupBy(_SENDER_DAY)
-        .agg(F.max("offset_minutes").alias("offset_minutes"))
-        .withColumn("offset_minutes", latest)
-    )
-    return lookup(placed, in_force, _SENDER_DAY, nulls_match=True).drop(*_SENDER_DAY)
+    if not in_force:
+        days = offsets.unionByName(placed.select(_SENDER_DAY), allowMissingColumns=True).groupBy(_SENDER_DAY)
+        offsets = _carried_forward(days.agg(F.max("offset_minutes").alias("offset_minutes")))
+    return lookup(placed, offsets, _SENDER_DAY, nulls_match=True).drop(*_SENDER_DAY)
 
 
 def fill_utc_dates(raw: DataFrame) -> DataFrame:
@@ -56,10 +65,18 @@ def fill_utc_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_utc_demand(rows: DataFrame, offsets: DataFrame) -> DataFrame:
-    """`rows` with each missing UTC demand time converted from the local one, where possible."""
+def with_utc_demand(rows: DataFrame, offsets: DataFrame, *, in_force: bool = False) -> DataFrame:
+    """`rows` with each missing UTC demand time converted from the local one, where possible.
+
+    Offsets `in_force` that Spark broadcasts are applied in one pass. Otherwise the rows are split, so that only
+    those without the time are shuffled.
+    """
+    if in_force and is_small(offsets):
+        converted = _converted(rows, offsets, "demand_date", "_in_utc", in_force=True)
+        return converted.withColumn("demand_date_utc", F.coalesce("demand_date_utc", "_in_utc")).drop("_in_utc")
     lacking = F.col("demand_date_utc").isNull()
-    return rows.where(~lacking).unionByName(_converted(rows.where(lacking), offsets, "demand_date", "demand_date_utc"))
+    converted = _converted(rows.where(lacking), offsets, "demand_date", "demand_date_utc", in_force=in_force)
+    return rows.where(~lacking).unionByName(converted)
 
 
 def derive_demand_times(lacking: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -76,6 +93,13 @@ def _with_sender_day(rows: DataFrame, local_time: str) -> DataFrame:
     return rows.withColumns({"_sender": sender(), "_day": F.col(local_time).cast("date")})
 
 
-def _converted(rows: DataFrame, offsets: DataFrame, local_time: str, utc_time: str) -> DataFrame:
+def _carried_forward(offsets: DataFrame) -> DataFrame:
+    latest = F.last("offset_minutes", ignorenulls=True).over(Window.partitionBy("_sender").orderBy("_day"))
+    return offsets.withColumn("offset_minutes", latest)
+
+
+def _converted(
+    rows: DataFrame, offsets: DataFrame, local_time: str, utc_time: str, *, in_force: bool = False
+) -> DataFrame:
     in_utc = minus_minutes(local_time, F.col("offset_minutes"))
-    return with_offset(rows, offsets, local_time).withColumn(utc_time, in_utc).drop("offset_minutes")
+    return with_offset(rows, offsets, local_time, in_force=in_force).withColumn(utc_time, in_utc).drop("offset_minutes")

@@ -47,11 +47,15 @@ def coverage_check(
 
 
 def failing_shares(
-    conversions: DataFrame, matches: DataFrame, excluded_ids: Collection[str] = TEST_CONVERSION_IDS
+    conversions: DataFrame,
+    matches: DataFrame,
+    excluded_ids: Collection[str] = TEST_CONVERSION_IDS,
+    *,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per load day with eligible rows: `n_eligible`, the `n_failing` among them, and their `failing_share`."""
     return (
-        eligible(with_coverage(conversions, matches, strict_date()), excluded_ids)
+        eligible(with_coverage(conversions, matches, strict_date(), hot=hot), excluded_ids)
         .groupBy("partition_date")
         .agg(F.count("*").alias("n_eligible"), F.count_if(~F.col("covered")).alias("n_failing"))
         .withColumn("failing_share", F.col("n_failing") / F.col("n_eligible"))

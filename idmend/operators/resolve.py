@@ -51,16 +51,16 @@ def with_identity(conversions: DataFrame, matches: DataFrame, day: Column, *, ho
     return span_join(conversions, winning_pieces(_map_for(conversions, matches)), day, hot=hot)
 
 
-def resolve_identities(conversions: DataFrame, matches: DataFrame) -> DataFrame:
+def resolve_identities(conversions: DataFrame, matches: DataFrame, *, hot: HotKeys | None = None) -> DataFrame:
     """One row per conversion row, with the identity and key of the map row that wins on its sale date."""
     dated = conversions.select(
         "ingest_seq", "partition_date", "conversion_id", "customer_id", fallback_date().alias("effective_date")
     )
-    return _with_answer(dated, matches)
+    return _with_answer(dated, matches, hot)
 
 
-def _with_answer(dated: DataFrame, matches: DataFrame) -> DataFrame:
-    return span_join(dated, winning_pieces(_map_for(dated, matches), ANSWER), F.col("effective_date"))
+def _with_answer(dated: DataFrame, matches: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    return span_join(dated, winning_pieces(_map_for(dated, matches), ANSWER), F.col("effective_date"), hot=hot)
 
 
 def changed_answers(resolved: DataFrame, matches: DataFrame) -> DataFrame:

@@ -83,10 +83,13 @@ class BackfillRun:
         rows = self.warehouse.conversions.read_days(self.days)
         return PublishedDays(rows, *day_totals_and_hot_customers(rows, len(self.days)))
 
-    def repair(self) -> DataFrame:
-        """Append one self-match per uncovered customer and sale date, test the map, and report per day."""
+    def repair(self, published: PublishedDays | None = None) -> DataFrame:
+        """Append one self-match per uncovered customer and sale date, test the map, and report per day.
+
+        Pass what `read_published` gave if later steps need it too.
+        """
         matches = self.warehouse.matches
-        rows, n_published, hot = self.read_published()
+        rows, n_published, hot = published or self.read_published()
         with scratch.Workspace(self.warehouse.spark, "gaps") as workspace:
             old_map = matches.read()
             gaps = workspace.stage(gap_summary(rows, old_map, self.excluded_ids, hot=hot))

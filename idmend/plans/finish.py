@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from idmend.functions.conversions import TEST_CONVERSION_IDS
-from idmend.operators.clocks import observed_offsets, with_utc_demand
+from idmend.operators.clocks import offsets_in_force, with_utc_demand
 from idmend.operators.coverage import failing_shares
 from idmend.operators.dedup import new_rows
 from idmend.operators.resolve import resolve_identities
@@ -50,14 +50,16 @@ def finish_days(
     if not run.days:
         return literal_frame(warehouse.spark, [], FINISH_REPORT)
     _publish_with_utc_times(warehouse, run.days)
-    n_published = {row.partition_date: row.n_published for row in run.repair().collect()}
+    published = run.read_published()
+    run.repair(published)
 
-    published, matches = warehouse.conversions.read_days(run.days), warehouse.matches.read()
-    build_models(published, n_published, models_folder)
-    resolved.replace_days(resolve_identities(published, matches), run.days)
+    rows, n_published, hot = published
+    matches = warehouse.matches.read()
+    build_models(rows, {day: n_published[day] for day in run.days}, models_folder)
+    resolved.replace_days(resolve_identities(rows, matches, hot=hot), run.days)
 
     tested = dict.fromkeys(run.days, (0, 0, 0.0))
-    tested |= {row[0]: row[1:] for row in failing_shares(published, matches, excluded_ids).collect()}
+    tested |= {row[0]: row[1:] for row in failing_shares(rows, matches, excluded_ids, hot=hot).collect()}
     logged = warehouse.log.commit(day for day, (*_, share) in tested.items() if share <= threshold)
     report = [(day, n_published[day], *tested[day], day in logged) for day in run.days]
     return literal_frame(warehouse.spark, report, FINISH_REPORT)
@@ -67,4 +69,6 @@ def _publish_with_utc_times(warehouse: Warehouse, days: list[date]) -> None:
     landing, table = warehouse.landing, warehouse.conversions
     with scratch.Workspace(warehouse.spark, "survivors") as workspace:
         survivors = workspace.stage(new_rows(landing.read_days(days), other_days(table, days)))
-        table.replace_days(with_utc_demand(survivors, observed_offsets(landing.read_days(landing.days()))), days)
+        # Listed second, so that the offsets know every survivor's day even if files arrive meanwhile.
+        offsets = workspace.stage(offsets_in_force(landing.read_days(landing.days())))
+        table.replace_days(with_utc_demand(survivors, offsets, in_force=True), days)

@@ -1,6 +1,7 @@
 """Jobs don't read again what they know already, and odd rows come out the same for it."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -9,11 +10,25 @@ from idmend.operators.dedup import new_rows
 from idmend.operators.joins import HotKeys, day_totals_and_hot_customers
 from idmend.operators.resolve import with_covering_count
 from idmend.plans.backfill import BackfillRun, backfill
+from idmend.plans.finish import finish_days
 from idmend.plans.publish import other_days
-from idmend.sources import scratch
+from idmend.sources import schemas, scratch
 from idmend.sources.sizes import estimated_bytes
-from idmend.sources.tables import Table
-from tests.helpers import conversions, march, match, matches, plan_of, rows_of, sale, values
+from idmend.sources.tables import DailyTable, Table
+from tests.helpers import (
+    SALTED,
+    conversions,
+    march,
+    match,
+    matches,
+    noon,
+    outage_after,
+    plan_of,
+    rows_of,
+    sale,
+    session_settings,
+    values,
+)
 from tests.test_plans import shuffles_of
 from tests.warehouses import warehouse_at
 
@@ -88,3 +103,43 @@ def test_counting_covering_rows_shuffles_the_date_and_not_the_times(spark, salte
     assert counted.columns == [*sales.columns, "n_covering"]
     assert shuffles_of(counted.select("ingest_seq", "n_covering"), "shipped_date") == 0
     assert dict(rows_of(counted, "ingest_seq", "n_covering")) == {1: 2, 2: 0, 3: 0}
+
+
+def finish(warehouse, folder):
+    resolved = DailyTable(warehouse.spark, f"{folder}/resolved", schemas.RESOLVED_CONVERSIONS)
+    return finish_days(warehouse, f"{folder}/models", resolved)
+
+
+def test_the_lookups_of_finished_days_share_their_hot_customers(spark, salted, tmp_path, sampled_keys):
+    landing = [sale(n) for n in range(19)] + [sale(19, sold=None), sale(20, None)]
+    assert rows_of(finish(warehouse_at(spark, tmp_path, landing), tmp_path)) == [(march(1), 21, 20, 1, 0.05, True)]
+    assert "customer_id" not in sampled_keys
+
+
+def test_survivors_get_their_utc_times_in_one_pass(spark, tmp_path, monkeypatch):
+    warehouse, plans = warehouse_at(spark, tmp_path, [sale(1)]), []
+    monkeypatch.setattr(DailyTable, "replace_days", lambda table, rows, days: plans.append(plan_of(rows)))
+    with outage_after(DailyTable, "replace_days"):
+        finish(warehouse, tmp_path)
+    assert sum(line.startswith("ReadSchema") and "demand_date" in line for line in plans[0].splitlines()) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, SALTED], ids=["broadcast", "shuffled"])
+def test_offsets_reach_later_days_and_odd_rows(spark, tmp_path, settings):
+    hour = timedelta(hours=1)
+    rows_and_times = [
+        (sale(2, sold=None, loaded=2, demand_date=noon(1)), None),
+        (sale(3, sold=None, loaded=2, demand_date=noon(3)), noon(3) - 2 * hour),
+        (sale(4, sold=3, loaded=2, demand_date=noon(4)), noon(3)),
+        (sale(5, sold=None, loaded=2, demand_date=noon(4), unique_key=None), noon(4) - 2 * hour),
+        (sale(6, sold=None, loaded=2), None),
+        (sale(7, sold=2, loaded=2, demand_date=noon(2) - hour, source_file_name=None), noon(2)),
+        (sale(8, sold=None, loaded=2, demand_date=noon(2), source_file_name=None), noon(2) + hour),
+        (sale(9, sold=None, loaded=2, demand_date=noon(2), source_file_name=""), None),
+    ]
+    finished = sale(1, sold=2, demand_date=noon(2) + 2 * hour)
+    warehouse = warehouse_at(spark, tmp_path, [finished] + [row for row, _ in rows_and_times] * 2, log=[1])
+    with session_settings(spark, settings), outage_after(DailyTable, "replace_days"):
+        finish(warehouse, tmp_path)
+    written = rows_of(warehouse.conversions.read().orderBy("ingest_seq"), "ingest_seq", "demand_date_utc")
+    assert written == [(row[0], time) for row, time in rows_and_times]
